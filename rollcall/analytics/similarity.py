@@ -15,6 +15,8 @@ from rollcall.operators.skew import every_lane, lane_of, look_up, scan, share_of
 from rollcall.schemas import INCOMPLETE, TILE_KEY
 from rollcall.sources.scratch import materialize
 
+TIE_BLOCKS = 256
+
 
 def similar_cubes(manifests: DataFrame, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
     """All pairs of cubes whose sets of cameras have a Jaccard similarity of ``threshold`` or more.
@@ -68,7 +70,8 @@ def _candidate_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of different sets, smaller one first, that share one of their rarest cameras."""
     popularity = members.groupBy("camera_id").agg(F.count("*").alias("popularity"))
     size = F.col("set.size")
-    block = F.struct("popularity", lane_of("camera_id", size).alias("lane"))
+    # Every set must rank its cameras by the same order, so nothing in it depends on the set.
+    block = F.struct("popularity", F.pmod(F.hash("camera_id"), F.lit(TIE_BLOCKS)).alias("tie"))
     ranked = scan(
         look_up(members, popularity, ["camera_id"]).withColumn("block", block),
         ["set"],

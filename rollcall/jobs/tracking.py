@@ -74,8 +74,8 @@ def track_completions(feeds: Feeds, output: str, strict: bool = False) -> Append
 
     The job waits without limit, so its state grows for ever; see :func:`track_outcomes`.
     """
-    job = StreamJob(feeds, output, strict)
-    completed = _add_completions(job, None)
+    job = StreamJob(feeds, output, strict=strict)
+    completed = _add_completions(job)
     job.run()
     return completed
 
@@ -87,8 +87,8 @@ def report_expiries(
 
     The instant's state is then dropped, and rows that still come for it go to ``late``.
     """
-    job = StreamJob(feeds, output, strict)
-    reports = _add_expiry_reports(job, deadline or deadline_for(feeds))
+    job = StreamJob(feeds, output, deadline or deadline_for(feeds), strict)
+    reports = _add_expiry_reports(job)
     job.run()
     return reports
 
@@ -97,10 +97,9 @@ def track_outcomes(
     feeds: Feeds, output: str, deadline: Deadline | None = None, strict: bool = False
 ) -> tuple[AppendTable, ExpiryReports]:
     """The whole join with bounded state: prompt completions, and both reports at expiry."""
-    deadline = deadline or deadline_for(feeds)
-    job = StreamJob(feeds, output, strict)
-    completed = _add_completions(job, deadline)
-    reports = _add_expiry_reports(job, deadline)
+    job = StreamJob(feeds, output, deadline or deadline_for(feeds), strict)
+    completed = _add_completions(job)
+    reports = _add_expiry_reports(job)
     job.run()
     return completed, reports
 
@@ -115,7 +114,7 @@ def open_manifests(spark: SparkSession, output: str, wait: timedelta = DEFAULT_W
 
 def track_status(feeds: Feeds, output: str, deadline: Deadline | None = None) -> KeyedTable:
     """Keep the table ``status`` up to date with every manifest's remaining count and status."""
-    job = StreamJob(feeds, output)
+    job = StreamJob(feeds, output, deadline)
     status = KeyedTable(job.output / "status", MANIFEST_KEY)
     job.add("status", latch.status_updates(job.log, deadline), status.upsert, "update")
     job.run()
@@ -134,7 +133,7 @@ def recover_open_manifests(
     lacking = still_open.select("seq", "received_at", *MANIFEST_KEY, F.col("missing").alias("cameras"))
     job = StreamJob(StoredFeeds(merge_feeds(lacking.limit(0), backfill)), output)
     job.seed(merge_feeds(lacking, backfill.limit(0)))
-    completed = _add_completions(job, None)
+    completed = _add_completions(job)
     job.run()
     return completed
 
@@ -170,12 +169,13 @@ def work_off_backlog(log: DataFrame, output: str, portion: timedelta = DAY) -> A
     return progress
 
 
-def _add_completions(job: StreamJob, deadline: Deadline | None) -> AppendTable:
-    rows = latch.completions(job.log, deadline).withColumn("run_no", F.lit(job.run_no))
+def _add_completions(job: StreamJob) -> AppendTable:
+    rows = latch.completions(job.log, job.deadline).withColumn("run_no", F.lit(job.run_no))
     return job.add_table("completed", rows, "update")
 
 
-def _add_expiry_reports(job: StreamJob, deadline: Deadline) -> ExpiryReports:
+def _add_expiry_reports(job: StreamJob) -> ExpiryReports:
+    deadline = job.deadline
     offered = job.log.where(is_usable()).select(*LATE_COLUMNS)
     reports = ExpiryReports(
         job.table("incomplete", INCOMPLETE_SCHEMA),

@@ -48,7 +48,7 @@ def manifest_versions(manifests: DataFrame) -> DataFrame:
 def _numbered_versions(deliveries: DataFrame) -> DataFrame:
     along = (MANIFEST_KEY, DELIVERY_ORDER, period_no("received_at", SECOND))
     delivery = F.struct(*DELIVERY_ORDER, "cameras")
-    starts = scan(materialize(deliveries), *along, previous=max_before(delivery)).where(
+    starts = scan(deliveries, *along, previous=max_before(delivery)).where(
         ~F.col("cameras").eqNullSafe(F.col("previous.cameras"))
     )
     return scan(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import millis, millis_between, period_no, shifted
+from rollcall.sources.scratch import materialize
 
 LANE_ROWS = 1024
 QUANTILE_BUCKET_BITS = 14
@@ -78,9 +79,9 @@ def scan(
 
     ``block`` must never decrease along that order, as the hour of a time does not. A task holds
     one block of a key, or one summary row for each of the key's blocks. Keys and blocks must not
-    be null.
+    be null. It takes two passes, so the rows are stored first.
     """
-    blocked = rows.withColumn("_block", block)
+    blocked = materialize(rows).withColumn("_block", block)
     block_key = [*keys, "_block"]
     totals = blocked.groupBy(*block_key).agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())

@@ -30,9 +30,13 @@ class AppendTable:
         spark = self.folder.spark
         source = self.folder if batch_id is None else self.folder / f"batch={batch_id}"
         if not source.exists():
-            return spark.createDataFrame([], self.schema)
+            return spark.createDataFrame([], self.schema).limit(0)
         return spark.read.schema(self.schema).parquet(source.path).drop("batch")
 
+    def read_last(self) -> DataFrame:
+        """The rows of the micro-batch that was appended last."""
+        return self.read(max(self.folder.numbers("batch"), default=0))
+
 
 @dataclass(frozen=True)
 class KeyedTable:

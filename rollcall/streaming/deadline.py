@@ -58,7 +58,7 @@ class Deadline:
         delay = interval(self.wait + self.disorder + MILLISECOND)
         clocks = [
             log.where(from_feed(feed))
-            .select(self._reading().alias("ts"))
+            .select(self.reading().alias("ts"))
             .where(F.col("ts").isNotNull())
             .withWatermark("ts", delay)
             .where(F.col("ts") > _end_of_time())
@@ -66,21 +66,22 @@ class Deadline:
         ]
         return reduce(DataFrame.union, clocks).unionByName(rows, allowMissingColumns=True)
 
-    def _reading(self) -> Column:
+    def reading(self) -> Column:
+        """What a row of a log says about its feed's clock; null if it says nothing."""
         if self.clock == Clock.RECEIPT:
             return F.col("received_at")
-        return F.when(is_end_marker(), _end_of_time()).when(is_usable(), F.col("ts"))
+        return F.when(is_heartbeat(), F.col("received_at")).when(is_usable(), F.col("ts"))
 
 
-def end_markers(spark: SparkSession) -> DataFrame:
-    """A row for each feed that says it has ended, which expires every instant still open."""
-    feed = F.explode(F.lit(list(FEEDS))).alias("feed")
-    return spark.range(1, numPartitions=1).select(feed, _end_of_time().alias("received_at"))
+def is_heartbeat() -> Column:
+    """Whether a row is no record and only moves its feed's clock, to its ``received_at``."""
+    return F.col("seq").isNull()
 
 
-def is_end_marker() -> Column:
-    """Whether a row of a log is one of :func:`end_markers`."""
-    return F.col("received_at") == _end_of_time()
+def last_heartbeats(spark: SparkSession) -> DataFrame:
+    """A heartbeat for each feed that says it has ended, which expires every instant still open."""
+    feed = F.explode(F.lit(list(FEEDS))).alias("feed")
+    return spark.range(1, numPartitions=1).select(feed, _end_of_time().alias("received_at"))
 
 
 def _end_of_time() -> Column:

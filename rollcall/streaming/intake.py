@@ -23,7 +23,7 @@ from rollcall.sources import feed_files
 from rollcall.sources.feed_files import FileFormat
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
-from rollcall.streaming.deadline import END_OF_TIME_MS, end_markers, is_end_marker
+from rollcall.streaming.deadline import END_OF_TIME_MS, is_heartbeat, last_heartbeats
 from rollcall.streaming.settings import start_query
 
 Sink = Callable[[DataFrame, int], None]
@@ -83,14 +83,14 @@ class StoredFeeds:
 
     def _in_portions(self, start: int, stop: int) -> DataFrame:
         own_time = F.greatest(F.unix_millis(self.order), F.lit(-END_OF_TIME_MS))
-        time = F.when(is_end_marker(), END_OF_TIME_MS).otherwise(own_time)
+        time = F.when(is_heartbeat(), F.unix_millis("received_at")).otherwise(own_time)
         in_run = (time >= start) & (time < stop)
         if self.portion_length:
             portion = F.floor(time / millis(self.portion_length))
         else:
             portion = _cuts_reached(time, self._even_cuts(self.log.where(in_run), time))
         return (
-            self.log.unionByName(end_markers(self.spark), allowMissingColumns=True)
+            self.log.unionByName(last_heartbeats(self.spark), allowMissingColumns=True)
             .where(in_run)
             .withColumn("portion", portion)
             .hint("rebalance", "portion", "feed")
@@ -146,7 +146,7 @@ class WatchedFeeds:
         self.watch(pass_on, work)
         end = inbox / "portion=end"
         if self.final and not end.exists():
-            end.publish(end_markers(self.spark))
+            end.publish(last_heartbeats(self.spark))
             catch_up()
 
     def watch(self, sink: Sink, work: Folder) -> None:

@@ -4,30 +4,38 @@ import json
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rollcall.operators.parsing import parse_lines, rejected
 from rollcall.sources.folders import Folder
 from rollcall.sources.tables import AppendTable
-from rollcall.streaming.deadline import end_markers
+from rollcall.streaming.deadline import Deadline
 from rollcall.streaming.intake import Feeds, Sink
 from rollcall.streaming.settings import REPEATED_UPDATES_ARE_HARMLESS, start_query
 
+HEARTBEAT_SCHEMA = "feed string, received_at timestamp"
+
 
 class StreamJob:
     """Queries over one ``log`` of both feeds, with their tables and checkpoints under ``output``.
 
     Raw lines are parsed on the way in. Those that are invalid go to the table ``quarantine`` or,
-    with ``strict``, fail the job. A job that is run on the same output again resumes from there.
+    with ``strict``, fail the job. ``deadline`` is the one by which the queries expire their state,
+    if they do. A job that is run on the same output again resumes from there.
     """
 
-    def __init__(self, feeds: Feeds, output: str, strict: bool = False):
+    def __init__(
+        self, feeds: Feeds, output: str, deadline: Deadline | None = None, strict: bool = False
+    ):
         self.spark = feeds.spark
         self.output = Folder(self.spark, output)
+        self.deadline = deadline
         self._feeds = feeds
         self._work = self.output / "work"
         self._inbox = self._work / "inbox"
+        self._clocks = AppendTable(self._work / "clocks", HEARTBEAT_SCHEMA)
         self._queries: dict[str, tuple[DataStreamWriter, dict[str, str]]] = {}
         self.run_no = max(self._work.numbers("run"), default=0) + 1
 
@@ -36,6 +44,8 @@ class StreamJob:
         if "line" in self.log.columns:
             self.log = parse_lines(self.log, strict)
             self.add_table("quarantine", rejected(self.log))
+        if deadline and not feeds.final:
+            self.add("clocks", self.log.select("feed", deadline.reading()), self._save_clocks)
 
     def table(self, name: str, schema: StructType | str) -> AppendTable:
         """An output table of this job."""
@@ -63,6 +73,9 @@ class StreamJob:
     def run(self) -> None:
         """Start the queries, take in the feeds, and stop when these have nothing more to give."""
         (self._work / f"run={self.run_no}").create()
+        if self._clocks.folder.exists():
+            # Spark's checkpoint keeps only the slowest clock; a feed that was ahead may stay silent.
+            self._send_heartbeats("before_run")
         queries = []
 
         def catch_up() -> None:
@@ -77,9 +90,9 @@ class StreamJob:
                 running.callback(queries[-1].stop)
             catch_up()
             self._feeds.deliver(self._inbox, self._work / "intake", catch_up)
-            if not self._feeds.pauses and any(map(_may_have_watermark, queries)):
+            if self.deadline and not self._feeds.pauses:
                 # A watermark takes effect in the next micro-batch, so one more has to run.
-                (self._inbox / f"after_run={self.run_no}").publish(end_markers(self.spark).limit(0))
+                self._send_heartbeats("after_run")
                 catch_up()
 
     def expired_through_ms(self, name: str, batch_id: int) -> int:
@@ -93,12 +106,15 @@ class StreamJob:
         entry = (checkpoint_of(self.output, name) / "offsets" / str(batch_id - 1)).read_text()
         return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
 
+    def _save_clocks(self, readings: DataFrame, batch_id: int) -> None:
+        so_far = self._clocks.read_last().union(readings).dropna()
+        latest = so_far.groupBy("feed").agg(F.max("received_at").alias("received_at"))
+        self._clocks.append(latest, batch_id)
+
+    def _send_heartbeats(self, occasion: str) -> None:
+        (self._inbox / f"{occasion}={self.run_no}").publish(self._clocks.read_last())
+
 
 def checkpoint_of(output: Folder, name: str) -> Folder:
     """Where the query ``name`` of the job in ``output`` saves its read position and its state."""
     return output / "work" / "checkpoints" / name
-
-
-def _may_have_watermark(query: StreamingQuery) -> bool:
-    progress = query.lastProgress
-    return progress is None or "watermark" in progress.eventTime
