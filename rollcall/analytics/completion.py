@@ -21,7 +21,7 @@ from rollcall.functions.times import (
     shifted,
 )
 from rollcall.operators.feeds import clean_manifests, delivered_tiles, manifests_in_force
-from rollcall.operators.join import check_lists, match, requirements
+from rollcall.operators.join import check_and_time_lists, match, requirements
 from rollcall.operators.skew import exact_quantile, max_before, scan, with_previous
 from rollcall.schemas import (
     ARRIVAL,
@@ -91,7 +91,7 @@ def completion_latency(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
     completed_at = F.greatest("listed_at", "last_tile_at")
     waited_for = F.when(F.col("listed_at") > F.col("last_tile_at"), MANIFEST).otherwise(ARRIVAL)
     return (
-        check_lists(lists, delivered_tiles(arrivals))
+        check_and_time_lists(lists, delivered_tiles(arrivals))
         .where(has_status(COMPLETE))
         .select(
             *MANIFEST_KEY,
@@ -103,7 +103,7 @@ def completion_latency(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def cube_scorecard(verdicts: DataFrame) -> DataFrame:
-    """Per cube: how often it completes, its median wait, and the camera that fails it most."""
+    """From timed verdicts: each cube's completions, median wait, and most often missing camera."""
     outcomes = materialize(
         verdicts.where(~has_status(EMPTY)).select(
             "cube_id", "missing", delay_ms("last_tile_at").alias("wait_ms")
@@ -206,7 +206,7 @@ def backlog_timeline(
     lists = manifests_in_force(manifests, F.min("received_at").alias("waiting_since"))
     first, last, chunk = F.col("first"), F.col("last"), F.col("chunk")
     spans = (
-        check_lists(lists, delivered_tiles(arrivals))
+        check_and_time_lists(lists, delivered_tiles(arrivals))
         .where(~has_status(EMPTY))
         .select(
             "ts",

@@ -24,7 +24,6 @@ from rollcall.functions.times import (
 from rollcall.operators.feeds import clean_arrivals
 from rollcall.operators.skew import look_up, max_before, min_after, scan
 from rollcall.schemas import ARRIVAL, DEFAULT_WAIT, FEEDS, MANIFEST, TILE_KEY
-from rollcall.sources.scratch import materialize
 
 # The greatest lag, in seconds, of each bucket of the disorder profile.
 LAG_BUCKETS = {"in_order": 0, "to_10s": 10, "to_60s": 60, "to_25min": 1500}
@@ -102,8 +101,11 @@ def with_frontiers(log: DataFrame) -> DataFrame:
     """
     position = F.struct("received_at", from_feed(ARRIVAL).alias("is_arrival"), "seq")
     placed = log.withColumns({"position": position, "second": period_no("received_at", SECOND)})
-    firsts = placed.groupingSets([("feed", "ts"), ("second",)], "feed", "ts", "second").agg(
-        F.min("position").alias("position")
+    openings = placed.groupBy("second").agg(F.min("received_at").alias("received_at"))
+    firsts = (
+        placed.groupBy("feed", "ts")
+        .agg(F.min("position").alias("position"))
+        .unionByName(openings.select(F.struct("received_at").alias("position")), True)
     )
 
     own_ts = {feed: F.when(from_feed(feed), F.col("ts")) for feed in FEEDS}
@@ -135,7 +137,6 @@ def late_rows(log: DataFrame, wait: timedelta = DEFAULT_WAIT) -> DataFrame:
 
 def disorder_profile(log: DataFrame, buckets: Mapping[str, int] = LAG_BUCKETS) -> DataFrame:
     """A histogram of how far rows lag behind the greatest ``ts`` that their own feed has shown."""
-    rows = log.where(F.col("ts").isNotNull()).select("feed", "seq", "received_at", "ts").distinct()
     own = F.when(from_feed(MANIFEST), F.col("frontier")[MANIFEST]).otherwise(
         F.col("frontier")[ARRIVAL]
     )
@@ -144,10 +145,10 @@ def disorder_profile(log: DataFrame, buckets: Mapping[str, int] = LAG_BUCKETS) -
     fitting = (F.when(F.col("lag_s") <= buckets[name], name) for name in narrowest_first)
     feed_rows = F.sum("row_count").over(Window.partitionBy("feed"))
     return (
-        with_frontiers(rows)
+        with_frontiers(log.where(F.col("ts").isNotNull()))
         .withColumn("lag_s", lag_s)
         .groupBy("feed", F.coalesce(*fitting, F.lit(BEYOND)).alias("bucket"))
-        .agg(F.count("*").alias("row_count"), F.max("lag_s").alias("max_lag_s"))
+        .agg(F.count_distinct("seq").alias("row_count"), F.max("lag_s").alias("max_lag_s"))
         .withColumn("feed_share", F.col("row_count") / feed_rows)
     )
 
@@ -165,7 +166,7 @@ def stalls(log: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:
     def own(column: str) -> Column:
         return F.when(F.col("feed") == F.col("silent_feed"), F.col(column))
 
-    blocks = materialize(
+    blocks = (
         placed.groupBy("block", "feed")
         .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
         .withColumn("silent_feed", F.explode(F.lit(list(FEEDS))))

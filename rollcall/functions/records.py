@@ -42,12 +42,3 @@ def has_status(status: str) -> Column:
 def folded_id(identifier: Column | str) -> Column:
     """An id without surrounding white space and in lower case. Accents stay as they are."""
     return F.lower(F.btrim(identifier, F.lit(PADDING)))
-
-
-def evaluated_once(**columns: Column) -> Column:
-    """Select named expressions so that each is computed once per row.
-
-    Spark copies an aliased expression into the filters and array functions that use it, which
-    repeats costly work. It never does that to the output of a generator.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.records import from_feed
 from rollcall.operators.feeds import sample_instants
-from rollcall.operators.join import settle
+from rollcall.operators.join import settle_and_time
 from rollcall.operators.rendering import feed_lines, result_lines
 from rollcall.schemas import ARRIVAL, DELIVERY_ORDER, FEED_TABLES, FEEDS, MANIFEST
 from rollcall.sources.folders import Folder
@@ -53,7 +53,7 @@ def export_lines(manifests: DataFrame, arrivals: DataFrame, output: str) -> Data
 
 def export_results(manifests: DataFrame, arrivals: DataFrame, output: str) -> DataFrame:
     """Publish the join's results as readable text, one folder per ``kind``, and return the lines."""
-    lines = result_lines(materialize(settle(manifests, arrivals)))
+    lines = result_lines(materialize(settle_and_time(manifests, arrivals)))
     with Folder(manifests.sparkSession, output).next_version().draft() as draft:
         lines.select("kind", "line").write.partitionBy("kind").text(draft.path)
     return lines

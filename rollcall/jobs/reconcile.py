@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from rollcall.operators.feeds import feed_of
-from rollcall.operators.join import blocking_cameras, completed, incomplete, settle
+from rollcall.operators.join import blocking_cameras, completed, incomplete, settle_and_time
 from rollcall.operators.parsing import accepted, parse_lines, rejected
 from rollcall.schemas import ARRIVAL, MANIFEST
 from rollcall.sources.feed_files import FileFormat, read_lines
@@ -31,7 +31,7 @@ def reconcile(
     with version.draft() as draft:
         rejected(parsed).write.parquet((draft / "quarantine").path)
         stored = draft / "verdicts"
-        settle(feed_of(records, MANIFEST), feed_of(records, ARRIVAL)).write.parquet(stored.path)
+        settle_and_time(feed_of(records, MANIFEST), feed_of(records, ARRIVAL)).write.parquet(stored.path)
         verdicts = stored.read()
         completed(verdicts).write.parquet((draft / "completed").path)
         incomplete(verdicts).write.parquet((draft / "incomplete").path)

@@ -112,11 +112,11 @@ def open_manifests(spark: SparkSession, output: str, wait: timedelta = DEFAULT_W
     )
 
 
-def track_status(feeds: Feeds, output: str, deadline: Deadline | None = None) -> KeyedTable:
+def track_status(feeds: Feeds, output: str) -> KeyedTable:
     """Keep the table ``status`` up to date with every manifest's remaining count and status."""
-    job = StreamJob(feeds, output, deadline)
+    job = StreamJob(feeds, output)
     status = KeyedTable(job.output / "status", MANIFEST_KEY)
-    job.add("status", latch.status_updates(job.log, deadline), status.upsert, "update")
+    job.add("status", latch.status_updates(job.log), status.upsert, "update")
     job.run()
     return status
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.records import status_of
 from rollcall.functions.times import SECOND, period_no, received_within
 from rollcall.operators.feeds import clean_manifests, delivered_tiles, manifests_in_force
-from rollcall.operators.join import check_lists
+from rollcall.operators.join import check_and_time_lists
 from rollcall.operators.skew import look_up, max_before, min_after, scan, sum_before
 from rollcall.schemas import DEFAULT_WAIT, DELIVERY_ORDER, MANIFEST_KEY
 from rollcall.sources.scratch import materialize
@@ -75,7 +75,7 @@ def overturned_verdicts(
         F.array_union("cameras", F.coalesce("deadline_list", "cameras")).alias("cameras"),
     )
     came_late = F.when(~received_within(wait, "first_received_at"), F.col("camera_id"))
-    checked = check_lists(lists, delivered_tiles(arrivals), F.collect_set(came_late).alias("late"))
+    checked = check_and_time_lists(lists, delivered_tiles(arrivals), F.collect_set(came_late).alias("late"))
 
     unmet_then = F.array_intersect("deadline_list", F.concat("missing", "late"))
     unmet_now = F.array_intersect("final_list", "missing")

@@ -69,12 +69,34 @@ def count_down(
     )
 
 
-def check_lists(lists: DataFrame, tiles: DataFrame, *measures: Column) -> DataFrame:
+def check_lists(lists: DataFrame, tiles: DataFrame) -> DataFrame:
     """The verdict on each camera list, given the delivered tiles.
 
     ``lists`` has one row per instant and cube. Its columns are kept, and these are added:
-    ``required``, ``remaining``, ``status``, the sorted ``missing`` cameras and, for a complete
-    list, the ``trigger_camera_id`` that came last and its ``last_tile_at``.
+    ``required``, ``remaining``, the sorted ``missing`` cameras and the ``status``. Only the few
+    entries that are unmet have to travel back to their lists.
+    """
+    entries = lists.select(*MANIFEST_KEY, F.explode("cameras").alias("camera_id"))
+    shortfalls = (
+        look_up(entries, tiles, TILE_KEY, "left_anti")
+        .groupBy(*MANIFEST_KEY)
+        .agg(F.count("*").alias("remaining"), F.collect_set("camera_id").alias("missing"))
+    )
+    required, remaining = F.size("cameras").cast("long"), F.zeroifnull("remaining")
+    return lists.join(shortfalls, list(MANIFEST_KEY), "left").select(
+        *lists.columns,
+        required.alias("required"),
+        remaining.alias("remaining"),
+        F.coalesce(F.sort_array("missing"), F.array()).alias("missing"),
+        status_of(required, remaining).alias("status"),
+    )
+
+
+def check_and_time_lists(lists: DataFrame, tiles: DataFrame, *measures: Column) -> DataFrame:
+    """Like :func:`check_lists`, and for a complete list also the camera that came last.
+
+    That is ``trigger_camera_id``, first received at ``last_tile_at``. Every entry has to be looked
+    at for it, so this costs more. ``measures`` are passed on to :func:`count_down`.
     """
     # A list's own columns travel with its first entry only, which saves joining them back.
     own = [name for name in lists.columns if name not in MANIFEST_KEY]
@@ -105,8 +127,13 @@ def settle(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
     return check_lists(manifests_in_force(manifests), delivered_tiles(arrivals))
 
 
+def settle_and_time(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The verdict of :func:`check_and_time_lists` on every manifest in force."""
+    return check_and_time_lists(manifests_in_force(manifests), delivered_tiles(arrivals))
+
+
 def completed(verdicts: DataFrame) -> DataFrame:
-    """The manifests whose cameras all arrived, each with the camera that completed it."""
+    """The complete manifests among timed verdicts, each with the camera that completed it."""
     return verdicts.where(has_status(COMPLETE)).select(
         *MANIFEST_KEY, "cameras", "required", "trigger_camera_id"
     )

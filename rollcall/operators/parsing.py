@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import lines as formats
-from rollcall.functions.records import evaluated_once, from_feed
+from rollcall.functions.arrays import evaluated_once
+from rollcall.functions.records import from_feed
 from rollcall.schemas import MANIFEST
 
 TOO_FEW_FIELDS = "too_few_fields"

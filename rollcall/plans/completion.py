@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analytics import completion
-from rollcall.operators.join import settle
+from rollcall.operators.join import settle, settle_and_time
 from rollcall.plans.inputs import read_feeds
 from rollcall.plans.shared_sql import SETTLED, settled, utc_period
 
@@ -64,7 +64,7 @@ WHERE status = 'complete'"""
 
 def cube_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cube: how often it completes, its median wait, and the camera that fails it most."""
-    return completion.cube_scorecard(settle(*read_feeds(spark, data_dir)))
+    return completion.cube_scorecard(settle_and_time(*read_feeds(spark, data_dir)))
 
 
 CUBE_SCORECARD_SQL = f"""

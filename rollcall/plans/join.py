@@ -110,7 +110,7 @@ WITH {SETTLED} SELECT ts, cube_id, cameras, required, remaining FROM verdicts WH
 
 def completed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifests whose cameras all arrived, each with the camera that completed it."""
-    return join.completed(join.settle(*read_feeds(spark, data_dir)))
+    return join.completed(join.settle_and_time(*read_feeds(spark, data_dir)))
 
 
 COMPLETED_MANIFESTS_SQL = f"""

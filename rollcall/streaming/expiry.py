@@ -57,9 +57,7 @@ def still_held(checkpoint: Folder) -> DataFrame:
 def settle_held(held: DataFrame) -> DataFrame:
     """The verdicts on the manifests among released or still held rows, which are already unique."""
     lists = clean_manifests(held).select(*MANIFEST_KEY, "cameras")
-    unknown = F.lit(None).cast("timestamp").alias("first_received_at")
-    tiles = clean_arrivals(held).select(*TILE_KEY, unknown)
-    return check_lists(lists, tiles).drop("trigger_camera_id", "last_tile_at")
+    return check_lists(lists, clean_arrivals(held).select(*TILE_KEY))
 
 
 def _clock_time() -> Column:

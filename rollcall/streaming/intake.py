@@ -89,11 +89,14 @@ class StoredFeeds:
             portion = F.floor(time / millis(self.portion_length))
         else:
             portion = _cuts_reached(time, self._even_cuts(self.log.where(in_run), time))
+        # Several files per portion let all cores read it; Spark splits a shard that is too large.
+        shard = F.pmod(F.hash("seq"), F.lit(self.spark.sparkContext.defaultParallelism))
         return (
             self.log.unionByName(last_heartbeats(self.spark), allowMissingColumns=True)
             .where(in_run)
-            .withColumn("portion", portion)
-            .hint("rebalance", "portion", "feed")
+            .withColumns({"portion": portion, "shard": shard})
+            .hint("rebalance", "portion", "shard")
+            .drop("shard")
         )
 
     def _even_cuts(self, rows: DataFrame, time: Column) -> list[int]:

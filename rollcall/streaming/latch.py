@@ -4,10 +4,10 @@ State is never keyed by the instant alone. Each instant's cubes are dealt into l
 
 * a row per *tile* keeps its first arrival and the lanes that want it, so it stays bounded however
   often the tile is sent and however many cubes list it;
-* a row per *lane* keeps the versions of its cubes' manifests and the tiles that reached it.
+* a row per *lane* keeps its cubes' manifests, without resends, and the tiles that reached them.
 
 Both are aggregations in update mode, so a micro-batch touches only the state of its own rows, and
-retries collapse before the shuffle. They take minima and sets, which absorb the repeated updates
+repeats collapse before the shuffle. They take minima and sets, which absorb the repeated updates
 that one passes to the other. Add these streams to a ``StreamJob`` in update mode.
 """
 
@@ -16,123 +16,86 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.records import evaluated_once, from_feed, is_usable, status_of
+from rollcall.functions.arrays import evaluated_once, find_sorted
+from rollcall.functions.records import from_feed, is_usable, status_of
 from rollcall.functions.times import SECOND, period_no, period_start
-from rollcall.operators.feeds import clean_arrivals, clean_manifests, feed_of
-from rollcall.schemas import ARRIVAL, COMPLETE, DELIVERY_ORDER, INCOMPLETE, MANIFEST, TILE_KEY
+from rollcall.operators.feeds import clean_arrivals, clean_manifests, feed_of, manifests_in_force
+from rollcall.schemas import (
+    ARRIVAL,
+    COMPLETE,
+    DELIVERY_ORDER,
+    INCOMPLETE,
+    MANIFEST,
+    MANIFEST_KEY,
+    TILE_KEY,
+)
 from rollcall.streaming.deadline import Deadline
 
 # Part of the state's keys: a job cannot resume from a checkpoint made with another value.
 LANES = 65_536
 
 
-def lane_updates(log: DataFrame, deadline: Deadline | None, lanes: int = LANES) -> DataFrame:
-    """The lanes that each micro-batch touched. Without a deadline, state is kept for ever.
-
-    ``deliveries`` holds a lane's manifests, ordered by cube and receipt: at least each one that
-    changed its cube's list, and the last. ``tiles`` holds their arrived tiles, earliest first.
-    """
-    admitted = log.where(deadline.admits()) if deadline else log
-
-    def expiring(rows: DataFrame) -> DataFrame:
-        return deadline.watermarked(rows, log) if deadline else rows
-
-    lane = F.pmod(F.hash("cube_id"), F.lit(lanes))
-    manifests = clean_manifests(feed_of(admitted, MANIFEST)).withColumn("lane", lane)
-    arrivals = clean_arrivals(feed_of(admitted, ARRIVAL)).drop("seq")
-    wanted = manifests.select("ts", F.explode("cameras").alias("camera_id"), "lane")
-
-    tiles = (
-        expiring(wanted.unionByName(arrivals, allowMissingColumns=True))
-        .groupBy(*TILE_KEY)
-        .agg(F.min("received_at").alias("received_at"), F.collect_set("lane").alias("lanes"))
-        .where(F.col("received_at").isNotNull())
-        .withColumn("tile", F.struct("received_at", "camera_id"))
-        .select("ts", F.explode("lanes").alias("lane"), "tile")
-    )
-    # Resends collapse within each second first, so a flood of them never gathers in one row.
-    delivery = F.struct("cube_id", *DELIVERY_ORDER, "cameras")
-    by_second = (
-        expiring(manifests)
-        .groupBy("ts", "lane", period_no("received_at", SECOND).alias("second"))
-        .agg(F.sort_array(F.collect_set(delivery)).alias("deliveries"))
-    )
-    telling = F.filter("deliveries", lambda _, index: _starts_version(index) | _is_last(index))
-    deliveries = by_second.select("ts", "lane", F.explode(telling).alias("delivery"))
-    return (
-        tiles.unionByName(deliveries, allowMissingColumns=True)
-        .groupBy("ts", "lane")
-        .agg(
-            F.sort_array(F.collect_set("delivery")).alias("deliveries"),
-            F.sort_array(F.collect_set("tile")).alias("tiles"),
-        )
-    )
-
-
 def completions(log: DataFrame, deadline: Deadline | None = None, lanes: int = LANES) -> DataFrame:
     """One row for each version of a manifest, when it first has all its tiles while in force.
 
     A changed list can complete again; ``emission_no`` counts a cube's completions at an instant.
     Deliveries count in the order of receipt, manifests first, even inside a micro-batch.
-    ``trigger_camera_id`` is the listed camera that came last, at ``last_tile_at``.
+    ``trigger_camera_id`` is the listed camera that came last, at ``last_tile_at``. Without a
+    deadline, state is kept for ever.
     """
+    admitted = log.where(deadline.admits()) if deadline else log
+    manifests = clean_manifests(feed_of(admitted, MANIFEST))
+    if deadline:
+        manifests = deadline.watermarked(manifests, log)
+    # Resends collapse within each second first, so that a flood of them never reaches a lane.
+    versions = (
+        manifests.groupBy(*MANIFEST_KEY, period_no("received_at", SECOND).alias("second"))
+        .agg(F.sort_array(F.collect_set(_delivery())).alias("deliveries"))
+        .select("ts", F.inline(_versions()))
+    )
 
     def outcome(version: Column, index: Column) -> Column:
         successor = F.get("versions", index + 1)
-        # The intersection keeps the order of its first argument, which is that of arrival.
-        trigger = F.try_element_at(F.array_intersect("arrived", version["cameras"]), F.lit(-1))
-        last_tile = F.get("tiles", (F.array_position("arrived", trigger) - 1).cast("int"))
         replaced_at = F.when(successor["cube_id"] == version["cube_id"], successor["received_at"])
-        all_met = F.size(F.array_except(version["cameras"], "arrived")) == 0
-        return version.withField("replaced_at", replaced_at).withField(
-            "last_tile", F.when(all_met, last_tile)
-        )
+        receipts = F.transform(version["cameras"], lambda camera: _receipt("tiles", camera))
+        return version.withField("replaced_at", replaced_at).withField("receipts", receipts)
 
     def met_while_in_force(version: Column) -> Column:
-        met_at = version["last_tile"]["received_at"]
-        return F.coalesce(met_at < version["replaced_at"], met_at.isNotNull())
+        def in_time(receipt: Column) -> Column:
+            return F.coalesce(receipt < version["replaced_at"], receipt.isNotNull())
+
+        return (F.size(version["receipts"]) > 0) & F.forall(version["receipts"], in_time)
+
+    def numbered(version: Column, index: Column) -> Column:
+        earlier_cubes = F.array_position("cubes", version["cube_id"]).cast("int") - 1
+        return version.withField("emission_no", index - earlier_cubes + 1)
 
-    versions = F.filter("deliveries", lambda _, index: _starts_version(index))
     done = F.filter(F.transform("versions", outcome), met_while_in_force)
-    first_of_cube = F.array_position("done_cubes", F.col("version.cube_id")) - 1
+    last_tile = F.array_max(F.arrays_zip("receipts", "cameras"))
     return (
-        lane_updates(log, deadline, lanes)
-        .select("ts", "tiles", evaluated_once(versions=versions, arrived=F.col("tiles.camera_id")))
+        _lane_updates(manifests, feed_of(admitted, ARRIVAL), versions, lanes)
+        .select("ts", "tiles", evaluated_once(versions=_versions()))
         .select("ts", evaluated_once(done=done))
-        .select("*", evaluated_once(done_cubes=F.col("done.cube_id")))
-        .select("ts", "done_cubes", F.posexplode("done").alias("pos", "version"))
+        .select("*", evaluated_once(cubes=F.col("done.cube_id")))
+        .select("ts", F.inline(F.transform("done", numbered)))
         .select(
-            F.col("version.seq").alias("manifest_seq"),
-            "ts",
-            "version.cube_id",
-            "version.cameras",
-            F.size("version.cameras").cast("long").alias("required"),
-            F.col("version.last_tile.camera_id").alias("trigger_camera_id"),
-            F.col("version.last_tile.received_at").alias("last_tile_at"),
-            (F.col("pos") - first_of_cube + 1).cast("int").alias("emission_no"),
+            F.col("seq").alias("manifest_seq"),
+            *MANIFEST_KEY,
+            "cameras",
+            F.size("cameras").cast("long").alias("required"),
+            last_tile["cameras"].alias("trigger_camera_id"),
+            last_tile["receipts"].alias("last_tile_at"),
+            "emission_no",
         )
-        .dropDuplicates(["ts", "cube_id", "manifest_seq"])
+        .dropDuplicates([*MANIFEST_KEY, "manifest_seq"])
     )
 
 
-def status_updates(log: DataFrame, deadline: Deadline | None = None, lanes: int = LANES) -> DataFrame:
+def status_updates(log: DataFrame, lanes: int = LANES) -> DataFrame:
     """The current status of the manifests in force that each micro-batch may have changed."""
-    required = F.size("cameras").cast("long")
-    unmet = F.array_except("cameras", "tiles.camera_id")
-    repeats_unmet = F.size(F.filter("cameras", lambda camera: F.array_contains("unmet", camera)))
-    has_repeats = F.size(F.array_distinct("cameras")) < required
-    remaining = F.when(has_repeats, repeats_unmet).otherwise(F.size("unmet")).cast("long")
     return (
-        lane_updates(log, deadline, lanes)
-        .select("ts", "tiles", F.inline(_in_force("deliveries")))
-        .select("ts", "cube_id", "seq", "cameras", evaluated_once(unmet=unmet))
-        .select(
-            "ts",
-            "cube_id",
-            F.col("seq").alias("manifest_seq"),
-            required.alias("required"),
-            remaining.alias("remaining"),
-        )
+        _lanes_in_force(log, lanes)
+        .select("ts", F.inline(_statuses("deliveries", "tiles")))
         .withColumn("status", status_of(F.col("required"), F.col("remaining")))
     )
 
@@ -144,28 +107,27 @@ def period_changes(log: DataFrame, period: timedelta, lanes: int = LANES) -> Dat
     rows per feed, and the change in the numbers of complete and of waiting manifests.
     """
 
-    def counted(status: str, deliveries: str, tiles: str) -> Column:
-        def matches(manifest: Column) -> Column:
-            unmet = F.array_except(manifest["cameras"], f"{tiles}.camera_id")
-            return status_of(F.size(manifest["cameras"]), F.size(unmet)) == status
-
-        return F.size(F.filter(_in_force(deliveries), matches))
+    def from_earlier_periods(entries: str) -> Column:
+        return F.filter(entries, lambda entry: entry["received_at"] < F.col("period_start"))
 
     def change(status: str) -> Column:
-        now = counted(status, "deliveries", "tiles")
-        return now - counted(status, "old_deliveries", "old_tiles")
+        def matches(manifest: Column) -> Column:
+            return status_of(manifest["required"], manifest["remaining"]) == status
 
-    def from_earlier_periods(entries: str) -> Column:
-        return F.filter(entries, lambda entry: entry["received_at"] < F.col("period_start"))
+        return F.size(F.filter("now", matches)) - F.size(F.filter("before", matches))
 
     last_change = F.array_max(F.concat("deliveries.received_at", "tiles.received_at"))
     earlier = evaluated_once(
         old_deliveries=from_earlier_periods("deliveries"), old_tiles=from_earlier_periods("tiles")
     )
+    statuses = evaluated_once(
+        now=_statuses("deliveries", "tiles"), before=_statuses("old_deliveries", "old_tiles")
+    )
     status_changes = (
-        lane_updates(log, None, lanes)
+        _lanes_in_force(log, lanes)
         .select("*", evaluated_once(period_start=period_start(last_change, period)))
         .select("*", earlier)
+        .select("period_start", statuses)
         .select(
             "period_start",
             change(COMPLETE).alias("complete_change"),
@@ -180,17 +142,76 @@ def period_changes(log: DataFrame, period: timedelta, lanes: int = LANES) -> Dat
     return deliveries.unionByName(status_changes, allowMissingColumns=True)
 
 
-def _starts_version(index: Column) -> Column:
-    """Whether an entry of ``deliveries`` is its cube's first, or changes the list."""
-    own, before = F.get("deliveries", index), F.get("deliveries", index - 1)
-    return ~(own["cube_id"].eqNullSafe(before["cube_id"]) & (own["cameras"] == before["cameras"]))
+def _lane_updates(
+    manifests: DataFrame, arrivals: DataFrame, kept: DataFrame, lanes: int
+) -> DataFrame:
+    """The lanes that each micro-batch touched.
+
+    ``deliveries`` holds a lane's manifests among those to be ``kept``, ordered by cube and receipt.
+    ``tiles`` holds the first receipt of the tiles that its cubes listed, ordered by camera.
+    """
+    lane = F.pmod(F.hash("cube_id"), F.lit(lanes)).alias("lane")
+    wanted = manifests.select("ts", F.explode("cameras").alias("camera_id"), lane)
+    tiles = (
+        wanted.unionByName(clean_arrivals(arrivals), allowMissingColumns=True)
+        .groupBy(*TILE_KEY)
+        .agg(F.min("received_at").alias("received_at"), F.collect_set("lane").alias("lanes"))
+        .where(F.col("received_at").isNotNull())
+        .withColumn("tile", F.struct("camera_id", "received_at"))
+        .select("ts", F.explode("lanes").alias("lane"), "tile")
+    )
+    deliveries = kept.select("ts", lane, _delivery().alias("delivery"))
+    return (
+        tiles.unionByName(deliveries, allowMissingColumns=True)
+        .groupBy("ts", "lane")
+        .agg(
+            F.sort_array(F.collect_set("delivery")).alias("deliveries"),
+            F.sort_array(F.collect_set("tile")).alias("tiles"),
+        )
+    )
+
+
+def _lanes_in_force(log: DataFrame, lanes: int) -> DataFrame:
+    """Lanes that get only the manifest which each micro-batch leaves in force for a cube."""
+    manifests = feed_of(log, MANIFEST)
+    in_force = manifests_in_force(manifests)
+    return _lane_updates(clean_manifests(manifests), feed_of(log, ARRIVAL), in_force, lanes)
+
+
+def _delivery() -> Column:
+    return F.struct("cube_id", *DELIVERY_ORDER, "cameras")
 
 
-def _is_last(index: Column, deliveries: str = "deliveries") -> Column:
-    """Whether an entry of ordered deliveries is its cube's last."""
-    own, after = F.get(deliveries, index), F.get(deliveries, index + 1)
-    return ~own["cube_id"].eqNullSafe(after["cube_id"])
+def _versions() -> Column:
+    """Those of the ordered ``deliveries`` that are their cube's first, or change its list."""
 
+    def is_news(delivery: Column, index: Column) -> Column:
+        before = F.get("deliveries", index - 1)
+        same_cube = delivery["cube_id"].eqNullSafe(before["cube_id"])
+        return ~(same_cube & (delivery["cameras"] == before["cameras"]))
+
+    return F.filter("deliveries", is_news)
+
+
+def _receipt(tiles: str, camera: Column) -> Column:
+    """When a camera's tile came according to a lane's ordered tiles; null if it has not."""
+    return find_sorted(tiles, "camera_id", camera)["received_at"]
+
+
+def _statuses(deliveries: str, tiles: str) -> Column:
+    """The counts of each cube's last manifest among a lane's ordered deliveries."""
+
+    def is_last(delivery: Column, index: Column) -> Column:
+        return ~delivery["cube_id"].eqNullSafe(F.get(deliveries, index + 1)["cube_id"])
+
+    def counts(manifest: Column) -> Column:
+        cameras = manifest["cameras"]
+        unmet = F.filter(cameras, lambda camera: _receipt(tiles, camera).isNull())
+        return F.struct(
+            manifest["cube_id"].alias("cube_id"),
+            manifest["seq"].alias("manifest_seq"),
+            F.size(cameras).cast("long").alias("required"),
+            F.size(unmet).cast("long").alias("remaining"),
+        )
 
-def _in_force(deliveries: str) -> Column:
-    return F.filter(deliveries, lambda _, index: _is_last(index, deliveries))
+    return F.transform(F.filter(deliveries, is_last), counts)

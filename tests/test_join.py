@@ -49,7 +49,7 @@ def described(completed, incomplete, missing) -> list[tuple]:
 def outcomes(request, spark, tmp_path_factory) -> list[tuple]:
     if request.param == "tables":
         both = feeds_of(spark, RECORDS)
-        verdicts = join.settle(*both)
+        verdicts = join.settle_and_time(*both)
         tables = join.completed(verdicts), join.incomplete(verdicts), join.missing_cameras(*both)
         return described(*map(dicts, tables))
     in_step = [record._replace(received_at=at(60 + record.seq % 1000)) for record in RECORDS]

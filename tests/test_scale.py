@@ -69,7 +69,8 @@ def test_exact_quantiles(spark, share):
     )
 
 
-def test_the_join_splits_a_tile_that_every_cube_lists(spark):
+@pytest.mark.parametrize("settle", [join.settle, join.settle_and_time])
+def test_the_join_splits_a_tile_that_every_cube_lists(spark, settle):
     stamps = (F.col("id").alias("seq"), F.lit(at(1)).alias("received_at"), F.lit(at(0)).alias("ts"))
     own = F.col("id").cast("string")
     listed = F.array(F.lit("shared"), own).alias("cameras")
@@ -83,7 +84,7 @@ def test_the_join_splits_a_tile_that_every_cube_lists(spark):
     }
 
     with session_settings(spark, NO_BROADCAST | small_partitions):
-        statuses = join.settle(manifests, arrivals).groupBy("status").count()
+        statuses = settle(manifests, arrivals).groupBy("status").count()
         assert "skew=true" in final_plan(statuses)
 
     assert rows(statuses) == bag([("complete", 10_000), ("incomplete", 20_000)])
