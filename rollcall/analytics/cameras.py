@@ -17,7 +17,7 @@ REPAIR_SCHEMA = "round_no int, camera_id string, gained bigint, still_incomplete
 
 
 def reliability(tiles: DataFrame, wait: timedelta = DEFAULT_WAIT) -> DataFrame:
-    """Per camera, the tiles of ``tile_status`` that it owed, by how they came, and its spare ones."""
+    """Per camera, its required tiles of ``tile_status`` by how they came, and its spare ones."""
     required, arrived = F.col("cube_count") > 0, F.col("arrived")
     in_time = received_within(wait, "first_received_at")
     return (
@@ -48,7 +48,12 @@ def outages(tiles: DataFrame) -> DataFrame:
             F.sum("cube_count").alias("blocked_manifests"),
         )
         .select(
-            "camera_id", "first_ts", "last_ts", "missed_instants", "blocked_manifests", "recovered_ts"
+            "camera_id",
+            "first_ts",
+            "last_ts",
+            "missed_instants",
+            "blocked_manifests",
+            "recovered_ts",
         )
     )
 

@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.arrays import count_below
 from rollcall.functions.records import from_feed, is_usable, subject_id
 from rollcall.functions.times import (
     HOUR,
@@ -93,19 +94,19 @@ def hot_instants(log: DataFrame, top: int = 20) -> DataFrame:
 
 
 def with_frontiers(log: DataFrame) -> DataFrame:
-    """Add ``frontier``: for each feed, its greatest ``ts`` among the rows delivered before this one.
+    """Add ``frontier``: each feed's greatest ``ts`` among the rows delivered before this one.
 
     Rows count in order of receipt, manifests first. A frontier moves only at a feed's first row of
-    an instant, so only those rows and the first of each second are put in order. Every row then
+    an instant, so only those rows and a mark for each second are put in order. Every row then
     looks its frontiers up in the moves of its own second.
     """
     position = F.struct("received_at", from_feed(ARRIVAL).alias("is_arrival"), "seq")
     placed = log.withColumns({"position": position, "second": period_no("received_at", SECOND)})
-    openings = placed.groupBy("second").agg(F.min("received_at").alias("received_at"))
+    opening = F.struct(F.min("received_at").alias("received_at")).alias("position")
     firsts = (
         placed.groupBy("feed", "ts")
         .agg(F.min("position").alias("position"))
-        .unionByName(openings.select(F.struct("received_at").alias("position")), True)
+        .unionByName(placed.groupBy("second").agg(opening), allowMissingColumns=True)
     )
 
     own_ts = {feed: F.when(from_feed(feed), F.col("ts")) for feed in FEEDS}
@@ -114,11 +115,11 @@ def with_frontiers(log: DataFrame) -> DataFrame:
     after = F.struct(*(F.greatest(feed, ts).alias(feed) for feed, ts in own_ts.items()))
     move = F.when(before != after, F.struct("position", after.alias("frontier")))
     seconds = (
-        scan(firsts, [], ["position"], hour, **{feed: max_before(ts) for feed, ts in own_ts.items()})
+        scan(firsts, [], ["position"], hour, **{feed: max_before(own_ts[feed]) for feed in FEEDS})
         .groupBy(period_no("position.received_at", SECOND).alias("second"))
-        .agg(F.min(before).alias("opening"), F.collect_list(move).alias("moves"))
+        .agg(F.min(before).alias("opening"), F.sort_array(F.collect_list(move)).alias("moves"))
     )
-    last_move = F.array_max(F.filter("moves", lambda moved: moved["position"] < F.col("position")))
+    last_move = F.get("moves", count_below("moves", "position", F.col("position")) - 1)
     frontier = F.coalesce(last_move["frontier"], "opening").alias("frontier")
     return look_up(placed, seconds, ["second"]).select(*log.columns, frontier)
 
@@ -129,7 +130,8 @@ def late_rows(log: DataFrame, wait: timedelta = DEFAULT_WAIT) -> DataFrame:
     progress = F.when(manifests.isNotNull() & arrivals.isNotNull(), F.least(manifests, arrivals))
     return (
         with_frontiers(log.where(is_usable()))
-        .select("feed", "seq", "ts", subject_id().alias("subject_id"), progress.alias("progress_ts"))
+        .withColumns({"subject_id": subject_id(), "progress_ts": progress})
+        .select("feed", "seq", "ts", "subject_id", "progress_ts")
         .where(millis_between("ts", "progress_ts") > millis(wait))
         .distinct()
     )
@@ -187,7 +189,8 @@ def stalls(log: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:
 
     leading = silence(F.col("before"), F.coalesce("first", "after"))
     trailing = silence(F.col("last"), F.col("after"))
-    silences = surrounded.select("silent_feed", "block", F.inline(F.array(leading, trailing))).where(
+    both = F.inline(F.array(leading, trailing))
+    silences = surrounded.select("silent_feed", "block", both).where(
         millis_between("silent_from", "silent_to") > millis(longer_than)
     )
     received_at = F.col("received_at")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.records import folded_id, has_status
 from rollcall.functions.times import HOUR, MINUTE, millis_between, period_no, utc_day
 from rollcall.operators.feeds import clean_arrivals, delivered_tiles, manifests_in_force
-from rollcall.operators.join import check_lists, requirements
+from rollcall.operators.join import check_lists, count_down, requirements, tile_status
 from rollcall.operators.skew import look_up, max_before, min_after, scan, with_previous
 from rollcall.schemas import COMPLETE, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.scratch import materialize
@@ -71,7 +71,8 @@ def clock_offsets(manifests: DataFrame, arrivals: DataFrame, max_offset_s: int =
         )
         .groupBy("camera_id", "block")
         .agg(*(F.zeroifnull(F.bit_or(mask)).alias(mask) for mask in ("required", "delivered")))
-        .groupBy("camera_id", utc_day(F.timestamp_seconds(F.col("block") * BLOCK_S)).alias("ts_day"))
+        .withColumn("ts_day", utc_day(F.timestamp_seconds(F.col("block") * BLOCK_S)))
+        .groupBy("camera_id", "ts_day")
         .agg(
             F.sum(F.bit_count("required")).alias("required_count"),
             F.array(*map(matched, preferred_first)).alias("scores"),
@@ -105,6 +106,46 @@ def misspelled_ids(tiles: DataFrame) -> DataFrame:
     )
 
 
+def salvageable_manifests(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The incomplete manifests whose missing tiles are all there, under a wrong id or time.
+
+    Such cubes can be built without fetching anything. ``respelled`` are the cameras that
+    :func:`misspelled_ids` explains, and ``retimed`` the others, whose tiles lie at the offset that
+    :func:`clock_offsets` finds for their day.
+    """
+    tiles = materialize(tile_status(manifests, arrivals).select(*TILE_KEY, "cube_count", "arrived"))
+    respelled = misspelled_ids(tiles).select("ts", F.col("listed_id").alias("camera_id"))
+    meant = F.timestamp_seconds(F.unix_seconds("ts") + F.col("offset_s"))
+    retimed = (
+        tiles.where(~F.col("arrived"))
+        .withColumn("ts_day", utc_day("ts"))
+        .transform(look_up, clock_offsets(manifests, arrivals), ["camera_id", "ts_day"])
+        .withColumn("stamped", meant)
+        .join(
+            tiles.where("arrived").withColumnRenamed("ts", "stamped"),
+            ["stamped", "camera_id"],
+            "left_semi",
+        )
+        .select(*TILE_KEY)
+    )
+    found = (
+        respelled.withColumn("is_respelled", F.lit(True))
+        .unionByName(retimed.withColumn("is_respelled", F.lit(False)))
+        .groupBy(*TILE_KEY)
+        .agg(F.bool_or("is_respelled").alias("is_respelled"))
+    )
+
+    def cameras(condition: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(condition, F.col("camera_id"))))
+
+    missing = tiles.where(~F.col("arrived"))
+    lacking = look_up(requirements(manifests), missing, TILE_KEY, "left_semi")
+    is_respelled = F.col("is_respelled")
+    by_remedy = cameras(is_respelled).alias("respelled"), cameras(~is_respelled).alias("retimed")
+    salvaged = count_down(lacking, found, *by_remedy).where(F.col("remaining") == 0)
+    return salvaged.select(*MANIFEST_KEY, "respelled", "retimed")
+
+
 def lost_manifests(
     manifests: DataFrame, arrivals: DataFrame, max_gap: timedelta = MINUTE
 ) -> DataFrame:

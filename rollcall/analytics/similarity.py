@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.records import has_status
 from rollcall.operators.join import requirements
 from rollcall.operators.skew import every_lane, lane_of, look_up, scan, share_of, sum_before
-from rollcall.schemas import INCOMPLETE, TILE_KEY
+from rollcall.schemas import INCOMPLETE, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.scratch import materialize
 
 TIE_BLOCKS = 256
@@ -79,17 +79,29 @@ def _candidate_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         F.col("block"),
         rarer=sum_before(F.lit(1)),
     )
-    left = size - F.col("rarer")
+    rest = F.col("rest")
     prefixes = materialize(
-        ranked.where(left >= share_of(size, threshold)).select("camera_id", "set", left.alias("left"))
+        ranked.withColumn("rest", size - F.col("rarer"))
+        .where(rest >= share_of(size, threshold))
+        .select("camera_id", "popularity", "set", "rest")
     )
     # The smaller set of a pair has to share a greater part of itself, so its prefix is shorter.
-    smaller = prefixes.where(F.col("left") >= share_of(size, 2 * threshold / (1 + threshold)))
+    smaller = prefixes.where(rest >= share_of(size, 2 * threshold / (1 + threshold))).select(
+        "camera_id",
+        every_lane(F.col("popularity")).alias("lane"),
+        F.col("set").alias("set_a"),
+        rest.alias("rest_a"),
+    )
+    larger = prefixes.select(
+        "camera_id",
+        lane_of("set", F.col("popularity")).alias("lane"),
+        F.col("set").alias("set_b"),
+        rest.alias("rest_b"),
+    )
     needed = share_of(F.col("set_a.size") + F.col("set_b.size"), threshold / (1 + threshold))
     return (
-        smaller.toDF("camera_id", "set_a", "left_a")
-        .join(prefixes.toDF("camera_id", "set_b", "left_b"), "camera_id")
-        .where((F.col("set_a") < F.col("set_b")) & (F.least("left_a", "left_b") >= needed))
+        smaller.join(larger, ["camera_id", "lane"])
+        .where((F.col("set_a") < F.col("set_b")) & (F.least("rest_a", "rest_b") >= needed))
         .select("set_a", "set_b")
         .distinct()
     )
@@ -105,7 +117,7 @@ def co_failures(verdicts: DataFrame) -> DataFrame:
     lists = verdicts.where(has_status(INCOMPLETE)).groupBy("ts", "missing")
     members = materialize(
         lists.agg(F.min("cube_id").alias("cube_id")).select(
-            "ts", "cube_id", F.size("missing").alias("size"), F.explode("missing").alias("camera_id")
+            *MANIFEST_KEY, F.size("missing").alias("size"), F.explode("missing").alias("camera_id")
         )
     )
     ranks = members.groupBy("ts").agg(F.struct(F.max("size").alias("size"), "ts").alias("rank"))
@@ -124,7 +136,8 @@ def co_failures(verdicts: DataFrame) -> DataFrame:
     camera = F.struct("camera_id", "missed", "lists", "highest")
     size = F.col("size")
     firsts = lower.select("ts", "cube_id", every_lane(size).alias("lane"), camera.alias("a"))
-    seconds = lower.select("ts", "cube_id", lane_of("camera_id", size).alias("lane"), camera.alias("b"))
+    own_lane = lane_of("camera_id", size)
+    seconds = lower.select("ts", "cube_id", own_lane.alias("lane"), camera.alias("b"))
     found = materialize(
         firsts.join(seconds, ["ts", "cube_id", "lane"])
         .where(F.col("a.camera_id") < F.col("b.camera_id"))

@@ -29,7 +29,8 @@ def estimate_cardinality(sketches: DataFrame) -> DataFrame:
     """Distinct counts for each day of any selection of daily sketches, and for ``all`` of them."""
     periods = F.explode(F.array(F.col("ts_day").cast("string"), F.lit("all"))).alias("period")
     estimates = (
-        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in COUNTED
+        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name)
+        for name in COUNTED
     )
     by_period = sketches.select("*", periods).groupBy("period")
     return by_period.agg(F.sum("row_count").alias("row_count"), *estimates)

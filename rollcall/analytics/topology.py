@@ -45,7 +45,8 @@ def outage_incidents(verdicts: DataFrame, max_gap: timedelta = MINUTE) -> DataFr
         "node", F.col("previous.node").alias("neighbour")
     )
     labels = connected_components(same_tile.union(same_camera))
-    tiles_and_manifests = tiles.unionByName(nodes.select("node", "cube_id"), allowMissingColumns=True)
+    blocked = nodes.select("node", "cube_id")
+    tiles_and_manifests = tiles.unionByName(blocked, allowMissingColumns=True)
     first = F.min(F.when(F.col("camera_id").isNotNull(), F.struct(*TILE_KEY)))
     return (
         with_component(tiles_and_manifests, labels)

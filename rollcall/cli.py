@@ -4,7 +4,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from rollcall.jobs import ingest, tracking
 from rollcall.jobs.reconcile import reconcile
@@ -13,52 +13,49 @@ from rollcall.session import build_session
 from rollcall.sources.feed_files import FileFormat
 from rollcall.streaming.intake import Feeds, WatchedFeeds
 
-Tables = dict[str, DataFrame]
-
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the command line names."""
     options = _parser().parse_args(arguments)
-    tables = options.run(spark or build_session(f"rollcall {options.job}"), options)
-    if options.show:
-        for name, rows in tables.items():
-            print(name)
-            rows.show(options.show, truncate=False)
+    options.run(spark or build_session(f"rollcall {options.job}"), options)
 
 
-def _completions(spark: SparkSession, options: Namespace) -> Tables:
+def _completions(spark: SparkSession, options: Namespace) -> None:
     """Emit each manifest as soon as all its cameras have arrived, waiting without limit."""
-    completed = tracking.track_completions(_feeds(spark, options), options.output, options.strict)
-    return {"completed": completed.read()}
+    tracking.track_completions(_feeds(spark, options), options.output, options.strict, options.show)
 
 
-def _expiries(spark: SparkSession, options: Namespace) -> Tables:
+def _expiries(spark: SparkSession, options: Namespace) -> None:
     """Report each instant's incomplete manifests and missing cameras at its deadline."""
     feeds = _feeds(spark, options)
     deadline = tracking.deadline_for(feeds, options.wait)
-    return _report_tables(tracking.report_expiries(feeds, options.output, deadline, options.strict))
+    reports = tracking.report_expiries(
+        feeds, options.output, deadline, options.strict, options.show
+    )
+    reports.late_counts().show()
 
 
-def _outcomes(spark: SparkSession, options: Namespace) -> Tables:
+def _outcomes(spark: SparkSession, options: Namespace) -> None:
     """Emit completions as they happen and both reports at the deadline, with bounded state."""
     feeds = _feeds(spark, options)
     deadline = tracking.deadline_for(feeds, options.wait)
-    completed, reports = tracking.track_outcomes(feeds, options.output, deadline, options.strict)
-    return {"completed": completed.read(), **_report_tables(reports)}
+    _, reports = tracking.track_outcomes(
+        feeds, options.output, deadline, options.strict, options.show
+    )
+    reports.late_counts().show()
 
 
-def _reconcile(spark: SparkSession, options: Namespace) -> Tables:
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
     """Settle stored feeds in one batch, late lines included."""
     published = reconcile(
         spark, options.manifests, options.arrivals, options.output, options.format, options.strict
     )
-    return {name: (published / name).read() for name in ("completed", "incomplete", "missing_camera")}
+    print(f"published {published.path}")
 
 
-def _ingest(spark: SparkSession, options: Namespace) -> Tables:
+def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Land the lines of new files in typed tables."""
-    tables = ingest.ingest_feeds(_watched(spark, options), options.output, options.strict)
-    return {name: table.read() for name, table in tables.items()}
+    ingest.ingest_feeds(_watched(spark, options), options.output, options.strict)
 
 
 def _feeds(spark: SparkSession, options: Namespace) -> Feeds:
@@ -73,14 +70,6 @@ def _watched(spark: SparkSession, options: Namespace) -> WatchedFeeds:
     return WatchedFeeds(spark, paths, options.format, options.files_per_batch, options.poll, final)
 
 
-def _report_tables(reports: tracking.ExpiryReports) -> Tables:
-    return {
-        "incomplete": reports.incomplete.read(),
-        "missing_camera": reports.missing_camera.read(),
-        "late": reports.late_counts(),
-    }
-
-
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -98,17 +87,21 @@ def _parser() -> ArgumentParser:
         help="tables of seq, received_at and line, or plain text (default: %(default)s)",
     )
     files.add_argument("--strict", action="store_true", help="fail on an invalid line")
-    files.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of each table")
 
     pace = ArgumentParser(add_help=False)
     pace.add_argument(
         "--growing", action="store_true", help="more files will come: keep open instants for later"
     )
     pace.add_argument(
-        "--poll", type=_seconds, metavar="SECONDS", help="keep running, and look for files this often"
+        "--poll", type=_seconds, metavar="SECONDS", help="keep running; look for files this often"
     )
     pace.add_argument("--files-per-batch", type=int, metavar="FILES", help="limit for each feed")
 
+    show = ArgumentParser(add_help=False)
+    show.add_argument(
+        "--show", type=int, default=0, metavar="ROWS", help="print this many of each batch's rows"
+    )
+
     wait = ArgumentParser(add_help=False)
     wait.add_argument(
         "--wait",
@@ -121,9 +114,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rollcall", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, run, parents in [
-        ("completions", _completions, [files, pace]),
-        ("expiries", _expiries, [files, pace, wait]),
-        ("outcomes", _outcomes, [files, pace, wait]),
+        ("completions", _completions, [files, pace, show]),
+        ("expiries", _expiries, [files, pace, show, wait]),
+        ("outcomes", _outcomes, [files, pace, show, wait]),
         ("reconcile", _reconcile, [files]),
         ("ingest", _ingest, [files, pace]),
     ]:

@@ -13,16 +13,21 @@ def evaluated_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
-def find_sorted(entries: Column | str, field: str, wanted: Column) -> Column:
-    """The first of the ``entries``, which ascend by ``field``, that has the wanted value, or null.
+def count_below(entries: Column | str, field: str, bound: Column) -> Column:
+    """How many of the ``entries``, which ascend by ``field``, are below ``bound``.
 
-    This is a binary search. Spark's own lookups walk through the array, and even through a map.
+    This is a binary search. Spark's own lookups walk through an array, and even through a map.
     """
 
-    def advance(smaller: Column, bit: Column) -> Column:
-        further = smaller + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(entries, further - 1)[field] < wanted, further).otherwise(smaller)
+    def advance(below: Column, bit: Column) -> Column:
+        further = below + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(entries, further - 1)[field] < bound, further).otherwise(below)
 
     highest_bit = F.length(F.bin(F.size(entries))) - 1
-    found = F.get(entries, F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance))
-    return F.get(F.filter(F.array(found), lambda entry: entry[field] == wanted), 0)
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
+
+
+def find_sorted(entries: Column | str, field: str, wanted: Column) -> Column:
+    """The first of the ``entries``, which ascend by ``field``, with the wanted value, or null."""
+    candidate = F.array(F.get(entries, count_below(entries, field, wanted)))
+    return F.get(F.filter(candidate, lambda entry: entry[field] == wanted), 0)

@@ -7,7 +7,7 @@ no header, quoting or trimming.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollcall.functions.times import utc_text
+from rollcall.functions.times import utc_day, utc_text
 
 # The line format: its field separator, and its UTC times with nothing between day and hour.
 SEPARATOR = ","
@@ -48,13 +48,12 @@ def arrival_line() -> Column:
 
 
 def _line(fields: Column) -> Column:
-    time = utc_text("ts", "")
     fits = (
-        time.rlike(TIME_SHAPE)
+        F.year(utc_day("ts")).between(0, 9999)
         & ~F.array_join(fields, "").rlike(RESERVED_CHARACTERS)
         & (F.element_at(fields, -1) != "")
     )
-    return F.when(fits, F.concat_ws(SEPARATOR, time, fields))
+    return F.when(fits, F.concat_ws(SEPARATOR, utc_text("ts", ""), fields))
 
 
 # The readable forms of a manifest, of a manifest with its last camera, and of a missing camera.

@@ -70,7 +70,8 @@ class TileTable:
         """Enter the arrivals in the ledger, and recount the tiles that they belong to."""
         self._enter(distinct_deliveries(arrivals))
         if not self._table.exists():
-            self._table.upsert(self._count(self._ledger.read()).withColumn("action", F.lit(INSERTED)))
+            tiles = self._count(self._ledger.read())
+            self._table.upsert(tiles.withColumn("action", F.lit(INSERTED)))
             return
         touched = look_up(self._ledger.read(), delivered_tiles(arrivals), TILE_KEY, "left_semi")
         unchanged = (F.col("first_received_at") == F.col("stored.first_received_at")) & (
@@ -157,7 +158,7 @@ class OutcomeTable:
         return self._table.read().select(*self._COLUMNS)
 
     def last_changes(self) -> DataFrame:
-        """The manifests that the last update added, or whose status or missing cameras it changed."""
+        """The manifests that the last update added, or whose status or ``missing`` it changed."""
         same = F.col("status").eqNullSafe(F.col("old_status")) & F.col("missing").eqNullSafe(
             F.col("old_missing")
         )

@@ -1,10 +1,11 @@
-"""Writing feeds and results out for others: ordered, sampled, or as text."""
+"""Writing feeds and results out for others: ordered, sampled, sketched, or as text."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.analytics.sketches import daily_sketches
 from rollcall.functions.records import from_feed
 from rollcall.operators.feeds import sample_instants
 from rollcall.operators.join import settle_and_time
@@ -52,13 +53,23 @@ def export_lines(manifests: DataFrame, arrivals: DataFrame, output: str) -> Data
 
 
 def export_results(manifests: DataFrame, arrivals: DataFrame, output: str) -> DataFrame:
-    """Publish the join's results as readable text, one folder per ``kind``, and return the lines."""
+    """Publish the join's results as readable text, one folder per ``kind``; return the lines."""
     lines = result_lines(materialize(settle_and_time(manifests, arrivals)))
     with Folder(manifests.sparkSession, output).next_version().draft() as draft:
         lines.select("kind", "line").write.partitionBy("kind").text(draft.path)
     return lines
 
 
+def export_daily_sketches(arrivals: DataFrame, output: str) -> DataFrame:
+    """Publish a small sketch of each day's arrivals, and return the table.
+
+    ``estimate_cardinality`` answers for any range of its days without the feed.
+    """
+    version = Folder(arrivals.sparkSession, output).next_version()
+    version.publish(daily_sketches(arrivals))
+    return version.read()
+
+
 def _publish_feeds(feeds: Mapping[str, DataFrame], output: Folder) -> Folder:
     version = output.next_version()
     with version.draft() as draft:

@@ -31,7 +31,8 @@ def reconcile(
     with version.draft() as draft:
         rejected(parsed).write.parquet((draft / "quarantine").path)
         stored = draft / "verdicts"
-        settle_and_time(feed_of(records, MANIFEST), feed_of(records, ARRIVAL)).write.parquet(stored.path)
+        manifests, arrivals = feed_of(records, MANIFEST), feed_of(records, ARRIVAL)
+        settle_and_time(manifests, arrivals).write.parquet(stored.path)
         verdicts = stored.read()
         completed(verdicts).write.parquet((draft / "completed").path)
         incomplete(verdicts).write.parquet((draft / "incomplete").path)

@@ -1,7 +1,7 @@
 """The streaming completion join as jobs: completions as they happen, and reports at expiry."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from rollcall.functions.records import has_status, is_usable
 from rollcall.functions.times import DAY, shifted
 from rollcall.operators.feeds import merge_feeds
 from rollcall.operators.join import blocking_cameras, incomplete, settle
-from rollcall.schemas import ARRIVAL, DEFAULT_WAIT, INCOMPLETE, MANIFEST, MANIFEST_KEY
+from rollcall.schemas import ARRIVAL, DEFAULT_WAIT, FEED_COLUMNS, INCOMPLETE, MANIFEST, MANIFEST_KEY
 from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
@@ -49,18 +49,15 @@ def raw_feeds(
     manifest_path: str,
     arrival_path: str,
     file_format: FileFormat = FileFormat.PARQUET,
-    stop_before: datetime | None = None,
 ) -> Feeds:
     """Two finished raw feeds: tables of lines in order of receipt, or text files as they appeared.
 
     For feeds that are still being written, use :class:`WatchedFeeds`.
     """
     paths = {MANIFEST: manifest_path, ARRIVAL: arrival_path}
-    if file_format != FileFormat.TEXT:
-        return StoredFeeds(read_lines(spark, paths, file_format), stop_before=stop_before)
-    if stop_before is not None:
-        raise ValueError("text files have no receipt times to stop at")
-    return WatchedFeeds(spark, paths, file_format, final=True)
+    if file_format == FileFormat.TEXT:
+        return WatchedFeeds(spark, paths, file_format, final=True)
+    return StoredFeeds(read_lines(spark, paths, file_format))
 
 
 def deadline_for(feeds: Feeds, wait: timedelta = DEFAULT_WAIT) -> Deadline:
@@ -69,35 +66,45 @@ def deadline_for(feeds: Feeds, wait: timedelta = DEFAULT_WAIT) -> Deadline:
     return Deadline(wait, Clock.EVENT if is_text else Clock.RECEIPT)
 
 
-def track_completions(feeds: Feeds, output: str, strict: bool = False) -> AppendTable:
+def track_completions(
+    feeds: Feeds, output: str, strict: bool = False, show_rows: int = 0
+) -> AppendTable:
     """Append each manifest to ``completed`` as soon as all its cameras have arrived.
 
     The job waits without limit, so its state grows for ever; see :func:`track_outcomes`.
     """
-    job = StreamJob(feeds, output, strict=strict)
+    job = StreamJob(feeds, output, strict=strict, show_rows=show_rows)
     completed = _add_completions(job)
     job.run()
     return completed
 
 
 def report_expiries(
-    feeds: Feeds, output: str, deadline: Deadline | None = None, strict: bool = False
+    feeds: Feeds,
+    output: str,
+    deadline: Deadline | None = None,
+    strict: bool = False,
+    show_rows: int = 0,
 ) -> ExpiryReports:
     """When an instant expires, report its incomplete manifests and the cameras that never came.
 
     The instant's state is then dropped, and rows that still come for it go to ``late``.
     """
-    job = StreamJob(feeds, output, deadline or deadline_for(feeds), strict)
+    job = StreamJob(feeds, output, deadline or deadline_for(feeds), strict, show_rows)
     reports = _add_expiry_reports(job)
     job.run()
     return reports
 
 
 def track_outcomes(
-    feeds: Feeds, output: str, deadline: Deadline | None = None, strict: bool = False
+    feeds: Feeds,
+    output: str,
+    deadline: Deadline | None = None,
+    strict: bool = False,
+    show_rows: int = 0,
 ) -> tuple[AppendTable, ExpiryReports]:
     """The whole join with bounded state: prompt completions, and both reports at expiry."""
-    job = StreamJob(feeds, output, deadline or deadline_for(feeds), strict)
+    job = StreamJob(feeds, output, deadline or deadline_for(feeds), strict, show_rows)
     completed = _add_completions(job)
     reports = _add_expiry_reports(job)
     job.run()
@@ -130,7 +137,7 @@ def recover_open_manifests(
     down to the cameras that it lacks, so a completion's ``cameras`` are the recovered ones.
     """
     still_open = settle(manifests, arrivals).where(has_status(INCOMPLETE))
-    lacking = still_open.select("seq", "received_at", *MANIFEST_KEY, F.col("missing").alias("cameras"))
+    lacking = still_open.withColumn("cameras", F.col("missing")).select(*FEED_COLUMNS[MANIFEST])
     job = StreamJob(StoredFeeds(merge_feeds(lacking.limit(0), backfill)), output)
     job.seed(merge_feeds(lacking, backfill.limit(0)))
     completed = _add_completions(job)

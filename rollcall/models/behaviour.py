@@ -20,8 +20,9 @@ MAX_ATTEMPTS = 30
 def camera_profiles(
     tiles: DataFrame, min_instants: int = 10, slow_after: timedelta = DEFAULT_DISORDER
 ) -> DataFrame:
-    """The shares of each camera's required tiles in ``tile_status`` that were lost, slow, retried."""
-    traits = (~F.col("arrived"), ~received_within(slow_after, "first_received_at"), F.col("retried"))
+    """From ``tile_status``: what shares of a camera's required tiles were lost, slow, retried."""
+    slow = ~received_within(slow_after, "first_received_at")
+    traits = (~F.col("arrived"), slow, F.col("retried"))
     shares = ((F.count_if(trait) / F.count("*")).alias(name) for name, trait in zip(SHARES, traits))
     return (
         tiles.where(F.col("cube_count") > 0)
@@ -52,10 +53,11 @@ def cluster_cameras(profiles: DataFrame, clusters: int = 4, restarts: int = 3) -
 
 
 def _fits_without_empty_clusters(points: DataFrame, clusters: int) -> Iterator[KMeansModel]:
+    learner = KMeans(k=clusters, tol=0.0, maxIter=300, weightCol="count")
+    learner.setPredictionCol("cluster_no")
     for seed in range(MAX_ATTEMPTS):
-        learner = KMeans(
-            k=clusters, seed=seed, tol=0.0, maxIter=300, weightCol="count", predictionCol="cluster_no"
-        )
-        model = learner.fit(points)
+        # The usual start can find too few centres among few points; a random one cannot.
+        start = "k-means||" if seed < MAX_ATTEMPTS // 5 else "random"
+        model = learner.setInitMode(start).setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
             yield model

@@ -14,7 +14,7 @@ from rollcall.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 IQR_SIGMAS = 1.349
-# The least spread that is assumed of log delays, so that a very steady camera raises no false alarm.
+# The least spread assumed of log delays, so that a very steady camera raises no false alarm.
 MIN_SPREAD = 0.25
 
 
@@ -25,7 +25,10 @@ def tile_delays(arrivals: DataFrame) -> DataFrame:
 
 
 def fit_deadlines(
-    arrivals: DataFrame, split: datetime, coverage: Fraction = Fraction(95, 100), min_tiles: int = 20
+    arrivals: DataFrame,
+    split: datetime,
+    coverage: Fraction = Fraction(95, 100),
+    min_tiles: int = 20,
 ) -> DataFrame:
     """Per camera, the shortest deadline that ``coverage`` of its tiles before ``split`` met.
 

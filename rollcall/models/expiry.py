@@ -33,7 +33,8 @@ def predict_expiry(
     by how much of the list is overdue, and by how often those cameras' overdue tiles were lost in
     the training period. Each row has the forecast ``p_expired`` and, to check it, ``expired``.
     """
-    overdue = materialize(_overdue_tiles(manifests, arrivals, split, look_after, wait))
+    overdue = _overdue_tiles(manifests, arrivals, look_after, wait)
+    overdue = materialize(overdue.withColumn("fold", fold_of(split)))
     cases = materialize(_with_features(overdue))
     training, scoring = cases.where(is_training()), cases.where(~is_training())
 
@@ -48,7 +49,7 @@ def predict_expiry(
 
 
 def _overdue_tiles(
-    manifests: DataFrame, arrivals: DataFrame, split: datetime, look_after: timedelta, wait: timedelta
+    manifests: DataFrame, arrivals: DataFrame, look_after: timedelta, wait: timedelta
 ) -> DataFrame:
     """The entries that were unmet at the first look, and whether they were ``lost`` in the end."""
 
@@ -58,18 +59,19 @@ def _overdue_tiles(
     tile = F.when(absent_after(look_after), F.struct("camera_id", absent_after(wait).alias("lost")))
     required = requirements(manifests.where(received_within(look_after)))
     lists = count_down(required, delivered_tiles(arrivals), F.collect_set(tile).alias("overdue"))
-    return lists.select(*MANIFEST_KEY, fold_of(split).alias("fold"), "required", F.inline("overdue"))
+    return lists.select(*MANIFEST_KEY, "required", F.inline("overdue"))
 
 
 def _with_features(overdue: DataFrame) -> DataFrame:
     tiles = overdue.select(*TILE_KEY, "fold", "lost").distinct()
     history = other_folds(tiles, was_overdue=F.lit(1), was_lost=F.col("lost").cast("int"))
-    loss_rate = (F.zeroifnull("was_lost") + PRIOR_LOST) / (F.zeroifnull("was_overdue") + PRIOR_OVERDUE)
+    was_overdue, was_lost = F.zeroifnull("was_overdue"), F.zeroifnull("was_lost")
+    loss_rate = (was_lost + PRIOR_LOST) / (was_overdue + PRIOR_OVERDUE)
     loss_odds = F.log(loss_rate / (1 - loss_rate))
     features = F.array(
         F.max(loss_odds),
         F.min(loss_odds),
-        F.log1p(F.min(F.zeroifnull(F.col("was_overdue") - F.col("was_lost")))),
+        F.log1p(F.min(was_overdue - was_lost)),
         F.log(F.count("*")),
         F.count("*") / F.col("required"),
     )

@@ -66,7 +66,7 @@ def delivered_tiles(arrivals: DataFrame) -> DataFrame:
 
 
 def distinct_deliveries(arrivals: DataFrame) -> DataFrame:
-    """Arrivals without the rows that a restarted reader repeated. Retries have their own ``seq``."""
+    """Arrivals without the rows that a restarted reader repeated. A retry has its own ``seq``."""
     first = F.min("received_at").alias("received_at")
     return clean_arrivals(arrivals).groupBy(*TILE_KEY, "seq").agg(first)
 

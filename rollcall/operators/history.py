@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.records import status_of
 from rollcall.functions.times import SECOND, period_no, received_within
 from rollcall.operators.feeds import clean_manifests, delivered_tiles, manifests_in_force
-from rollcall.operators.join import check_and_time_lists
+from rollcall.operators.join import JoinKeys, check_and_time_lists, count_down
 from rollcall.operators.skew import look_up, max_before, min_after, scan, sum_before
 from rollcall.schemas import DEFAULT_WAIT, DELIVERY_ORDER, MANIFEST_KEY
 from rollcall.sources.scratch import materialize
@@ -59,6 +59,32 @@ def _numbered_versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def completion_events(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What the streaming join emits, computed as a table: to backfill or to audit its output.
+
+    There is a row for each version of a manifest that had all its tiles before it was replaced.
+    """
+    keys = JoinKeys(instant="ts", item="version", part="camera_id")
+    version = F.struct("cube_id", "version_no", "valid_from", "valid_to").alias(keys.item)
+    required = manifest_versions(manifests).select(
+        keys.instant, version, F.explode("cameras").alias(keys.part)
+    )
+    last_tile = F.max(F.struct("first_received_at", "camera_id")).alias("last_tile")
+    met_at, replaced_at = F.col("last_tile.first_received_at"), F.col("version.valid_to")
+    return (
+        count_down(required, delivered_tiles(arrivals), last_tile, keys=keys)
+        .where((F.col("remaining") == 0) & (replaced_at.isNull() | (met_at < replaced_at)))
+        .select(
+            "ts",
+            "version.cube_id",
+            "version.version_no",
+            "required",
+            F.col("last_tile.camera_id").alias("trigger_camera_id"),
+            F.greatest("version.valid_from", met_at).alias("completed_at"),
+        )
+    )
+
+
 def overturned_verdicts(
     manifests: DataFrame, arrivals: DataFrame, wait: timedelta = DEFAULT_WAIT
 ) -> DataFrame:
@@ -75,7 +101,8 @@ def overturned_verdicts(
         F.array_union("cameras", F.coalesce("deadline_list", "cameras")).alias("cameras"),
     )
     came_late = F.when(~received_within(wait, "first_received_at"), F.col("camera_id"))
-    checked = check_and_time_lists(lists, delivered_tiles(arrivals), F.collect_set(came_late).alias("late"))
+    late = F.collect_set(came_late).alias("late")
+    checked = check_and_time_lists(lists, delivered_tiles(arrivals), late)
 
     unmet_then = F.array_intersect("deadline_list", F.concat("missing", "late"))
     unmet_now = F.array_intersect("final_list", "missing")

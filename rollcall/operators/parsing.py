@@ -43,7 +43,9 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
     valid = F.col("reason").isNull()
     if strict:
-        complaint = F.format_string("%s line %s is invalid (%s): %s", "feed", "seq", "reason", "line")
+        complaint = F.format_string(
+            "%s line %s is invalid (%s): %s", "feed", "seq", "reason", "line"
+        )
         checked = checked.where(F.assert_true(valid, complaint).isNull())
     return checked.select(
         *lines.columns,

@@ -179,6 +179,31 @@ FROM strays listed JOIN strays unclaimed USING (ts, folded)
 WHERE listed.cubes IS NOT NULL AND unclaimed.cubes IS NULL AND folded <> ''"""
 
 
+def salvageable_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incomplete manifests that correcting misspelled ids and camera clocks would complete."""
+    return gaps.salvageable_manifests(*read_feeds(spark, data_dir))
+
+
+SALVAGEABLE_MANIFESTS_SQL = f"""
+WITH {SETTLED}, remedies AS (
+    SELECT DISTINCT ts, cube_id, camera_id,
+        EXISTS (
+            FROM ({MISSPELLED_CAMERA_IDS_SQL}) typo
+            WHERE typo.ts = entries.ts AND listed_id = entries.camera_id
+        ) AS by_spelling,
+        EXISTS (
+            FROM ({CAMERA_CLOCK_OFFSETS_SQL}) clock JOIN tiles ON tiles.camera_id = clock.camera_id
+            WHERE clock.camera_id = entries.camera_id AND ts_day = {utc_date("entries.ts")}
+                AND epoch(tiles.ts) - offset_s = epoch(entries.ts)
+        ) AS by_clock
+    FROM entries WHERE NOT arrived
+)
+SELECT ts, cube_id,
+    coalesce(list(camera_id ORDER BY camera_id) FILTER (by_spelling), []) AS respelled,
+    coalesce(list(camera_id ORDER BY camera_id) FILTER (NOT by_spelling), []) AS retimed
+FROM remedies GROUP BY ALL HAVING bool_and(by_spelling OR by_clock)"""
+
+
 def lost_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instants at which all of a cube's cameras delivered but its manifest never came."""
     return gaps.lost_manifests(*read_feeds(spark, data_dir))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analytics import feed_health, sketches
+from rollcall.jobs.export import export_daily_sketches
 from rollcall.operators.parsing import parse_lines
-from rollcall.plans.inputs import line_paths, read_arrivals, read_log
+from rollcall.plans.inputs import line_paths, new_output, read_arrivals, read_log
 from rollcall.plans.shared_sql import LOG, PARSED, SETTLED, utc_period
 from rollcall.sources.feed_files import read_lines
-from rollcall.sources.scratch import materialize
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ GROUP BY ts QUALIFY rank_no <= 20"""
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct instants, cameras and tiles per day and overall, from stored sketches."""
-    stored = materialize(sketches.daily_sketches(read_arrivals(spark, data_dir)))
+    stored = export_daily_sketches(read_arrivals(spark, data_dir), new_output(spark))
     return sketches.estimate_cardinality(stored)
 
 

@@ -111,7 +111,8 @@ def render_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RENDER_RECORDS_SQL = f"""
 WITH {SETTLED}, instants AS (
-    SELECT DISTINCT ts, '{{ts=' || strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%dT%X.%gZ') AS opening
+    SELECT DISTINCT ts,
+        '{{ts=' || strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%dT%X.%gZ') AS opening
     FROM verdicts
 ), texts AS (
     SELECT *, opening || ', cube=''' || cube_id || ''', cameraLst=['

@@ -19,7 +19,8 @@ def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TAGGED_UNION_SQL = """
-SELECT kind, seq, received_at, ts, coalesce(epoch_ms(ts), 0) AS event_ms, cube_id, cameras, camera_id
+SELECT kind, seq, received_at, ts, coalesce(epoch_ms(ts), 0) AS event_ms,
+    cube_id, cameras, camera_id
 FROM (
     SELECT 'manifest' AS kind, * FROM manifests
     UNION ALL BY NAME
@@ -79,13 +80,15 @@ WAITING_CUBES_SQL = f"WITH {SETTLED} SELECT ts, camera_id, cubes FROM listed_til
 def filter_by_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completion join for the cubes in the table ``cube_watchlist`` only."""
     manifests, arrivals = read_feeds(spark, data_dir)
-    watched = feeds.only_cubes(manifests, spark.read.parquet(table_path(data_dir, "cube_watchlist")))
+    watchlist = spark.read.parquet(table_path(data_dir, "cube_watchlist"))
+    watched = feeds.only_cubes(manifests, watchlist)
     return join.settle(watched, arrivals).select(*MANIFEST_KEY, "cameras", "remaining", "status")
 
 
 FILTER_BY_CUBE_SQL = f"""
 WITH {SETTLED}
-SELECT ts, cube_id, cameras, remaining, status FROM verdicts SEMI JOIN cube_watchlist USING (cube_id)"""
+SELECT ts, cube_id, cameras, remaining, status
+FROM verdicts SEMI JOIN cube_watchlist USING (cube_id)"""
 
 
 def match_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +170,8 @@ def countdown_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTDOWN_TRACE_SQL = f"""
 WITH {SETTLED}
 SELECT ts, cube_id, pos, camera_id, first_received_at,
-    required - row_number() OVER (PARTITION BY ts, cube_id ORDER BY first_received_at, camera_id, pos)
+    required
+        - row_number() OVER (PARTITION BY ts, cube_id ORDER BY first_received_at, camera_id, pos)
         AS remaining_after
 FROM entries JOIN verdicts USING (ts, cube_id) WHERE arrived"""
 
@@ -186,6 +190,18 @@ SELECT ts, cube_id, version_no::INTEGER AS version_no, cameras, received_at AS v
 FROM versions"""
 
 
+def completion_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completions that streaming the feeds would emit, and when, without streaming them."""
+    return history.completion_events(*read_feeds(spark, data_dir))
+
+
+COMPLETION_EVENTS_SQL = f"""
+WITH {SETTLED}, {COMPLETIONS}
+SELECT ts, cube_id, version_no::INTEGER AS version_no, len(cameras) AS required, trigger_camera_id,
+    greatest(received_at, last_tile_at) AS completed_at
+FROM completions"""
+
+
 def late_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifests whose verdict at the deadline was overturned by later rows."""
     return history.overturned_verdicts(*read_feeds(spark, data_dir))
@@ -206,7 +222,8 @@ def order_supplier_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     not to have been returned.
     """
     keys = join.JoinKeys(instant="o_orderdate", item="o_orderkey", part="l_suppkey")
-    orders, items = (spark.read.parquet(table_path(data_dir, name)) for name in ("orders", "lineitem"))
+    orders = spark.read.parquet(table_path(data_dir, "orders"))
+    items = spark.read.parquet(table_path(data_dir, "lineitem"))
     supplies = (
         items.where(F.col(keys.part).isNotNull())
         .groupBy(F.col("l_orderkey").alias(keys.item), keys.part)

@@ -1,5 +1,6 @@
 """Queries that replay the stored feeds through the streaming join and return what it wrote."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from rollcall.plans.shared_sql import (
     utc_date,
 )
 from rollcall.schemas import ARRIVAL, MANIFEST, MANIFEST_KEY
+from rollcall.sources.feed_files import read_lines
 from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.intake import Feeds, StoredFeeds
 
@@ -63,8 +65,9 @@ def job_resume_from_checkpoint(
 ) -> DataFrame:
     """The completions of a join that is stopped at ``restart_at`` and started again, by run."""
     output = new_output(spark)
-    tracking.track_outcomes(_raw_feeds(spark, data_dir, stop_before=restart_at), output)
-    completed, _ = tracking.track_outcomes(_raw_feeds(spark, data_dir), output)
+    feeds = StoredFeeds(read_lines(spark, line_paths(data_dir)), min_portions=2)
+    tracking.track_outcomes(replace(feeds, stop_before=restart_at), output)
+    completed, _ = tracking.track_outcomes(feeds, output)
     return completed.read().select("manifest_seq", *MANIFEST_KEY, "required", "run_no")
 
 
@@ -75,11 +78,21 @@ SELECT seq AS manifest_seq, ts, cube_id, len(cameras) AS required,
 FROM completions"""
 
 
+def stream_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completions that the typed feeds yield when the join waits without limit."""
+    feeds = StoredFeeds(read_log(spark, data_dir))
+    return tracking.track_completions(feeds, new_output(spark)).read().select(*_COMPLETION_COLUMNS)
+
+
+STREAM_COMPLETION_SQL = f"WITH {SETTLED}, {COMPLETIONS} {_SELECT_COMPLETIONS}"
+
+
 def stream_completion_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three outcomes of the streaming join with a deadline, over the typed feeds."""
     feeds = StoredFeeds(read_log(spark, data_dir))
     completed, reports = tracking.track_outcomes(feeds, new_output(spark))
-    completions = _about(completed.read(), F.lit("completed").alias("outcome"), "cube_id", "cameras")
+    label = F.lit("completed").alias("outcome")
+    completions = _about(completed.read(), label, "cube_id", "cameras")
     expiries = _both_reports(reports, "outcome").withColumn("emission_no", F.lit(1))
     columns = ("outcome", "ts", "subject_id", "emission_no", "related")
     return completions.select(*columns).union(expiries.select(*columns))
@@ -178,9 +191,9 @@ FROM days LEFT JOIN lives
 GROUP BY ALL"""
 
 
-def _raw_feeds(spark: SparkSession, data_dir: str, stop_before: datetime | None = None) -> Feeds:
+def _raw_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     paths = line_paths(data_dir)
-    return tracking.raw_feeds(spark, paths[MANIFEST], paths[ARRIVAL], stop_before=stop_before)
+    return tracking.raw_feeds(spark, paths[MANIFEST], paths[ARRIVAL])
 
 
 def _reports_by_event_time(spark: SparkSession, data_dir: str) -> tracking.ExpiryReports:

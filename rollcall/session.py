@@ -16,6 +16,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "rollcall", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "rollcall", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. ``settings`` add to the recommended ones, or override them."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -40,10 +40,14 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._location)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern."""
+        found = self._file_system.globStatus((self / pattern)._location) or []
+        return [entry.getPath().getName() for entry in found]
+
     def numbers(self, label: str) -> list[int]:
         """The ascending numbers of the subfolders named ``label=number``."""
-        found = self._file_system.globStatus((self / f"{label}=*")._location) or []
-        return sorted(int(entry.getPath().getName().partition("=")[2]) for entry in found)
+        return sorted(int(name.partition("=")[2]) for name in self.names(f"{label}=*"))
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder to a path that does not exist yet."""

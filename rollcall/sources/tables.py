@@ -12,18 +12,25 @@ from rollcall.sources.folders import Folder
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that a stream appends to, with one subfolder per micro-batch."""
+    """A table that a stream appends to, with one subfolder per micro-batch.
+
+    Up to ``show_rows`` rows of each micro-batch are also printed, for whoever watches the job.
+    """
 
     folder: Folder
     schema: StructType | str
+    show_rows: int = 0
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch, unless an earlier attempt already did."""
         batch = self.folder / f"batch={batch_id}"
         if batch.exists():
             _drain(rows)
-        else:
-            batch.publish(rows)
+            return
+        batch.publish(rows)
+        if self.show_rows and not self.read(batch_id).isEmpty():
+            print(batch.path)
+            self.read(batch_id).show(self.show_rows, truncate=False)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All rows, or those of one micro-batch."""

@@ -1,8 +1,7 @@
 """How rows reach a streaming job: from stored tables, or from folders that keep filling.
 
-Either way they are put into the job's *inbox* in portions that hold both feeds and appear whole.
-Every query of the job reads that one folder, so all of them see the feeds interleaved alike, and
-the next portion is let in only when they have finished the last.
+Either way they are put into the job's inbox in portions, and the next portion is let in only when
+the job's queries have caught up with the last.
 """
 
 from __future__ import annotations
@@ -24,11 +23,11 @@ from rollcall.sources.feed_files import FileFormat
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
 from rollcall.streaming.deadline import END_OF_TIME_MS, is_heartbeat, last_heartbeats
+from rollcall.streaming.inbox import Inbox
 from rollcall.streaming.settings import start_query
 
 Sink = Callable[[DataFrame, int], None]
 
-MIN_PORTIONS = 3
 MAX_PORTIONS = 1024
 PORTION_ROWS_PER_CORE = 2_000_000
 
@@ -37,8 +36,8 @@ PORTION_ROWS_PER_CORE = 2_000_000
 class StoredFeeds:
     """A stored log, raw or typed, replayed in ascending ``order`` whatever the order of its files.
 
-    A portion covers a ``portion_length`` of time. Without one there are ``portions`` of about
-    equal size, by default as many as suit the cluster. Rows with equal times stay together.
+    A portion covers a ``portion_length`` of time. Without one, portions are of about equal size
+    and as many as suit the cluster, at least ``min_portions``. Rows with equal times stay together.
 
     A run takes the rows from where the last run stopped up to ``stop_before``. If it gets to the
     end of the log and that end is ``final``, all instants that are still open expire.
@@ -47,7 +46,7 @@ class StoredFeeds:
     log: DataFrame
     order: str = "received_at"
     portion_length: timedelta | None = None
-    portions: int | None = None
+    min_portions: int = 3
     stop_before: datetime | None = None
     final: bool = True
 
@@ -64,7 +63,7 @@ class StoredFeeds:
         """The columns of the portions."""
         return self.log.schema
 
-    def deliver(self, inbox: Folder, work: Folder, catch_up: Callable[[], None]) -> None:
+    def deliver(self, inbox: Inbox, work: Folder, catch_up: Callable[[], None]) -> None:
         """Cut this run's rows into portions in one pass, then move them into the inbox in turn."""
         start = max(work.numbers("before"), default=-END_OF_TIME_MS)
         stop = END_OF_TIME_MS + 1 if self.final else END_OF_TIME_MS
@@ -74,39 +73,41 @@ class StoredFeeds:
             with (work / f"before={stop}").draft() as draft:
                 self._in_portions(start, stop).write.partitionBy("portion").parquet(draft.path)
 
-        delivered = max(inbox.numbers("portion"), default=-1)
-        for staged in (work / f"before={bound}" for bound in work.numbers("before")):
+        # A run that died has left portions behind, which come first.
+        for bound in work.numbers("before"):
+            staged = work / f"before={bound}"
             for number in staged.numbers("portion"):
-                delivered += 1
-                (staged / f"portion={number}").move_to(inbox / f"portion={delivered}")
+                inbox.move_in(f"portion={bound}_{number}", staged / f"portion={number}")
                 catch_up()
 
     def _in_portions(self, start: int, stop: int) -> DataFrame:
-        own_time = F.greatest(F.unix_millis(self.order), F.lit(-END_OF_TIME_MS))
-        time = F.when(is_heartbeat(), F.unix_millis("received_at")).otherwise(own_time)
-        in_run = (time >= start) & (time < stop)
+        """The rows from ``start`` to before ``stop``. Rows without a time come first of all."""
+        order = F.col(self.order)
+        rows = self.log.where(order.isNull() | (order < F.timestamp_millis(F.lit(stop))))
+        if start > -END_OF_TIME_MS:
+            rows = rows.where(order >= F.timestamp_millis(F.lit(start)))
+        stamp = F.when(is_heartbeat(), F.col("received_at")).otherwise(order)
+        time = F.coalesce(F.unix_millis(stamp), F.lit(start))
         if self.portion_length:
             portion = F.floor(time / millis(self.portion_length))
         else:
-            portion = _cuts_reached(time, self._even_cuts(self.log.where(in_run), time))
+            portion = _cuts_reached(time, self._even_cuts(rows, time))
+        if stop > END_OF_TIME_MS:
+            rows = rows.unionByName(last_heartbeats(self.spark), allowMissingColumns=True)
         # Several files per portion let all cores read it; Spark splits a shard that is too large.
         shard = F.pmod(F.hash("seq"), F.lit(self.spark.sparkContext.defaultParallelism))
-        return (
-            self.log.unionByName(last_heartbeats(self.spark), allowMissingColumns=True)
-            .where(in_run)
-            .withColumns({"portion": portion, "shard": shard})
-            .hint("rebalance", "portion", "shard")
-            .drop("shard")
-        )
+        sharded = rows.withColumns({"portion": portion, "shard": shard})
+        return sharded.hint("rebalance", "portion", "shard").drop("shard")
 
     def _even_cuts(self, rows: DataFrame, time: Column) -> list[int]:
-        shares = F.expr(f"array({', '.join(f'{n / MAX_PORTIONS}D' for n in range(MAX_PORTIONS))})")
-        row_count, quantiles = rows.agg(F.count("*"), F.percentile_approx(time, shares)).first()
+        shares = ", ".join(f"{step / MAX_PORTIONS}D" for step in range(MAX_PORTIONS))
+        grid = F.percentile_approx(time, F.expr(f"array({shares})"))
+        row_count, quantiles = rows.agg(F.count("*"), grid).first()
         if not row_count:
             return []
         capacity = PORTION_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        count = self.portions or max(MIN_PORTIONS, math.ceil(row_count / capacity))
-        return sorted({quantiles[MAX_PORTIONS * n // count] for n in range(1, count)})
+        count = max(self.min_portions, math.ceil(row_count / capacity))
+        return sorted({quantiles[MAX_PORTIONS * cut // count] for cut in range(1, count)})
 
 
 def _cuts_reached(time: Column, cuts: Sequence[int], before: int = 0) -> Column:
@@ -137,19 +138,16 @@ class WatchedFeeds:
     pauses: ClassVar[bool] = True
     schema: ClassVar[str] = f"feed string, {LINE_SCHEMA}"
 
-    def deliver(self, inbox: Folder, work: Folder, catch_up: Callable[[], None]) -> None:
+    def deliver(self, inbox: Inbox, work: Folder, catch_up: Callable[[], None]) -> None:
         """Put each set of new files into the inbox as one portion."""
 
         def pass_on(lines: DataFrame, batch_id: int) -> None:
-            portion = inbox / f"portion={batch_id}"
-            if not portion.exists():
-                portion.publish(lines)
+            inbox.put(f"portion={batch_id}", lines)
             catch_up()
 
         self.watch(pass_on, work)
-        end = inbox / "portion=end"
-        if self.final and not end.exists():
-            end.publish(last_heartbeats(self.spark))
+        if self.final and self.poll_every is None:
+            inbox.put("portion=end", last_heartbeats(self.spark))
             catch_up()
 
     def watch(self, sink: Sink, work: Folder) -> None:

@@ -12,6 +12,7 @@ from rollcall.operators.parsing import parse_lines, rejected
 from rollcall.sources.folders import Folder
 from rollcall.sources.tables import AppendTable
 from rollcall.streaming.deadline import Deadline
+from rollcall.streaming.inbox import Inbox
 from rollcall.streaming.intake import Feeds, Sink
 from rollcall.streaming.settings import REPEATED_UPDATES_ARE_HARMLESS, start_query
 
@@ -23,24 +24,30 @@ class StreamJob:
 
     Raw lines are parsed on the way in. Those that are invalid go to the table ``quarantine`` or,
     with ``strict``, fail the job. ``deadline`` is the one by which the queries expire their state,
-    if they do. A job that is run on the same output again resumes from there.
+    if they do. Up to ``show_rows`` rows of whatever is appended are printed. A job that is run on
+    the same output again resumes from there.
     """
 
     def __init__(
-        self, feeds: Feeds, output: str, deadline: Deadline | None = None, strict: bool = False
+        self,
+        feeds: Feeds,
+        output: str,
+        deadline: Deadline | None = None,
+        strict: bool = False,
+        show_rows: int = 0,
     ):
         self.spark = feeds.spark
         self.output = Folder(self.spark, output)
         self.deadline = deadline
         self._feeds = feeds
+        self._show_rows = show_rows
         self._work = self.output / "work"
-        self._inbox = self._work / "inbox"
+        self._inbox = Inbox(self._work / "inbox")
         self._clocks = AppendTable(self._work / "clocks", HEARTBEAT_SCHEMA)
         self._queries: dict[str, tuple[DataStreamWriter, dict[str, str]]] = {}
         self.run_no = max(self._work.numbers("run"), default=0) + 1
 
-        self._inbox.create()
-        self.log = self.spark.readStream.schema(feeds.schema).parquet((self._inbox / "*=*").path)
+        self.log = self._inbox.stream(feeds.schema)
         if "line" in self.log.columns:
             self.log = parse_lines(self.log, strict)
             self.add_table("quarantine", rejected(self.log))
@@ -49,13 +56,11 @@ class StreamJob:
 
     def table(self, name: str, schema: StructType | str) -> AppendTable:
         """An output table of this job."""
-        return AppendTable(self.output / name, schema)
+        return AppendTable(self.output / name, schema, self._show_rows)
 
     def seed(self, rows: DataFrame) -> None:
         """Give the queries rows to build their starting state from, before the feeds begin."""
-        start = self._inbox / "seed=1"
-        if not start.exists():
-            start.publish(rows)
+        self._inbox.put("portion=seed", rows)
 
     def add(self, name: str, rows: DataFrame, sink: Sink, mode: str = "append") -> None:
         """Add a query that hands each micro-batch to ``sink``, which must tolerate repeats."""
@@ -74,7 +79,7 @@ class StreamJob:
         """Start the queries, take in the feeds, and stop when these have nothing more to give."""
         (self._work / f"run={self.run_no}").create()
         if self._clocks.folder.exists():
-            # Spark's checkpoint keeps only the slowest clock; a feed that was ahead may stay silent.
+            # Spark saves only the slowest clock, and a feed that was ahead may now stay silent.
             self._send_heartbeats("before_run")
         queries = []
 
@@ -83,6 +88,7 @@ class StreamJob:
                 query.processAllAvailable()
                 if not query.isActive:
                     raise RuntimeError(f"a query of the job in {self.output.path} was stopped")
+            self._inbox.mark_done()
 
         with ExitStack() as running:
             for name, (writer, settings) in self._queries.items():
@@ -112,7 +118,7 @@ class StreamJob:
         self._clocks.append(latest, batch_id)
 
     def _send_heartbeats(self, occasion: str) -> None:
-        (self._inbox / f"{occasion}={self.run_no}").publish(self._clocks.read_last())
+        self._inbox.put(f"{occasion}={self.run_no}", self._clocks.read_last())
 
 
 def checkpoint_of(output: Folder, name: str) -> Folder:

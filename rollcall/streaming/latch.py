@@ -16,7 +16,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.arrays import evaluated_once, find_sorted
+from rollcall.functions.arrays import count_below, evaluated_once, find_sorted
 from rollcall.functions.records import from_feed, is_usable, status_of
 from rollcall.functions.times import SECOND, period_no, period_start
 from rollcall.operators.feeds import clean_arrivals, clean_manifests, feed_of, manifests_in_force
@@ -67,8 +67,8 @@ def completions(log: DataFrame, deadline: Deadline | None = None, lanes: int = L
         return (F.size(version["receipts"]) > 0) & F.forall(version["receipts"], in_time)
 
     def numbered(version: Column, index: Column) -> Column:
-        earlier_cubes = F.array_position("cubes", version["cube_id"]).cast("int") - 1
-        return version.withField("emission_no", index - earlier_cubes + 1)
+        of_earlier_cubes = count_below("done", "cube_id", version["cube_id"])
+        return version.withField("emission_no", index - of_earlier_cubes + 1)
 
     done = F.filter(F.transform("versions", outcome), met_while_in_force)
     last_tile = F.array_max(F.arrays_zip("receipts", "cameras"))
@@ -76,7 +76,6 @@ def completions(log: DataFrame, deadline: Deadline | None = None, lanes: int = L
         _lane_updates(manifests, feed_of(admitted, ARRIVAL), versions, lanes)
         .select("ts", "tiles", evaluated_once(versions=_versions()))
         .select("ts", evaluated_once(done=done))
-        .select("*", evaluated_once(cubes=F.col("done.cube_id")))
         .select("ts", F.inline(F.transform("done", numbered)))
         .select(
             F.col("seq").alias("manifest_seq"),

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import runs_locally
 
-# State spills to disk, and a checkpoint uploads only what changed. A session's own values win.
+# State spills to disk, a checkpoint uploads only what changed, and an idle query does not list its
+# folder without pause. A session's own values win.
 DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.pollingDelay": "100ms",
 }
 
 # On a local disk, Spark's usual way to commit a file starts helper processes, and Hadoop already

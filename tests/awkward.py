@@ -8,7 +8,7 @@ from tests.support import Arrival, Manifest, write_tables
 
 # The last two sort one way as UTF-8 and the other way as UTF-16.
 PLAIN_CAMERAS = ["a", "b", "c", "d", "e", "f", "g", "é", "～", "\U0001f4f7"]
-ODD_CAMERAS = ["A", " b", "c\t", "d ", "É", "é", "", "g,h", "line\nbreak", None]
+ODD_CAMERAS = ["A", " b", "c\t", "d\u00a0", "É", "e\u0301", "", "g,h", "line\nbreak", None]
 CUBES = ["x", "y", "z", "w", "X", "", "～", "\U0001f4e6", "p,q", None]
 
 # Many deliveries tie, and some lie on or just past each limit that a query knows.
@@ -57,6 +57,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     manifests, arrivals = _feeds(chance, TYPED_STARTS)
     raw_manifests, raw_arrivals = _feeds(chance, RAW_STARTS)
     dates = [datetime(1999, 1, 1), datetime(1999, 1, 2), None]
+    suppliers = [*range(12), None]
     return write_tables(
         folder,
         manifests=manifests,
@@ -68,7 +69,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         cube_watchlist=[(cube,) for cube in ["x", "x", "", "Y", None, "\U0001f4e6"]],
         orders=[(key, chance.choice(dates)) for key in range(30)],
         lineitem=[
-            (chance.randrange(35), chance.choice([*range(12), None]), chance.choice([*"RRRrN", None]))
+            (chance.randrange(35), chance.choice(suppliers), chance.choice([*"RRRrN", None]))
             for _ in range(90)
         ],
     )
@@ -92,7 +93,8 @@ def _feeds(chance: random.Random, starts: list[tuple]) -> tuple[list[Manifest],
         for camera in chance.sample(PLAIN_CAMERAS, chance.randint(4, 10)):
             spelled = camera if chance.random() < 0.9 else chance.choice(ODD_CAMERAS)
             stamped = ts + timedelta(seconds=2) if camera == "g" else ts
-            arrivals += [(_receipt(chance, ts), stamped, spelled) for _ in range(chance.randint(1, 2))]
+            for _ in range(chance.randint(1, 2)):
+                arrivals.append((_receipt(chance, ts), stamped, spelled))
 
     # One manifest and one tile get a third of their feeds.
     for _ in range(len(manifests) // 2):

@@ -46,7 +46,11 @@ TABLES = {
     "arrival_lines": _LINES,
     "cube_watchlist": [("cube_id", pa.string())],
     "orders": [("o_orderkey", pa.int64()), ("o_orderdate", pa.timestamp("us"))],
-    "lineitem": [("l_orderkey", pa.int64()), ("l_suppkey", pa.int64()), ("l_returnflag", pa.string())],
+    "lineitem": [
+        ("l_orderkey", pa.int64()),
+        ("l_suppkey", pa.int64()),
+        ("l_returnflag", pa.string()),
+    ],
 }
 
 
@@ -79,7 +83,7 @@ def log_of(spark: SparkSession, records: list[Manifest | Arrival]) -> DataFrame:
 
 
 def script(text: str, second: int = 0) -> list[Manifest | Arrival]:
-    """Records of one instant, received a second apart: ``x:a,b`` is a manifest, ``a`` an arrival."""
+    """One instant's records, received a second apart: ``x:a,b`` is a manifest, ``a`` an arrival."""
     records = []
     for step, word in enumerate(text.split()):
         stamps = (second * 1000 + step, at(second + step), at(second))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.analytics import sketches
+from rollcall.functions.times import millis
 from rollcall.jobs import export, monitoring
 from rollcall.operators.feeds import sample_instants
 from rollcall.operators.join import settle
@@ -37,7 +38,8 @@ def test_small_cardinalities_are_exact(spark, data_dir):
 
 def test_large_cardinalities_are_close_and_ignore_repeats_and_order(spark):
     arrivals = spark.range(200_000).select(
-        F.timestamp_seconds("id").alias("ts"), (F.col("id") % 60_000).cast("string").alias("camera_id")
+        F.timestamp_seconds("id").alias("ts"),
+        (F.col("id") % 60_000).cast("string").alias("camera_id"),
     )
     estimates = ("period", "instants", "cameras", "tiles")
 
@@ -56,7 +58,7 @@ def test_delay_quantiles_are_delays_of_about_the_right_rank(spark, data_dir):
     for row in stored_records(data_dir):
         if row.ts is not None:
             feed = ARRIVAL if isinstance(row, Arrival) else MANIFEST
-            delays[feed, row.ts.date()].append(round((row.received_at - row.ts).total_seconds() * 1000))
+            delays[feed, row.ts.date()].append(millis(row.received_at - row.ts))
 
     found = dicts(feed_health.approx_delay_quantiles(spark, data_dir))
 
@@ -66,7 +68,8 @@ def test_delay_quantiles_are_delays_of_about_the_right_rank(spark, data_dir):
         assert (row["row_count"], row["max_ms"]) == (len(ordered), ordered[-1])
         for share, value in [(0.5, row["p50_ms"]), (0.95, row["p95_ms"]), (0.99, row["p99_ms"])]:
             ranks = range(bisect_left(ordered, value) + 1, bisect_right(ordered, value) + 1)
-            assert min(abs(rank - share * len(ordered)) for rank in ranks) <= len(ordered) / 1000 + 1
+            rank_error = min(abs(rank - share * len(ordered)) for rank in ranks)
+            assert rank_error <= len(ordered) / 1000 + 1
 
 
 def assert_finds_heavy_keys(found: list[dict], arrivals: list[Arrival], share: float) -> None:
@@ -96,7 +99,7 @@ def test_heavy_keys_survive_many_batches_in_a_fixed_number_of_counters(spark, tm
         part = arrow_table("arrivals", arrivals[start : start + 500])
         pq.write_table(part, tmp_path / "feed" / f"{start}.parquet")
 
-    found = monitoring.watch_heavy_keys(spark, str(tmp_path / "feed"), output, 0.1, files_per_batch=1)
+    found = monitoring.watch_heavy_keys(spark, f"{tmp_path}/feed", output, 0.1, files_per_batch=1)
 
     assert_finds_heavy_keys(dicts(found), arrivals, share=0.1)
     kept = rows(spark.read.parquet(f"{output}/counters"), "batch", "kind")

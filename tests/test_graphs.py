@@ -24,7 +24,8 @@ def test_components_of_chains_and_stars_that_span_many_tasks(spark):
     chain, star, twos = ids[:500], ids[500:800], ids[800:]
     ascending = list(range(300))
     pairs = list(zip(twos[::2], twos[1::2]))
-    edges = [*pairwise(chain), *pairwise(ascending), *((star[0], leaf) for leaf in star), *pairs, *pairs]
+    rays = [(star[0], leaf) for leaf in star]
+    edges = [*pairwise(chain), *pairwise(ascending), *rays, *pairs, *pairs]
 
     labels = connected_components(
         spark.createDataFrame(edges, "node bigint, neighbour bigint"), max_task_edges=100
@@ -99,7 +100,9 @@ def test_repair_plan_passes_through_useless_repairs_and_stops_when_done(spark):
 def test_similar_cubes_are_exactly_the_pairs_above_the_threshold(spark, monkeypatch, threshold):
     monkeypatch.setattr(skew, "LANE_ROWS", 3)
     chance = random.Random(5)
-    needs = {f"cube{n}": {"hot", *chance.sample("abcdefgh", chance.randint(0, 8))} for n in range(90)}
+    needs = {
+        f"cube{n}": {"hot", *chance.sample("abcdefgh", chance.randint(0, 8))} for n in range(90)
+    }
     records = [Manifest(0, at(0), at(0), cube, list(listed)) for cube, listed in needs.items()]
     manifests, _ = feeds_of(spark, records)
 

@@ -113,7 +113,8 @@ def test_the_join_works_on_other_columns(spark):
 _times = st.integers(0, 2).map(at)
 _cameras = st.sampled_from(["a", "b", "c", "", None])
 _lists = st.none() | st.lists(_cameras, max_size=4)
-_manifests = st.builds(Manifest, st.just(0), _times, _times, st.sampled_from(["x", "y", None]), _lists)
+_cubes = st.sampled_from(["x", "y", None])
+_manifests = st.builds(Manifest, st.just(0), _times, _times, _cubes, _lists)
 _arrivals = st.builds(Arrival, st.just(0), _times, _times | st.none(), _cameras)
 
 
@@ -131,5 +132,6 @@ def test_verdicts_match_a_replay_and_ignore_later_repeats(spark, unnumbered):
     verdicts = join.settle(*feeds_of(spark, records + repeats))
 
     assert rows(verdicts, "ts", "cube_id", "cameras", "missing") == bag(
-        (*key, cameras, sorted(replay.missing().get(key, []))) for key, cameras in replay.lists.items()
+        (*key, cameras, sorted(replay.missing().get(key, [])))
+        for key, cameras in replay.lists.items()
     )

@@ -14,7 +14,17 @@ from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
 from rollcall.streaming.settings import session_settings
 from tests.by_hand import in_delivery_order
-from tests.support import NOON, Arrival, Manifest, bag, dicts, feeds_of, rows, script, stored_records
+from tests.support import (
+    NOON,
+    Arrival,
+    Manifest,
+    bag,
+    dicts,
+    feeds_of,
+    rows,
+    script,
+    stored_records,
+)
 
 T = "2024-05-0612:00:00"
 
@@ -53,7 +63,7 @@ LINES = [
 
 @pytest.fixture(scope="module")
 def parsed(spark) -> dict:
-    lines = spark.createDataFrame([(feed, line) for feed, line, _ in LINES], "feed string, line string")
+    lines = spark.createDataFrame([(feed, line) for feed, line, _ in LINES], ["feed", "line"])
     return {(row["feed"], row["line"]): row for row in dicts(parse_lines(lines))}
 
 
@@ -70,7 +80,10 @@ def test_text_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     (tmp_path / "b.txt").write_text("\r\n".join(lines[100:800]))
     (tmp_path / "a.txt").write_text("\n".join(lines[:100]) + "\n")
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress("\n".join(lines[800:]).encode()))
-    small_splits = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.files.openCostInBytes": "1",
+    }
 
     with session_settings(spark, small_splits):
         found = dicts(read_lines(spark, {ARRIVAL: str(tmp_path)}, FileFormat.TEXT))
@@ -96,7 +109,7 @@ def test_loading_quarantines_bad_lines_unless_strict(spark, tmp_path, output):
     assert rows(quarantine, "line", "reason") == bag([("not a line", "too_few_fields")])
 
 
-def test_exported_lines_load_back_as_the_same_records_in_order(spark, awkward_dir, tmp_path, output):
+def test_exported_lines_load_back_unchanged_and_in_order(spark, awkward_dir, tmp_path, output):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export.export_lines(*read_feeds(spark, awkward_dir), output)
     exported = Folder(spark, output).current_version()
@@ -119,7 +132,7 @@ def test_results_are_exported_as_text_by_kind(spark, output):
 
     published = Path(Folder(spark, output).current_version().path)
     written = {
-        kind.name: sorted(line for part in kind.glob("part-*") for line in part.read_text().splitlines())
+        kind.name: sorted("".join(map(Path.read_text, kind.glob("part-*"))).splitlines())
         for kind in published.glob("kind=*")
     }
     opening = "{ts=2024-05-06T12:00:00.000Z,"

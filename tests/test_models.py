@@ -23,14 +23,17 @@ SPLIT = forecasts.HELD_OUT_FROM
 
 def replay_within(data_dir: str, seconds: int) -> Replay:
     limit = timedelta(seconds=seconds)
-    return Replay(row for row in stored_records(data_dir) if row.ts and row.received_at <= row.ts + limit)
+    dated = (row for row in stored_records(data_dir) if row.ts)
+    return Replay(row for row in dated if row.received_at <= row.ts + limit)
 
 
 def waits_in_time(data_dir: str) -> dict[tuple, float]:
     known = replay_within(data_dir, WAIT_S)
     incomplete = known.missing()
     return {
-        (ts, cube): max(0, *((known.first_receipt[ts, camera] - ts).total_seconds() for camera in listed))
+        (ts, cube): max(
+            0, *((known.first_receipt[ts, camera] - ts).total_seconds() for camera in listed)
+        )
         for (ts, cube), listed in known.lists.items()
         if listed and (ts, cube) not in incomplete
     }
@@ -141,7 +144,9 @@ def test_camera_clusters_are_a_fixed_point_of_k_means(spark, data_dir):
 def test_fewer_profiles_than_clusters_each_get_their_own(spark):
     profiles = [("a", 0.0, 0.0, 0.0), ("b", 0.5, 0.0, 0.1), ("c", 0.0, 0.0, 0.0)]
 
-    found = behaviour.cluster_cameras(spark.createDataFrame(profiles, ["camera_id", *behaviour.SHARES]))
+    found = behaviour.cluster_cameras(
+        spark.createDataFrame(profiles, ["camera_id", *behaviour.SHARES])
+    )
 
     assert rows(found, "camera_id", "cluster_no") == bag([("a", 0), ("b", 1), ("c", 0)])
 
@@ -170,5 +175,8 @@ def test_only_lasting_departures_from_a_cameras_own_delay_are_flagged(spark):
     found = delays.delay_anomalies(frame(spark, "arrivals", arrivals + late_retries + nameless))
 
     assert rows(found, "camera_id", "direction", "first_ts", "last_ts", "tiles") == bag(
-        [("congested", "slower", at(1800), at(2670), 30), ("mended", "faster", at(6900), at(7170), 10)]
+        [
+            ("congested", "slower", at(1800), at(2670), 30),
+            ("mended", "faster", at(6900), at(7170), 10),
+        ]
     )

@@ -36,14 +36,16 @@ def test_a_scan_in_blocks_equals_one_over_the_whole_key(spark):
     expected = []
     for key, n, own in records:
         known = [(m, other) for same, m, other in records if same == key and other is not None]
-        before, after = [other for m, other in known if m < n], [other for m, other in known if m > n]
-        expected.append((key, n, own, max(before, default=None), min(after, default=None), sum(before)))
+        before = [other for m, other in known if m < n]
+        after = [other for m, other in known if m > n]
+        folds = max(before, default=None), min(after, default=None), sum(before)
+        expected.append((key, n, own, *folds))
     assert rows(scanned) == bag(expected)
 
 
 def test_the_previous_row_is_found_across_blocks_but_only_within_reach(spark):
     seconds = [-60, 0, 61, 3599, 3600, 3659]
-    series = spark.createDataFrame([("a", at(second)) for second in seconds], "key string, ts timestamp")
+    series = spark.createDataFrame([("a", at(second)) for second in seconds], ["key", "ts"])
 
     found = skew.with_previous(series, "key", timedelta(seconds=60))
 
@@ -62,7 +64,7 @@ def test_exact_quantiles(spark, share):
     }
     records = [(size, value) for size, group in values.items() for value in group]
 
-    found = skew.exact_quantile(spark.createDataFrame(records, "key int, ms bigint"), "key", "ms", share)
+    found = skew.exact_quantile(spark.createDataFrame(records, ["key", "ms"]), "key", "ms", share)
 
     assert rows(found) == bag(
         (size, group[math.ceil(share * size) - 1], size) for size, group in values.items()

@@ -1,5 +1,7 @@
 """When the streaming join emits, what it forgets, and how it resumes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -8,13 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollcall.functions.times import SECOND
 from rollcall.jobs import ingest, monitoring, tracking
 from rollcall.plans import monitors, streams
 from rollcall.plans.inputs import line_paths, read_log
-from rollcall.plans.shared_sql import LINES_SETTLED_IN_TIME
+from rollcall.plans.shared_sql import IN_TIME, LINES_SETTLED_IN_TIME
 from rollcall.schemas import ARRIVAL, MANIFEST
-from rollcall.sources.feed_files import FileFormat
+from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
+from rollcall.sources.tables import AppendTable
 from rollcall.streaming import latch
 from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.intake import StoredFeeds, WatchedFeeds
@@ -49,13 +53,14 @@ class Landing:
 
     def add(self, feed: str, second: int, *fields: str, received: float | None = None) -> None:
         lines = [f"{at(second):%Y-%m-%d%H:%M:%S},{rest}" for rest in fields]
-        path = self._folders[feed] / f"{next(self._numbers)}.{self._format}"
+        path = self._folders[feed] / ".unfinished"
         if self._format == FileFormat.TEXT:
             path.write_text("\n".join(lines))
         else:
             received_at = at(second if received is None else received)
             stamped = [(next(self._numbers), received_at, line) for line in lines]
             pq.write_table(arrow_table(f"{feed}_lines", stamped), path)
+        path.rename(path.with_name(f"{next(self._numbers)}.{self._format}"))
 
     def reach(self, second: int, *feeds: str) -> None:
         for feed in feeds or self._folders:
@@ -134,7 +139,31 @@ def test_a_restarted_join_remembers_and_emits_each_completion_once(spark, landin
     assert not state_instants(spark, output, "completed")
 
 
-def test_a_job_that_dies_after_writing_loses_and_repeats_nothing(spark, awkward_dir, output, monkeypatch):
+def test_a_polling_job_emits_while_it_runs(spark, text_landing, output):
+    def wait_for(table: str, expected: list[tuple]) -> None:
+        written = AppendTable(Folder(spark, output) / table, "cube_id string")
+        give_up = time.monotonic() + 180
+        while rows(written.read()) != bag(expected):
+            assert not running.done() and time.monotonic() < give_up
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as background:
+        feeds = text_landing.feeds(poll_every=SECOND)
+        running = background.submit(tracking.track_outcomes, feeds, output)
+        try:
+            text_landing.add(MANIFEST, 0, "x,1,a", "y,1,b")
+            text_landing.add(ARRIVAL, 0, "a")
+            wait_for("completed", [("x",)])
+            text_landing.reach(WAIT_S + 1)
+            wait_for("incomplete", [("y",)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_a_job_that_dies_after_writing_loses_and_repeats_nothing(
+    spark, awkward_dir, output, monkeypatch
+):
     feeds = tracking.raw_feeds(spark, *line_paths(awkward_dir).values())
     publish = Folder.publish
 
@@ -143,7 +172,7 @@ def test_a_job_that_dies_after_writing_loses_and_repeats_nothing(spark, awkward_
         if folder.path.endswith(("/completed/batch=1", "/incomplete/batch=1")):
             raise OSError("power cut")
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power"):
         patched.setattr(Folder, "publish", publish_then_die)
         tracking.track_outcomes(feeds, output)
     completed, reports = tracking.track_outcomes(feeds, output)
@@ -154,10 +183,10 @@ def test_a_job_that_dies_after_writing_loses_and_repeats_nothing(spark, awkward_
 
 
 def test_stopping_inside_an_instant_does_not_change_the_reports(spark, awkward_dir, output):
-    paths = line_paths(awkward_dir).values()
+    lines = read_lines(spark, line_paths(awkward_dir))
 
-    tracking.report_expiries(tracking.raw_feeds(spark, *paths, stop_before=streams.RESTART_AT), output)
-    reports = tracking.report_expiries(tracking.raw_feeds(spark, *paths), output)
+    tracking.report_expiries(StoredFeeds(lines, stop_before=streams.RESTART_AT), output)
+    reports = tracking.report_expiries(StoredFeeds(lines), output)
 
     assert_reports_are_whole(reports, awkward_dir)
 
@@ -173,13 +202,13 @@ def assert_reports_are_whole(reports: tracking.ExpiryReports, data_dir: str) ->
         "SELECT ts, camera_id, cubes FROM listed_tiles WHERE NOT arrived"
     )
     assert rows(reports.late.read(), "feed", "seq") == expected(
-        "SELECT feed, seq FROM parsed WHERE reason IS NULL AND received_at > ts + INTERVAL 25 MINUTE"
+        f"SELECT feed, seq FROM parsed WHERE reason IS NULL AND NOT {IN_TIME}"
     )
 
 
 @pytest.mark.parametrize(("portions", "lanes"), [(1, 1), (9, 2)])
 def test_completions_do_not_depend_on_batches_or_lanes(spark, awkward_dir, output, portions, lanes):
-    job = StreamJob(StoredFeeds(read_log(spark, awkward_dir), portions=portions), output)
+    job = StreamJob(StoredFeeds(read_log(spark, awkward_dir), min_portions=portions), output)
     completed = job.add_table("completed", latch.completions(job.log, lanes=lanes), "update")
 
     job.run()
@@ -191,10 +220,12 @@ def test_completions_do_not_depend_on_batches_or_lanes(spark, awkward_dir, outpu
 def test_a_completion_is_appended_in_the_batch_that_causes_it(spark, output):
     log = log_of(spark, script("x:a a x:a,b x:a b x:a,b"))
 
-    completed = tracking.track_completions(StoredFeeds(log, portion_length=timedelta(seconds=1)), output)
+    completed = tracking.track_completions(StoredFeeds(log, portion_length=SECOND), output)
 
     emitted = completed.folder.read()
-    assert rows(emitted, "batch", "manifest_seq", "emission_no") == bag([(1, 0, 1), (3, 3, 2), (5, 5, 3)])
+    assert rows(emitted, "batch", "manifest_seq", "emission_no") == bag(
+        [(1, 0, 1), (3, 3, 2), (5, 5, 3)]
+    )
 
 
 def test_a_ts_far_in_the_future_does_not_move_the_receipt_clock(spark, output):
@@ -204,7 +235,7 @@ def test_a_ts_far_in_the_future_does_not_move_the_receipt_clock(spark, output):
         Arrival(1, at(0), next_year, "b"),
         *script("x:a,b a c b", second=1),
     ]
-    feeds = StoredFeeds(log_of(spark, records), portion_length=timedelta(seconds=1))
+    feeds = StoredFeeds(log_of(spark, records), portion_length=SECOND)
 
     reports = tracking.report_expiries(feeds, output)
 
@@ -213,7 +244,7 @@ def test_a_ts_far_in_the_future_does_not_move_the_receipt_clock(spark, output):
 
 
 def test_on_event_time_only_truly_late_rows_are_left_out(spark, awkward_dir, output):
-    feeds = StoredFeeds(read_log(spark, awkward_dir), portions=12)
+    feeds = StoredFeeds(read_log(spark, awkward_dir), min_portions=12)
 
     reports = tracking.report_expiries(feeds, output, Deadline(clock=Clock.EVENT))
 
@@ -235,7 +266,9 @@ def test_on_event_time_only_truly_late_rows_are_left_out(spark, awkward_dir, out
 def test_event_time_reports_are_exact_where_no_row_is_late(spark, small_dir):
     records = in_delivery_order(stored_records(small_dir))
     touched = {record.ts for record in records if record.received_at - record.ts > WAIT * 0.9}
-    missing = {key: cameras for key, cameras in Replay(records).missing().items() if key[0] not in touched}
+    missing = {
+        key: cameras for key, cameras in Replay(records).missing().items() if key[0] not in touched
+    }
 
     by_manifest = dicts(streams.stream_incomplete_manifests(spark, small_dir))
     by_camera = dicts(streams.stream_missing_cameras(spark, small_dir))
@@ -288,7 +321,8 @@ def test_ingestion_picks_up_later_files_and_stores_each_line_once(landing, outpu
 def test_the_status_table_follows_each_delivery(text_landing, output):
     def status_after(feed: str, fields: str):
         text_landing.add(feed, 0, fields)
-        return rows(tracking.track_status(text_landing.feeds(), output).read(), "remaining", "status")
+        table = tracking.track_status(text_landing.feeds(), output)
+        return rows(table.read(), "remaining", "status")
 
     assert status_after(MANIFEST, "x,2,a,a") == bag([(2, "incomplete")])
     assert status_after(ARRIVAL, "a") == bag([(0, "complete")])
@@ -300,7 +334,9 @@ def test_progress_is_recorded_after_each_portion(spark, output):
 
     progress = tracking.work_off_backlog(log, output, portion=timedelta(seconds=2))
 
-    assert rows(progress.read()) == bag([(at(0), 2, 0, 0, 2), (at(2), 0, 2, 1, 1), (at(4), 2, 0, 0, 1)])
+    assert rows(progress.read()) == bag(
+        [(at(0), 2, 0, 0, 2), (at(2), 0, 2, 1, 1), (at(4), 2, 0, 0, 1)]
+    )
     assert by_batch(progress, "period_start") == [[at(0)], [at(2)], [at(4)]]
 
 
@@ -319,7 +355,7 @@ def test_each_tile_is_passed_on_once(spark, awkward_dir):
 
 def test_a_tile_is_passed_on_at_once_and_forgotten_at_its_deadline(spark, output):
     log = log_of(spark, script("a a b") + script("c", second=WAIT_S + 1))
-    feeds = StoredFeeds(log, portion_length=timedelta(seconds=1), final=False)
+    feeds = StoredFeeds(log, portion_length=SECOND, final=False)
 
     tiles = monitoring.pass_tiles_once(feeds, output)
 
@@ -329,8 +365,8 @@ def test_a_tile_is_passed_on_at_once_and_forgotten_at_its_deadline(spark, output
 
 def test_a_tile_out_of_order_joins_two_sessions(spark, output):
     seconds = [0, 120, 181, 60]
-    records = [Arrival(step, at(200 + step), at(second), "a") for step, second in enumerate(seconds)]
-    feeds = StoredFeeds(log_of(spark, records), portion_length=timedelta(seconds=1))
+    records = [Arrival(n, at(200 + n), at(second), "a") for n, second in enumerate(seconds)]
+    feeds = StoredFeeds(log_of(spark, records), portion_length=SECOND)
 
     sessions = monitoring.follow_camera_sessions(feeds, output)
 
@@ -343,7 +379,7 @@ def test_a_minute_is_closed_only_when_it_can_no_longer_change(spark, output):
         return [Manifest(*stamps, None, None), Arrival(*stamps, None)]
 
     records = both_feeds(1, 60, 61) + both_feeds(2, 59, 64) + both_feeds(3, 59, 66)
-    feeds = StoredFeeds(log_of(spark, records), portion_length=timedelta(seconds=1), final=False)
+    feeds = StoredFeeds(log_of(spark, records), portion_length=SECOND, final=False)
 
     minutes = monitoring.count_minutes(feeds, output, max_delay=timedelta(seconds=5))
 
@@ -352,7 +388,7 @@ def test_a_minute_is_closed_only_when_it_can_no_longer_change(spark, output):
 
 def test_an_ordered_instant_may_span_portions_and_settles_when_both_feeds_pass(spark, output):
     records = script("x:a,b y:c a b") + script("x:a a", second=10)
-    feeds = StoredFeeds(log_of(spark, records), portion_length=timedelta(seconds=1), final=False)
+    feeds = StoredFeeds(log_of(spark, records), portion_length=SECOND, final=False)
 
     instants = monitoring.settle_ordered_feeds(feeds, output)
 
@@ -367,7 +403,7 @@ def test_a_negative_delay_is_rejected(spark, output):
 def test_a_job_leaves_the_session_as_it_found_it(spark, output):
     before = spark.conf.getAll
 
-    monitoring.total_instants(StoredFeeds(log_of(spark, script("x:a")), portions=1), output)
+    monitoring.total_instants(StoredFeeds(log_of(spark, script("x:a")), min_portions=1), output)
 
     assert spark.conf.getAll == before
     assert not spark.streams.active
