@@ -67,9 +67,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         manifest_lines=_lines(chance, raw_manifests),
         arrival_lines=_lines(chance, raw_arrivals),
         cube_watchlist=[(cube,) for cube in ["x", "x", "", "Y", None, "\U0001f4e6"]],
-        orders=[(key, chance.choice(dates)) for key in range(30)],
+        orders=[(key, chance.choice(dates)) for key in range(-30, 0)],
         lineitem=[
-            (chance.randrange(35), chance.choice(suppliers), chance.choice([*"RRRrN", None]))
+            (chance.randrange(-35, 0), chance.choice(suppliers), chance.choice([*"RRRrN", None]))
             for _ in range(90)
         ],
     )

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from rollcall.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import write_tables
+from tests.support import TABLES, read_table, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,10 +54,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Realistic data, and then awkward data."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def data_dir(small_dir: str, awkward_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """All the realistic rows and all the awkward ones, in the same tables."""
+    tables = {name: read_table(small_dir, name) + read_table(awkward_dir, name) for name in TABLES}
+    return write_tables(tmp_path_factory.mktemp("mixed"), **tables)
 
 
 @pytest.fixture

@@ -100,14 +100,16 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def read_table(data_dir: str, name: str) -> list[tuple]:
+    """The records of one table of a data folder."""
+    stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=pa.schema(TABLES[name]).names)
+    return [tuple(row.values()) for row in stored.to_pylist()]
+
+
 def stored_records(data_dir: str) -> list[Manifest | Arrival]:
     """The typed feeds of a data folder."""
     kinds = {"manifests": Manifest, "arrivals": Arrival}
-    return [
-        kind(**row)
-        for name, kind in kinds.items()
-        for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
-    ]
+    return [kind(*record) for name, kind in kinds.items() for record in read_table(data_dir, name)]
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

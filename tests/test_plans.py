@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from rollcall import plans
+from rollcall.plans import cameras, corrections, files, forecasts, streams
 from tests.support import rows, run_sql
 
 
@@ -24,3 +25,19 @@ def test_query_equals_its_sql(spark, data_dir, query, statement):
 
     assert result.columns == expected.column_names
     assert rows(result) == rows(expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        files.order_by_event_time,
+        corrections.restate_outcomes,
+        streams.stream_completion_ttl,
+        streams.expire_state,
+        cameras.outage_incidents,
+        cameras.camera_repair_plan,
+        forecasts.cluster_camera_behaviour,
+    ],
+)
+def test_empty_feeds_give_an_empty_result(spark, empty_dir, query):
+    assert not rows(query(spark, empty_dir))
