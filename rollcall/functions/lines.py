@@ -19,9 +19,9 @@ RESERVED_CHARACTERS = r"[,\r\n]"
 FILLER = "-"
 
 
-def split_fields(line: Column | str) -> Column:
-    """The fields of a line, without the empty ones at its end."""
-    return F.split(F.rtrim(line, F.lit(SEPARATOR)), SEPARATOR)
+def line_fields() -> Column:
+    """The fields of ``line``, without the empty ones at its end."""
+    return F.split(F.expr(f"trim(TRAILING '{SEPARATOR}' FROM line)"), SEPARATOR)
 
 
 def parse_time(field: Column) -> Column:

@@ -31,7 +31,7 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         .when(is_manifest & count.isNull(), BAD_COUNT)
         .when(is_manifest & ~count.between(0, F.size(fields) - LEADING_FIELDS), COUNT_OUT_OF_RANGE)
     )
-    split = evaluated_once(_fields=formats.split_fields("line"))
+    split = evaluated_once(_fields=formats.line_fields())
     numbers = evaluated_once(
         _time=formats.parse_time(F.get(fields, 0)),
         _count=F.when(is_manifest, formats.parse_count(F.get(fields, 2))),
