@@ -114,18 +114,14 @@ def salvageable_manifests(manifests: DataFrame, arrivals: DataFrame) -> DataFram
     :func:`clock_offsets` finds for their day.
     """
     tiles = materialize(tile_status(manifests, arrivals).select(*TILE_KEY, "cube_count", "arrived"))
+    missing = tiles.where(~F.col("arrived"))
     respelled = misspelled_ids(tiles).select("ts", F.col("listed_id").alias("camera_id"))
-    meant = F.timestamp_seconds(F.unix_seconds("ts") + F.col("offset_s"))
+    offsets = clock_offsets(manifests, arrivals)
+    delivered = tiles.where("arrived").withColumnRenamed("ts", "stamped")
     retimed = (
-        tiles.where(~F.col("arrived"))
-        .withColumn("ts_day", utc_day("ts"))
-        .transform(look_up, clock_offsets(manifests, arrivals), ["camera_id", "ts_day"])
-        .withColumn("stamped", meant)
-        .join(
-            tiles.where("arrived").withColumnRenamed("ts", "stamped"),
-            ["stamped", "camera_id"],
-            "left_semi",
-        )
+        look_up(missing.withColumn("ts_day", utc_day("ts")), offsets, ["camera_id", "ts_day"])
+        .withColumn("stamped", F.timestamp_seconds(F.unix_seconds("ts") + F.col("offset_s")))
+        .join(delivered, ["stamped", "camera_id"], "left_semi")
         .select(*TILE_KEY)
     )
     found = (
@@ -138,7 +134,6 @@ def salvageable_manifests(manifests: DataFrame, arrivals: DataFrame) -> DataFram
     def cameras(condition: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(condition, F.col("camera_id"))))
 
-    missing = tiles.where(~F.col("arrived"))
     lacking = look_up(requirements(manifests), missing, TILE_KEY, "left_semi")
     is_respelled = F.col("is_respelled")
     by_remedy = cameras(is_respelled).alias("respelled"), cameras(~is_respelled).alias("retimed")

@@ -1,6 +1,6 @@
 """Estimates from summaries whose size does not grow with the feeds."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.times import delay_ms, utc_day, utc_text
@@ -9,6 +9,9 @@ from rollcall.operators.feeds import clean_arrivals
 # 2^14 hashes per sketch: exact up to that many values, and about 0.8% off beyond.
 SKETCH_BITS = 14
 COUNTED = {"instants": ("ts",), "cameras": ("camera_id",), "tiles": ("ts", "camera_id")}
+
+INSTANT = "instant"
+CAMERA = "camera"
 COUNTER_SCHEMA = "kind string, key_value string, counter bigint, total_rows bigint"
 
 
@@ -52,31 +55,42 @@ def delay_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def update_key_counters(counters: DataFrame, arrivals: DataFrame, capacity: int) -> DataFrame:
-    """Merge arrivals into a Misra-Gries summary of the most frequent instants and cameras.
+def key_counts(arrivals: DataFrame) -> DataFrame:
+    """The number of arrivals of each instant and of each camera, told apart by ``kind``."""
+    kind = F.when(F.col("ts").isNotNull(), INSTANT).otherwise(CAMERA)
+    key_value = F.coalesce("camera_id", utc_text("ts", " "))
+    return (
+        clean_arrivals(arrivals)
+        .groupingSets([["ts"], ["camera_id"]], "ts", "camera_id")
+        .agg(F.count("*").alias("counter"))
+        .select(kind.alias("kind"), key_value.alias("key_value"), "counter")
+    )
+
+
+def merge_key_counts(summary: DataFrame, counts: DataFrame, capacity: int) -> DataFrame:
+    """Merge :func:`key_counts` into a Misra-Gries summary of the most frequent keys.
 
     Each ``kind`` keeps its ``capacity + 1`` greatest counters, less the last of them. A counter is
     then never above its key's true count, nor more than ``total_rows / (capacity + 1)`` below.
     """
-    arrivals = clean_arrivals(arrivals)
-    total_rows = (
-        counters.agg(F.zeroifnull(F.max("total_rows"))).scalar()
-        + arrivals.agg(F.count("*")).scalar()
+    earlier_rows = summary.agg(F.zeroifnull(F.max("total_rows")))
+    new_rows = counts.where(F.col("kind") == INSTANT).agg(F.zeroifnull(F.sum("counter")))
+    sums = (
+        summary.drop("total_rows")
+        .unionByName(counts)
+        .groupBy("kind", "key_value")
+        .agg(F.sum("counter").alias("counter"))
+    )
+    instants, cameras = (
+        sums.where(F.col("kind") == kind).sort(F.desc("counter"), "key_value").limit(capacity + 1)
+        for kind in (INSTANT, CAMERA)
     )
-
-    def greatest(kind: str, key: str, text: Column) -> DataFrame:
-        new = arrivals.groupBy(key).count().select(F.lit(kind), text, "count")
-        merged = counters.where(F.col("kind") == kind).drop("total_rows").union(new)
-        sums = merged.groupBy("kind", "key_value").agg(F.sum("counter").alias("counter"))
-        return sums.orderBy(F.desc("counter"), "key_value").limit(capacity + 1)
-
     of_kind = Window.partitionBy("kind")
     overflow = F.when(F.count("*").over(of_kind) > capacity, F.min("counter").over(of_kind))
     return (
-        greatest("instant", "ts", utc_text("ts", " "))
-        .union(greatest("camera", "camera_id", F.col("camera_id")))
+        instants.union(cameras)
         .withColumn("counter", F.col("counter") - F.zeroifnull(overflow))
-        .withColumn("total_rows", total_rows)
+        .withColumn("total_rows", earlier_rows.scalar() + new_rows.scalar())
     )
 
 

@@ -1,5 +1,6 @@
 """Run a job over a manifest feed and an arrival feed."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import timedelta
@@ -17,6 +18,8 @@ from rollcall.streaming.intake import Feeds, WatchedFeeds
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the command line names."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rollcall").setLevel(logging.INFO)
     options.run(spark or build_session(f"rollcall {options.job}"), options)
 
 
@@ -29,20 +32,14 @@ def _expiries(spark: SparkSession, options: Namespace) -> None:
     """Report each instant's incomplete manifests and missing cameras at its deadline."""
     feeds = _feeds(spark, options)
     deadline = tracking.deadline_for(feeds, options.wait)
-    reports = tracking.report_expiries(
-        feeds, options.output, deadline, options.strict, options.show
-    )
-    reports.late_counts().show()
+    tracking.report_expiries(feeds, options.output, deadline, options.strict, options.show)
 
 
 def _outcomes(spark: SparkSession, options: Namespace) -> None:
     """Emit completions as they happen and both reports at the deadline, with bounded state."""
     feeds = _feeds(spark, options)
     deadline = tracking.deadline_for(feeds, options.wait)
-    _, reports = tracking.track_outcomes(
-        feeds, options.output, deadline, options.strict, options.show
-    )
-    reports.late_counts().show()
+    tracking.track_outcomes(feeds, options.output, deadline, options.strict, options.show)
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> None:

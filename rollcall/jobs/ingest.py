@@ -61,10 +61,13 @@ def ingest_feeds(feeds: WatchedFeeds, output: str, strict: bool = False) -> dict
     tables = {name: AppendTable(folder / name, schema) for name, schema in schemas.items()}
 
     def land(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(lines, strict)
-        tables["quarantine"].append(rejected(parsed), batch_id)
-        for feed in feeds.paths:
-            tables[FEED_TABLES[feed]].append(feed_of(accepted(parsed), feed), batch_id)
+        parsed = parse_lines(lines, strict).persist()
+        try:
+            tables["quarantine"].append(rejected(parsed), batch_id)
+            for feed in feeds.paths:
+                tables[FEED_TABLES[feed]].append(feed_of(accepted(parsed), feed), batch_id)
+        finally:
+            parsed.unpersist()
 
     feeds.watch(land, folder / "work")
     return tables

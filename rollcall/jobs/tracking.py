@@ -1,16 +1,25 @@
 """The streaming completion join as jobs: completions as they happen, and reports at expiry."""
 
+import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.records import has_status, is_usable
+from rollcall.functions.records import from_feed, has_status, is_usable
 from rollcall.functions.times import DAY, shifted
 from rollcall.operators.feeds import merge_feeds
 from rollcall.operators.join import blocking_cameras, incomplete, settle
-from rollcall.schemas import ARRIVAL, DEFAULT_WAIT, FEED_COLUMNS, INCOMPLETE, MANIFEST, MANIFEST_KEY
+from rollcall.schemas import (
+    ARRIVAL,
+    DEFAULT_WAIT,
+    FEED_COLUMNS,
+    FEEDS,
+    INCOMPLETE,
+    MANIFEST,
+    MANIFEST_KEY,
+)
 from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
@@ -20,6 +29,8 @@ from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.intake import Feeds, StoredFeeds, WatchedFeeds
 from rollcall.streaming.job import StreamJob, checkpoint_of
 
+logger = logging.getLogger(__name__)
+
 INCOMPLETE_SCHEMA = """
     ts timestamp, cube_id string, cameras array<string>, required bigint, remaining bigint,
     missing array<string>, expires_at timestamp"""
@@ -39,9 +50,10 @@ class ExpiryReports:
     missing_camera: AppendTable
     late: AppendTable
 
-    def late_counts(self) -> DataFrame:
+    def late_counts(self) -> dict[str, int]:
         """The number of rows of each feed that came too late to be used."""
-        return self.late.read().groupBy("feed").agg(F.count("*").alias("late_rows"))
+        counts = (F.count_if(from_feed(feed)).alias(feed) for feed in FEEDS)
+        return self.late.read().agg(*counts).first().asDict()
 
 
 def raw_feeds(
@@ -93,6 +105,7 @@ def report_expiries(
     job = StreamJob(feeds, output, deadline or deadline_for(feeds), strict, show_rows)
     reports = _add_expiry_reports(job)
     job.run()
+    logger.info("late rows by feed: %s", reports.late_counts())
     return reports
 
 
@@ -108,6 +121,7 @@ def track_outcomes(
     completed = _add_completions(job)
     reports = _add_expiry_reports(job)
     job.run()
+    logger.info("late rows by feed: %s", reports.late_counts())
     return completed, reports
 
 
@@ -138,8 +152,9 @@ def recover_open_manifests(
     """
     still_open = settle(manifests, arrivals).where(has_status(INCOMPLETE))
     lacking = still_open.withColumn("cameras", F.col("missing")).select(*FEED_COLUMNS[MANIFEST])
-    job = StreamJob(StoredFeeds(merge_feeds(lacking.limit(0), backfill)), output)
-    job.seed(merge_feeds(lacking, backfill.limit(0)))
+    log = merge_feeds(lacking, backfill)
+    job = StreamJob(StoredFeeds(log.where(from_feed(ARRIVAL))), output)
+    job.seed(log.where(from_feed(MANIFEST)))
     completed = _add_completions(job)
     job.run()
     return completed
@@ -152,7 +167,7 @@ def work_off_backlog(log: DataFrame, output: str, portion: timedelta = DAY) -> A
     many manifests are complete and waiting by then. That costs as much as the portion itself,
     since the totals are carried forward and only the manifests that it touched are looked at.
     """
-    job = StreamJob(StoredFeeds(log, portion_length=portion, final=False), output)
+    job = StreamJob(StoredFeeds(log, portion_length=portion), output)
     progress = job.table("progress", PROGRESS_SCHEMA)
 
     def record(terms: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from rollcall.sources.scratch import ScratchFolder
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def line_paths(data_dir: str) -> dict[str, str]:

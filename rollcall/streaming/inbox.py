@@ -1,10 +1,14 @@
 """The folder through which rows reach the queries of a streaming job."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rollcall.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 
 class Inbox:
     """Named portions that hold both feeds and appear whole.
@@ -35,3 +39,4 @@ class Inbox:
         """Note that every query has finished all the portions so far."""
         for name in self._waiting.names("*=*"):
             (self._waiting / name).move_to(self._done / name)
+            logger.info("finished %s", name)

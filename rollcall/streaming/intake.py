@@ -40,7 +40,8 @@ class StoredFeeds:
     and as many as suit the cluster, at least ``min_portions``. Rows with equal times stay together.
 
     A run takes the rows from where the last run stopped up to ``stop_before``. If it gets to the
-    end of the log and that end is ``final``, all instants that are still open expire.
+    end of the log and that end is ``final``, all instants that are still open expire. Otherwise
+    the log may grow by rows with later times, which the next run takes.
     """
 
     log: DataFrame
@@ -66,9 +67,7 @@ class StoredFeeds:
     def deliver(self, inbox: Inbox, work: Folder, catch_up: Callable[[], None]) -> None:
         """Cut this run's rows into portions in one pass, then move them into the inbox in turn."""
         start = max(work.numbers("before"), default=-END_OF_TIME_MS)
-        stop = END_OF_TIME_MS + 1 if self.final else END_OF_TIME_MS
-        if self.stop_before is not None:
-            stop = millis(self.stop_before - EPOCH)
+        stop = self._stop_ms()
         if start < stop:
             with (work / f"before={stop}").draft() as draft:
                 self._in_portions(start, stop).write.partitionBy("portion").parquet(draft.path)
@@ -80,6 +79,14 @@ class StoredFeeds:
                 inbox.move_in(f"portion={bound}_{number}", staged / f"portion={number}")
                 catch_up()
 
+    def _stop_ms(self) -> int:
+        if self.stop_before is not None:
+            return millis(self.stop_before - EPOCH)
+        if self.final:
+            return END_OF_TIME_MS + 1
+        last = self.log.agg(F.unix_millis(F.max(self.order))).first()[0]
+        return -END_OF_TIME_MS if last is None else last + 1
+
     def _in_portions(self, start: int, stop: int) -> DataFrame:
         """The rows from ``start`` to before ``stop``. Rows without a time come first of all."""
         order = F.col(self.order)

@@ -4,7 +4,7 @@ State is never keyed by the instant alone. Each instant's cubes are dealt into l
 
 * a row per *tile* keeps its first arrival and the lanes that want it, so it stays bounded however
   often the tile is sent and however many cubes list it;
-* a row per *lane* keeps its cubes' manifests, without resends, and the tiles that reached them.
+* a row per *lane* keeps the versions of its cubes' manifests and the tiles that reached them.
 
 Both are aggregations in update mode, so a micro-batch touches only the state of its own rows, and
 repeats collapse before the shuffle. They take minima and sets, which absorb the repeated updates
@@ -31,8 +31,9 @@ from rollcall.schemas import (
 )
 from rollcall.streaming.deadline import Deadline
 
-# Part of the state's keys: a job cannot resume from a checkpoint made with another value.
-LANES = 65_536
+# With a billion cubes at one instant, a lane holds a thousand, and a tile that all of them list
+# takes 4 MB. This is part of the state's keys, so a job cannot resume with another value.
+LANES = 2**20
 
 
 def completions(log: DataFrame, deadline: Deadline | None = None, lanes: int = LANES) -> DataFrame:
@@ -47,7 +48,7 @@ def completions(log: DataFrame, deadline: Deadline | None = None, lanes: int = L
     manifests = clean_manifests(feed_of(admitted, MANIFEST))
     if deadline:
         manifests = deadline.watermarked(manifests, log)
-    # Resends collapse within each second first, so that a flood of them never reaches a lane.
+    # Resends collapse within each second first, so at most one a second reaches the lane.
     versions = (
         manifests.groupBy(*MANIFEST_KEY, period_no("received_at", SECOND).alias("second"))
         .agg(F.sort_array(F.collect_set(_delivery())).alias("deliveries"))

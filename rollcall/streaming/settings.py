@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -39,10 +40,20 @@ REPEATED_UPDATES_ARE_HARMLESS = {
 }
 
 
+_starting = Lock()
+
+
 def start_query(
     writer: DataStreamWriter, checkpoint: Folder, required: Mapping[str, str] | None = None
 ) -> StreamingQuery:
     """Start or resume a query. It keeps the settings it starts under; the session does not."""
+    with _starting:
+        settings = {**_tuning(checkpoint), **SLOWEST_FEED_DECIDES, **(required or {})}
+        with session_settings(checkpoint.spark, settings):
+            return writer.option("checkpointLocation", checkpoint.path).start()
+
+
+def _tuning(checkpoint: Folder) -> dict[str, str]:
     spark = checkpoint.spark
     defaults = DEFAULTS | (LOCAL_DISK_DEFAULTS if checkpoint.is_on_local_disk() else {})
     settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
@@ -51,8 +62,7 @@ def start_query(
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         cores = spark.sparkContext.defaultParallelism
         settings["spark.sql.shuffle.partitions"] = str(min(partitions, cores))
-    with session_settings(spark, {**settings, **SLOWEST_FEED_DECIDES, **(required or {})}):
-        return writer.option("checkpointLocation", checkpoint.path).start()
+    return settings
 
 
 @contextmanager

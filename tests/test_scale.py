@@ -3,12 +3,14 @@
 import math
 import random
 import re
+from bisect import bisect_left
 from datetime import timedelta
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.functions.arrays import count_below, find_sorted
 from rollcall.operators import join, skew
 from rollcall.plans import cameras, completion
 from rollcall.plans import join as join_plans
@@ -55,6 +57,24 @@ def test_the_previous_row_is_found_across_blocks_but_only_within_reach(spark):
     )
 
 
+def test_binary_search_at_every_length_and_place(spark):
+    cases = [
+        ([(2 * (n // 2),) for n in range(length)], wanted)
+        for length in range(18)
+        for wanted in range(-1, length + 1)
+    ]
+    given = spark.createDataFrame(cases, "entries array<struct<key:int>>, wanted int")
+    arguments = ("entries", "key", F.col("wanted"))
+
+    below, entry = count_below(*arguments), find_sorted(*arguments)
+    found = given.select("wanted", below.alias("below"), entry["key"].alias("key"))
+
+    assert rows(found) == bag(
+        (wanted, bisect_left(entries, (wanted,)), wanted if (wanted,) in entries else None)
+        for entries, wanted in cases
+    )
+
+
 @pytest.mark.parametrize("share", [Fraction(1, 2), Fraction(95, 100), Fraction(1)])
 def test_exact_quantiles(spark, share):
     chance = random.Random(2)

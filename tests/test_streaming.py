@@ -8,8 +8,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from rollcall.functions.records import is_usable
 from rollcall.functions.times import SECOND
 from rollcall.jobs import ingest, monitoring, tracking
 from rollcall.plans import monitors, streams
@@ -23,6 +25,7 @@ from rollcall.streaming import latch
 from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.intake import StoredFeeds, WatchedFeeds
 from rollcall.streaming.job import StreamJob, checkpoint_of
+from rollcall.streaming.monitors import first_sightings
 from tests.by_hand import Replay, in_delivery_order
 from tests.support import (
     WAIT_S,
@@ -119,7 +122,7 @@ def test_an_instant_expires_when_both_feeds_are_strictly_past_its_deadline(spark
     tracking.report_expiries(landing.feeds(final=True), output)
 
     assert rows(reports.incomplete.read(), "cube_id") == bag([("x",)])
-    assert rows(reports.late_counts()) == bag([(ARRIVAL, 2), (MANIFEST, 1)])
+    assert reports.late_counts() == {MANIFEST: 1, ARRIVAL: 2}
     assert not state_instants(spark, output, "expiry")
 
 
@@ -217,6 +220,42 @@ def test_completions_do_not_depend_on_batches_or_lanes(spark, awkward_dir, outpu
     assert rows(completed.read(), *columns) == bag(Replay(stored_records(awkward_dir)).completions)
 
 
+def test_stateful_tasks_that_fail_and_are_retried_emit_everything_once(spark, awkward_dir, output):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    job = StreamJob(StoredFeeds(read_log(spark, awkward_dir)), output)
+    completions = latch.completions(job.log).select("manifest_seq")
+    sightings = first_sightings(job.log.where(is_usable()), ["feed", "seq"])
+    tables = [job.table("completed", completions.schema), job.table("seen", sightings.schema)]
+    for number, (stream, table) in enumerate(zip([completions, sightings], tables)):
+
+        def shaky_append(batch, batch_id, table=table):
+            table.append(batch.mapInArrow(fail_on_first_attempt, batch.schema), batch_id)
+
+        job.add(f"query{number}", stream, shaky_append, "update")
+
+    job.run()
+
+    records = in_delivery_order(stored_records(awkward_dir))
+    assert rows(tables[0].read()) == bag(event[:1] for event in Replay(records).completions)
+    assert rows(tables[1].read()) == bag(
+        {(MANIFEST if isinstance(row, Manifest) else ARRIVAL, row.seq) for row in records}
+    )
+
+
+def test_a_stored_log_that_grew_is_taken_up_where_it_ended(spark, output):
+    records = script("x:a,b a a b")
+
+    for length in (2, 4):
+        feeds = StoredFeeds(log_of(spark, records[:length]), min_portions=1, final=False)
+        totals = monitoring.total_instants(feeds, output)
+
+    assert rows(totals.read(), "manifest_rows", "arrival_rows", "camera_count") == bag([(1, 3, 2)])
+
+
 def test_a_completion_is_appended_in_the_batch_that_causes_it(spark, output):
     log = log_of(spark, script("x:a a x:a,b x:a b x:a,b"))
 
