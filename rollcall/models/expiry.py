@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.times import MINUTE, received_within
 from rollcall.models.history import fold_of, is_training, other_folds
-from rollcall.operators.feeds import delivered_tiles
-from rollcall.operators.join import count_down, requirements
+from rollcall.operators.feeds import delivered_tiles, manifests_in_force
+from rollcall.operators.join import match
 from rollcall.operators.skew import look_up
 from rollcall.schemas import DEFAULT_WAIT, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.scratch import materialize
@@ -56,10 +56,13 @@ def _overdue_tiles(
     def absent_after(limit: timedelta) -> Column:
         return ~F.coalesce(received_within(limit, "first_received_at"), F.lit(False))
 
-    tile = F.when(absent_after(look_after), F.struct("camera_id", absent_after(wait).alias("lost")))
-    required = requirements(manifests.where(received_within(look_after)))
-    lists = count_down(required, delivered_tiles(arrivals), F.collect_set(tile).alias("overdue"))
-    return lists.select(*MANIFEST_KEY, "required", F.inline("overdue"))
+    entries = manifests_in_force(manifests.where(received_within(look_after))).select(
+        *MANIFEST_KEY,
+        F.size("cameras").alias("required"),
+        F.explode(F.array_distinct("cameras")).alias("camera_id"),
+    )
+    overdue = match(entries, delivered_tiles(arrivals)).where(absent_after(look_after))
+    return overdue.select(*entries.columns, absent_after(wait).alias("lost"))
 
 
 def _with_features(overdue: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.records import status_of
 from rollcall.functions.times import SECOND, period_no, received_within
 from rollcall.operators.feeds import clean_manifests, delivered_tiles, manifests_in_force
-from rollcall.operators.join import JoinKeys, check_and_time_lists, count_down
+from rollcall.operators.join import JoinKeys, count_down, match
 from rollcall.operators.skew import look_up, max_before, min_after, scan, sum_before
 from rollcall.schemas import DEFAULT_WAIT, DELIVERY_ORDER, MANIFEST_KEY
 from rollcall.sources.scratch import materialize
@@ -94,23 +94,30 @@ def overturned_verdicts(
     key go through the join together, so each feed is read once.
     """
     in_time = F.when(received_within(wait), F.struct(*DELIVERY_ORDER, "cameras"))
-    lists = manifests_in_force(manifests, F.max(in_time)["cameras"].alias("deadline_list")).select(
-        *MANIFEST_KEY,
-        "deadline_list",
-        F.col("cameras").alias("final_list"),
-        F.array_union("cameras", F.coalesce("deadline_list", "cameras")).alias("cameras"),
+    lists = manifests_in_force(manifests, F.max(in_time)["cameras"].alias("deadline_list"))
+    in_either = F.array_union("cameras", F.coalesce("deadline_list", "cameras"))
+    entries = lists.select(*MANIFEST_KEY, F.explode(in_either).alias("camera_id"))
+    overdue = (
+        match(entries, delivered_tiles(arrivals))
+        .where(~F.col("arrived") | ~received_within(wait, "first_received_at"))
+        .groupBy(*MANIFEST_KEY)
+        .agg(
+            F.collect_list("camera_id").alias("unmet_then"),
+            F.collect_list(F.when(~F.col("arrived"), F.col("camera_id"))).alias("unmet_now"),
+        )
     )
-    came_late = F.when(~received_within(wait, "first_received_at"), F.col("camera_id"))
-    late = F.collect_set(came_late).alias("late")
-    checked = check_and_time_lists(lists, delivered_tiles(arrivals), late)
-
-    unmet_then = F.array_intersect("deadline_list", F.concat("missing", "late"))
-    unmet_now = F.array_intersect("final_list", "missing")
-    deadline_status = F.when(F.col("deadline_list").isNull(), ABSENT).otherwise(
-        status_of(F.size("deadline_list"), F.size(unmet_then))
+
+    def status(cameras: str, unmet: str) -> Column:
+        lacking = F.array_intersect(cameras, F.coalesce(unmet, F.array()))
+        known = status_of(F.size(cameras), F.size(lacking))
+        return F.when(F.col(cameras).isNull(), ABSENT).otherwise(known)
+
+    return (
+        lists.join(overdue, list(MANIFEST_KEY), "left")
+        .select(
+            *MANIFEST_KEY,
+            status("deadline_list", "unmet_then").alias("deadline_status"),
+            status("cameras", "unmet_now").alias("final_status"),
+        )
+        .where(F.col("deadline_status") != F.col("final_status"))
     )
-    return checked.select(
-        *MANIFEST_KEY,
-        deadline_status.alias("deadline_status"),
-        status_of(F.size("final_list"), F.size(unmet_now)).alias("final_status"),
-    ).where(F.col("deadline_status") != F.col("final_status"))

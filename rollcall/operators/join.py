@@ -92,11 +92,11 @@ def check_lists(lists: DataFrame, tiles: DataFrame) -> DataFrame:
     )
 
 
-def check_and_time_lists(lists: DataFrame, tiles: DataFrame, *measures: Column) -> DataFrame:
+def check_and_time_lists(lists: DataFrame, tiles: DataFrame) -> DataFrame:
     """Like :func:`check_lists`, and for a complete list also the camera that came last.
 
     That is ``trigger_camera_id``, first received at ``last_tile_at``. Every entry has to be looked
-    at for it, so this costs more. ``measures`` are passed on to :func:`count_down`.
+    at for it, so this costs more.
     """
     # A list's own columns travel with its first entry only, which saves joining them back.
     own = [name for name in lists.columns if name not in MANIFEST_KEY]
@@ -111,7 +111,6 @@ def check_and_time_lists(lists: DataFrame, tiles: DataFrame, *measures: Column)
         *(F.first(name, ignorenulls=True).alias(name) for name in own),
         F.sort_array(F.collect_set(unmet)).alias("missing"),
         F.max(F.struct("first_received_at", "camera_id")).alias("_last_tile"),
-        *measures,
     )
     trigger = F.when(has_status(COMPLETE), F.col("_last_tile"))
     return (

@@ -10,13 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import runs_locally
 
-# State spills to disk, a checkpoint uploads only what changed, and an idle query does not list its
-# folder without pause. A session's own values win.
+# A session's own values win over these.
 DEFAULTS = {
+    # State spills to disk, and a checkpoint uploads only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress reports costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # An idle query would otherwise list its folder almost without pause.
     "spark.sql.streaming.pollingDelay": "100ms",
 }
 
