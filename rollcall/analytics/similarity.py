@@ -1,27 +1,28 @@
-"""Pairs of cubes that need the same cameras, and pairs of cameras that fail together.
+"""Pairs of cubes that need nearly the same cameras.
 
-Both searches are exact. They use prefix filtering, so that popular cameras and crowded instants,
-which would pair everything with everything, only confirm candidates and never propose them.
+The search is exact, and uses prefix filtering (Xiao et al., "Efficient Similarity Joins for Near
+Duplicate Detection", 2008): two similar sets must share one of their rarest cameras. A camera that
+half of all cubes list therefore does not make candidates of them all.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.records import has_status
 from rollcall.operators.join import requirements
 from rollcall.operators.skew import every_lane, lane_of, look_up, scan, share_of, sum_before
-from rollcall.schemas import INCOMPLETE, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.scratch import materialize
 
+# A set's equally popular cameras are ranked in this many blocks, so that a huge set is split.
 TIE_BLOCKS = 256
 
 
 def similar_cubes(manifests: DataFrame, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
     """All pairs of cubes whose sets of cameras have a Jaccard similarity of ``threshold`` or more.
 
-    Cubes with equal sets, recognised by a 128-bit fingerprint, are searched as one.
+    A cube's set holds the cameras of all its manifests in force. Cubes with equal sets, recognised
+    by the size and a 128-bit fingerprint, are searched as one.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -33,147 +34,70 @@ def similar_cubes(manifests: DataFrame, threshold: Fraction = Fraction(3, 4)) ->
     sets = cubes.groupBy("set").agg(F.min("cube_id").alias("cube_id"), F.count("*").alias("cubes"))
     members = materialize(look_up(needs, sets, ["cube_id"]).select("set", "camera_id"))
 
-    shared, size_a, size_b = F.col("shared_cameras"), F.col("set_a.size"), F.col("set_b.size")
-    union = size_a + size_b - shared
     close = (
         _candidate_sets(members, threshold)
         .join(members.withColumnRenamed("set", "set_a"), "set_a")
         .join(members.withColumnRenamed("set", "set_b"), ["set_b", "camera_id"])
         .groupBy("set_a", "set_b")
         .agg(F.count("*").alias("shared_cameras"))
-        .where(shared >= share_of(union, threshold))
+        .where(F.col("shared_cameras") >= share_of(_union_size(), threshold))
     )
     equal = sets.where(F.col("cubes") > 1).select("set", "set", "set.size")
-
-    pairs = close.union(equal)
-    laned = look_up(cubes, sets.drop("cube_id"), ["set"]).select(
-        "set", lane_of("cube_id", F.col("cubes")).alias("lane"), "cube_id"
-    )
-    for side in "ab":
-        renamed = {"set": f"set_{side}", "cube_id": f"cube_{side}"}
-        pairs = (
-            look_up(pairs, sets.drop("cube_id").withColumnsRenamed(renamed), [f"set_{side}"])
-            .withColumn("lane", every_lane(F.col("cubes")))
-            .join(laned.withColumnsRenamed(renamed), [f"set_{side}", "lane"])
-            .drop("cubes", "lane")
-        )
-    once = (F.col("set_a") != F.col("set_b")) | (F.col("cube_a") < F.col("cube_b"))
-    return pairs.where(once).select(
+    return _cube_pairs(close.union(equal), cubes, sets.drop("cube_id")).select(
         F.least("cube_a", "cube_b").alias("cube_a"),
         F.greatest("cube_a", "cube_b").alias("cube_b"),
-        shared,
-        (shared / union).alias("similarity"),
+        "shared_cameras",
+        (F.col("shared_cameras") / _union_size()).alias("similarity"),
     )
 
 
 def _candidate_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of different sets, smaller one first, that share one of their rarest cameras."""
-    popularity = members.groupBy("camera_id").agg(F.count("*").alias("popularity"))
-    size = F.col("set.size")
-    # Every set must rank its cameras by the same order, so nothing in it depends on the set.
-    block = F.struct("popularity", F.pmod(F.hash("camera_id"), F.lit(TIE_BLOCKS)).alias("tie"))
-    ranked = scan(
-        look_up(members, popularity, ["camera_id"]).withColumn("block", block),
-        ["set"],
-        ["camera_id"],
-        F.col("block"),
-        rarer=sum_before(F.lit(1)),
-    )
-    rest = F.col("rest")
-    prefixes = materialize(
-        ranked.withColumn("rest", size - F.col("rarer"))
-        .where(rest >= share_of(size, threshold))
-        .select("camera_id", "popularity", "set", "rest")
-    )
+    size, rest, popularity = F.col("set.size"), F.col("rest"), F.col("popularity")
+    prefixes = materialize(_rarest_first(members).where(rest >= share_of(size, threshold)))
+
+    def side(rows: DataFrame, lane: Column, name: str) -> DataFrame:
+        renamed = {"set": f"set_{name}", "rest": f"rest_{name}"}
+        return rows.select("camera_id", lane.alias("lane"), *renamed).withColumnsRenamed(renamed)
+
     # The smaller set of a pair has to share a greater part of itself, so its prefix is shorter.
-    smaller = prefixes.where(rest >= share_of(size, 2 * threshold / (1 + threshold))).select(
-        "camera_id",
-        every_lane(F.col("popularity")).alias("lane"),
-        F.col("set").alias("set_a"),
-        rest.alias("rest_a"),
-    )
-    larger = prefixes.select(
-        "camera_id",
-        lane_of("set", F.col("popularity")).alias("lane"),
-        F.col("set").alias("set_b"),
-        rest.alias("rest_b"),
-    )
+    shorter = prefixes.where(rest >= share_of(size, 2 * threshold / (1 + threshold)))
     needed = share_of(F.col("set_a.size") + F.col("set_b.size"), threshold / (1 + threshold))
     return (
-        smaller.join(larger, ["camera_id", "lane"])
+        side(shorter, every_lane(popularity), "a")
+        .join(side(prefixes, lane_of("set", popularity), "b"), ["camera_id", "lane"])
         .where((F.col("set_a") < F.col("set_b")) & (F.least("rest_a", "rest_b") >= needed))
         .select("set_a", "set_b")
         .distinct()
     )
 
 
-def co_failures(verdicts: DataFrame) -> DataFrame:
-    """The pairs of cameras that one manifest lacked together, at two instants or more.
+def _rarest_first(members: DataFrame) -> DataFrame:
+    """Add each camera's ``popularity``, and the ``rest``: how much of its set is not rarer."""
+    popularity = members.groupBy("camera_id").agg(F.count("*").alias("popularity"))
+    # Every set must rank its cameras by the same order, so nothing in it depends on the set.
+    block = F.struct("popularity", F.pmod(F.hash("camera_id"), F.lit(TIE_BLOCKS)).alias("tie"))
+    counted = look_up(members, popularity, ["camera_id"])
+    ranked = scan(counted, ["set"], ["camera_id"], block, rarer=sum_before(F.lit(1)))
+    return ranked.select(*counted.columns, (F.col("set.size") - F.col("rarer")).alias("rest"))
+
 
-    Instants are ranked by their longest list of missing cameras. The lower of two shared instants
-    is neither camera's highest, so pairs are formed without each camera's highest instant, and that
-    one is only looked up for the pairs found. A single mass failure therefore forms no pairs.
-    """
-    lists = verdicts.where(has_status(INCOMPLETE)).groupBy("ts", "missing")
-    members = materialize(
-        lists.agg(F.min("cube_id").alias("cube_id")).select(
-            *MANIFEST_KEY, F.size("missing").alias("size"), F.explode("missing").alias("camera_id")
-        )
+def _cube_pairs(set_pairs: DataFrame, cubes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Turn pairs of sets into the pairs of their cubes. Many tasks share a set with many cubes."""
+    laned = look_up(cubes, sets, ["set"]).select(
+        "set", lane_of("cube_id", F.col("cubes")).alias("lane"), "cube_id"
     )
-    ranks = members.groupBy("ts").agg(F.struct(F.max("size").alias("size"), "ts").alias("rank"))
-    cameras = materialize(
-        look_up(members.groupBy(*TILE_KEY).count(), ranks, ["ts"])
-        .groupBy("camera_id")
-        .agg(
-            F.count("*").alias("missed"),
-            F.sum("count").alias("lists"),
-            F.max("rank").alias("highest"),
+    pairs = set_pairs
+    for side in "ab":
+        renamed = {"set": f"set_{side}", "cube_id": f"cube_{side}"}
+        pairs = (
+            look_up(pairs, sets.withColumnsRenamed(renamed), [f"set_{side}"])
+            .withColumn("lane", every_lane(F.col("cubes")))
+            .join(laned.withColumnsRenamed(renamed), [f"set_{side}", "lane"])
+            .drop("cubes", "lane")
         )
-    )
-    lower = look_up(members, cameras, ["camera_id"]).where(
-        (F.col("size") > 1) & (F.col("ts") != F.col("highest.ts"))
-    )
-    camera = F.struct("camera_id", "missed", "lists", "highest")
-    size = F.col("size")
-    firsts = lower.select("ts", "cube_id", every_lane(size).alias("lane"), camera.alias("a"))
-    own_lane = lane_of("camera_id", size)
-    seconds = lower.select("ts", "cube_id", own_lane.alias("lane"), camera.alias("b"))
-    found = materialize(
-        firsts.join(seconds, ["ts", "cube_id", "lane"])
-        .where(F.col("a.camera_id") < F.col("b.camera_id"))
-        .groupBy("a", "b")
-        .agg(F.count_distinct("ts").alias("together"))
-    )
+    return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("cube_a") < F.col("cube_b")))
 
-    # Of the two instants left out, only the lower can be shared. The camera that is in fewer lists
-    # names the lists in which the other one is looked for.
-    a_is_rarer = F.col("a.lists") <= F.col("b.lists")
-    probes = found.select(
-        "a",
-        "b",
-        F.least("a.highest", "b.highest")["ts"].alias("ts"),
-        F.when(a_is_rarer, F.col("a")).otherwise(F.col("b"))["camera_id"].alias("camera_id"),
-        F.when(a_is_rarer, F.col("b")).otherwise(F.col("a"))["camera_id"].alias("other_id"),
-    )
-    others = members.withColumnRenamed("camera_id", "other_id")
-    confirmed = (
-        probes.join(members, list(TILE_KEY))
-        .join(others, ["ts", "cube_id", "other_id"], "left_semi")
-        .select("a", "b", F.lit(1).alias("together"))
-        .distinct()
-    )
-    together, missed_a, missed_b = F.col("together"), F.col("a.missed"), F.col("b.missed")
-    return (
-        found.union(confirmed)
-        .groupBy("a", "b")
-        .agg(F.sum(together).alias("together"))
-        .where(together >= 2)
-        .select(
-            F.col("a.camera_id").alias("camera_a"),
-            F.col("b.camera_id").alias("camera_b"),
-            together,
-            missed_a.alias("missed_a"),
-            missed_b.alias("missed_b"),
-            (together / (missed_a + missed_b - together)).alias("overlap_share"),
-        )
-    )
+
+def _union_size() -> Column:
+    return F.col("set_a.size") + F.col("set_b.size") - F.col("shared_cameras")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.analytics import cameras, gaps, similarity, topology
+from rollcall.analytics import cameras, co_failures, gaps, similarity, topology
 from rollcall.operators.join import settle, tile_status
 from rollcall.plans.inputs import read_feeds, read_manifests
 from rollcall.plans.shared_sql import SETTLED, utc_date
@@ -80,7 +80,7 @@ GROUP BY missed.camera_id, met.ts"""
 
 def camera_co_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of cameras that repeatedly go missing together, a sign of a shared fault."""
-    return similarity.co_failures(settle(*read_feeds(spark, data_dir)))
+    return co_failures.failing_pairs(settle(*read_feeds(spark, data_dir)))
 
 
 CAMERA_CO_FAILURES_SQL = f"""

@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from rollcall.analytics import similarity
+from rollcall.analytics import co_failures, similarity
 from rollcall.analytics.cameras import repair_plan
 from rollcall.operators import skew
 from rollcall.operators.components import connected_components
@@ -123,7 +123,7 @@ def test_a_mass_failure_counts_without_pairing_all_its_cameras(spark, monkeypatc
     whole_hall = Manifest(0, at(5), at(5), "hall", [*"abcde", *map(str, range(50_000))])
     records = [whole_hall, *script("x:a,b,c y:d z:e", second=1), *script("x:a,b", second=9)]
 
-    pairs = similarity.co_failures(settle(*feeds_of(spark, records)))
+    pairs = co_failures.failing_pairs(settle(*feeds_of(spark, records)))
 
     assert rows(pairs, "camera_a", "camera_b", "together") == bag(
         [("a", "b", 3), ("a", "c", 2), ("b", "c", 2)]

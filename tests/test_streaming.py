@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -99,6 +100,21 @@ def by_batch(table, column: str) -> list[list]:
     return [values for batch in batches if (values := sorted(row[column] for row in dicts(batch)))]
 
 
+@contextmanager
+def dying_after(monkeypatch, *endings: str):
+    """Expect a job to die right after it has published a folder with one of these endings."""
+    publish = Folder.publish
+
+    def publish_then_die(folder, batch):
+        publish(folder, batch)
+        if folder.path.endswith(endings):
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power"):
+        patched.setattr(Folder, "publish", publish_then_die)
+        yield
+
+
 def test_an_instant_expires_when_both_feeds_are_strictly_past_its_deadline(spark, landing, output):
     landing.add(MANIFEST, 0, "x,2,a,b")
     landing.add(ARRIVAL, 0, "a")
@@ -168,15 +184,8 @@ def test_a_job_that_dies_after_writing_loses_and_repeats_nothing(
     spark, awkward_dir, output, monkeypatch
 ):
     feeds = tracking.raw_feeds(spark, *line_paths(awkward_dir).values())
-    publish = Folder.publish
 
-    def publish_then_die(folder, batch):
-        publish(folder, batch)
-        if folder.path.endswith(("/completed/batch=1", "/incomplete/batch=1")):
-            raise OSError("power cut")
-
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power"):
-        patched.setattr(Folder, "publish", publish_then_die)
+    with dying_after(monkeypatch, "/completed/batch=1", "/incomplete/batch=1"):
         tracking.track_outcomes(feeds, output)
     completed, reports = tracking.track_outcomes(feeds, output)
 
@@ -368,6 +377,18 @@ def test_the_status_table_follows_each_delivery(text_landing, output):
     assert status_after(MANIFEST, "x,2,a,b") == bag([(1, "incomplete")])
 
 
+def test_a_batch_that_is_processed_again_leaves_the_status_table_as_it_was(
+    spark, output, monkeypatch
+):
+    feeds = StoredFeeds(log_of(spark, script("x:a,b a b")), portion_length=SECOND)
+
+    with dying_after(monkeypatch, "/status/changes=1"):
+        tracking.track_status(feeds, output)
+    status = tracking.track_status(feeds, output)
+
+    assert rows(status.read(), "cube_id", "status", "version") == bag([("x", "complete", 2)])
+
+
 def test_progress_is_recorded_after_each_portion(spark, output):
     log = log_of(spark, script("x:a y:a,b a c x:d y:"))
 
