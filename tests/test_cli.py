@@ -6,6 +6,7 @@ from rollcall import cli
 from rollcall.sources.folders import Folder
 from tests.support import at, bag, rows
 
+# Both feeds are made up for the tests.
 MANIFESTS = """\
 2024-05-0612:00:00,north,2,left,right
 2024-05-0612:00:07,south,2,floor,roof
