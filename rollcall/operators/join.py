@@ -98,7 +98,8 @@ def check_and_time_lists(lists: DataFrame, tiles: DataFrame) -> DataFrame:
     That is ``trigger_camera_id``, first received at ``last_tile_at``. Every entry has to be looked
     at for it, so this costs more.
     """
-    # A list's own columns travel with its first entry only, which saves joining them back.
+    # A list's own columns travel with its first entry only, which saves joining them back. The one
+    # value is collected, because ``first`` would copy a long list anew for each of its entries.
     own = [name for name in lists.columns if name not in MANIFEST_KEY]
     is_first = F.zeroifnull("pos") == 0
     entries = lists.select("*", F.posexplode_outer("cameras").alias("pos", "camera_id")).select(
@@ -108,7 +109,7 @@ def check_and_time_lists(lists: DataFrame, tiles: DataFrame) -> DataFrame:
     counted = count_down(
         entries,
         tiles,
-        *(F.first(name, ignorenulls=True).alias(name) for name in own),
+        *(F.get(F.collect_list(name), 0).alias(name) for name in own),
         F.sort_array(F.collect_set(unmet)).alias("missing"),
         F.max(F.struct("first_received_at", "camera_id")).alias("_last_tile"),
     )

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from bisect import bisect_left
 from datetime import timedelta
 from fractions import Fraction
@@ -15,7 +16,7 @@ from rollcall.operators import join, skew
 from rollcall.plans import cameras, completion
 from rollcall.plans import join as join_plans
 from rollcall.streaming.settings import session_settings
-from tests.support import at, bag, final_plan, rows
+from tests.support import Arrival, Manifest, at, bag, feeds_of, final_plan, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -112,6 +113,18 @@ def test_the_join_splits_a_tile_that_every_cube_lists(spark, settle):
     assert rows(statuses) == bag([("complete", 10_000), ("incomplete", 20_000)])
 
 
+def test_a_list_of_very_many_cameras_takes_linear_time(spark):
+    hall = [f"hall.k{number}" for number in range(200_000)]
+    tiles = [Arrival(0, at(1), at(0), camera) for camera in hall]
+    both = feeds_of(spark, [Manifest(0, at(1), at(0), "hall", hall), *tiles])
+    started = time.monotonic()
+
+    done = rows(join.completed(join.settle_and_time(*both)))
+
+    assert done == bag([(at(0), "hall", hall, len(hall), max(hall))])
+    assert time.monotonic() - started < 90
+
+
 @pytest.mark.parametrize(
     "query",
     [
