@@ -21,7 +21,7 @@ from rollcall.functions.times import (
     shifted,
 )
 from rollcall.operators.feeds import clean_manifests, delivered_tiles, manifests_in_force
-from rollcall.operators.join import check_and_time_lists, match, requirements
+from rollcall.operators.join import check_and_time_lists, count_down, match, requirements
 from rollcall.operators.skew import exact_quantile, max_before, scan, with_previous
 from rollcall.schemas import (
     ARRIVAL,
@@ -204,14 +204,16 @@ def backlog_timeline(
         return F.ceil(F.unix_millis(time) / millis(MINUTE))
 
     lists = manifests_in_force(manifests, F.min("received_at").alias("waiting_since"))
+    entries = lists.select(*MANIFEST_KEY, "waiting_since", F.explode("cameras").alias("camera_id"))
+    began, last_tile = F.min("waiting_since"), F.max("first_received_at")
+    ended = F.least(shifted("ts", wait), F.when(F.bool_and("arrived"), last_tile))
     first, last, chunk = F.col("first"), F.col("last"), F.col("chunk")
     spans = (
-        check_and_time_lists(lists, delivered_tiles(arrivals))
-        .where(~has_status(EMPTY))
-        .select(
-            "ts",
-            next_minute("waiting_since").alias("first"),
-            (next_minute(F.least(shifted("ts", wait), "last_tile_at")) - 1).alias("last"),
+        count_down(
+            entries,
+            delivered_tiles(arrivals),
+            next_minute(began).alias("first"),
+            (next_minute(ended) - 1).alias("last"),
         )
         .where(first <= last)
         .groupBy("ts", first, last)

@@ -76,20 +76,12 @@ def check_lists(lists: DataFrame, tiles: DataFrame) -> DataFrame:
     ``required``, ``remaining``, the sorted ``missing`` cameras and the ``status``. Only the few
     entries that are unmet have to travel back to their lists.
     """
-    entries = lists.select(*MANIFEST_KEY, F.explode("cameras").alias("camera_id"))
     shortfalls = (
-        look_up(entries, tiles, TILE_KEY, "left_anti")
+        look_up(_entries(lists), tiles, TILE_KEY, "left_anti")
         .groupBy(*MANIFEST_KEY)
         .agg(F.count("*").alias("remaining"), F.collect_set("camera_id").alias("missing"))
     )
-    required, remaining = F.size("cameras").cast("long"), F.zeroifnull("remaining")
-    return lists.join(shortfalls, list(MANIFEST_KEY), "left").select(
-        *lists.columns,
-        required.alias("required"),
-        remaining.alias("remaining"),
-        F.coalesce(F.sort_array("missing"), F.array()).alias("missing"),
-        status_of(required, remaining).alias("status"),
-    )
+    return _verdicts(lists, shortfalls)
 
 
 def check_and_time_lists(lists: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -98,27 +90,31 @@ def check_and_time_lists(lists: DataFrame, tiles: DataFrame) -> DataFrame:
     That is ``trigger_camera_id``, first received at ``last_tile_at``. Every entry has to be looked
     at for it, so this costs more.
     """
-    # A list's own columns travel with its first entry only, which saves joining them back. The one
-    # value is collected, because ``first`` would copy a long list anew for each of its entries.
-    own = [name for name in lists.columns if name not in MANIFEST_KEY]
-    is_first = F.zeroifnull("pos") == 0
-    entries = lists.select("*", F.posexplode_outer("cameras").alias("pos", "camera_id")).select(
-        *MANIFEST_KEY, "camera_id", *(F.when(is_first, F.col(name)).alias(name) for name in own)
-    )
-    unmet = F.when(~F.col("arrived"), F.col("camera_id"))
-    counted = count_down(
-        entries,
-        tiles,
-        *(F.get(F.collect_list(name), 0).alias(name) for name in own),
-        F.sort_array(F.collect_set(unmet)).alias("missing"),
-        F.max(F.struct("first_received_at", "camera_id")).alias("_last_tile"),
+    missing = F.collect_set(F.when(~F.col("arrived"), F.col("camera_id"))).alias("missing")
+    last_tile = F.max(F.struct("first_received_at", "camera_id")).alias("last_tile")
+    trigger = F.when(F.col("remaining") == 0, F.col("last_tile"))
+    return _verdicts(
+        lists,
+        count_down(_entries(lists), tiles, missing, last_tile),
+        trigger["camera_id"].alias("trigger_camera_id"),
+        trigger["first_received_at"].alias("last_tile_at"),
     )
-    trigger = F.when(has_status(COMPLETE), F.col("_last_tile"))
-    return (
-        counted.withColumn("status", status_of(F.col("required"), F.col("remaining")))
-        .withColumn("trigger_camera_id", trigger["camera_id"])
-        .withColumn("last_tile_at", trigger["first_received_at"])
-        .drop("_last_tile")
+
+
+def _entries(lists: DataFrame) -> DataFrame:
+    return lists.select(*MANIFEST_KEY, F.explode("cameras").alias("camera_id"))
+
+
+def _verdicts(lists: DataFrame, shortfalls: DataFrame, *details: Column) -> DataFrame:
+    """Put what is ``remaining`` and ``missing`` beside each list; without a row, nothing is."""
+    required, remaining = F.size("cameras").cast("long"), F.zeroifnull("remaining")
+    return lists.join(shortfalls, list(MANIFEST_KEY), "left").select(
+        *lists.columns,
+        required.alias("required"),
+        remaining.alias("remaining"),
+        F.coalesce(F.sort_array("missing"), F.array()).alias("missing"),
+        status_of(required, remaining).alias("status"),
+        *details,
     )
 
 
