@@ -7,8 +7,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.session import overridden
 from rollcall.sources.folders import Folder
 
+# Once a table is written nothing reads the shuffles behind it again, so their disk is given back.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
@@ -49,7 +53,8 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
 
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
     table = folder / "rows"
-    rows.write.parquet(table.path)
+    with overridden(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.parquet(table.path)
     return folder.spark.read.schema(rows.schema).parquet(table.path)
 
 
