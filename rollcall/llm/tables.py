@@ -37,6 +37,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def with_text(docs: DataFrame, text: Column) -> Column:
+    """The ``row`` of ``docs`` with another text. Its ``n_chars`` follows, if there is one."""
+    row = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return row
+
+
 def attach(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join wide ``rows`` to a stored table that has one row per key.
 
@@ -64,6 +72,16 @@ def map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: str) -> Data
     return rows.mapInArrow(run, spark_schema)
 
 
+def text_test(test: Callable[[str], bool]) -> Column:
+    """Whether each row's text passes a test in Python, so that rows are filtered where they lie."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([test(text.as_py()) for text in texts], pa.bool_())
+
+    run.__name__ = test.__name__
+    return F.arrow_udf(run, "boolean")(whole_text())
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Rows:
     for batch in batches:
         for first in range(0, batch.num_rows, BATCH_ROWS):

@@ -3,6 +3,8 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,3 +57,10 @@ def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of one table of a data folder."""
     found = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
     return list(zip(*found.to_pydict().values()))
+
+
+def over_documents(data_dir: str, statement: str) -> pa.Table:
+    """The result of a DuckDB statement over the documents of a data folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return connection.sql(statement).to_arrow_table()

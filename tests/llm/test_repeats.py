@@ -14,7 +14,8 @@ from rollcall.llm import queries
 from rollcall.llm.repeated_bytes import common_prefixes, remove_repeated_bytes, sort_rotations
 from rollcall.llm.repeated_words import SuffixAutomaton, remove_repeated_passages
 from rollcall.llm.routing import PIECE_SCHEMA, Sharding, map_lanes
-from tests.llm.corpus import documents, odd_records, prose, stored
+from rollcall.llm.statements import REPEATED_PASSAGES_SQL
+from tests.llm.corpus import documents, odd_records, over_documents, prose, stored
 from tests.support import bag, dicts, rows
 
 TINY = Sharding(block_windows=150, lane_bytes=1500)
@@ -167,6 +168,6 @@ def test_the_queries_equal_a_count_of_every_window(spark, small_dir):
         (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest())
         for doc_id, size, spans, kept in bytes_by_hand(records, 400)
     )
-    assert rows(queries.repeated_passages(spark, small_dir)) == bag(
-        (*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in words_by_hand(records, 20)
+    assert rows(queries.repeated_passages(spark, small_dir)) == rows(
+        over_documents(small_dir, REPEATED_PASSAGES_SQL)
     )
