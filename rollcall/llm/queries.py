@@ -1,11 +1,24 @@
 """The corpus operators as ready-made queries over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm.decontamination import flag_contaminated
+from rollcall.llm.extraction import extract_articles
+from rollcall.llm.license_templates import BASE_TEMPLATES
+from rollcall.llm.licenses import find_licenses
+from rollcall.llm.mixing import plan_mix, weights_in_turn
+from rollcall.llm.quality import assess_quality
 from rollcall.llm.repeated_bytes import remove_repeated_bytes
 from rollcall.llm.repeated_words import remove_repeated_passages
+from rollcall.llm.secret_rules import BASE_RULES
+from rollcall.llm.secret_scan import Ledger, find_secrets
+from rollcall.llm.simhash import near_duplicate_groups
+from rollcall.llm.toxicity import SeverityModel, labelled_examples, score_toxicity
 from rollcall.plans.inputs import table_path
+from rollcall.sources.scratch import ScratchFolder
+
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -13,13 +26,40 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def severity_model(docs: DataFrame, data_dir: str) -> SeverityModel:
+    """A model of three grades (clean, mild, severe), from a data folder's ``toxic`` flags."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    flags = labels.select("doc_id", F.col("toxic").alias("grade"))
+    return labelled_examples(docs, flags).graded_by_evidence().fit()
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    articles = extract_articles(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of each document, and whether it passes the quality rules."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return assess_quality(read_table(spark, data_dir)).select(
+        "doc_id", *counts, "base_failed", "kept", "ratio", "odd_chunk_share", "band_fault"
+    )
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected severity of each document, and whether it is toxic."""
+    docs = read_table(spark, data_dir)
+    return score_toxicity(docs, severity_model(docs, data_dir))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated strings of 400 bytes are removed."""
     return remove_repeated_bytes(read_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
+        _count(F.col("removed")).alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
@@ -29,3 +69,68 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of the best covered."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(read_table(spark, data_dir), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix of 150%, with sources weighing 5, 2, 1 in turn."""
+    docs = read_table(spark, data_dir)
+    return plan_mix(docs, weights_in_turn(docs, SOURCE_WEIGHTS))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(each, ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, data_dir), Ledger(ScratchFolder(spark))).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences of each document, and the places where the four commonest families are named."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    base = F.filter("matches", lambda match: match["template_no"] < len(BASE_TEMPLATES))
+    return find_licenses(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _count(base).alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def _count(values: Column) -> Column:
+    return F.size(values).cast("long")
