@@ -10,12 +10,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.arrays import count_below
 from rollcall.functions.records import from_feed, is_usable, subject_id
 from rollcall.functions.times import (
     HOUR,
     MINUTE,
-    SECOND,
     millis,
     millis_between,
     period_no,
@@ -23,7 +21,7 @@ from rollcall.functions.times import (
     received_within,
 )
 from rollcall.operators.feeds import clean_arrivals
-from rollcall.operators.skew import look_up, max_before, min_after, scan
+from rollcall.operators.skew import max_before, min_after, scan, scan_in_ranges
 from rollcall.schemas import ARRIVAL, DEFAULT_WAIT, FEEDS, MANIFEST, TILE_KEY
 
 # The greatest lag, in seconds, of each bucket of the disorder profile.
@@ -93,55 +91,32 @@ def hot_instants(log: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def with_frontiers(log: DataFrame) -> DataFrame:
-    """Add ``frontier``: each feed's greatest ``ts`` among the rows delivered before this one.
+def with_frontiers(log: DataFrame, *carried: Column) -> DataFrame:
+    """The distinct deliveries of a log, with a column for each feed that holds its *frontier*.
 
-    Rows count in order of receipt, manifests first. A frontier moves only at a feed's first row of
-    an instant, so only those rows and a mark for each second are put in order. Every row then
-    looks its frontiers up in the moves of its own second.
+    That is the feed's greatest ``ts`` among the rows delivered before, in order of receipt with
+    manifests first. The order is cut into ranges of equal size, so a burst is split like the rest.
     """
-    position = F.struct("received_at", from_feed(ARRIVAL).alias("is_arrival"), "seq")
-    placed = log.withColumns({"position": position, "second": period_no("received_at", SECOND)})
-    opening = F.struct(F.min("received_at").alias("received_at")).alias("position")
-    firsts = (
-        placed.groupBy("feed", "ts")
-        .agg(F.min("position").alias("position"))
-        .unionByName(placed.groupBy("second").agg(opening), allowMissingColumns=True)
-    )
-
-    own_ts = {feed: F.when(from_feed(feed), F.col("ts")) for feed in FEEDS}
-    hour = period_no("position.received_at", HOUR)
-    before = F.struct(*FEEDS)
-    after = F.struct(*(F.greatest(feed, ts).alias(feed) for feed, ts in own_ts.items()))
-    move = F.when(before != after, F.struct("position", after.alias("frontier")))
-    seconds = (
-        scan(firsts, [], ["position"], hour, **{feed: max_before(own_ts[feed]) for feed in FEEDS})
-        .groupBy(period_no("position.received_at", SECOND).alias("second"))
-        .agg(F.min(before).alias("opening"), F.sort_array(F.collect_list(move)).alias("moves"))
-    )
-    last_move = F.get("moves", count_below("moves", "position", F.col("position")) - 1)
-    frontier = F.coalesce(last_move["frontier"], "opening").alias("frontier")
-    return look_up(placed, seconds, ["second"]).select(*log.columns, frontier)
+    is_arrival = from_feed(ARRIVAL).alias("is_arrival")
+    deliveries = log.select("feed", "received_at", is_arrival, "seq", "ts", *carried).distinct()
+    frontiers = {feed: max_before(F.when(from_feed(feed), F.col("ts"))) for feed in FEEDS}
+    return scan_in_ranges(deliveries, [], ["received_at", "is_arrival", "seq"], **frontiers)
 
 
 def late_rows(log: DataFrame, wait: timedelta = DEFAULT_WAIT) -> DataFrame:
     """The rows that came when the ``ts`` of both feeds was already past their deadline."""
-    manifests, arrivals = (F.col("frontier")[feed] for feed in FEEDS)
-    progress = F.when(manifests.isNotNull() & arrivals.isNotNull(), F.least(manifests, arrivals))
+    both_began = F.col(MANIFEST).isNotNull() & F.col(ARRIVAL).isNotNull()
+    progress = F.when(both_began, F.least(*FEEDS)).alias("progress_ts")
     return (
-        with_frontiers(log.where(is_usable()))
-        .withColumns({"subject_id": subject_id(), "progress_ts": progress})
-        .select("feed", "seq", "ts", "subject_id", "progress_ts")
+        with_frontiers(log.where(is_usable()), subject_id().alias("subject_id"))
+        .select("feed", "seq", "ts", "subject_id", progress)
         .where(millis_between("ts", "progress_ts") > millis(wait))
-        .distinct()
     )
 
 
 def disorder_profile(log: DataFrame, buckets: Mapping[str, int] = LAG_BUCKETS) -> DataFrame:
     """A histogram of how far rows lag behind the greatest ``ts`` that their own feed has shown."""
-    own = F.when(from_feed(MANIFEST), F.col("frontier")[MANIFEST]).otherwise(
-        F.col("frontier")[ARRIVAL]
-    )
+    own = F.when(from_feed(MANIFEST), F.col(MANIFEST)).otherwise(F.col(ARRIVAL))
     lag_s = F.unix_seconds(F.greatest(own, "ts")) - F.unix_seconds("ts")
     narrowest_first = sorted(buckets, key=buckets.get)
     fitting = (F.when(F.col("lag_s") <= buckets[name], name) for name in narrowest_first)
@@ -150,7 +125,7 @@ def disorder_profile(log: DataFrame, buckets: Mapping[str, int] = LAG_BUCKETS) -
         with_frontiers(log.where(F.col("ts").isNotNull()))
         .withColumn("lag_s", lag_s)
         .groupBy("feed", F.coalesce(*fitting, F.lit(BEYOND)).alias("bucket"))
-        .agg(F.count_distinct("seq").alias("row_count"), F.max("lag_s").alias("max_lag_s"))
+        .agg(F.count("*").alias("row_count"), F.max("lag_s").alias("max_lag_s"))
         .withColumn("feed_share", F.col("row_count") / feed_rows)
     )
 

@@ -100,6 +100,23 @@ def scan(
     )
 
 
+def scan_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
+) -> DataFrame:
+    """Like :func:`scan`, in blocks that Spark cuts to equal size, so that any burst is split.
+
+    Rows that tie in ``order`` follow each other in no particular order.
+    """
+    ranged = in_ranges(rows, *keys, *order).withColumn("_range", F.spark_partition_id())
+    return scan(ranged, keys, order, F.col("_range"), **folds).drop("_range")
+
+
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal ``rows`` into ascending ranges. The task that a row came from breaks ties."""
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.repartitionByRange(*order, "_origin").drop("_origin")
+
+
 def with_previous(rows: DataFrame, key: str, reach: timedelta, *carried: str) -> DataFrame:
     """Add ``previous``: the ``ts`` and carried columns of the key's row before, if within reach.
 
