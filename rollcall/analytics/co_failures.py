@@ -1,9 +1,10 @@
 """Pairs of cameras that go missing together again and again, a sign of a shared fault.
 
-The search is exact, yet one mass failure does not pair all its cameras. Instants are ranked by
-their longest list of missing cameras. The lower of two instants that a pair shares is neither
-camera's highest, so pairs are formed without each camera's highest instant, and that one is only
-looked up for the pairs found.
+The search is exact, yet one mass failure does not pair all its cameras. Lists of missing cameras
+are ranked by length. A pair shares lists at two instants, and for the lower of those lists both
+cameras have a higher one at another instant. So a camera takes part in forming pairs only up to its
+*runner-up*: its highest list outside the instant of its highest. What that leaves out is looked up
+for the pairs found.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +27,10 @@ def failing_pairs(verdicts: DataFrame) -> DataFrame:
             *MANIFEST_KEY, F.size("missing").alias("size"), F.explode("missing").alias("camera_id")
         )
     )
-    found = materialize(_pairs_at_lower_instants(misses, materialize(_camera_summary(misses))))
+    found = materialize(_candidate_pairs(misses, materialize(_camera_summary(misses))))
     together, missed_a, missed_b = F.col("together"), F.col("a.missed"), F.col("b.missed")
     return (
-        found.unionByName(_also_at_the_instant_left_out(found, misses))
+        found.unionByName(_at_top_instants(found, misses))
         .groupBy("a", "b")
         .agg(F.sum(together).alias("together"))
         .where(together >= 2)
@@ -44,51 +45,57 @@ def failing_pairs(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def _rank() -> Column:
+    return F.struct("size", *MANIFEST_KEY)
+
+
 def _camera_summary(misses: DataFrame) -> DataFrame:
-    """Per camera: the instants it ``missed``, the ``lists`` it is in, and its ``highest`` rank."""
-    ranks = misses.groupBy("ts").agg(F.struct(F.max("size").alias("size"), "ts").alias("rank"))
+    """Per camera: the instants it ``missed``, its ``lists``, ``top_ts`` and ``runner_up``."""
+    tiles = misses.groupBy(*TILE_KEY).agg(F.count("*").alias("lists"), F.max(_rank()).alias("rank"))
+    cameras = tiles.groupBy("camera_id").agg(
+        F.count("*").alias("missed"),
+        F.sum("lists").alias("lists"),
+        F.max("rank")["ts"].alias("top_ts"),
+    )
     return (
-        look_up(misses.groupBy(*TILE_KEY).count(), ranks, ["ts"])
-        .groupBy("camera_id")
-        .agg(
-            F.count("*").alias("missed"),
-            F.sum("count").alias("lists"),
-            F.max("rank").alias("highest"),
-        )
+        look_up(tiles.drop("lists"), cameras, ["camera_id"])
+        .where(F.col("ts") != F.col("top_ts"))
+        .groupBy(*cameras.columns)
+        .agg(F.max("rank").alias("runner_up"))
     )
 
 
-def _pairs_at_lower_instants(misses: DataFrame, cameras: DataFrame) -> DataFrame:
-    """The pairs ``a`` and ``b`` of camera summaries, counted without either's highest instant."""
-    size = F.col("size")
+def _candidate_pairs(misses: DataFrame, cameras: DataFrame) -> DataFrame:
+    """The pairs ``a`` and ``b`` of camera summaries, counted without either's top instant."""
+    size, ts = F.col("size"), F.col("ts")
     lower = look_up(misses.where(size > 1), cameras, ["camera_id"]).where(
-        F.col("ts") != F.col("highest.ts")
+        _rank() <= F.col("runner_up")
     )
 
     def side(lane: Column, name: str) -> DataFrame:
-        camera = F.struct(*cameras.columns).alias(name)
+        camera = F.struct("camera_id", "missed", "lists", "top_ts").alias(name)
         return lower.select(*MANIFEST_KEY, lane.alias("lane"), camera)
 
+    elsewhere = F.when((ts != F.col("a.top_ts")) & (ts != F.col("b.top_ts")), ts)
     return (
         side(every_lane(size), "a")
         .join(side(lane_of("camera_id", size), "b"), [*MANIFEST_KEY, "lane"])
         .where(F.col("a.camera_id") < F.col("b.camera_id"))
         .groupBy("a", "b")
-        .agg(F.count_distinct("ts").alias("together"))
+        .agg(F.count_distinct(elsewhere).alias("together"))
     )
 
 
-def _also_at_the_instant_left_out(pairs: DataFrame, misses: DataFrame) -> DataFrame:
-    """One more instant ``together`` for the pairs that share the lower of their highest instants.
+def _at_top_instants(pairs: DataFrame, misses: DataFrame) -> DataFrame:
+    """One more instant ``together`` for each top instant of its cameras that a pair shares.
 
-    They cannot share the higher one. The camera that is in fewer lists names the lists in which
-    the other one is looked for.
+    The camera that is in fewer lists names the lists in which the other one is looked for.
     """
     a_is_rarer = F.col("a.lists") <= F.col("b.lists")
     probes = pairs.select(
         "a",
         "b",
-        F.least("a.highest", "b.highest")["ts"].alias("ts"),
+        F.explode(F.array_distinct(F.array("a.top_ts", "b.top_ts"))).alias("ts"),
         F.when(a_is_rarer, F.col("a")).otherwise(F.col("b"))["camera_id"].alias("camera_id"),
         F.when(a_is_rarer, F.col("b")).otherwise(F.col("a"))["camera_id"].alias("other_id"),
     )
@@ -96,6 +103,6 @@ def _also_at_the_instant_left_out(pairs: DataFrame, misses: DataFrame) -> DataFr
     return (
         probes.join(misses, list(TILE_KEY))
         .join(others, [*MANIFEST_KEY, "other_id"], "left_semi")
-        .select("a", "b", F.lit(1).alias("together"))
-        .distinct()
+        .groupBy("a", "b")
+        .agg(F.count_distinct("ts").alias("together"))
     )

@@ -14,6 +14,7 @@ from rollcall.operators import skew
 from rollcall.operators.components import connected_components
 from rollcall.operators.join import settle
 from rollcall.plans import cameras
+from rollcall.sources.scratch import materialize
 from tests.by_hand import Replay, linked_groups
 from tests.support import Manifest, at, bag, dicts, feeds_of, rows, script, stored_records
 
@@ -128,3 +129,27 @@ def test_a_mass_failure_counts_without_pairing_all_its_cameras(spark, monkeypatc
     assert rows(pairs, "camera_a", "camera_b", "together") == bag(
         [("a", "b", 3), ("a", "c", 2), ("b", "c", 2)]
     )
+
+
+@pytest.mark.parametrize("company", [1, 2])
+def test_one_huge_list_forms_no_pairs_even_beside_a_busier_instant(spark, monkeypatch, company):
+    hall = [f"hall.k{number}" for number in range(50_000)]
+    others = [f"other.k{number}" for number in range(50_001)]
+    records = [Manifest(0, at(0), at(0), "hall", hall), Manifest(1, at(9), at(9), "other", others)]
+    records += [
+        Manifest(2 + first, at(9), at(9), hall[first], hall[first : first + company])
+        for first in range(0, len(hall), company)
+    ]
+    stored_rows = []
+
+    def store_and_count(table):
+        stored = materialize(table)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(co_failures, "materialize", store_and_count)
+
+    pairs = co_failures.failing_pairs(settle(*feeds_of(spark, records)))
+
+    assert pairs.count() == (company - 1) * 25_000
+    assert sum(stored_rows) < 5 * len(hall)
