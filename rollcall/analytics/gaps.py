@@ -111,34 +111,47 @@ def salvageable_manifests(manifests: DataFrame, arrivals: DataFrame) -> DataFram
 
     Such cubes can be built without fetching anything. ``respelled`` are the cameras that
     :func:`misspelled_ids` explains, and ``retimed`` the others, whose tiles lie at the offset that
-    :func:`clock_offsets` finds for their day.
+    :func:`clock_offsets` finds for their day. Each of those comes with its offset and the day's
+    counts behind it, which tell a shifted clock from one stray tile.
     """
     tiles = materialize(tile_status(manifests, arrivals).select(*TILE_KEY, "cube_count", "arrived"))
     missing = tiles.where(~F.col("arrived"))
     respelled = misspelled_ids(tiles).select("ts", F.col("listed_id").alias("camera_id"))
     offsets = clock_offsets(manifests, arrivals)
     delivered = tiles.where("arrived").withColumnRenamed("ts", "stamped")
+    evidence = F.struct("camera_id", "offset_s", "required_count", "matched_now", "matched_shifted")
     retimed = (
         look_up(missing.withColumn("ts_day", utc_day("ts")), offsets, ["camera_id", "ts_day"])
         .withColumn("stamped", F.timestamp_seconds(F.unix_seconds("ts") + F.col("offset_s")))
         .join(delivered, ["stamped", "camera_id"], "left_semi")
-        .select(*TILE_KEY)
+        .select(*TILE_KEY, evidence.alias("shift"))
     )
     found = (
         respelled.withColumn("is_respelled", F.lit(True))
-        .unionByName(retimed.withColumn("is_respelled", F.lit(False)))
+        .unionByName(retimed.withColumn("is_respelled", F.lit(False)), allowMissingColumns=True)
         .groupBy(*TILE_KEY)
-        .agg(F.bool_or("is_respelled").alias("is_respelled"))
+        .agg(F.bool_or("is_respelled").alias("is_respelled"), F.max("shift").alias("shift"))
     )
 
-    def cameras(condition: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(condition, F.col("camera_id"))))
+    def listed(condition: Column, value: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(condition, F.col(value))))
 
     lacking = look_up(requirements(manifests), missing, TILE_KEY, "left_semi")
-    is_respelled = F.col("is_respelled")
-    by_remedy = cameras(is_respelled).alias("respelled"), cameras(~is_respelled).alias("retimed")
-    salvaged = count_down(lacking, found, *by_remedy).where(F.col("remaining") == 0)
-    return salvaged.select(*MANIFEST_KEY, "respelled", "retimed")
+    by_spelling = listed(F.col("is_respelled"), "camera_id").alias("respelled")
+    by_clock = listed(~F.col("is_respelled"), "shift").alias("shifts")
+    return (
+        count_down(lacking, found, by_spelling, by_clock)
+        .where(F.col("remaining") == 0)
+        .select(
+            *MANIFEST_KEY,
+            "respelled",
+            F.col("shifts.camera_id").alias("retimed"),
+            "shifts.offset_s",
+            "shifts.required_count",
+            "shifts.matched_now",
+            "shifts.matched_shifted",
+        )
+    )
 
 
 def lost_manifests(

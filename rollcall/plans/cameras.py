@@ -186,22 +186,31 @@ def salvageable_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SALVAGEABLE_MANIFESTS_SQL = f"""
 WITH {SETTLED}, remedies AS (
-    SELECT DISTINCT ts, cube_id, camera_id,
+    SELECT DISTINCT ts, cube_id, entries.camera_id, clock,
         EXISTS (
             FROM ({MISSPELLED_CAMERA_IDS_SQL}) typo
             WHERE typo.ts = entries.ts AND listed_id = entries.camera_id
         ) AS by_spelling,
         EXISTS (
-            FROM ({CAMERA_CLOCK_OFFSETS_SQL}) clock JOIN tiles ON tiles.camera_id = clock.camera_id
-            WHERE clock.camera_id = entries.camera_id AND ts_day = {utc_date("entries.ts")}
-                AND epoch(tiles.ts) - offset_s = epoch(entries.ts)
+            FROM tiles WHERE tiles.camera_id = entries.camera_id
+                AND epoch(tiles.ts) - clock.offset_s = epoch(entries.ts)
         ) AS by_clock
-    FROM entries WHERE NOT arrived
+    FROM entries LEFT JOIN ({CAMERA_CLOCK_OFFSETS_SQL}) clock
+        ON clock.camera_id = entries.camera_id AND ts_day = {utc_date("entries.ts")}
+    WHERE NOT arrived
+), salvaged AS (
+    SELECT ts, cube_id,
+        coalesce(list(camera_id ORDER BY camera_id) FILTER (by_spelling), []) AS respelled,
+        coalesce(list(clock ORDER BY camera_id) FILTER (NOT by_spelling), []) AS shifts
+    FROM remedies GROUP BY ALL HAVING bool_and(by_spelling OR by_clock)
 )
-SELECT ts, cube_id,
-    coalesce(list(camera_id ORDER BY camera_id) FILTER (by_spelling), []) AS respelled,
-    coalesce(list(camera_id ORDER BY camera_id) FILTER (NOT by_spelling), []) AS retimed
-FROM remedies GROUP BY ALL HAVING bool_and(by_spelling OR by_clock)"""
+SELECT ts, cube_id, respelled,
+    [shift.camera_id FOR shift IN shifts] AS retimed,
+    [shift.offset_s FOR shift IN shifts] AS offset_s,
+    [shift.required_count FOR shift IN shifts] AS required_count,
+    [shift.matched_now FOR shift IN shifts] AS matched_now,
+    [shift.matched_shifted FOR shift IN shifts] AS matched_shifted
+FROM salvaged"""
 
 
 def lost_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
