@@ -12,7 +12,7 @@ from rollcall.operators.join import settle_and_time
 from rollcall.operators.rendering import feed_lines, result_lines
 from rollcall.schemas import ARRIVAL, DELIVERY_ORDER, FEED_TABLES, FEEDS, MANIFEST
 from rollcall.sources.folders import Folder
-from rollcall.sources.ordered_files import in_file_order
+from rollcall.sources.ordered_files import in_file_order, name_in_order
 from rollcall.sources.scratch import materialize
 
 
@@ -47,6 +47,7 @@ def export_lines(manifests: DataFrame, arrivals: DataFrame, output: str) -> Data
             writable = lines.where(from_feed(feed) & F.col("line").isNotNull())
             ordered = in_file_order(writable.select(*DELIVERY_ORDER, "line"), *DELIVERY_ORDER)
             ordered.select("line").write.text((draft / FEED_TABLES[feed]).path)
+            name_in_order(draft / FEED_TABLES[feed])
         set_aside = lines.where(F.col("line").isNull()).select("feed", *DELIVERY_ORDER, "record.*")
         set_aside.write.parquet((draft / "unwritable").path)
     return lines.select("feed", "seq", "line")
@@ -75,4 +76,5 @@ def _publish_feeds(feeds: Mapping[str, DataFrame], output: Folder) -> Folder:
     with version.draft() as draft:
         for feed, rows in feeds.items():
             rows.write.parquet((draft / FEED_TABLES[feed]).path)
+            name_in_order(draft / FEED_TABLES[feed])
     return version

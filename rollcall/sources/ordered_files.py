@@ -1,22 +1,30 @@
 """Tables whose files give a total order when they are read by name."""
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.operators.skew import in_ranges
 from rollcall.sources.folders import Folder
 
+# Spark names a file by its task's number, the id of the job, and the file's number in the task.
+PART_NAME = re.compile(r"part-(?P<range_no>\d+)-.*c(?P<file_no>\d+)(?P<extension>\..*)")
+
 
 def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
     """Arrange ``rows`` so that the files written from them follow ``order``, nulls first.
 
-    The task that a row came from breaks ties, so a flood of equal rows spreads over many files.
+    A flood of equal rows spreads over many files. Call :func:`name_in_order` after writing.
     """
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .drop("_origin")
-    )
+    return in_ranges(rows, *order).sortWithinPartitions(*order)
+
+
+def name_in_order(written: Folder) -> None:
+    """Give newly written files numbers of a fixed width. Spark's own outgrow theirs at 100,000."""
+    for name in written.names("part-*"):
+        range_no, file_no, extension = PART_NAME.fullmatch(name).groups()
+        (written / name).move_to(written / f"part-{int(range_no):010}-{int(file_no):07}{extension}")
 
 
 def read_numbered(table: Folder) -> DataFrame:
