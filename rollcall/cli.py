@@ -7,12 +7,14 @@ from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
+from rollcall.functions.times import DAY
 from rollcall.jobs import ingest, tracking
 from rollcall.jobs.reconcile import reconcile
 from rollcall.schemas import ARRIVAL, DEFAULT_WAIT, MANIFEST
 from rollcall.session import build_session
 from rollcall.sources.feed_files import FileFormat
-from rollcall.streaming.intake import Feeds, WatchedFeeds
+from rollcall.streaming.deadline import Deadline
+from rollcall.streaming.intake import WatchedFeeds
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -25,21 +27,22 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _completions(spark: SparkSession, options: Namespace) -> None:
     """Emit each manifest as soon as all its cameras have arrived, waiting without limit."""
-    tracking.track_completions(_feeds(spark, options), options.output, options.strict, options.show)
+    feeds = _feeds(spark, options)
+    tracking.track_completions(feeds, options.output, **_job_options(spark, options))
 
 
 def _expiries(spark: SparkSession, options: Namespace) -> None:
     """Report each instant's incomplete manifests and missing cameras at its deadline."""
     feeds = _feeds(spark, options)
-    deadline = tracking.deadline_for(feeds, options.wait)
-    tracking.report_expiries(feeds, options.output, deadline, options.strict, options.show)
+    deadline = Deadline(options.wait, feeds.clock, options.max_delay)
+    tracking.report_expiries(feeds, options.output, deadline, **_job_options(spark, options))
 
 
 def _outcomes(spark: SparkSession, options: Namespace) -> None:
     """Emit completions as they happen and both reports at the deadline, with bounded state."""
     feeds = _feeds(spark, options)
-    deadline = tracking.deadline_for(feeds, options.wait)
-    tracking.track_outcomes(feeds, options.output, deadline, options.strict, options.show)
+    deadline = Deadline(options.wait, feeds.clock, options.max_delay)
+    tracking.track_outcomes(feeds, options.output, deadline, **_job_options(spark, options))
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> None:
@@ -52,19 +55,33 @@ def _reconcile(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Land the lines of new files in typed tables."""
-    ingest.ingest_feeds(_watched(spark, options), options.output, options.strict)
+    feeds = WatchedFeeds(spark, _paths(options), options.format, options.poll)
+    ingest.ingest_feeds(feeds, options.output, options.strict, options.files_per_batch)
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Parse stored feeds into typed tables and a quarantine."""
+    paths = _paths(options)
+    loaded = ingest.load_feeds(spark, paths, options.output, options.format, options.strict)
+    if options.repair:
+        loaded.readmit()
+    print(f"published {loaded.folder.path}")
 
 
-def _feeds(spark: SparkSession, options: Namespace) -> Feeds:
-    if options.growing or options.poll is not None or options.files_per_batch:
-        return _watched(spark, options)
-    return tracking.raw_feeds(spark, options.manifests, options.arrivals, options.format)
+def _paths(options: Namespace) -> dict[str, str]:
+    return {MANIFEST: options.manifests, ARRIVAL: options.arrivals}
 
 
-def _watched(spark: SparkSession, options: Namespace) -> WatchedFeeds:
-    paths = {MANIFEST: options.manifests, ARRIVAL: options.arrivals}
+def _feeds(spark: SparkSession, options: Namespace) -> WatchedFeeds:
     final = not options.growing and options.poll is None
-    return WatchedFeeds(spark, paths, options.format, options.files_per_batch, options.poll, final)
+    return WatchedFeeds(
+        spark, _paths(options), options.format, options.poll, final, portion_length=options.portion
+    )
+
+
+def _job_options(spark: SparkSession, options: Namespace) -> dict:
+    cubes = spark.read.parquet(options.watchlist) if options.watchlist else options.cubes
+    return {"strict": options.strict, "cubes": cubes, "show_rows": options.show}
 
 
 def _seconds(text: str) -> timedelta:
@@ -85,19 +102,36 @@ def _parser() -> ArgumentParser:
     )
     files.add_argument("--strict", action="store_true", help="fail on an invalid line")
 
-    pace = ArgumentParser(add_help=False)
-    pace.add_argument(
-        "--growing", action="store_true", help="more files will come: keep open instants for later"
-    )
-    pace.add_argument(
+    poll = ArgumentParser(add_help=False)
+    poll.add_argument(
         "--poll", type=_seconds, metavar="SECONDS", help="keep running; look for files this often"
     )
-    pace.add_argument("--files-per-batch", type=int, metavar="FILES", help="limit for each feed")
 
-    show = ArgumentParser(add_help=False)
-    show.add_argument(
+    join = ArgumentParser(add_help=False)
+    join.add_argument(
+        "--growing", action="store_true", help="more files will come: keep open instants for later"
+    )
+    join.add_argument(
+        "--portion",
+        type=_seconds,
+        default=DAY,
+        metavar="SECONDS",
+        help="the time that one micro-batch of a backlog covers (default: %(default)s)",
+    )
+    join.add_argument(
         "--show", type=int, default=0, metavar="ROWS", help="print this many of each batch's rows"
     )
+    watched = join.add_mutually_exclusive_group()
+    watched.add_argument("--cubes", nargs="+", metavar="ID", help="follow only these cubes")
+    watched.add_argument("--watchlist", metavar="TABLE", help="follow only this table's cube_id")
+
+    batches = ArgumentParser(add_help=False)
+    batches.add_argument("--files-per-batch", type=int, metavar="FILES", help="limit for each feed")
+
+    repair = ArgumentParser(add_help=False)
+    repair.add_argument(
+        "--repair", action="store_true", help="readmit lines with another separator or time format"
+    )
 
     wait = ArgumentParser(add_help=False)
     wait.add_argument(
@@ -107,15 +141,23 @@ def _parser() -> ArgumentParser:
         metavar="SECONDS",
         help="how long an instant waits for its tiles (default: %(default)s)",
     )
+    wait.add_argument(
+        "--max-delay",
+        type=_seconds,
+        default=timedelta(0),
+        metavar="SECONDS",
+        help="how much longer it stays open for rows that are out of order (default: none)",
+    )
 
     parser = ArgumentParser(prog="rollcall", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, run, parents in [
-        ("completions", _completions, [files, pace, show]),
-        ("expiries", _expiries, [files, pace, show, wait]),
-        ("outcomes", _outcomes, [files, pace, show, wait]),
+        ("completions", _completions, [files, poll, join]),
+        ("expiries", _expiries, [files, poll, join, wait]),
+        ("outcomes", _outcomes, [files, poll, join, wait]),
         ("reconcile", _reconcile, [files]),
-        ("ingest", _ingest, [files, pace]),
+        ("ingest", _ingest, [files, poll, batches]),
+        ("load", _load, [files, repair]),
     ]:
         job = jobs.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)

@@ -14,6 +14,9 @@ SEPARATOR = ","
 TIME_FORMAT = "yyyy-MM-ddHH:mm:ss"
 TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 COUNT_SHAPE = r"\A[+-]?[0-9]+\z"
+# A time at the start of a line as other systems write it: padded, with a space or T, or with a Z.
+LOOSE_TIME = r"\A *([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]?([0-9]{2}:[0-9]{2}:[0-9]{2})Z? *(?=,)"
+OTHER_SEPARATOR = ";"
 RESERVED_CHARACTERS = r"[,\r\n]"
 # Stands after the count of an empty list, because a manifest line needs four fields.
 FILLER = "-"
@@ -35,6 +38,15 @@ def parse_count(field: Column) -> Column:
     return F.when(field.rlike(COUNT_SHAPE), field.try_cast("int"))
 
 
+def repaired_line() -> Column:
+    """``line`` with the usual separator if it has none of those, and with the usual time format."""
+    line = F.col("line")
+    separated = F.when(line.contains(SEPARATOR), line).otherwise(
+        F.translate(line, OTHER_SEPARATOR, SEPARATOR)
+    )
+    return F.regexp_replace(separated, LOOSE_TIME, "$1$2")
+
+
 def manifest_line() -> Column:
     """A cleaned manifest as a line, or null if no line would parse back to it."""
     count = F.size("cameras")

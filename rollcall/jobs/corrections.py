@@ -1,7 +1,8 @@
 """Stored tables that later deliveries are merged into.
 
-A merge writes only the rows that it changes, and they appear all at once. An interrupted merge
-leaves the table as it was, and merging the same delivery again changes nothing.
+A merge reads only the stored days that its delivery touches, and writes only the rows that it
+changes, which appear all at once. An interrupted merge leaves the table as it was, and merging the
+same delivery again changes nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from rollcall.operators.skew import look_up
 from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
-from rollcall.sources.tables import KeyedTable
+from rollcall.sources.tables import KeyedTable, days_of, on_days
 
 INSERTED = "inserted"
 REPLACED = "replaced"
@@ -44,7 +45,8 @@ class ManifestTable:
             .when(F.col("cameras") == F.col("stored.cameras"), REFRESHED)
             .otherwise(REPLACED)
         )
-        winners = _beside_stored(offered, self._table.read(), MANIFEST_KEY).where(_is_later())
+        stored = self._table.read(days_of(manifests))
+        winners = _beside_stored(offered, stored, MANIFEST_KEY).where(_is_later())
         self._table.upsert(winners.withColumn("action", action).drop("stored"))
 
     def read(self) -> DataFrame:
@@ -68,17 +70,18 @@ class TileTable:
 
     def merge(self, arrivals: DataFrame) -> None:
         """Enter the arrivals in the ledger, and recount the tiles that they belong to."""
-        self._enter(distinct_deliveries(arrivals))
+        days = days_of(arrivals)
+        self._enter(distinct_deliveries(arrivals), days)
         if not self._table.exists():
             tiles = self._count(self._ledger.read())
             self._table.upsert(tiles.withColumn("action", F.lit(INSERTED)))
             return
-        touched = look_up(self._ledger.read(), delivered_tiles(arrivals), TILE_KEY, "left_semi")
+        touched = look_up(self._ledger.read(days), delivered_tiles(arrivals), TILE_KEY, "left_semi")
         unchanged = (F.col("first_received_at") == F.col("stored.first_received_at")) & (
             F.col("deliveries") == F.col("stored.deliveries")
         )
         action = F.when(F.col("stored").isNull(), INSERTED).when(unchanged, KEPT).otherwise(UPDATED)
-        recounted = _beside_stored(self._count(touched), self._table.read(), TILE_KEY)
+        recounted = _beside_stored(self._count(touched), self._table.read(days), TILE_KEY)
         changes = recounted.withColumn("action", action).where(F.col("action") != KEPT)
         self._table.upsert(changes.drop("stored"))
 
@@ -86,10 +89,10 @@ class TileTable:
         """The tiles, each with the ``action`` that the last merge took on it."""
         return _with_last_action(self._table)
 
-    def _enter(self, deliveries: DataFrame) -> None:
+    def _enter(self, deliveries: DataFrame, days: set[int]) -> None:
         if self._ledger.exists():
             is_news = F.coalesce(F.col("received_at") < F.col("stored.received_at"), F.lit(True))
-            compared = _beside_stored(deliveries, self._ledger.read(), self._ledger.key)
+            compared = _beside_stored(deliveries, self._ledger.read(days), self._ledger.key)
             deliveries = compared.where(is_news).drop("stored")
         self._ledger.upsert(deliveries)
 
@@ -126,7 +129,8 @@ class OutcomeTable:
         ``earlier_arrivals`` are those that the table already reflects. A corrected list can name
         any of them.
         """
-        stored = self._table.read()
+        days = days_of(updates, backfill)
+        stored = self._table.read(days)
         lacking = stored.select(*MANIFEST_KEY, F.explode("missing").alias("camera_id"))
         helped = look_up(lacking, delivered_tiles(backfill), TILE_KEY, "left_semi")
         offered = manifests_in_force(updates).join(
@@ -148,7 +152,7 @@ class OutcomeTable:
         )
         with materialized(affected) as lists:
             listed = lists.select("ts", F.explode("cameras").alias("camera_id")).distinct()
-            arrivals = clean_arrivals(earlier_arrivals.unionByName(backfill))
+            arrivals = clean_arrivals(earlier_arrivals.where(on_days(days)).unionByName(backfill))
             tiles = delivered_tiles(look_up(arrivals, listed, TILE_KEY, "left_semi"))
             verdicts = check_lists(lists, tiles)
             self._table.upsert(verdicts.select(*self._COLUMNS, "old_status", "old_missing"))

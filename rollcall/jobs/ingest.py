@@ -1,37 +1,90 @@
 """Landing raw feed lines in typed tables, with the rejected lines in a quarantine."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollcall.functions.lines import repaired_line
+from rollcall.functions.records import from_feed
 from rollcall.operators.feeds import feed_of
-from rollcall.operators.parsing import accepted, parse_lines, rejected
-from rollcall.schemas import FEED_SCHEMAS, FEED_TABLES, QUARANTINE_SCHEMA
+from rollcall.operators.parsing import accepted, parse_lines, rejected, without_valid_lines
+from rollcall.schemas import FEED_SCHEMAS, FEED_TABLES, LINE_SCHEMA, LOG_SCHEMA, QUARANTINE_SCHEMA
 from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
 from rollcall.sources.tables import AppendTable
 from rollcall.streaming.intake import WatchedFeeds
 
 
+@dataclass(frozen=True)
+class LoadedFeeds:
+    """The tables ``manifests``, ``arrivals`` and ``quarantine`` of one load, and its repairs.
+
+    The three are written in one pass, so their files have each other's columns too, as nulls.
+    """
+
+    folder: Folder
+
+    def write(self, lines: DataFrame, strict: bool = False) -> None:
+        """Read and parse each line once, and store it in the table where it belongs."""
+        by_feed = (F.when(from_feed(feed), table) for feed, table in FEED_TABLES.items())
+        table = F.coalesce(F.when(F.col("reason").isNotNull(), "quarantine"), *by_feed)
+        parsed = without_valid_lines(parse_lines(lines, strict)).withColumn("table", table)
+        parsed.write.partitionBy("table").parquet(self.folder.path)
+        for name in (*FEED_TABLES.values(), "quarantine"):
+            written = self.folder / f"table={name}"
+            written.create()
+            written.move_to(self.folder / name)
+
+    def feed(self, feed: str) -> DataFrame:
+        """The typed records of a feed, readmitted ones included."""
+        return self.as_loaded(feed).union(feed_of(self.readmitted.read(), feed))
+
+    def as_loaded(self, feed: str) -> DataFrame:
+        """The typed records of a feed whose lines were valid as they came."""
+        return self._read(FEED_TABLES[feed], FEED_SCHEMAS[feed])
+
+    def quarantine(self) -> DataFrame:
+        """The lines that were rejected and have not been readmitted, each with its ``reason``."""
+        lines = self._read("quarantine", f"feed string, {LINE_SCHEMA}, reason string")
+        return lines.join(self.readmitted.read(), ["feed", "seq", "line"], "left_anti")
+
+    @property
+    def readmitted(self) -> AppendTable:
+        """The records of repaired lines, each with the ``line`` as it came."""
+        return AppendTable(self.folder / "readmitted", f"{LOG_SCHEMA}, line string")
+
+    def readmit(self) -> None:
+        """Take back the quarantined lines that only use another separator or time notation.
+
+        One write moves them from the quarantine to their feeds, so none can be readmitted twice.
+        """
+        lines = self.quarantine().drop("reason").withColumn("as_sent", F.col("line"))
+        records = accepted(parse_lines(lines.withColumn("line", repaired_line())))
+        batch_no = len(self.readmitted.folder.numbers("batch"))
+        self.readmitted.append(records.withColumnRenamed("as_sent", "line"), batch_no)
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.folder.spark.read.schema(schema).parquet((self.folder / name).path)
+
+
 def load_feeds(
     spark: SparkSession,
     paths: Mapping[str, str],
     output: str,
     file_format: FileFormat = FileFormat.PARQUET,
     strict: bool = False,
-) -> Folder:
+) -> LoadedFeeds:
     """Parse the stored lines at each feed's path into ``manifests`` and ``arrivals``.
 
     Invalid lines go to ``quarantine`` or, with ``strict``, fail the job before it publishes
-    anything. Returns the folder of the new tables.
+    anything. Each load is a new ``version=N`` under ``output``.
     """
-    parsed = parse_lines(read_lines(spark, paths, file_format), strict)
     version = Folder(spark, output).next_version()
     with version.draft() as draft:
-        rejected(parsed).write.parquet((draft / "quarantine").path)
-        for feed in paths:
-            feed_of(accepted(parsed), feed).write.parquet((draft / FEED_TABLES[feed]).path)
-    return version
+        LoadedFeeds(draft).write(read_lines(spark, paths, file_format), strict)
+    return LoadedFeeds(version)
 
 
 def validate_feeds(
@@ -49,7 +102,9 @@ def validate_feeds(
     return (version / "quarantine").read()
 
 
-def ingest_feeds(feeds: WatchedFeeds, output: str, strict: bool = False) -> dict[str, AppendTable]:
+def ingest_feeds(
+    feeds: WatchedFeeds, output: str, strict: bool = False, files_per_batch: int | None = None
+) -> dict[str, AppendTable]:
     """Append the lines of new files to ``manifests``, ``arrivals`` and ``quarantine``.
 
     Each line is stored exactly once, however often the job is stopped and run again. Returns the
@@ -69,5 +124,5 @@ def ingest_feeds(feeds: WatchedFeeds, output: str, strict: bool = False) -> dict
         finally:
             parsed.unpersist()
 
-    feeds.watch(land, folder / "work")
+    feeds.watch(land, folder / "work", files_per_batch)
     return tables

@@ -2,9 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from rollcall.operators.feeds import feed_of
+from rollcall.jobs.ingest import LoadedFeeds
 from rollcall.operators.join import blocking_cameras, completed, incomplete, settle_and_time
-from rollcall.operators.parsing import accepted, parse_lines, rejected
 from rollcall.schemas import ARRIVAL, MANIFEST
 from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
@@ -20,21 +19,19 @@ def reconcile(
 ) -> Folder:
     """Publish ``completed``, ``incomplete`` and ``missing_camera`` for two raw feeds.
 
-    Beside them go the ``verdicts`` on all manifests in force and the ``quarantine`` of invalid
-    lines; with ``strict``, such a line fails the job instead. The tables appear together and
-    supersede those of earlier runs. Returns their folder.
+    Beside them go the ``verdicts`` on all manifests in force, the typed feeds, and the
+    ``quarantine`` of invalid lines; with ``strict``, such a line fails the job instead. The tables
+    appear together in the folder ``current`` under ``output``, which is returned. Those of an
+    earlier run move to ``superseded``.
     """
     paths = {MANIFEST: manifest_path, ARRIVAL: arrival_path}
-    parsed = parse_lines(read_lines(spark, paths, file_format), strict)
-    records = accepted(parsed)
-    version = Folder(spark, output).next_version()
-    with version.draft() as draft:
-        rejected(parsed).write.parquet((draft / "quarantine").path)
-        stored = draft / "verdicts"
-        manifests, arrivals = feed_of(records, MANIFEST), feed_of(records, ARRIVAL)
-        settle_and_time(manifests, arrivals).write.parquet(stored.path)
+    current = Folder(spark, output) / "current"
+    with current.replacement() as draft:
+        loaded, stored = LoadedFeeds(draft), draft / "verdicts"
+        loaded.write(read_lines(spark, paths, file_format), strict)
+        settle_and_time(*map(loaded.as_loaded, paths)).write.parquet(stored.path)
         verdicts = stored.read()
         completed(verdicts).write.parquet((draft / "completed").path)
         incomplete(verdicts).write.parquet((draft / "incomplete").path)
         blocking_cameras(verdicts).write.parquet((draft / "missing_camera").path)
-    return version
+    return current

@@ -3,16 +3,18 @@
 import logging
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.records import from_feed, has_status, is_usable
-from rollcall.functions.times import DAY, shifted
+from rollcall.functions.times import DAY, period_start, shifted
 from rollcall.operators.feeds import merge_feeds
 from rollcall.operators.join import blocking_cameras, incomplete, settle
 from rollcall.schemas import (
     ARRIVAL,
+    COMPLETE,
     DEFAULT_WAIT,
     FEED_COLUMNS,
     FEEDS,
@@ -20,14 +22,16 @@ from rollcall.schemas import (
     MANIFEST,
     MANIFEST_KEY,
 )
-from rollcall.sources.feed_files import FileFormat, read_lines
+from rollcall.sources.feed_files import FileFormat
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
-from rollcall.sources.tables import AppendTable, KeyedTable
+from rollcall.sources.tables import AppendTable, KeyedTable, days_of
 from rollcall.streaming import expiry, latch
-from rollcall.streaming.deadline import Clock, Deadline
+from rollcall.streaming.completions import COMPLETED_SCHEMA, CompletionSink
+from rollcall.streaming.deadline import Deadline
 from rollcall.streaming.intake import Feeds, StoredFeeds, WatchedFeeds
 from rollcall.streaming.job import StreamJob, checkpoint_of
+from rollcall.streaming.settings import Mode
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +39,6 @@ INCOMPLETE_SCHEMA = """
     ts timestamp, cube_id string, cameras array<string>, required bigint, remaining bigint,
     missing array<string>, expires_at timestamp"""
 MISSING_CAMERA_SCHEMA = "ts timestamp, camera_id string, cubes array<string>, expires_at timestamp"
-LATE_COLUMNS = ("feed", "seq", "received_at", "ts", "cube_id", "cameras", "camera_id")
 PROGRESS_SCHEMA = """
     period_start timestamp, manifest_rows bigint, arrival_rows bigint, complete_count bigint,
     waiting_count bigint"""
@@ -61,65 +64,48 @@ def raw_feeds(
     manifest_path: str,
     arrival_path: str,
     file_format: FileFormat = FileFormat.PARQUET,
-) -> Feeds:
-    """Two finished raw feeds: tables of lines in order of receipt, or text files as they appeared.
-
-    For feeds that are still being written, use :class:`WatchedFeeds`.
-    """
+    final: bool = True,
+    **pace,
+) -> WatchedFeeds:
+    """The files of two raw feeds. Unless they are ``final``, more may come for a later run."""
     paths = {MANIFEST: manifest_path, ARRIVAL: arrival_path}
-    if file_format == FileFormat.TEXT:
-        return WatchedFeeds(spark, paths, file_format, final=True)
-    return StoredFeeds(read_lines(spark, paths, file_format))
-
+    return WatchedFeeds(spark, paths, file_format, final=final, **pace)
 
-def deadline_for(feeds: Feeds, wait: timedelta = DEFAULT_WAIT) -> Deadline:
-    """A deadline on the receipt clock or, for text files, which have none, on the feeds' ``ts``."""
-    is_text = isinstance(feeds, WatchedFeeds) and feeds.file_format == FileFormat.TEXT
-    return Deadline(wait, Clock.EVENT if is_text else Clock.RECEIPT)
 
-
-def track_completions(
-    feeds: Feeds, output: str, strict: bool = False, show_rows: int = 0
-) -> AppendTable:
+def track_completions(feeds: Feeds, output: str, **options) -> AppendTable:
     """Append each manifest to ``completed`` as soon as all its cameras have arrived.
 
     The job waits without limit, so its state grows for ever; see :func:`track_outcomes`.
+    ``options`` are those of :class:`StreamJob`, here and below.
     """
-    job = StreamJob(feeds, output, strict=strict, show_rows=show_rows)
-    completed = _add_completions(job)
+    job = StreamJob(feeds, output, **options)
+    completed = add_completions(job)
     job.run()
     return completed
 
 
 def report_expiries(
-    feeds: Feeds,
-    output: str,
-    deadline: Deadline | None = None,
-    strict: bool = False,
-    show_rows: int = 0,
+    feeds: Feeds, output: str, deadline: Deadline | None = None, **options
 ) -> ExpiryReports:
     """When an instant expires, report its incomplete manifests and the cameras that never came.
 
-    The instant's state is then dropped, and rows that still come for it go to ``late``.
+    The instant's state is then dropped, and rows that still come for it go to ``late``. The usual
+    deadline is 25 minutes on the clock that suits the feeds.
     """
-    job = StreamJob(feeds, output, deadline or deadline_for(feeds), strict, show_rows)
-    reports = _add_expiry_reports(job)
+    job = StreamJob(feeds, output, deadline or Deadline(clock=feeds.clock), **options)
+    reports = add_expiry_reports(job)
     job.run()
     logger.info("late rows by feed: %s", reports.late_counts())
     return reports
 
 
 def track_outcomes(
-    feeds: Feeds,
-    output: str,
-    deadline: Deadline | None = None,
-    strict: bool = False,
-    show_rows: int = 0,
+    feeds: Feeds, output: str, deadline: Deadline | None = None, **options
 ) -> tuple[AppendTable, ExpiryReports]:
     """The whole join with bounded state: prompt completions, and both reports at expiry."""
-    job = StreamJob(feeds, output, deadline or deadline_for(feeds), strict, show_rows)
-    completed = _add_completions(job)
-    reports = _add_expiry_reports(job)
+    job = StreamJob(feeds, output, deadline or Deadline(clock=feeds.clock), **options)
+    completed = add_completions(job)
+    reports = add_expiry_reports(job)
     job.run()
     logger.info("late rows by feed: %s", reports.late_counts())
     return completed, reports
@@ -137,7 +123,7 @@ def track_status(feeds: Feeds, output: str) -> KeyedTable:
     """Keep the table ``status`` up to date with every manifest's remaining count and status."""
     job = StreamJob(feeds, output)
     status = KeyedTable(job.output / "status", MANIFEST_KEY)
-    job.add("status", latch.status_updates(job.log), status.upsert, "update")
+    job.add("status", latch.status_updates(job.log), status.upsert, Mode.CHAINED_UPDATE)
     job.run()
     return status
 
@@ -152,74 +138,85 @@ def recover_open_manifests(
     """
     still_open = settle(manifests, arrivals).where(has_status(INCOMPLETE))
     lacking = still_open.withColumn("cameras", F.col("missing")).select(*FEED_COLUMNS[MANIFEST])
-    log = merge_feeds(lacking, backfill)
-    job = StreamJob(StoredFeeds(log.where(from_feed(ARRIVAL))), output)
-    job.seed(log.where(from_feed(MANIFEST)))
-    completed = _add_completions(job)
-    job.run()
-    return completed
+    # Rows without a time come first of all.
+    streamed_at = F.when(from_feed(ARRIVAL), F.col("received_at"))
+    log = merge_feeds(lacking, backfill).withColumn("streamed_at", streamed_at)
+    return track_completions(StoredFeeds(log, order="streamed_at"), output)
 
 
 def work_off_backlog(log: DataFrame, output: str, portion: timedelta = DAY) -> AppendTable:
     """Run a stored log through the join, one ``portion`` of receipt time after the other.
 
     Before the next portion is read, a row in ``progress`` records the rows just taken in and how
-    many manifests are complete and waiting by then. That costs as much as the portion itself,
-    since the totals are carried forward and only the manifests that it touched are looked at.
+    many manifests are complete and waiting by then. The totals are carried forward, and corrected
+    by the difference between the statuses that the portion changed and those stored before.
     """
-    job = StreamJob(StoredFeeds(log, portion_length=portion), output)
+    job = StreamJob(StoredFeeds(log.where(is_usable()), portion_length=portion), output)
     progress = job.table("progress", PROGRESS_SCHEMA)
+    status = KeyedTable(job.output / "status", MANIFEST_KEY)
 
-    def record(terms: DataFrame, batch_id: int) -> None:
-        sums = terms.groupBy("period_start").agg(
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in terms.columns[1:])
-        )
-        before = progress.read().orderBy(F.desc("period_start")).first()
-        complete, waiting = (before.complete_count, before.waiting_count) if before else (0, 0)
-        latest = sums.orderBy(F.desc("period_start")).limit(1)
-        totals = latest.select(
-            "period_start",
-            "manifest_rows",
-            "arrival_rows",
-            (complete + F.col("complete_change")).alias("complete_count"),
-            (waiting + F.col("waiting_change")).alias("waiting_count"),
+    def counted(statuses: DataFrame, sign: int) -> DataFrame:
+        return statuses.select(
+            F.when(has_status(COMPLETE), sign).alias("complete_count"),
+            F.when(has_status(INCOMPLETE), sign).alias("waiting_count"),
         )
-        progress.append(totals, batch_id)
 
-    job.add("progress", latch.period_changes(job.log, portion), record, "update")
+    def record(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch, job.spark) as rows:
+            changed = rows.where(F.col("status").isNotNull()).select(*updates.columns)
+            terms = [
+                rows.select(*deliveries.columns),
+                progress.read(batch_id - 1).select("complete_count", "waiting_count"),
+                counted(changed, 1),
+            ]
+            if status.exists():
+                stored = status.read(days_of(changed))
+                terms.append(counted(stored.join(changed, list(MANIFEST_KEY), "left_semi"), -1))
+            together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), terms)
+            sums = (F.zeroifnull(F.sum(name)).alias(name) for name in together.columns[1:])
+            totals = together.agg(F.max("period_start").alias("period_start"), *sums)
+            progress.append(totals, batch_id)
+            status.upsert(changed, batch_id)
+
+    updates = latch.status_updates(job.log)
+    deliveries = job.log.select(
+        period_start("received_at", portion).alias("period_start"),
+        from_feed(MANIFEST).cast("int").alias("manifest_rows"),
+        from_feed(ARRIVAL).cast("int").alias("arrival_rows"),
+    )
+    both = updates.unionByName(deliveries, allowMissingColumns=True)
+    job.add("progress", both, record, Mode.CHAINED_UPDATE)
     job.run()
     return progress
 
 
-def _add_completions(job: StreamJob) -> AppendTable:
-    rows = latch.completions(job.log, job.deadline).withColumn("run_no", F.lit(job.run_no))
-    return job.add_table("completed", rows, "update")
+def add_completions(job: StreamJob, branches: int = latch.BRANCHES) -> AppendTable:
+    """Let a job append each completion to its table ``completed`` as it happens."""
+    completed = job.table("completed", COMPLETED_SCHEMA)
+    revisions = KeyedTable(job.output / "work" / "revisions", MANIFEST_KEY)
+    news = latch.completion_news(job.log, job.deadline, branches)
+    sink = CompletionSink(completed, revisions, job.run_no)
+    job.add("completed", news, sink, Mode.CHAINED_UPDATE)
+    return completed
 
 
-def _add_expiry_reports(job: StreamJob) -> ExpiryReports:
-    deadline = job.deadline
-    offered = job.log.where(is_usable()).select(*LATE_COLUMNS)
+def add_expiry_reports(job: StreamJob) -> ExpiryReports:
+    """Let a job append to ``incomplete`` and ``missing_camera`` whenever instants expire."""
+    wait = job.deadline.wait
     reports = ExpiryReports(
         job.table("incomplete", INCOMPLETE_SCHEMA),
         job.table("missing_camera", MISSING_CAMERA_SCHEMA),
-        job.table("late", offered.schema),
+        job.late,
     )
-    # The input also passes by the state, so that the rows which it turns away can be kept.
-    is_released = F.col("feed").isNull()
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        is_late = expiry.came_too_late(deadline, job.expired_through_ms(EXPIRY_QUERY, batch_id))
-        with materialized(batch.where(is_released | is_late), job.spark) as rows:
-            reports.late.append(rows.where(~is_released), batch_id)
-            released = rows.where(is_released)
+        with materialized(batch, job.spark) as released:
             if released.isEmpty():
                 return
-            verdicts = expiry.settle_held(released)
-            reports.incomplete.append(incomplete(verdicts, deadline.wait), batch_id)
+            reports.incomplete.append(incomplete(expiry.settle_held(released), wait), batch_id)
         missing = blocking_cameras(reports.incomplete.read(batch_id))
-        expires_at = shifted("ts", deadline.wait)
+        expires_at = shifted("ts", wait)
         reports.missing_camera.append(missing.withColumn("expires_at", expires_at), batch_id)
 
-    held = expiry.hold_until_expiry(job.log, deadline)
-    job.add(EXPIRY_QUERY, offered.unionByName(held, allowMissingColumns=True), report)
+    job.add(EXPIRY_QUERY, expiry.hold_until_expiry(job.log, job.deadline), report)
     return reports

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import look_up
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import materialize, materialized
 
 MIN_TASK_EDGES = 20_000
 MAX_TASK_EDGES = 2_000_000
@@ -30,13 +30,13 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     """
     levels = []
     while True:
-        edges = materialize(edges.where(F.col("node") != F.col("neighbour")))
-        tasks = _task_count(edges, max_task_edges)
-        pieces = materialize(
-            edges.repartitionByRange(tasks, "node", "neighbour").mapInArrow(
-                _piece_finder(seed=len(levels)), "node bigint, component bigint"
+        with materialized(edges.where(F.col("node") != F.col("neighbour"))) as stored:
+            tasks = _task_count(stored, max_task_edges)
+            pieces = materialize(
+                stored.repartitionByRange(tasks, "node", "neighbour").mapInArrow(
+                    _piece_finder(seed=len(levels)), "node bigint, component bigint"
+                )
             )
-        )
         if tasks == 1:
             break
         level = pieces.groupBy("node").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.records import camera_list, from_feed
+from rollcall.operators.skew import look_up
 from rollcall.schemas import (
     ARRIVAL,
     DELIVERY_ORDER,
@@ -92,6 +93,23 @@ def only_cubes(manifests: DataFrame, cubes: DataFrame | Iterable[str]) -> DataFr
     return manifests.where(F.col("cube_id").isin(list(cubes)))
 
 
+def mute_other_cubes(log: DataFrame, cubes: DataFrame | Iterable[str]) -> DataFrame:
+    """Blank the manifests in a log that :func:`only_cubes` would drop.
+
+    The join ignores them, but their times still tell how far their feed has got.
+    """
+    if isinstance(cubes, DataFrame):
+        # Only manifests are joined, since all arrivals have the same cube: none.
+        watched = cubes.select("cube_id", F.lit(True).alias("_watched")).distinct()
+        flagged = look_up(log.where(from_feed(MANIFEST)), watched, ["cube_id"], "left").unionByName(
+            log.where(~from_feed(MANIFEST)), allowMissingColumns=True
+        )
+    else:
+        flagged = log.withColumn("_watched", F.col("cube_id").isin(list(cubes)))
+    blanked = {name: F.when(F.col("_watched"), F.col(name)) for name in ("cube_id", "cameras")}
+    return flagged.withColumns(blanked).select(*log.columns)
+
+
 def sample_instants(rows: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """All rows of a repeatable random ``fraction`` of the instants.
 

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from rollcall.functions.records import status_of
 from rollcall.functions.times import SECOND, period_no, received_within
 from rollcall.operators.feeds import clean_manifests, delivered_tiles, manifests_in_force
-from rollcall.operators.join import JoinKeys, count_down, match
+from rollcall.operators.join import JoinKeys, count_down, match, settle
 from rollcall.operators.skew import look_up, max_before, min_after, scan, sum_before
-from rollcall.schemas import DEFAULT_WAIT, DELIVERY_ORDER, MANIFEST_KEY
+from rollcall.schemas import ABSENT, DEFAULT_WAIT, DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.scratch import materialize
 
-ABSENT = "absent"
-
 
 def manifest_versions(manifests: DataFrame) -> DataFrame:
     """Every version of each manifest: when it was in force, and the cameras it added and removed.
@@ -121,3 +119,33 @@ def overturned_verdicts(
         )
         .where(F.col("deadline_status") != F.col("final_status"))
     )
+
+
+def statuses_changed_by(
+    manifests: DataFrame, arrivals: DataFrame, more_manifests: DataFrame, more_arrivals: DataFrame
+) -> DataFrame:
+    """The ``old_status`` and ``new_status`` of the manifests whose status further rows change.
+
+    ``old_status`` is ``absent`` for a new key. Only the manifests that the further rows can affect
+    are settled, against only the tiles that they list.
+    """
+
+    def entries(lists: DataFrame) -> DataFrame:
+        return lists.select(*MANIFEST_KEY, F.explode("cameras").alias("camera_id"))
+
+    def statuses(lists: DataFrame, tiles: DataFrame, name: str) -> DataFrame:
+        return settle(lists, tiles).select(*MANIFEST_KEY, F.col("status").alias(name))
+
+    helped = look_up(entries(manifests), delivered_tiles(more_arrivals), TILE_KEY, "left_semi")
+    keys = helped.select(*MANIFEST_KEY).union(more_manifests.select(*MANIFEST_KEY)).distinct()
+    old_lists = materialize(look_up(manifests, keys, MANIFEST_KEY, "left_semi"))
+    new_lists = old_lists.unionByName(more_manifests)
+    listed = entries(new_lists).select(*TILE_KEY).distinct()
+    old_tiles = materialize(look_up(arrivals, listed, TILE_KEY, "left_semi"))
+    return (
+        statuses(new_lists, old_tiles.unionByName(more_arrivals), "new_status")
+        .join(statuses(old_lists, old_tiles, "old_status"), list(MANIFEST_KEY), "left")
+        .fillna({"old_status": ABSENT})
+        .where(F.col("old_status") != F.col("new_status"))
+        .select(*MANIFEST_KEY, "old_status", "new_status")
+    )

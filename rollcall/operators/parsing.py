@@ -57,6 +57,11 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def without_valid_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as they are stored: the text of a line is kept only if it was rejected."""
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed records among parsed lines."""
     return parsed.where(F.col("ts").isNotNull()).drop("line", "reason")

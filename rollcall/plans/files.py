@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from rollcall.functions.records import from_feed, subject_id
 from rollcall.jobs import export, ingest
 from rollcall.jobs.reconcile import reconcile
-from rollcall.operators.feeds import merge_feeds
+from rollcall.operators.feeds import feed_of, merge_feeds
+from rollcall.operators.history import statuses_changed_by
 from rollcall.plans.inputs import line_paths, new_output, read_feeds
 from rollcall.plans.shared_sql import LINES_SETTLED, LOG, PARSED, SETTLED
-from rollcall.schemas import ARRIVAL, MANIFEST, MANIFEST_KEY
+from rollcall.schemas import ARRIVAL, FEEDS, MANIFEST, MANIFEST_KEY
 from rollcall.sources.ordered_files import read_numbered
 from rollcall.streaming.intake import WatchedFeeds
 
@@ -17,7 +18,7 @@ from rollcall.streaming.intake import WatchedFeeds
 def load_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that the valid manifest lines are loaded into."""
     paths = {MANIFEST: line_paths(data_dir)[MANIFEST]}
-    return (ingest.load_feeds(spark, paths, new_output(spark)) / "manifests").read()
+    return ingest.load_feeds(spark, paths, new_output(spark)).as_loaded(MANIFEST)
 
 
 LOAD_MANIFESTS_SQL = f"WITH {PARSED} SELECT * FROM parsed_manifests"
@@ -26,7 +27,7 @@ LOAD_MANIFESTS_SQL = f"WITH {PARSED} SELECT * FROM parsed_manifests"
 def load_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that the valid arrival lines are loaded into."""
     paths = {ARRIVAL: line_paths(data_dir)[ARRIVAL]}
-    return (ingest.load_feeds(spark, paths, new_output(spark)) / "arrivals").read()
+    return ingest.load_feeds(spark, paths, new_output(spark)).as_loaded(ARRIVAL)
 
 
 LOAD_ARRIVALS_SQL = f"WITH {PARSED} SELECT * FROM parsed_arrivals"
@@ -69,6 +70,34 @@ WITH {LINES_SETTLED}
 SELECT ts, cube_id, status, required, remaining, missing, trigger_camera_id FROM verdicts"""
 
 
+def job_readmit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses that change when repairable lines are taken back from the quarantine."""
+    loaded = ingest.load_feeds(spark, line_paths(data_dir), new_output(spark))
+    loaded.readmit()
+    readmitted = (feed_of(loaded.readmitted.read(), feed) for feed in FEEDS)
+    return statuses_changed_by(*map(loaded.as_loaded, FEEDS), *readmitted)
+
+
+JOB_READMIT_QUARANTINE_SQL = rf"""
+WITH {LINES_SETTLED}, separated AS (
+    SELECT *, string_split(if(',' IN line, line, replace(line, ';', ',')), ',') AS parts,
+        regexp_replace(trim(parts[1], ' '), 'Z$', '') AS stamp
+    FROM parsed
+), repaired AS (
+    SELECT feed, seq, received_at,
+        array_to_string([regexp_replace(stamp, '^(.{{10}})[ T]', '\1')] || parts[2:], ',') AS line
+    FROM separated
+), afterwards AS (
+    WITH manifest_lines AS (FROM repaired WHERE feed = 'manifest'),
+        arrival_lines AS (FROM repaired WHERE feed = 'arrival'), {LINES_SETTLED}
+    FROM verdicts
+)
+SELECT ts, cube_id, coalesce(verdicts.status, 'absent') AS old_status,
+    afterwards.status AS new_status
+FROM afterwards LEFT JOIN verdicts USING (ts, cube_id)
+WHERE old_status <> new_status"""
+
+
 def order_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's place in its feed, once the feeds are rewritten in event-time order."""
     published = export.export_in_event_order(*read_feeds(spark, data_dir), new_output(spark))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.records import has_status
-from rollcall.operators import feeds, history, join
+from rollcall.operators import audit, feeds, history, join
 from rollcall.plans.inputs import read_arrivals, read_feeds, read_log, read_manifests, table_path
 from rollcall.plans.shared_sql import COMPLETIONS, IN_TIME, SETTLED, settled
 from rollcall.schemas import EMPTY, MANIFEST_KEY, TILE_KEY
@@ -202,6 +202,41 @@ SELECT ts, cube_id, version_no::INTEGER AS version_no, len(cameras) AS required,
 FROM completions"""
 
 
+def premature_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifests that a countdown which counts repeated tiles would have released too early."""
+    return audit.premature_completions(*read_feeds(spark, data_dir))
+
+
+PREMATURE_COMPLETIONS_SQL = f"""
+WITH {SETTLED}, sent AS (
+    SELECT seq AS manifest_seq, received_at AS sent_at, ts, cube_id, cameras,
+        lead(received_at) OVER (PARTITION BY ts, cube_id ORDER BY received_at, seq) AS replaced_at
+    FROM kept_manifests
+), awaited AS (
+    SELECT * EXCLUDE (cameras), count(*) AS weight
+    FROM (SELECT *, unnest(cameras) AS camera_id FROM sent) LEFT JOIN tiles USING (ts, camera_id)
+    WHERE first_received_at IS NULL OR first_received_at >= sent_at
+    GROUP BY ALL
+), steps AS (
+    SELECT manifest_seq, ts, cube_id, received_at AS released_at, seq,
+        sum(weight) OVER (
+            PARTITION BY manifest_seq, ts, cube_id
+            ORDER BY received_at, seq ROWS UNBOUNDED PRECEDING
+        ) AS counted
+    FROM awaited JOIN kept_arrivals USING (ts, camera_id)
+    WHERE replaced_at IS NULL OR received_at < replaced_at
+), releases AS (
+    FROM steps NATURAL JOIN (
+        SELECT manifest_seq, ts, cube_id, sum(weight) AS counted FROM awaited GROUP BY ALL
+    )
+)
+SELECT manifest_seq, ts, cube_id, released_at, list(camera_id ORDER BY camera_id) AS absent,
+    if(count(first_received_at) = count(*), max(first_received_at), NULL) AS available_at
+FROM releases JOIN awaited USING (manifest_seq, ts, cube_id)
+WHERE first_received_at IS NULL OR (first_received_at, first_seq) > (released_at, seq)
+GROUP BY ALL"""
+
+
 def late_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifests whose verdict at the deadline was overturned by later rows."""
     return history.overturned_verdicts(*read_feeds(spark, data_dir))

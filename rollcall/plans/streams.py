@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.times import utc_day
 from rollcall.jobs import tracking
-from rollcall.plans.inputs import line_paths, new_output, read_arrivals, read_feeds, read_log
+from rollcall.plans.inputs import (
+    line_paths,
+    new_output,
+    read_arrivals,
+    read_feeds,
+    read_log,
+    table_path,
+)
 from rollcall.plans.shared_sql import (
     COMPLETIONS,
     LINES_SETTLED,
     LINES_SETTLED_IN_TIME,
+    PARSED,
     SETTLED,
     SETTLED_IN_TIME,
     settled,
     utc_date,
 )
-from rollcall.schemas import ARRIVAL, MANIFEST, MANIFEST_KEY
-from rollcall.sources.feed_files import read_lines
+from rollcall.schemas import ARRIVAL, DEFAULT_DISORDER, MANIFEST, MANIFEST_KEY
+from rollcall.sources.tables import AppendTable
 from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.intake import Feeds, StoredFeeds
 
@@ -30,6 +38,15 @@ _COMPLETION_COLUMNS = ("manifest_seq", *MANIFEST_KEY, "cameras", "required", "tr
 _SELECT_COMPLETIONS = """
 SELECT seq AS manifest_seq, ts, cube_id, cameras, len(cameras) AS required, trigger_camera_id
 FROM completions"""
+_SELECT_OUTCOMES = """
+SELECT 'completed' AS outcome, ts, cube_id AS subject_id,
+    row_number() OVER (PARTITION BY ts, cube_id ORDER BY version_no)::INTEGER AS emission_no,
+    cameras AS related
+FROM completions
+UNION ALL
+SELECT 'incomplete', ts, cube_id, 1, cameras FROM verdicts WHERE remaining > 0
+UNION ALL
+SELECT 'missing_camera', ts, camera_id, 1, cubes FROM listed_tiles WHERE NOT arrived"""
 
 
 def job_stream_completions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +82,7 @@ def job_resume_from_checkpoint(
 ) -> DataFrame:
     """The completions of a join that is stopped at ``restart_at`` and started again, by run."""
     output = new_output(spark)
-    feeds = StoredFeeds(read_lines(spark, line_paths(data_dir)), min_portions=2)
+    feeds = _raw_feeds(spark, data_dir)
     tracking.track_outcomes(replace(feeds, stop_before=restart_at), output)
     completed, _ = tracking.track_outcomes(feeds, output)
     return completed.read().select("manifest_seq", *MANIFEST_KEY, "required", "run_no")
@@ -90,24 +107,26 @@ STREAM_COMPLETION_SQL = f"WITH {SETTLED}, {COMPLETIONS} {_SELECT_COMPLETIONS}"
 def stream_completion_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three outcomes of the streaming join with a deadline, over the typed feeds."""
     feeds = StoredFeeds(read_log(spark, data_dir))
-    completed, reports = tracking.track_outcomes(feeds, new_output(spark))
-    label = F.lit("completed").alias("outcome")
-    completions = _about(completed.read(), label, "cube_id", "cameras")
-    expiries = _both_reports(reports, "outcome").withColumn("emission_no", F.lit(1))
-    columns = ("outcome", "ts", "subject_id", "emission_no", "related")
-    return completions.select(*columns).union(expiries.select(*columns))
+    return _all_outcomes(*tracking.track_outcomes(feeds, new_output(spark)))
 
 
-STREAM_COMPLETION_TTL_SQL = f"""
-WITH {SETTLED_IN_TIME}, {COMPLETIONS}
-SELECT 'completed' AS outcome, ts, cube_id AS subject_id,
-    row_number() OVER (PARTITION BY ts, cube_id ORDER BY version_no)::INTEGER AS emission_no,
-    cameras AS related
-FROM completions
-UNION ALL
-SELECT 'incomplete', ts, cube_id, 1, cameras FROM verdicts WHERE remaining > 0
-UNION ALL
-SELECT 'missing_camera', ts, camera_id, 1, cubes FROM listed_tiles WHERE NOT arrived"""
+STREAM_COMPLETION_TTL_SQL = f"WITH {SETTLED_IN_TIME}, {COMPLETIONS} {_SELECT_OUTCOMES}"
+
+
+def job_stream_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three outcomes for the watched cubes in the raw feeds, with 60 seconds of disorder."""
+    watchlist = spark.read.parquet(table_path(data_dir, "cube_watchlist"))
+    feeds, deadline = _raw_feeds(spark, data_dir), Deadline(disorder=DEFAULT_DISORDER)
+    outcomes = tracking.track_outcomes(feeds, new_output(spark), deadline, cubes=watchlist)
+    return _all_outcomes(*outcomes)
+
+
+_WATCHED_SETTLED = settled(
+    "(FROM parsed_manifests SEMI JOIN cube_watchlist USING (cube_id))",
+    "parsed_arrivals",
+    keep="received_at <= ts + INTERVAL 26 MINUTE",
+)
+JOB_STREAM_WATCHLIST_SQL = f"WITH {PARSED}, {_WATCHED_SETTLED}, {COMPLETIONS} {_SELECT_OUTCOMES}"
 
 
 def stream_incomplete_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +220,15 @@ def _reports_by_event_time(spark: SparkSession, data_dir: str) -> tracking.Expir
     return tracking.report_expiries(feeds, new_output(spark), Deadline(clock=Clock.EVENT))
 
 
+def _all_outcomes(completed: AppendTable, reports: tracking.ExpiryReports) -> DataFrame:
+    """The completions and the two reports in one table, told apart by their ``outcome``."""
+    label = F.lit("completed").alias("outcome")
+    completions = _about(completed.read(), label, "cube_id", "cameras")
+    expiries = _both_reports(reports, "outcome").withColumn("emission_no", F.lit(1))
+    columns = ("outcome", "ts", "subject_id", "emission_no", "related")
+    return completions.select(*columns).union(expiries.select(*columns))
+
+
 def _both_reports(reports: tracking.ExpiryReports, label: str) -> DataFrame:
     """The two reports in one table, told apart by the column ``label``."""
     manifests, cameras = reports.incomplete.read(), reports.missing_camera.read()

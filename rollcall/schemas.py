@@ -11,6 +11,7 @@ MANIFEST_SCHEMA = (
     "seq bigint, received_at timestamp, ts timestamp, cube_id string, cameras array<string>"
 )
 ARRIVAL_SCHEMA = "seq bigint, received_at timestamp, ts timestamp, camera_id string"
+LOG_SCHEMA = f"feed string, {MANIFEST_SCHEMA}, camera_id string"
 QUARANTINE_SCHEMA = "feed string, seq bigint, line string, reason string"
 
 FEED_TABLES = {MANIFEST: "manifests", ARRIVAL: "arrivals"}
@@ -19,6 +20,7 @@ FEED_COLUMNS = {
     MANIFEST: ("seq", "received_at", "ts", "cube_id", "cameras"),
     ARRIVAL: ("seq", "received_at", "ts", "camera_id"),
 }
+LOG_COLUMNS = ("feed", *FEED_COLUMNS[MANIFEST], "camera_id")
 MANIFEST_KEY = ("ts", "cube_id")
 TILE_KEY = ("ts", "camera_id")
 DELIVERY_ORDER = ("received_at", "seq")
@@ -26,6 +28,7 @@ DELIVERY_ORDER = ("received_at", "seq")
 COMPLETE = "complete"
 INCOMPLETE = "incomplete"
 EMPTY = "empty"
+ABSENT = "absent"
 
 # How long an instant waits for its tiles, and how far out of order a healthy feed delivers.
 DEFAULT_WAIT = timedelta(minutes=25)

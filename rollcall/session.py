@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For checkpoints on the machine's own disk, where Hadoop already keeps a checksum of every file.
+LOCAL_DISK_SETTINGS = {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
+
 
 def build_session(
     name: str = "rollcall", settings: Mapping[str, str] | None = None
@@ -26,7 +29,7 @@ def build_session(
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give a session other settings for the length of a block."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():

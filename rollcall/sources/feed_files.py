@@ -25,6 +25,8 @@ class FileFormat(StrEnum):
     TEXT = "text"
 
 
+ANY_AGE = "100000d"
+
 # The two orders in which text files can be taken.
 BY_NAME = ("feed_no", "file_path")
 BY_APPEARANCE = ("file_modification_time", "feed_no", "file_path")
@@ -99,6 +101,8 @@ def watchable(spark: SparkSession, path: str) -> str:
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes at most ``files_per_batch`` new files of a path at a time."""
+    # By default, Spark passes over a new file that is dated a week before the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if files_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,6 @@ class Folder:
         """Whether the path names a single file."""
         return self._file_system.isFile(self._location)
 
-    def is_on_local_disk(self) -> bool:
-        """Whether the path belongs to the operating system's own file system."""
-        return self._file_system.getUri().getScheme() == "file"
-
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._location)
@@ -57,10 +54,20 @@ class Folder:
     @contextmanager
     def draft(self) -> Iterator[Folder]:
         """Give a hidden sibling to write into, which becomes this folder if the block succeeds."""
-        hidden = Folder(self.spark, self._location.getParent().toString()) / f".{uuid4().hex}"
+        hidden = self._parent / f".{uuid4().hex}"
         yield hidden
         hidden.move_to(self)
 
+    @contextmanager
+    def replacement(self) -> Iterator[Folder]:
+        """Like :meth:`draft`, for a path that may be taken. What was there is kept beside it."""
+        with self.draft() as hidden:
+            yield hidden
+            if self.exists():
+                archive = self._parent / "superseded"
+                archive.create()
+                self.move_to(archive.next_version())
+
     def publish(self, rows: DataFrame) -> None:
         """Write ``rows`` as a new Parquet table at this path."""
         with self.draft() as hidden:
@@ -99,9 +106,13 @@ class Folder:
         return self / f"version={versions[-1]}"
 
     @property
+    def _parent(self) -> Folder:
+        return Folder(self.spark, self._location.getParent().toString())
+
+    @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

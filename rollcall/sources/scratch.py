@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.session import overridden
+from rollcall.session import session_settings
 from rollcall.sources.folders import Folder
 
 # Once a table is written nothing reads the shuffles behind it again, so their disk is given back.
@@ -53,7 +53,7 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
 
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
     table = folder / "rows"
-    with overridden(rows.sparkSession, FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, FREE_SHUFFLES):
         rows.write.parquet(table.path)
     return folder.spark.read.schema(rows.schema).parquet(table.path)
 

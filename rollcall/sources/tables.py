@@ -1,14 +1,19 @@
 """Parquet tables that jobs add to or update, where repeating a write changes nothing."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.functions.times import DAY, EPOCH, period_no, shifted
 from rollcall.sources.folders import Folder
 
+CONTENTS = "contents.json"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -37,7 +42,7 @@ class AppendTable:
         spark = self.folder.spark
         source = self.folder if batch_id is None else self.folder / f"batch={batch_id}"
         if not source.exists():
-            return spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(source.path).drop("batch")
 
     def read_last(self) -> DataFrame:
@@ -47,10 +52,10 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key: a snapshot, and the rows that changed since.
+    """A table with one row per key, partitioned by the UTC day of ``ts``, which is part of the key.
 
-    An update costs as much as the rows it changes. After ``compact_after`` updates, the changes
-    are folded into a new snapshot, which keeps reading cheap.
+    A day is stored as its first rows and the rows that changed since. An update writes only its own
+    rows. When a day has been changed ``compact_after`` times, that day alone is written anew.
     """
 
     folder: Folder
@@ -60,7 +65,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The number of the last update, or -1 if the table does not exist yet."""
-        return max(self.folder.numbers("snapshot") + self.folder.numbers("changes"), default=-1)
+        return max(self.folder.numbers("version"), default=-1)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -73,36 +78,78 @@ class KeyedTable:
         if version <= stored:
             _drain(rows)
             return
-        part = "snapshot" if stored < 0 else "changes"
+        name = f"version={version}"
         stamped = rows.withColumn("version", F.lit(version).cast("long"))
-        (self.folder / f"{part}={version}").publish(stamped)
-        _, changes = self._parts()
-        if len(changes) >= self.compact_after:
-            (self.folder / f"snapshot={version}").publish(self.read())
-
-    def read(self) -> DataFrame:
-        """The current rows, each with the ``version`` that last wrote it."""
-        snapshot, changes = self._parts()
-        base = snapshot.read()
+        parts = self._contents()[1] if stored >= 0 else {}
+        with (self.folder / name).draft() as draft:
+            changed = _write_by_day(stamped, draft / "changes")
+            due = [day for day in changed if len(parts.get(day, [])) >= self.compact_after]
+            if due:
+                history = [
+                    [*(self.folder / part for part in parts[day]), draft / f"changes/day={day}"]
+                    for day in due
+                ]
+                _write_by_day(self._merge(stamped.schema, history), draft / "compacted")
+            parts |= {day: [*parts.get(day, []), f"{name}/changes/day={day}"] for day in changed}
+            parts |= {day: [f"{name}/compacted/day={day}"] for day in due}
+            contents = {"schema": stamped.schema.jsonValue(), "parts": parts}
+            (draft / CONTENTS).write_text(json.dumps(contents))
+
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The current rows, each with the ``version`` that last wrote it.
+
+        With ``days``, as :func:`days_of` gives them, no file of another day is opened.
+        """
+        schema, parts = self._contents()
+        wanted = (names for day, names in parts.items() if days is None or day in days)
+        return self._merge(schema, [[self.folder / name for name in names] for names in wanted])
+
+    def _contents(self) -> tuple[StructType, dict[int, list[str]]]:
+        """The schema, and the folders that make up each day, oldest first."""
+        contents = json.loads((self.folder.current_version() / CONTENTS).read_text())
+        parts = {int(day): names for day, names in contents["parts"].items()}
+        return StructType.fromJson(contents["schema"]), parts
+
+    def _merge(self, schema: StructType, days: list[list[Folder]]) -> DataFrame:
+        def load(folders: list[Folder]) -> DataFrame:
+            return self.folder.spark.read.schema(schema).parquet(*(one.path for one in folders))
+
+        base = load([first for first, *_ in days])
+        changes = [folder for _, *later in days for folder in later]
         if not changes:
             return base
         values = [name for name in base.columns if name not in self.key]
         changed = (
-            self.folder.spark.read.schema(base.schema)
-            .parquet(*(part.path for part in changes))
+            load(changes)
             .groupBy(*self.key)
             .agg(F.max_by(F.struct(*values), "version").alias("_last"))
             .select(*self.key, "_last.*")
         )
         return base.join(changed, list(self.key), "left_anti").unionByName(changed)
 
-    def _parts(self) -> tuple[Folder, list[Folder]]:
-        snapshots = self.folder.numbers("snapshot")
-        if not snapshots:
-            raise FileNotFoundError(f"there is no table in {self.folder.path}")
-        later = [number for number in self.folder.numbers("changes") if number > snapshots[-1]]
-        changes = [self.folder / f"changes={number}" for number in later]
-        return self.folder / f"snapshot={snapshots[-1]}", changes
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
+def days_of(*tables: DataFrame) -> set[int]:
+    """The numbers of the UTC days in which any of the tables has a ``ts``."""
+    days = reduce(DataFrame.union, (rows.select(period_no("ts", DAY)) for rows in tables))
+    return {day for (day,) in days.distinct().collect() if day is not None}
+
+
+def on_days(days: Collection[int]) -> Column:
+    """Whether ``ts`` lies on one of the days, in a form that lets a reader skip other files."""
+    first, last = (EPOCH + pick(days, default=0) * DAY for pick in (min, max))
+    in_span = (F.col("ts") >= first) & (F.col("ts") < shifted(F.lit(last), DAY))
+    return in_span & period_no("ts", DAY).isin(list(days))
+
+
+def _write_by_day(rows: DataFrame, folder: Folder) -> list[int]:
+    dated = rows.withColumn("day", period_no("ts", DAY))
+    dated.write.partitionBy("day").parquet(folder.path)
+    return folder.numbers("day")
 
 
 def _drain(rows: DataFrame) -> None:

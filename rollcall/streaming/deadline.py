@@ -1,20 +1,22 @@
-"""When an instant expires, and the watermarks that make Spark expire it then."""
+"""When an instant expires, and the watermark that makes Spark expire it then."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.records import from_feed, is_usable
-from rollcall.functions.times import MILLISECOND, interval, received_within
+from rollcall.functions.records import is_usable
+from rollcall.functions.times import MILLISECOND, interval, millis, received_within, shifted
 from rollcall.schemas import DEFAULT_WAIT, FEEDS
 
 # Later than any instant that the line format can name.
 END_OF_TIME_MS = 10**15
+# Spark's watermark starts at 1970 and drops what is not later. Instants are therefore shown to it
+# this much later than they are, which covers all since the year 0.
+WATERMARK_OFFSET = timedelta(days=1_000_000)
 
 
 class Clock(StrEnum):
@@ -28,61 +30,68 @@ class Clock(StrEnum):
 
 @dataclass(frozen=True)
 class Deadline:
-    """An instant expires once the clock of *every* feed is strictly past ``ts + wait``.
+    """An instant expires once the clock of each of the ``feeds`` is strictly past ``ts + wait``.
 
-    ``disorder`` keeps instants open that much longer, for feeds whose clock itself jitters.
+    ``disorder`` keeps instants open that much longer, for feeds that deliver out of order.
     """
 
     wait: timedelta = DEFAULT_WAIT
     clock: Clock = Clock.RECEIPT
     disorder: timedelta = timedelta(0)
+    feeds: Sequence[str] = FEEDS
 
     def __post_init__(self):
         if min(self.wait, self.disorder) < timedelta(0):
             raise ValueError("neither the wait nor the allowed disorder can be negative")
 
-    def admits(self) -> Column:
-        """Whether a row is in time, as far as the row itself tells."""
-        return received_within(self.wait) if self.clock == Clock.RECEIPT else F.lit(True)
-
-    def watermarked(
-        self, rows: DataFrame, log: DataFrame, feeds: Sequence[str] = FEEDS
-    ) -> DataFrame:
-        """``rows`` with a watermark on ``ts`` that follows the slowest of the log's ``feeds``.
-
-        The watermark comes from branches that read the feeds' clocks and contribute no rows. It is
-        thus unaffected by filters on ``rows``, and on the receipt clock by any ``ts``, however far
-        in the future. The wait belongs in the watermark's delay, because Spark drops whatever is
-        behind the watermark; the extra millisecond makes it "strictly past".
-        """
-        delay = interval(self.wait + self.disorder + MILLISECOND)
-        clocks = [
-            log.where(from_feed(feed))
-            .select(self.reading().alias("ts"))
-            .where(F.col("ts").isNotNull())
-            .withWatermark("ts", delay)
-            .where(F.col("ts") > _end_of_time())
-            for feed in feeds
-        ]
-        return reduce(DataFrame.union, clocks).unionByName(rows, allowMissingColumns=True)
+    @property
+    def allowance(self) -> timedelta:
+        """How long an instant stays open."""
+        return self.wait + self.disorder
 
     def reading(self) -> Column:
         """What a row of a log says about its feed's clock; null if it says nothing."""
         if self.clock == Clock.RECEIPT:
             return F.col("received_at")
-        return F.when(is_heartbeat(), F.col("received_at")).when(is_usable(), F.col("ts"))
+        return F.when(is_usable(), F.col("ts"))
+
+    def admits(self) -> Column:
+        """Whether a row is in time, as far as the row itself tells."""
+        return received_within(self.allowance) if self.clock == Clock.RECEIPT else F.lit(True)
+
+    def has_expired(self, progress_ms: Column) -> Column:
+        """Whether a row's instant has expired when the slowest clock stands at ``progress_ms``."""
+        return progress_ms - F.unix_millis("ts") > millis(self.allowance)
+
+    def watermarked(self, rows: DataFrame, log: DataFrame) -> DataFrame:
+        """``rows`` with the column ``mark``, whose watermark expires the state that is keyed by it.
+
+        The watermark follows the ``progress`` in the log's heartbeats, through a branch that adds
+        no rows, so neither filters on ``rows`` nor a ``ts`` far in the future affect it. The
+        allowance belongs in its delay, because Spark drops whatever is behind the watermark; the
+        extra millisecond makes it "strictly past".
+        """
+        never = shifted(F.timestamp_millis(F.lit(END_OF_TIME_MS)), WATERMARK_OFFSET)
+        return (
+            log.where(F.col("progress").isNotNull())
+            .select(mark_of("progress"))
+            .withWatermark("mark", interval(self.allowance + MILLISECOND))
+            .where(F.col("mark") > never)
+            .unionByName(rows.select(mark_of("ts"), "*"), allowMissingColumns=True)
+        )
 
 
-def is_heartbeat() -> Column:
-    """Whether a row is no record and only moves its feed's clock, to its ``received_at``."""
-    return F.col("seq").isNull()
+def mark_of(time: str) -> Column:
+    """A time as the watermark sees it."""
+    return shifted(time, WATERMARK_OFFSET).alias("mark")
 
 
-def last_heartbeats(spark: SparkSession) -> DataFrame:
-    """A heartbeat for each feed that says it has ended, which expires every instant still open."""
-    feed = F.explode(F.lit(list(FEEDS))).alias("feed")
-    return spark.range(1, numPartitions=1).select(feed, _end_of_time().alias("received_at"))
+def mark_window(length: timedelta, slide: timedelta | None = None) -> Column:
+    """The windows over ``mark`` that hold the same rows as such windows over ``ts`` would."""
+    slide = slide or length
+    return F.window("mark", interval(length), interval(slide), interval(WATERMARK_OFFSET % slide))
 
 
-def _end_of_time() -> Column:
-    return F.timestamp_millis(F.lit(END_OF_TIME_MS))
+def window_start() -> Column:
+    """The instant at which a :func:`mark_window` begins."""
+    return shifted("window.start", -WATERMARK_OFFSET)

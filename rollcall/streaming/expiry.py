@@ -6,16 +6,17 @@ rows of an instant leave the state in the same micro-batch.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.records import is_usable
-from rollcall.functions.times import interval
 from rollcall.operators.feeds import clean_arrivals, clean_manifests
 from rollcall.operators.join import check_lists
 from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.folders import Folder
-from rollcall.streaming.deadline import Deadline
+from rollcall.streaming.deadline import Deadline, mark_window
+
+HELD_KEY = ("ts", "cube_id", "camera_id")
 
 
 def hold_until_expiry(
@@ -26,40 +27,23 @@ def hold_until_expiry(
     With a ``period``, the instants of each such period are released together, after the last.
     """
     rows = log.where(is_usable() & deadline.admits()).select(
-        _clock_time().alias("ts"),
-        F.col("ts").alias("instant"),
-        "cube_id",
-        "camera_id",
-        F.struct(*DELIVERY_ORDER, "cameras").alias("delivery"),
+        *HELD_KEY, F.struct(*DELIVERY_ORDER, "cameras").alias("delivery")
     )
-    expiry = F.window("ts", interval(period)) if period else F.col("ts")
     return (
         deadline.watermarked(rows, log)
-        .groupBy("instant", "cube_id", "camera_id", expiry)
+        .groupBy(*HELD_KEY, mark_window(period) if period else "mark")
         .agg(F.max("delivery").alias("delivery"))
-        .select(F.col("instant").alias("ts"), "cube_id", "camera_id", "delivery.*")
+        .select(*HELD_KEY, "delivery.*")
     )
 
 
-def came_too_late(deadline: Deadline, expired_through_ms: int) -> Column:
-    """Whether :func:`hold_until_expiry` turns a row away, given the watermark it has acted on."""
-    return ~deadline.admits() | (F.unix_millis(_clock_time()) <= expired_through_ms)
-
-
 def still_held(checkpoint: Folder) -> DataFrame:
     """The rows that :func:`hold_until_expiry` has not released, read from its saved state."""
     state = checkpoint.spark.read.format("statestore").load(checkpoint.path)
-    return state.select(
-        F.col("key.instant").alias("ts"), "key.cube_id", "key.camera_id", "value.max.*"
-    )
+    return state.select(*(f"key.{name}" for name in HELD_KEY), "value.max.*")
 
 
 def settle_held(held: DataFrame) -> DataFrame:
     """The verdicts on the manifests among released or still held rows, which are already unique."""
     lists = clean_manifests(held).select(*MANIFEST_KEY, "cameras")
     return check_lists(lists, clean_arrivals(held).select(*TILE_KEY))
-
-
-def _clock_time() -> Column:
-    """A row's instant, kept ahead of the epoch, at which Spark's watermark starts."""
-    return F.greatest("ts", F.timestamp_millis(F.lit(1)))

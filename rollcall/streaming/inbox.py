@@ -1,42 +1,171 @@
-"""The folder through which rows reach the queries of a streaming job."""
+"""The folder through which rows reach the queries of a streaming job.
 
+Whatever the feeds offer at one time is a *delivery*. It is stored in one pass, cut into *portions*
+by time, and the portions are then let in one after the other, each as one micro-batch. So a backlog
+of any length needs only the state of one portion, and the cuts depend only on the rows' times.
+
+The inbox also keeps the feeds' clocks. Spark applies a watermark one micro-batch after it has seen
+it, so the *heartbeat* that tells how far a portion takes the clocks travels in the portion before.
+An instant then expires in the very micro-batch that takes the feeds past its deadline.
+"""
+
+import json
 import logging
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from rollcall.functions.records import from_feed, is_usable
+from rollcall.operators.parsing import rejected
+from rollcall.schemas import LOG_COLUMNS, LOG_SCHEMA
 from rollcall.sources.folders import Folder
+from rollcall.streaming.deadline import END_OF_TIME_MS, Deadline
 
 logger = logging.getLogger(__name__)
 
+START_OF_TIME_MS = -END_OF_TIME_MS
+PORTION_SCHEMA = f"{LOG_SCHEMA}, progress timestamp"
+QUARANTINE = "quarantine"
+LATE = "late"
+POSITION = "position.json"
+
+
+@dataclass(frozen=True)
+class Position:
+    """Where a delivery leaves the job: its portions' numbers and beginnings, and the clocks."""
+
+    first_portion: int = 0
+    beginnings_ms: list[int] = field(default_factory=list)
+    clocks_ms: Mapping[str, int] = field(default_factory=dict)
+
 
 class Inbox:
-    """Named portions that hold both feeds and appear whole.
+    """The deliveries of the job in ``output``, and the rows that are set aside from them.
 
     Every query of a job streams this one folder, so all of them see the feeds interleaved alike.
     Portions that they have finished move on to ``done``, which keeps the folder quick to list.
     """
 
-    def __init__(self, folder: Folder):
-        self._waiting, self._done = folder / "waiting", folder / "done"
-        self._waiting.create()
-        self._done.create()
+    def __init__(self, output: Folder, deadline: Deadline | None):
+        self._spark, self._output, self._deadline = output.spark, output, deadline
+        folders = [output / "work" / "inbox" / name for name in ("staged", "waiting", "done")]
+        self._staged, self._waiting, self._done = folders
+        for folder in folders:
+            folder.create()
+        self._unfinished = self._staged.numbers("delivery")
+        self.deliveries = max(self._unfinished or self._done.numbers("delivery"), default=-1) + 1
+        self._position = Position()
+        if self.deliveries:
+            holder = self._staged if self._unfinished else self._done
+            self._position = _position_in(holder / f"delivery={self.deliveries - 1}")
+
+    @property
+    def is_open(self) -> bool:
+        """Whether the end of the feeds would still expire anything."""
+        return bool(self._deadline) and self._progress(self._position.clocks_ms) < END_OF_TIME_MS
 
-    def stream(self, schema: StructType | str) -> DataFrame:
-        """The rows of the portions, as they are put in."""
-        return self._waiting.spark.readStream.schema(schema).parquet((self._waiting / "*=*").path)
+    def stream(self) -> DataFrame:
+        """The typed rows and heartbeats as they are let in, with their ascending ``portion``."""
+        rows = self._spark.readStream.schema(PORTION_SCHEMA).parquet((self._waiting / "*=*").path)
+        from_number = F.substring_index("_metadata.file_path", "=", -1)
+        return rows.withColumn("portion", F.substring_index(from_number, "/", 1).cast("long"))
 
-    def put(self, name: str, rows: DataFrame) -> None:
-        """Add a portion named ``label=value``, unless one of that name was added before."""
-        if not (self._waiting / name).exists() and not (self._done / name).exists():
-            (self._waiting / name).publish(rows)
+    def taken(self, schema: str) -> DataFrame:
+        """Some columns of the rows of all deliveries so far."""
+        holders = [self._staged / f"delivery={number}/rows" for number in self._unfinished]
+        paths = [
+            (holder / name).path
+            for holder in (self._done, self._waiting, *holders)
+            for name in holder.names("{portion,beginning}=*")
+        ]
+        return self._spark.read.schema(schema).parquet(*paths)
 
-    def move_in(self, name: str, portion: Folder) -> None:
-        """Add a portion that the job has already written elsewhere."""
-        portion.move_to(self._waiting / name)
+    def stage(self, rows: DataFrame, final: bool) -> None:
+        """Store the next delivery, whole or not at all. After a ``final`` one all instants expire.
 
-    def mark_done(self) -> None:
-        """Note that every query has finished all the portions so far."""
-        for name in self._waiting.names("*=*"):
+        ``rows`` have the ``beginning`` of their portion in milliseconds and, if there is a
+        deadline, their ``reading`` of its clock.
+        """
+        before = self._position
+        with (self._staged / f"delivery={self.deliveries}").draft() as draft:
+            portions = draft / "rows"
+            rows.write.partitionBy("beginning").parquet(portions.path)
+            stored = self._spark.read.schema(rows.schema).parquet(portions.path)
+            if "reason" in stored.columns:
+                rejected(stored).write.parquet((draft / QUARANTINE).path)
+            clocks = self._keep_time(stored, draft, final) if self._deadline else {}
+            first_portion = before.first_portion + len(before.beginnings_ms)
+            position = Position(first_portion, portions.numbers("beginning"), clocks)
+            (draft / POSITION).write_text(json.dumps(asdict(position)))
+        self._position = position
+        self._unfinished.append(self.deliveries)
+        self.deliveries += 1
+
+    def let_in(self, catch_up: Callable[[], None], before_ms: int = END_OF_TIME_MS) -> None:
+        """Hand on the staged portions that begin before a time, with ``catch_up`` after each."""
+        self._finish_waiting(catch_up)
+        while self._unfinished:
+            number = self._unfinished[0]
+            delivery = self._staged / f"delivery={number}"
+            for table in (QUARANTINE, LATE):
+                if (delivery / table).exists():
+                    (self._output / table).create()
+                    (delivery / table).move_to(self._output / table / f"batch={number}")
+            position = _position_in(delivery)
+            for portion_no, beginning in enumerate(position.beginnings_ms, position.first_portion):
+                if beginning >= before_ms:
+                    return
+                portion = delivery / f"rows/beginning={beginning}"
+                if portion.exists():
+                    portion.move_to(self._waiting / f"portion={portion_no}")
+                    self._finish_waiting(catch_up)
+            delivery.move_to(self._done / f"delivery={self._unfinished.pop(0)}")
+
+    def _finish_waiting(self, catch_up: Callable[[], None]) -> None:
+        for name in self._waiting.names("portion=*"):
+            catch_up()
             (self._waiting / name).move_to(self._done / name)
             logger.info("finished %s", name)
+
+    def _progress(self, clocks_ms: Mapping[str, int]) -> int:
+        return min(clocks_ms.get(feed, START_OF_TIME_MS) for feed in self._deadline.feeds)
+
+    def _keep_time(self, rows: DataFrame, delivery: Folder, final: bool) -> dict[str, int]:
+        """Write a delivery's late rows and its heartbeats. Returns the clocks at its end."""
+        clocks, feeds = dict(self._position.clocks_ms), list(self._deadline.feeds)
+        furthest = (F.max(F.when(from_feed(feed), F.unix_millis("reading"))) for feed in feeds)
+        readings = rows.groupBy("beginning").agg(*furthest)
+        # The first portion holds nothing but the heartbeat for the second.
+        beginnings, progress = [START_OF_TIME_MS - 1], [self._progress(clocks)]
+        for beginning, *latest in sorted(readings.collect()) or [(START_OF_TIME_MS,)]:
+            for feed, reading in zip(feeds, latest):
+                if reading is not None:
+                    clocks[feed] = max(reading, clocks.get(feed, reading))
+            beginnings.append(beginning)
+            progress.append(self._progress(clocks))
+        if final:
+            clocks, progress[-1] = dict.fromkeys(feeds, END_OF_TIME_MS), END_OF_TIME_MS
+
+        timetable = self._spark.createDataFrame(
+            pa.table(
+                {
+                    "beginning": beginnings,
+                    "before": progress[:1] + progress[:-1],
+                    "after_next": progress[1:] + progress[-1:],
+                }
+            )
+        )
+        is_late = ~self._deadline.admits() | self._deadline.has_expired(F.col("before"))
+        late = rows.join(timetable, "beginning").where(is_usable() & is_late)
+        late.select(*LOG_COLUMNS).write.parquet((delivery / LATE).path)
+        heartbeat = F.timestamp_millis("after_next").alias("progress")
+        heartbeats = timetable.select("beginning", heartbeat).write.partitionBy("beginning")
+        heartbeats.parquet((delivery / "rows").path, mode="append")
+        return clocks
+
+
+def _position_in(delivery: Folder) -> Position:
+    return Position(**json.loads((delivery / POSITION).read_text()))

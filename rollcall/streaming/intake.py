@@ -1,163 +1,140 @@
-"""How rows reach a streaming job: from stored tables, or from folders that keep filling.
+"""How rows reach a streaming job: from a stored log, or from folders that keep filling.
 
-Either way they are put into the job's inbox in portions, and the next portion is let in only when
-the job's queries have caught up with the last.
+Both remember what they have handed over, not how far in time they got. So a row that turns up
+later is never passed over, whatever its times: the job uses it, or keeps it in its ``late`` table.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import ClassVar
+from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rollcall.functions.times import EPOCH, interval, millis
-from rollcall.schemas import LINE_SCHEMA
+from rollcall.functions.times import DAY, interval
 from rollcall.sources import feed_files
 from rollcall.sources.feed_files import FileFormat
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
-from rollcall.streaming.deadline import END_OF_TIME_MS, is_heartbeat, last_heartbeats
-from rollcall.streaming.inbox import Inbox
+from rollcall.streaming.deadline import Clock
 from rollcall.streaming.settings import start_query
 
+if TYPE_CHECKING:
+    from rollcall.streaming.job import StreamJob
+
 Sink = Callable[[DataFrame, int], None]
 
-MAX_PORTIONS = 1024
-PORTION_ROWS_PER_CORE = 2_000_000
+
+@dataclass(frozen=True, kw_only=True)
+class Feeds:
+    """Both feeds of a job, and the pace at which it takes them.
+
+    A backlog is worked off in portions that each cover a ``portion_length`` of time, counted from
+    the epoch; without one, each delivery is one portion. A run stops short of the rows from
+    ``stop_before`` on, which the next run takes without reading them again.
+    """
+
+    portion_length: timedelta | None = DAY
+    stop_before: datetime | None = None
+
+    def __post_init__(self):
+        if self.portion_length is not None and self.portion_length <= timedelta(0):
+            raise ValueError("a portion must cover some time")
+
+    @property
+    def clock(self) -> Clock:
+        """The clock that suits these feeds."""
+        return Clock.RECEIPT
+
+    def deliver(self, job: StreamJob) -> None:
+        """Give a job the rows that it has not had."""
+        raise NotImplementedError
 
 
 @dataclass(frozen=True)
-class StoredFeeds:
+class StoredFeeds(Feeds):
     """A stored log, raw or typed, replayed in ascending ``order`` whatever the order of its files.
 
-    A portion covers a ``portion_length`` of time. Without one, portions are of about equal size
-    and as many as suit the cluster, at least ``min_portions``. Rows with equal times stay together.
-
-    A run takes the rows from where the last run stopped up to ``stop_before``. If it gets to the
-    end of the log and that end is ``final``, all instants that are still open expire. Otherwise
-    the log may grow by rows with later times, which the next run takes.
+    If the end of the log is ``final``, all instants that are still open then expire. A later run
+    compares the log with the rows that the job has had, and takes the others.
     """
 
     log: DataFrame
     order: str = "received_at"
-    portion_length: timedelta | None = None
-    min_portions: int = 3
-    stop_before: datetime | None = None
     final: bool = True
 
-    # Whether time can pass between portions, so that expiry must not wait for the next one.
-    pauses: ClassVar[bool] = False
-
     @property
     def spark(self) -> SparkSession:
         """The session that reads the feeds."""
         return self.log.sparkSession
 
-    @property
-    def schema(self) -> StructType:
-        """The columns of the portions."""
-        return self.log.schema
-
-    def deliver(self, inbox: Inbox, work: Folder, catch_up: Callable[[], None]) -> None:
-        """Cut this run's rows into portions in one pass, then move them into the inbox in turn."""
-        start = max(work.numbers("before"), default=-END_OF_TIME_MS)
-        stop = self._stop_ms()
-        if start < stop:
-            with (work / f"before={stop}").draft() as draft:
-                self._in_portions(start, stop).write.partitionBy("portion").parquet(draft.path)
-
-        # A run that died has left portions behind, which come first.
-        for bound in work.numbers("before"):
-            staged = work / f"before={bound}"
-            for number in staged.numbers("portion"):
-                inbox.move_in(f"portion={bound}_{number}", staged / f"portion={number}")
-                catch_up()
-
-    def _stop_ms(self) -> int:
-        if self.stop_before is not None:
-            return millis(self.stop_before - EPOCH)
-        if self.final:
-            return END_OF_TIME_MS + 1
-        last = self.log.agg(F.unix_millis(F.max(self.order))).first()[0]
-        return -END_OF_TIME_MS if last is None else last + 1
-
-    def _in_portions(self, start: int, stop: int) -> DataFrame:
-        """The rows from ``start`` to before ``stop``. Rows without a time come first of all."""
-        order = F.col(self.order)
-        rows = self.log.where(order.isNull() | (order < F.timestamp_millis(F.lit(stop))))
-        if start > -END_OF_TIME_MS:
-            rows = rows.where(order >= F.timestamp_millis(F.lit(start)))
-        stamp = F.when(is_heartbeat(), F.col("received_at")).otherwise(order)
-        time = F.coalesce(F.unix_millis(stamp), F.lit(start))
-        if self.portion_length:
-            portion = F.floor(time / millis(self.portion_length))
-        else:
-            portion = _cuts_reached(time, self._even_cuts(rows, time))
-        if stop > END_OF_TIME_MS:
-            rows = rows.unionByName(last_heartbeats(self.spark), allowMissingColumns=True)
-        # Several files per portion let all cores read it; Spark splits a shard that is too large.
-        shard = F.pmod(F.hash("seq"), F.lit(self.spark.sparkContext.defaultParallelism))
-        sharded = rows.withColumns({"portion": portion, "shard": shard})
-        return sharded.hint("rebalance", "portion", "shard").drop("shard")
-
-    def _even_cuts(self, rows: DataFrame, time: Column) -> list[int]:
-        shares = ", ".join(f"{step / MAX_PORTIONS}D" for step in range(MAX_PORTIONS))
-        grid = F.percentile_approx(time, F.expr(f"array({shares})"))
-        row_count, quantiles = rows.agg(F.count("*"), grid).first()
-        if not row_count:
-            return []
-        capacity = PORTION_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        count = max(self.min_portions, math.ceil(row_count / capacity))
-        return sorted({quantiles[MAX_PORTIONS * cut // count] for cut in range(1, count)})
-
-
-def _cuts_reached(time: Column, cuts: Sequence[int], before: int = 0) -> Column:
-    """How many of the ascending ``cuts`` are at most ``time``, by binary search."""
-    if not cuts:
-        return F.lit(before)
-    middle = len(cuts) // 2
-    below = _cuts_reached(time, cuts[:middle], before)
-    above = _cuts_reached(time, cuts[middle + 1 :], before + middle + 1)
-    return F.when(time < cuts[middle], below).otherwise(above)
+    def deliver(self, job: StreamJob) -> None:
+        """Give a job the rows that it has not had, as one delivery."""
+        rows = self.log.withColumn("row_hash", F.xxhash64("*"))
+        if not job.inbox.deliveries:
+            job.take(rows, self.order, self.final)
+            return
+        taken = job.inbox.taken("feed string, seq long, row_hash long")
+        counts = taken.groupBy(*taken.columns).agg(F.count("*").alias("taken"))
+        copies = (F.col("count") - F.zeroifnull("taken")).cast("int")
+        unseen = (
+            rows.groupBy(*rows.columns)
+            .count()
+            .join(counts, taken.columns, "left")
+            .withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
+        )
+        with materialized(unseen.select(*rows.columns)) as news:
+            if not news.isEmpty():
+                job.take(news, self.order, self.final)
 
 
 @dataclass(frozen=True)
-class WatchedFeeds:
+class WatchedFeeds(Feeds):
     """Raw feeds whose files are taken as they appear under each feed's path.
 
+    All files that are new at one time are one delivery. Tables of lines are replayed by receipt.
+    Text has no receipt times, so it is replayed by ``ts``, and in line order within an instant.
+
     With ``poll_every`` the job runs until it is stopped. Otherwise it ends after the files that
-    are there, and if those are ``final``, all instants that are still open expire.
+    are there, and if those are ``final``, all instants that are still open expire. A file must not
+    change once it has been taken.
     """
 
     spark: SparkSession
     paths: Mapping[str, str]
     file_format: FileFormat = FileFormat.PARQUET
-    files_per_batch: int | None = None
     poll_every: timedelta | None = None
     final: bool = False
 
-    pauses: ClassVar[bool] = True
-    schema: ClassVar[str] = f"feed string, {LINE_SCHEMA}"
+    def __post_init__(self):
+        super().__post_init__()
+        if self.final and self.poll_every is not None:
+            raise ValueError("feeds that are polled have no end")
+
+    @property
+    def clock(self) -> Clock:
+        """The receipt clock or, for text files, which have none, the feeds' own ``ts``."""
+        return Clock.EVENT if self.file_format == FileFormat.TEXT else Clock.RECEIPT
 
-    def deliver(self, inbox: Inbox, work: Folder, catch_up: Callable[[], None]) -> None:
-        """Put each set of new files into the inbox as one portion."""
+    def deliver(self, job: StreamJob) -> None:
+        """Give a job each set of new files as a delivery."""
+        order = "ts" if self.clock == Clock.EVENT else "received_at"
+        work = job.output / "work" / "intake"
 
         def pass_on(lines: DataFrame, batch_id: int) -> None:
-            inbox.put(f"portion={batch_id}", lines)
-            catch_up()
+            # Spark offers the same files again if the job died before it had worked them off.
+            claim = work / f"delivery_of_batch={batch_id}"
+            if not claim.exists():
+                claim.write_text(str(job.inbox.deliveries))
+            if int(claim.read_text()) == job.inbox.deliveries:
+                job.take(lines, order, self.final)
 
         self.watch(pass_on, work)
-        if self.final and self.poll_every is None:
-            inbox.put("portion=end", last_heartbeats(self.spark))
-            catch_up()
 
-    def watch(self, sink: Sink, work: Folder) -> None:
+    def watch(self, sink: Sink, work: Folder, files_per_batch: int | None = None) -> None:
         """Hand the lines of new files to ``sink``, keeping the read position in ``work``."""
 
         def stamp_then_sink(text: DataFrame, batch_id: int) -> None:
@@ -170,7 +147,7 @@ class WatchedFeeds:
                 sink(lines, batch_id)
 
         paths = {feed: feed_files.watchable(self.spark, path) for feed, path in self.paths.items()}
-        reader = feed_files.stream_reader(self.spark, self.files_per_batch)
+        reader = feed_files.stream_reader(self.spark, files_per_batch)
         run_file_stream(
             feed_files.load_raw(reader, paths, self.file_format),
             stamp_then_sink if self.file_format == FileFormat.TEXT else sink,
@@ -179,9 +156,6 @@ class WatchedFeeds:
         )
 
 
-Feeds = StoredFeeds | WatchedFeeds
-
-
 def run_file_stream(
     rows: DataFrame, sink: Sink, checkpoint: Folder, poll_every: timedelta | None = None
 ) -> None:

@@ -1,31 +1,33 @@
 """Streaming queries that run together over the same feeds and resume together."""
 
-import json
+from collections.abc import Iterable
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollcall.operators.parsing import parse_lines, rejected
+from rollcall.functions.times import EPOCH, millis, period_no
+from rollcall.operators.feeds import mute_other_cubes
+from rollcall.operators.parsing import parse_lines, without_valid_lines
+from rollcall.schemas import LOG_SCHEMA
 from rollcall.sources.folders import Folder
-from rollcall.sources.tables import AppendTable
-from rollcall.streaming.deadline import Deadline
-from rollcall.streaming.inbox import Inbox
+from rollcall.sources.tables import AppendTable, no_rows
+from rollcall.streaming.deadline import END_OF_TIME_MS, Deadline
+from rollcall.streaming.inbox import LATE, START_OF_TIME_MS, Inbox
 from rollcall.streaming.intake import Feeds, Sink
-from rollcall.streaming.settings import REPEATED_UPDATES_ARE_HARMLESS, start_query
-
-HEARTBEAT_SCHEMA = "feed string, received_at timestamp"
+from rollcall.streaming.settings import ONE_BATCH_PER_PORTION, Mode, start_query
 
 
 class StreamJob:
-    """Queries over one ``log`` of both feeds, with their tables and checkpoints under ``output``.
+    """Queries over one typed ``log`` of both feeds, with tables and checkpoints under ``output``.
 
-    Raw lines are parsed on the way in. Those that are invalid go to the table ``quarantine`` or,
-    with ``strict``, fail the job. ``deadline`` is the one by which the queries expire their state,
-    if they do. Up to ``show_rows`` rows of whatever is appended are printed. A job that is run on
-    the same output again resumes from there.
+    Raw lines are parsed once, on the way in. Those that are invalid go to the table ``quarantine``
+    or, with ``strict``, fail the job. ``deadline`` is the one by which the queries expire their
+    state, if they do; rows that miss it go to the table ``late``. With ``cubes``, a table with a
+    ``cube_id`` or a few ids, the queries see no manifest of another cube. Up to ``show_rows`` rows
+    of whatever is appended are printed. A job that is run on the same output again resumes there.
     """
 
     def __init__(
@@ -34,42 +36,30 @@ class StreamJob:
         output: str,
         deadline: Deadline | None = None,
         strict: bool = False,
+        cubes: DataFrame | Iterable[str] | None = None,
         show_rows: int = 0,
     ):
         self.spark = feeds.spark
         self.output = Folder(self.spark, output)
         self.deadline = deadline
-        self._feeds = feeds
-        self._show_rows = show_rows
-        self._work = self.output / "work"
-        self._inbox = Inbox(self._work / "inbox")
-        self._clocks = AppendTable(self._work / "clocks", HEARTBEAT_SCHEMA)
-        self._queries: dict[str, tuple[DataStreamWriter, dict[str, str]]] = {}
-        self.run_no = max(self._work.numbers("run"), default=0) + 1
-
-        self.log = self._inbox.stream(feeds.schema)
-        if "line" in self.log.columns:
-            self.log = parse_lines(self.log, strict)
-            self.add_table("quarantine", rejected(self.log))
-        if deadline and not feeds.final:
-            self.add("clocks", self.log.select("feed", deadline.reading()), self._save_clocks)
+        self.inbox = Inbox(self.output, deadline)
+        self.log = self.inbox.stream()
+        self.late = AppendTable(self.output / LATE, LOG_SCHEMA)
+        self.run_no = max((self.output / "work").numbers("run"), default=0) + 1
+        self._feeds, self._strict, self._cubes, self._show_rows = feeds, strict, cubes, show_rows
+        self._stop_ms = millis(feeds.stop_before - EPOCH) if feeds.stop_before else END_OF_TIME_MS
+        self._writers: dict[str, tuple[DataStreamWriter, Mode]] = {}
+        self._running: list[StreamingQuery] = []
 
     def table(self, name: str, schema: StructType | str) -> AppendTable:
         """An output table of this job."""
         return AppendTable(self.output / name, schema, self._show_rows)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give the queries rows to build their starting state from, before the feeds begin."""
-        self._inbox.put("portion=seed", rows)
-
-    def add(self, name: str, rows: DataFrame, sink: Sink, mode: str = "append") -> None:
+    def add(self, name: str, rows: DataFrame, sink: Sink, mode: Mode = Mode.APPEND) -> None:
         """Add a query that hands each micro-batch to ``sink``, which must tolerate repeats."""
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self._feeds.pauses)}
-        if mode == "update":
-            settings |= REPEATED_UPDATES_ARE_HARMLESS
-        self._queries[name] = (rows.writeStream.outputMode(mode).foreachBatch(sink), settings)
+        self._writers[name] = rows.writeStream.outputMode(mode.output).foreachBatch(sink), mode
 
-    def add_table(self, name: str, rows: DataFrame, mode: str = "append") -> AppendTable:
+    def add_table(self, name: str, rows: DataFrame, mode: Mode = Mode.APPEND) -> AppendTable:
         """Add a query that appends its rows to the table ``name``, each exactly once."""
         table = self.table(name, rows.schema)
         self.add(name, rows, table.append, mode)
@@ -77,48 +67,47 @@ class StreamJob:
 
     def run(self) -> None:
         """Start the queries, take in the feeds, and stop when these have nothing more to give."""
-        (self._work / f"run={self.run_no}").create()
-        if self._clocks.folder.exists():
-            # Spark saves only the slowest clock, and a feed that was ahead may now stay silent.
-            self._send_heartbeats("before_run")
-        queries = []
-
-        def catch_up() -> None:
-            for query in queries:
-                query.processAllAvailable()
-                if not query.isActive:
-                    raise RuntimeError(f"a query of the job in {self.output.path} was stopped")
-            self._inbox.mark_done()
-
+        (self.output / "work" / f"run={self.run_no}").create()
         with ExitStack() as running:
-            for name, (writer, settings) in self._queries.items():
-                queries.append(start_query(writer, checkpoint_of(self.output, name), settings))
-                running.callback(queries[-1].stop)
-            catch_up()
-            self._feeds.deliver(self._inbox, self._work / "intake", catch_up)
-            if self.deadline and not self._feeds.pauses:
-                # A watermark takes effect in the next micro-batch, so one more has to run.
-                self._send_heartbeats("after_run")
-                catch_up()
-
-    def expired_through_ms(self, name: str, batch_id: int) -> int:
-        """The watermark by which the query ``name`` had expired state before a micro-batch.
-
-        Spark drops the rows of that micro-batch that are not later than this. The value is taken
-        from the checkpoint, since progress reports do not survive a restart.
-        """
-        if batch_id == 0:
-            return 0
-        entry = (checkpoint_of(self.output, name) / "offsets" / str(batch_id - 1)).read_text()
-        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
-
-    def _save_clocks(self, readings: DataFrame, batch_id: int) -> None:
-        so_far = self._clocks.read_last().union(readings).dropna()
-        latest = so_far.groupBy("feed").agg(F.max("received_at").alias("received_at"))
-        self._clocks.append(latest, batch_id)
-
-    def _send_heartbeats(self, occasion: str) -> None:
-        self._inbox.put(f"{occasion}={self.run_no}", self._clocks.read_last())
+            for name, (writer, mode) in self._writers.items():
+                checkpoint = checkpoint_of(self.output, name)
+                query = start_query(writer, checkpoint, ONE_BATCH_PER_PORTION | mode.settings)
+                running.callback(query.stop)
+                self._running.append(query)
+            self.inbox.let_in(self._catch_up, self._stop_ms)
+            self._feeds.deliver(self)
+            if self._feeds.final and not self._feeds.stop_before and self.inbox.is_open:
+                self.take(no_rows(self.spark, LOG_SCHEMA), "received_at", final=True)
+
+    def take(self, rows: DataFrame, order: str, final: bool) -> None:
+        """Work off a delivery of raw or typed rows, in portions of the time in ``order``."""
+        if "line" in rows.columns:
+            rows = without_valid_lines(parse_lines(rows, self._strict))
+        rows = rows.unionByName(no_rows(self.spark, LOG_SCHEMA), allowMissingColumns=True)
+        if self.deadline:
+            rows = rows.withColumn("reading", self.deadline.reading())
+        if self._cubes is not None:
+            rows = mute_other_cubes(rows, self._cubes)
+        # A portion is stored as one file for each state partition at most.
+        files = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        portions = rows.withColumn("beginning", self._beginning(order)).repartition(
+            "beginning", F.pmod(F.xxhash64("seq", F.spark_partition_id()), F.lit(files))
+        )
+        self.inbox.stage(portions, final and not self._feeds.stop_before)
+        self.inbox.let_in(self._catch_up, self._stop_ms)
+
+    def _beginning(self, order: str) -> Column:
+        """When a row's portion begins. Rows without a time come first of all."""
+        length = self._feeds.portion_length
+        period = period_no(order, length) * millis(length) if length else F.lit(None)
+        stop = F.when(F.unix_millis(order) >= self._stop_ms, self._stop_ms)
+        return F.greatest(period, stop, F.lit(START_OF_TIME_MS))
+
+    def _catch_up(self) -> None:
+        for query in self._running:
+            query.processAllAvailable()
+            if not query.isActive:
+                raise RuntimeError(f"a query of the job in {self.output.path} was stopped")
 
 
 def checkpoint_of(output: Folder, name: str) -> Folder:

@@ -1,217 +1,150 @@
 """The prompt streaming join: a manifest is released the moment its last tile is there.
 
-State is never keyed by the instant alone. Each instant's cubes are dealt into lanes by hash:
-
-* a row per *tile* keeps its first arrival and the lanes that want it, so it stays bounded however
-  often the tile is sent and however many cubes list it;
-* a row per *lane* keeps the versions of its cubes' manifests and the tiles that reached them.
-
-Both are aggregations in update mode, so a micro-batch touches only the state of its own rows, and
-repeats collapse before the shuffle. They take minima and sets, which absorb the repeated updates
-that one passes to the other. Add these streams to a ``StreamJob`` in update mode.
+State is never keyed by the instant alone, and only changes travel. Cubes are dealt into branches by
+hash, and a tile reaches them in two steps:
+
+* a row per *tile* keeps its first arrival and the branches that want it;
+* a row per *tile and branch* keeps the cubes that want it, so a tile that very many cubes list is
+  spread over many rows and tasks;
+* a row per *cube* keeps its first and last manifest and the tiles that have reached it, however
+  often the manifest is resent or revised.
+
+A tile is passed on when it first arrives or is newly wanted; a retry stops at the first step. All
+three are aggregations that take sets, minima and maxima, so repeats collapse before each shuffle.
+Add these streams to a ``StreamJob`` in the mode ``CHAINED_UPDATE``.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.arrays import count_below, evaluated_once, find_sorted
-from rollcall.functions.records import from_feed, is_usable, status_of
-from rollcall.functions.times import SECOND, period_no, period_start
-from rollcall.operators.feeds import clean_arrivals, clean_manifests, feed_of, manifests_in_force
-from rollcall.schemas import (
-    ARRIVAL,
-    COMPLETE,
-    DELIVERY_ORDER,
-    INCOMPLETE,
-    MANIFEST,
-    MANIFEST_KEY,
-    TILE_KEY,
-)
-from rollcall.streaming.deadline import Deadline
-
-# With a billion cubes at one instant, a lane holds a thousand, and a tile that all of them list
-# takes 4 MB. This is part of the state's keys, so a job cannot resume with another value.
-LANES = 2**20
-
-
-def completions(log: DataFrame, deadline: Deadline | None = None, lanes: int = LANES) -> DataFrame:
-    """One row for each version of a manifest, when it first has all its tiles while in force.
-
-    A changed list can complete again; ``emission_no`` counts a cube's completions at an instant.
-    Deliveries count in the order of receipt, manifests first, even inside a micro-batch.
-    ``trigger_camera_id`` is the listed camera that came last, at ``last_tile_at``. Without a
-    deadline, state is kept for ever.
-    """
-    admitted = log.where(deadline.admits()) if deadline else log
-    manifests = clean_manifests(feed_of(admitted, MANIFEST))
-    if deadline:
-        manifests = deadline.watermarked(manifests, log)
-    # Resends collapse within each second first, so at most one a second reaches the lane.
-    versions = (
-        manifests.groupBy(*MANIFEST_KEY, period_no("received_at", SECOND).alias("second"))
-        .agg(F.sort_array(F.collect_set(_delivery())).alias("deliveries"))
-        .select("ts", F.inline(_versions()))
-    )
-
-    def outcome(version: Column, index: Column) -> Column:
-        successor = F.get("versions", index + 1)
-        replaced_at = F.when(successor["cube_id"] == version["cube_id"], successor["received_at"])
-        receipts = F.transform(version["cameras"], lambda camera: _receipt("tiles", camera))
-        return version.withField("replaced_at", replaced_at).withField("receipts", receipts)
+from rollcall.functions.arrays import evaluated_once, find_sorted
+from rollcall.functions.records import status_of
+from rollcall.operators.feeds import clean_arrivals, clean_manifests
+from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
+from rollcall.streaming.deadline import Deadline, mark_of
 
-    def met_while_in_force(version: Column) -> Column:
-        def in_time(receipt: Column) -> Column:
-            return F.coalesce(receipt < version["replaced_at"], receipt.isNotNull())
+# If a hundred million cubes list one tile, each of its rows holds 6,000 of them. This is part of
+# the state's keys, so a job cannot resume with another value.
+BRANCHES = 2**14
 
-        return (F.size(version["receipts"]) > 0) & F.forall(version["receipts"], in_time)
 
-    def numbered(version: Column, index: Column) -> Column:
-        of_earlier_cubes = count_below("done", "cube_id", version["cube_id"])
-        return version.withField("emission_no", index - of_earlier_cubes + 1)
+def cube_updates(
+    log: DataFrame, deadline: Deadline | None = None, branches: int = BRANCHES
+) -> DataFrame:
+    """The state of the cubes that each ``portion`` touches. Without a deadline it is kept for ever.
 
-    done = F.filter(F.transform("versions", outcome), met_while_in_force)
-    last_tile = F.array_max(F.arrays_zip("receipts", "cameras"))
-    return (
-        _lane_updates(manifests, feed_of(admitted, ARRIVAL), versions, lanes)
-        .select("ts", "tiles", evaluated_once(versions=_versions()))
-        .select("ts", evaluated_once(done=done))
-        .select("ts", F.inline(F.transform("done", numbered)))
-        .select(
-            F.col("seq").alias("manifest_seq"),
-            *MANIFEST_KEY,
-            "cameras",
-            F.size("cameras").cast("long").alias("required"),
-            last_tile["cameras"].alias("trigger_camera_id"),
-            last_tile["receipts"].alias("last_tile_at"),
-            "emission_no",
-        )
-        .dropDuplicates([*MANIFEST_KEY, "manifest_seq"])
+    ``first`` and ``last`` are a cube's deliveries of those names, and it is ``revised`` if its
+    deliveries have differed in their lists. ``tiles`` are ordered by camera. Deliveries and tiles
+    tell the ``portion`` that brought them.
+    """
+    admitted = log.where(deadline.admits()) if deadline else log
+    manifests = clean_manifests(admitted).select(
+        mark_of("ts"), *MANIFEST_KEY, "portion", *DELIVERY_ORDER, "cameras"
     )
-
-
-def status_updates(log: DataFrame, lanes: int = LANES) -> DataFrame:
-    """The current status of the manifests in force that each micro-batch may have changed."""
+    wants = manifests.select(
+        "mark",
+        *MANIFEST_KEY,
+        F.explode("cameras").alias("camera_id"),
+        F.pmod(F.xxhash64("cube_id"), F.lit(branches)).cast("int").alias("branch"),
+        "portion",
+    )
+    arrivals = clean_arrivals(admitted).select(
+        *TILE_KEY, "received_at", "portion", F.col("portion").alias("arrived_in")
+    )
+    tiles = deadline.watermarked(arrivals, log) if deadline else arrivals.select(mark_of("ts"), "*")
+    at_branches = _pass_on(tiles, wants, [], "branch")
+    at_cubes = _pass_on(at_branches, wants, ["branch"], "cube_id")
+
+    tile = F.struct("camera_id", "received_at", F.col("arrived_in").alias("portion"))
+    delivery = F.when(F.col("seq").isNotNull(), F.struct(*DELIVERY_ORDER, "cameras", "portion"))
+    list_hash = F.when(F.col("seq").isNotNull(), F.xxhash64("cameras"))
+    earliest = F.when(F.col("seq").isNotNull(), F.struct("portion", *DELIVERY_ORDER, "cameras"))
     return (
-        _lanes_in_force(log, lanes)
-        .select("ts", F.inline(_statuses("deliveries", "tiles")))
-        .withColumn("status", status_of(F.col("required"), F.col("remaining")))
+        at_cubes.select("mark", *MANIFEST_KEY, "portion", tile.alias("tile"))
+        .unionByName(manifests, allowMissingColumns=True)
+        .groupBy("mark", *MANIFEST_KEY)
+        .agg(
+            F.max("portion").alias("portion"),
+            F.min(earliest).alias("first"),
+            F.max(delivery).alias("last"),
+            (F.min(list_hash) != F.max(list_hash)).alias("revised"),
+            F.sort_array(F.collect_set("tile")).alias("tiles"),
+        )
+        .drop("mark")
     )
 
 
-def period_changes(log: DataFrame, period: timedelta, lanes: int = LANES) -> DataFrame:
-    """Terms that add up to what a period of receipt brought, if a micro-batch is one period.
+def completion_news(
+    log: DataFrame, deadline: Deadline | None = None, branches: int = BRANCHES
+) -> DataFrame:
+    """What ``CompletionSink`` needs to know of each portion, in three kinds of rows.
 
-    The sums over the rows of a micro-batch with the greatest ``period_start`` are the period's
-    rows per feed, and the change in the numbers of complete and of waiting manifests.
+    * A cube that has only ever had one list (``revised`` is false), when that list is first met.
+    * A ``revised`` cube whenever it is touched, with its ``tiles``, its first list, and whether
+      that ``was_met`` before this portion.
+    * Every delivery of a manifest (``revised`` is null), from which revisions are followed.
     """
+    listed = F.col("listed")
+    is_met = (F.size(listed) > 0) & F.forall(listed, lambda tile: tile.isNotNull())
+    met_in = F.when(is_met, F.greatest("first.portion", F.array_max("listed.portion")))
+    last_tile = F.array_max(F.arrays_zip("listed.received_at", "listed.camera_id"))
+    cubes = (
+        cube_updates(log, deadline, branches)
+        .select("*", evaluated_once(listed=_listed_tiles("first")))
+        .where(F.col("revised") | (met_in == F.col("portion")))
+        .select(
+            *MANIFEST_KEY,
+            "revised",
+            *(f"first.{name}" for name in (*DELIVERY_ORDER, "cameras")),
+            last_tile["camera_id"].alias("trigger_camera_id"),
+            last_tile["received_at"].alias("last_tile_at"),
+            F.coalesce(met_in < F.col("portion"), F.lit(False)).alias("was_met"),
+            F.when(F.col("revised"), F.col("tiles")).alias("tiles"),
+        )
+    )
+    manifests = clean_manifests(log.where(deadline.admits()) if deadline else log)
+    deliveries = manifests.select(*MANIFEST_KEY, *DELIVERY_ORDER, "cameras")
+    return cubes.unionByName(deliveries, allowMissingColumns=True)
 
-    def from_earlier_periods(entries: str) -> Column:
-        return F.filter(entries, lambda entry: entry["received_at"] < F.col("period_start"))
-
-    def change(status: str) -> Column:
-        def matches(manifest: Column) -> Column:
-            return status_of(manifest["required"], manifest["remaining"]) == status
-
-        return F.size(F.filter("now", matches)) - F.size(F.filter("before", matches))
 
-    last_change = F.array_max(F.concat("deliveries.received_at", "tiles.received_at"))
-    earlier = evaluated_once(
-        old_deliveries=from_earlier_periods("deliveries"), old_tiles=from_earlier_periods("tiles")
-    )
-    statuses = evaluated_once(
-        now=_statuses("deliveries", "tiles"), before=_statuses("old_deliveries", "old_tiles")
-    )
-    status_changes = (
-        _lanes_in_force(log, lanes)
-        .select("*", evaluated_once(period_start=period_start(last_change, period)))
-        .select("*", earlier)
-        .select("period_start", statuses)
+def status_updates(log: DataFrame, branches: int = BRANCHES) -> DataFrame:
+    """The status of each manifest in force, when it is new or one of its tiles first arrives."""
+    listed, portion = F.col("listed"), F.col("portion")
+    required = F.size(listed).cast("long")
+    remaining = required - F.size(F.array_compact(listed))
+    return (
+        cube_updates(log, branches=branches)
+        .select("*", evaluated_once(listed=_listed_tiles("last")))
+        .where(F.greatest("last.portion", F.array_max("listed.portion")) == portion)
         .select(
-            "period_start",
-            change(COMPLETE).alias("complete_change"),
-            change(INCOMPLETE).alias("waiting_change"),
+            *MANIFEST_KEY,
+            F.col("last.seq").alias("manifest_seq"),
+            required.alias("required"),
+            remaining.alias("remaining"),
+            status_of(required, remaining).alias("status"),
         )
     )
-    deliveries = log.where(is_usable()).select(
-        period_start("received_at", period).alias("period_start"),
-        from_feed(MANIFEST).cast("int").alias("manifest_rows"),
-        from_feed(ARRIVAL).cast("int").alias("arrival_rows"),
-    )
-    return deliveries.unionByName(status_changes, allowMissingColumns=True)
 
 
-def _lane_updates(
-    manifests: DataFrame, arrivals: DataFrame, kept: DataFrame, lanes: int
-) -> DataFrame:
-    """The lanes that each micro-batch touched.
-
-    ``deliveries`` holds a lane's manifests among those to be ``kept``, ordered by cube and receipt.
-    ``tiles`` holds the first receipt of the tiles that its cubes listed, ordered by camera.
-    """
-    lane = F.pmod(F.hash("cube_id"), F.lit(lanes)).alias("lane")
-    wanted = manifests.select("ts", F.explode("cameras").alias("camera_id"), lane)
-    tiles = (
-        wanted.unionByName(clean_arrivals(arrivals), allowMissingColumns=True)
-        .groupBy(*TILE_KEY)
-        .agg(F.min("received_at").alias("received_at"), F.collect_set("lane").alias("lanes"))
-        .where(F.col("received_at").isNotNull())
-        .withColumn("tile", F.struct("camera_id", "received_at"))
-        .select("ts", F.explode("lanes").alias("lane"), "tile")
-    )
-    deliveries = kept.select("ts", lane, _delivery().alias("delivery"))
+def _pass_on(tiles: DataFrame, wants: DataFrame, within: list[str], waiter: str) -> DataFrame:
+    """Keep each tile with its waiters, and hand it to them when it is new or newly wanted."""
+    key = ["mark", *TILE_KEY, *within]
     return (
-        tiles.unionByName(deliveries, allowMissingColumns=True)
-        .groupBy("ts", "lane")
+        tiles.unionByName(wants.select(*key, waiter, "portion"), allowMissingColumns=True)
+        .groupBy(*key)
         .agg(
-            F.sort_array(F.collect_set("delivery")).alias("deliveries"),
-            F.sort_array(F.collect_set("tile")).alias("tiles"),
+            F.min("received_at").alias("received_at"),
+            F.min("arrived_in").alias("arrived_in"),
+            F.max(F.when(F.col(waiter).isNotNull(), F.col("portion"))).alias("wanted_in"),
+            F.max("portion").alias("portion"),
+            F.collect_set(waiter).alias("waiters"),
         )
+        .where(F.col("arrived_in").isNotNull())
+        .where(F.greatest("arrived_in", "wanted_in") == F.col("portion"))
+        .select(*key, "received_at", "arrived_in", "portion", F.explode("waiters").alias(waiter))
     )
 
 
-def _lanes_in_force(log: DataFrame, lanes: int) -> DataFrame:
-    """Lanes that get only the manifest which each micro-batch leaves in force for a cube."""
-    manifests = feed_of(log, MANIFEST)
-    in_force = manifests_in_force(manifests)
-    return _lane_updates(clean_manifests(manifests), feed_of(log, ARRIVAL), in_force, lanes)
-
-
-def _delivery() -> Column:
-    return F.struct("cube_id", *DELIVERY_ORDER, "cameras")
-
-
-def _versions() -> Column:
-    """Those of the ordered ``deliveries`` that are their cube's first, or change its list."""
-
-    def is_news(delivery: Column, index: Column) -> Column:
-        before = F.get("deliveries", index - 1)
-        same_cube = delivery["cube_id"].eqNullSafe(before["cube_id"])
-        return ~(same_cube & (delivery["cameras"] == before["cameras"]))
-
-    return F.filter("deliveries", is_news)
-
-
-def _receipt(tiles: str, camera: Column) -> Column:
-    """When a camera's tile came according to a lane's ordered tiles; null if it has not."""
-    return find_sorted(tiles, "camera_id", camera)["received_at"]
-
-
-def _statuses(deliveries: str, tiles: str) -> Column:
-    """The counts of each cube's last manifest among a lane's ordered deliveries."""
-
-    def is_last(delivery: Column, index: Column) -> Column:
-        return ~delivery["cube_id"].eqNullSafe(F.get(deliveries, index + 1)["cube_id"])
-
-    def counts(manifest: Column) -> Column:
-        cameras = manifest["cameras"]
-        unmet = F.filter(cameras, lambda camera: _receipt(tiles, camera).isNull())
-        return F.struct(
-            manifest["cube_id"].alias("cube_id"),
-            manifest["seq"].alias("manifest_seq"),
-            F.size(cameras).cast("long").alias("required"),
-            F.size(unmet).cast("long").alias("remaining"),
-        )
-
-    return F.transform(F.filter(deliveries, is_last), counts)
+def _listed_tiles(delivery: str) -> Column:
+    """The tile of each entry of a delivery's list; null where it has not come."""
+    return F.transform(f"{delivery}.cameras", lambda one: find_sorted("tiles", "camera_id", one))

@@ -1,12 +1,13 @@
 """The session settings under which streaming queries start."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from enum import Enum
 from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rollcall.session import session_settings
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import runs_locally
 
@@ -20,65 +21,51 @@ DEFAULTS = {
     # Counting state rows for the progress reports costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # An idle query would otherwise list its folder almost without pause.
-    "spark.sql.streaming.pollingDelay": "100ms",
+    "spark.sql.streaming.pollingDelay": "25ms",
 }
 
-# On a local disk, Spark's usual way to commit a file starts helper processes, and Hadoop already
-# keeps a checksum of every file.
-LOCAL_DISK_DEFAULTS = {
+# Without Hadoop's native library, Spark's usual way to commit a local file starts helper processes.
+LOCAL_MASTER_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-SLOWEST_FEED_DECIDES = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+# A heartbeat comes a portion early, so its watermark must wait for the next portion.
+ONE_BATCH_PER_PORTION = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# Spark asks for this opt-in when an aggregation in update mode feeds another stateful operator,
-# since the second sees every update of a key. It is right only where the second one takes sets,
-# minima or distinct rows, or where the first one passes each key on once.
-REPEATED_UPDATES_ARE_HARMLESS = {
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"
-}
+_starting = Lock()
 
 
-_starting = Lock()
+class Mode(Enum):
+    """When a query hands a key's row on: once it is final, or whenever it changes."""
+
+    APPEND = "append", {}
+    UPDATE = "update", {}
+    # For an aggregation that feeds another, which then sees every update of a key. That is right
+    # only if the second takes sets, minima or maxima, or if the first passes each key on once.
+    CHAINED_UPDATE = (
+        "update",
+        {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"},
+    )
+
+    def __init__(self, output: str, settings: dict[str, str]):
+        self.output, self.settings = output, settings
 
 
 def start_query(
     writer: DataStreamWriter, checkpoint: Folder, required: Mapping[str, str] | None = None
 ) -> StreamingQuery:
     """Start or resume a query. It keeps the settings it starts under; the session does not."""
-    with _starting:
-        settings = {**_tuning(checkpoint), **SLOWEST_FEED_DECIDES, **(required or {})}
-        with session_settings(checkpoint.spark, settings):
-            return writer.option("checkpointLocation", checkpoint.path).start()
-
-
-def _tuning(checkpoint: Folder) -> dict[str, str]:
     spark = checkpoint.spark
-    defaults = DEFAULTS | (LOCAL_DISK_DEFAULTS if checkpoint.is_on_local_disk() else {})
-    settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
-    if runs_locally(spark):
-        # Every state partition costs a commit per micro-batch, and one machine cannot grow.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(partitions, cores))
-    return settings
+    with _starting, session_settings(spark, {**_defaults(spark), **(required or {})}):
+        return writer.option("checkpointLocation", checkpoint.path).start()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to a session for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(DEFAULTS)
+    if runs_locally(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults |= LOCAL_MASTER_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}

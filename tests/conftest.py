@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from rollcall.session import build_session
+from rollcall.session import LOCAL_DISK_SETTINGS, build_session
 from tests.awkward import write_awkward_tables
 from tests.support import TABLES, read_table, write_tables
 
@@ -17,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "rollcall tests",
         {
+            **LOCAL_DISK_SETTINGS,
             "spark.master": "local[4,2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",

@@ -115,8 +115,8 @@ def stored_records(data_dir: str) -> list[Manifest | Arrival]:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 

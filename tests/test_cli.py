@@ -3,7 +3,6 @@
 import pytest
 
 from rollcall import cli
-from rollcall.sources.folders import Folder
 from tests.support import at, bag, rows
 
 # Both feeds are made up for the tests.
@@ -47,9 +46,43 @@ def test_expiries_are_reported_at_the_end_of_input_and_only_once(spark, run, out
     assert rows(missing, "camera_id", "cubes", "expires_at") == bag([("roof", ["south"], at(97))])
 
 
+@pytest.mark.parametrize(("max_delay", "late"), [(0, [("right",)]), (4, [])])
+def test_a_watched_cube_waits_as_much_longer_as_disorder_is_allowed(
+    spark, tmp_path, output, max_delay, late
+):
+    def deliver(name: str, *words: str, **texts: str) -> None:
+        for feed, text in texts.items():
+            (tmp_path / feed).mkdir(exist_ok=True)
+            (tmp_path / feed / name).write_text(text)
+        paths = [f"--{feed}={tmp_path / feed}" for feed in ("manifests", "arrivals")]
+        options = ["--format=text", "--wait=3", f"--max-delay={max_delay}", "--cubes", "north"]
+        cli.main(["expiries", *paths, f"--output={output}", *options, *words], spark)
+
+    deliver("first", "--growing", manifests=MANIFESTS, arrivals=ARRIVALS.replace("right", "left"))
+    deliver("second", arrivals="2024-05-0612:00:00,right")
+
+    assert rows(spark.read.parquet(f"{output}/late"), "camera_id") == bag(late)
+    assert rows(spark.read.parquet(f"{output}/missing_camera"), "camera_id") == bag(late)
+
+
+def test_a_negative_disorder_is_rejected(run):
+    with pytest.raises(ValueError, match="negative"):
+        run("outcomes", "--max-delay=-1")
+
+
+def test_loading_with_repairs(spark, run, tmp_path, output):
+    (tmp_path / "arrivals.csv").write_text(ARRIVALS + "\n2024-05-06T12:00:07Z;roof\n")
+
+    run("load", "--repair")
+
+    loaded = f"{output}/version=1"
+    assert spark.read.parquet(f"{loaded}/arrivals").count() == 6
+    assert rows(spark.read.parquet(f"{loaded}/readmitted"), "camera_id") == bag([("roof",)])
+
+
 def test_reconciling_again_supersedes_the_earlier_result(spark, run, tmp_path, output):
     def published(table: str, *columns: str):
-        return rows((Folder(spark, output).current_version() / table).read(), *columns)
+        return rows(spark.read.parquet(f"{output}/current/{table}"), *columns)
 
     run("reconcile")
     assert published("completed", "cube_id", "trigger_camera_id") == COMPLETED

@@ -10,9 +10,9 @@ from rollcall.jobs import export, ingest
 from rollcall.operators.parsing import parse_lines
 from rollcall.plans.inputs import read_feeds
 from rollcall.schemas import ARRIVAL, MANIFEST
+from rollcall.session import session_settings
 from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
-from rollcall.streaming.settings import session_settings
 from tests.by_hand import in_delivery_order
 from tests.support import (
     NOON,
@@ -103,12 +103,31 @@ def test_loading_quarantines_bad_lines_unless_strict(spark, tmp_path, output):
     with pytest.raises(PySparkException, match="not a line"):
         ingest.validate_feeds(spark, paths, output, FileFormat.TEXT, strict=True)
 
-    assert Folder(spark, output).current_version() == published
-    assert rows((published / "arrivals").read(), "ts", "camera_id") == bag([(NOON, "a")])
-    quarantine = (published / "quarantine").read()
+    assert Folder(spark, output).current_version() == published.folder
+    assert rows(published.feed(ARRIVAL), "ts", "camera_id") == bag([(NOON, "a")])
+    quarantine = published.quarantine()
     assert rows(quarantine, "line", "reason") == bag([("not a line", "too_few_fields")])
 
 
+def test_repairable_lines_are_readmitted_once_and_stay_on_record(spark, tmp_path, output):
+    # These lines are damaged on purpose.
+    repairable = [f"{T};b", " 2024-05-06T12:00:00Z ,c;d", "2024-05-06 12:00:00,e"]
+    hopeless = ["2024-05-06  12:00:00,f", f"{T} Z,g", f"{T};h,i"]
+    (tmp_path / "feed.txt").write_text("\n".join([f"{T},a", *repairable, *hopeless]))
+    paths = {ARRIVAL: str(tmp_path / "feed.txt")}
+    loaded = ingest.load_feeds(spark, paths, output, FileFormat.TEXT)
+
+    loaded.readmit()
+    loaded.readmit()
+
+    in_order = loaded.feed(ARRIVAL).orderBy("seq")
+    assert [row["camera_id"] for row in dicts(in_order)] == ["a", "b", "c;d", "e"]
+    assert rows(loaded.readmitted.read(), "ts", "line") == bag((NOON, line) for line in repairable)
+    assert rows(loaded.quarantine(), "line", "reason") == bag(
+        (line, "bad_timestamp") for line in hopeless
+    )
+
+
 def test_exported_lines_load_back_unchanged_and_in_order(spark, awkward_dir, tmp_path, output):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export.export_lines(*read_feeds(spark, awkward_dir), output)
@@ -120,9 +139,9 @@ def test_exported_lines_load_back_unchanged_and_in_order(spark, awkward_dir, tmp
 
     assert unwritable
     records = in_delivery_order(stored_records(awkward_dir))
-    for feed, table, kind in [(MANIFEST, "manifests", Manifest), (ARRIVAL, "arrivals", Arrival)]:
+    for feed, kind in [(MANIFEST, Manifest), (ARRIVAL, Arrival)]:
         sent = {record.seq: record[2:] for record in records if isinstance(record, kind)}
-        back = sorted(kind(**row) for row in dicts((loaded / table).read()))
+        back = sorted(kind(**row) for row in dicts(loaded.feed(feed)))
         expected = [fields for seq, fields in sent.items() if (feed, seq) not in unwritable]
         assert [record[2:] for record in back] == expected
 

@@ -25,6 +25,7 @@ def test_query_equals_its_sql(spark, data_dir, query, statement):
 
     assert result.columns == expected.column_names
     assert rows(result) == rows(expected)
+    assert len(expected) > 0
 
 
 @pytest.mark.parametrize(

@@ -11,11 +11,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.analytics import feed_health
 from rollcall.functions.arrays import count_below, find_sorted
-from rollcall.operators import join, skew
+from rollcall.operators import audit, join, skew
+from rollcall.operators.feeds import merge_feeds
 from rollcall.plans import cameras, completion
 from rollcall.plans import join as join_plans
-from rollcall.streaming.settings import session_settings
+from rollcall.session import session_settings
 from tests.support import Arrival, Manifest, at, bag, feeds_of, final_plan, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -113,6 +115,40 @@ def test_the_join_splits_a_tile_that_every_cube_lists(spark, settle):
     assert rows(statuses) == bag([("complete", 10_000), ("incomplete", 20_000)])
 
 
+def test_a_burst_of_instants_with_one_receipt_time(spark):
+    seq, burst = F.col("id").alias("seq"), F.lit(at(0)).alias("received_at")
+    # After 200,000 ascending seconds, two rows lag behind by 25 minutes, and by a second more.
+    second = F.when(F.col("id") < 200_000, F.col("id")).otherwise(398_499 - F.col("id"))
+    stamps = (seq, burst, F.timestamp_seconds(second + int(at(0).timestamp())).alias("ts"))
+    manifests = spark.range(200_000).select(*stamps, F.lit("x").alias("cube_id"))
+    arrivals = spark.range(200_002).select(*stamps, F.lit("a").alias("camera_id"))
+    log = merge_feeds(manifests, arrivals)
+
+    late, profile = feed_health.late_rows(log), feed_health.disorder_profile(log)
+
+    assert rows(late) == bag([("arrival", 200_001, at(198_498), "a", at(199_999))])
+    assert rows(profile, "feed", "bucket", "row_count", "max_lag_s") == bag(
+        [
+            ("manifest", "in_order", 200_000, 0),
+            ("arrival", "in_order", 200_000, 0),
+            ("arrival", "to_25min", 1, 1500),
+            ("arrival", "beyond", 1, 1501),
+        ]
+    )
+    assert "collect_" not in final_plan(late) + final_plan(profile)
+
+
+def test_the_audit_does_not_pair_a_flood_of_retries_with_all_waiting_cubes(spark):
+    stamps = (F.col("id").alias("seq"), F.lit(at(1)).alias("received_at"), F.lit(at(0)).alias("ts"))
+    cube, listed = F.col("id").cast("string").alias("cube_id"), F.lit(["a", "b"]).alias("cameras")
+    manifests = spark.range(50_000).select(*stamps, cube, listed)
+    arrivals = spark.range(100_000).select(*stamps, F.lit("a").alias("camera_id"))
+
+    found = audit.premature_completions(manifests, arrivals)
+
+    assert rows(found.groupBy("absent").count()) == bag([(["b"], 50_000)])
+
+
 def test_a_list_of_very_many_cameras_takes_linear_time(spark):
     hall = [f"hall.k{number}" for number in range(200_000)]
     tiles = [Arrival(0, at(1), at(0), camera) for camera in hall]

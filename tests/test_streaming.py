@@ -1,5 +1,6 @@
 """When the streaming join emits, what it forgets, and how it resumes."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,22 +12,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rollcall.functions.records import is_usable
-from rollcall.functions.times import SECOND
+from rollcall.functions.times import DAY, EPOCH, HOUR, SECOND
 from rollcall.jobs import ingest, monitoring, tracking
 from rollcall.plans import monitors, streams
 from rollcall.plans.inputs import line_paths, read_log
 from rollcall.plans.shared_sql import IN_TIME, LINES_SETTLED_IN_TIME
-from rollcall.schemas import ARRIVAL, MANIFEST
+from rollcall.schemas import ARRIVAL, MANIFEST, MANIFEST_KEY
 from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
-from rollcall.sources.tables import AppendTable
+from rollcall.sources.tables import AppendTable, KeyedTable
 from rollcall.streaming import latch
+from rollcall.streaming.completions import COMPLETED_SCHEMA, CompletionSink
 from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.intake import StoredFeeds, WatchedFeeds
 from rollcall.streaming.job import StreamJob, checkpoint_of
 from rollcall.streaming.monitors import first_sightings
+from rollcall.streaming.settings import Mode
 from tests.by_hand import Replay, in_delivery_order
 from tests.support import (
     WAIT_S,
@@ -55,7 +59,7 @@ class Landing:
         for folder in self._folders.values():
             folder.mkdir()
 
-    def add(self, feed: str, second: int, *fields: str, received: float | None = None) -> None:
+    def add(self, feed: str, second: int, *fields: str, received: float | None = None) -> Path:
         lines = [f"{at(second):%Y-%m-%d%H:%M:%S},{rest}" for rest in fields]
         path = self._folders[feed] / ".unfinished"
         if self._format == FileFormat.TEXT:
@@ -64,7 +68,7 @@ class Landing:
             received_at = at(second if received is None else received)
             stamped = [(next(self._numbers), received_at, line) for line in lines]
             pq.write_table(arrow_table(f"{feed}_lines", stamped), path)
-        path.rename(path.with_name(f"{next(self._numbers)}.{self._format}"))
+        return path.rename(path.with_name(f"{next(self._numbers)}.{self._format}"))
 
     def reach(self, second: int, *feeds: str) -> None:
         for feed in feeds or self._folders:
@@ -86,12 +90,18 @@ def text_landing(spark, tmp_path) -> Landing:
     return Landing(spark, tmp_path, FileFormat.TEXT)
 
 
-def state_instants(spark, output: str, query: str) -> set:
-    """The instants that any stateful operator of a query still has a row for."""
+def states(spark, output: str, query: str, **options) -> list:
+    """The saved state of each stateful operator of a query, from the last operator to the first."""
     path = checkpoint_of(Folder(spark, output), query).path
     operators = spark.read.format("state-metadata").load(path).select("operatorId").collect()
-    states = (spark.read.format("statestore").load(path, operatorId=row[0]) for row in operators)
-    return {row["ts"] for state in states for row in dicts(state.select("key.ts"))}
+    reader = spark.read.format("statestore").options(**options)
+    return [reader.load(path, operatorId=row[0]) for row in sorted(operators)]
+
+
+def state_instants(spark, output: str, query: str, **options) -> set:
+    """The instants that any stateful operator of a query still has a row for."""
+    saved = states(spark, output, query, **options)
+    return {row["ts"] for state in saved for row in dicts(state.select("key.ts"))}
 
 
 def by_batch(table, column: str) -> list[list]:
@@ -103,15 +113,15 @@ def by_batch(table, column: str) -> list[list]:
 @contextmanager
 def dying_after(monkeypatch, *endings: str):
     """Expect a job to die right after it has published a folder with one of these endings."""
-    publish = Folder.publish
+    move_to = Folder.move_to
 
-    def publish_then_die(folder, batch):
-        publish(folder, batch)
+    def publish_then_die(draft, folder):
+        move_to(draft, folder)
         if folder.path.endswith(endings):
             raise OSError("power cut")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power"):
-        patched.setattr(Folder, "publish", publish_then_die)
+        patched.setattr(Folder, "move_to", publish_then_die)
         yield
 
 
@@ -185,7 +195,7 @@ def test_a_job_that_dies_after_writing_loses_and_repeats_nothing(
 ):
     feeds = tracking.raw_feeds(spark, *line_paths(awkward_dir).values())
 
-    with dying_after(monkeypatch, "/completed/batch=1", "/incomplete/batch=1"):
+    with dying_after(monkeypatch, "/completed/batch=2", "/incomplete/batch=2"):
         tracking.track_outcomes(feeds, output)
     completed, reports = tracking.track_outcomes(feeds, output)
 
@@ -218,10 +228,12 @@ def assert_reports_are_whole(reports: tracking.ExpiryReports, data_dir: str) ->
     )
 
 
-@pytest.mark.parametrize(("portions", "lanes"), [(1, 1), (9, 2)])
-def test_completions_do_not_depend_on_batches_or_lanes(spark, awkward_dir, output, portions, lanes):
-    job = StreamJob(StoredFeeds(read_log(spark, awkward_dir), min_portions=portions), output)
-    completed = job.add_table("completed", latch.completions(job.log, lanes=lanes), "update")
+@pytest.mark.parametrize(("portion", "branches"), [(None, 1), (3 * HOUR, 2)])
+def test_completions_do_not_depend_on_portions_or_branches(
+    spark, awkward_dir, output, portion, branches
+):
+    job = StreamJob(StoredFeeds(read_log(spark, awkward_dir), portion_length=portion), output)
+    completed = tracking.add_completions(job, branches)
 
     job.run()
 
@@ -236,20 +248,23 @@ def test_stateful_tasks_that_fail_and_are_retried_emit_everything_once(spark, aw
             raise RuntimeError("executor lost")
 
     job = StreamJob(StoredFeeds(read_log(spark, awkward_dir)), output)
-    completions = latch.completions(job.log).select("manifest_seq")
     sightings = first_sightings(job.log.where(is_usable()), ["feed", "seq"])
-    tables = [job.table("completed", completions.schema), job.table("seen", sightings.schema)]
-    for number, (stream, table) in enumerate(zip([completions, sightings], tables)):
+    tables = [job.table("completed", COMPLETED_SCHEMA), job.table("seen", sightings.schema)]
+    complete = CompletionSink(tables[0], KeyedTable(job.output / "revisions", MANIFEST_KEY), 1)
+    queries = [(latch.completion_news(job.log), complete), (sightings, tables[1].append)]
+    for number, (stream, sink) in enumerate(queries):
 
-        def shaky_append(batch, batch_id, table=table):
-            table.append(batch.mapInArrow(fail_on_first_attempt, batch.schema), batch_id)
+        def shaky_sink(batch, batch_id, sink=sink):
+            sink(batch.mapInArrow(fail_on_first_attempt, batch.schema), batch_id)
 
-        job.add(f"query{number}", stream, shaky_append, "update")
+        job.add(f"query{number}", stream, shaky_sink, Mode.CHAINED_UPDATE)
 
     job.run()
 
     records = in_delivery_order(stored_records(awkward_dir))
-    assert rows(tables[0].read()) == bag(event[:1] for event in Replay(records).completions)
+    assert rows(tables[0].read(), "manifest_seq") == bag(
+        event[:1] for event in Replay(records).completions
+    )
     assert rows(tables[1].read()) == bag(
         {(MANIFEST if isinstance(row, Manifest) else ARRIVAL, row.seq) for row in records}
     )
@@ -259,12 +274,119 @@ def test_a_stored_log_that_grew_is_taken_up_where_it_ended(spark, output):
     records = script("x:a,b a a b")
 
     for length in (2, 4):
-        feeds = StoredFeeds(log_of(spark, records[:length]), min_portions=1, final=False)
+        feeds = StoredFeeds(log_of(spark, records[:length]), final=False)
         totals = monitoring.total_instants(feeds, output)
 
     assert rows(totals.read(), "manifest_rows", "arrival_rows", "camera_count") == bag([(1, 3, 2)])
 
 
+def test_rows_added_at_or_before_the_last_receipt_time_are_used(spark, output):
+    records = script("x:a,b y:c a")
+    records += [Arrival(3, at(2), at(0), "b"), Arrival(4, at(-5), at(0), "c")]
+
+    tracking.track_outcomes(StoredFeeds(log_of(spark, records[:3]), final=False), output)
+    completed, reports = tracking.track_outcomes(StoredFeeds(log_of(spark, records)), output)
+
+    assert rows(completed.read(), "cube_id", "run_no") == bag([("x", 2), ("y", 2)])
+    assert not rows(reports.incomplete.read()) and not rows(reports.late.read())
+
+
+def test_after_a_final_run_new_rows_are_used_or_kept_as_late(spark, tmp_path, output):
+    landing = Landing(spark, tmp_path, FileFormat.PARQUET)
+    landing.add(MANIFEST, 0, "x,2,a,b")
+    landing.add(ARRIVAL, 0, "a")
+    tracking.track_completions(landing.feeds(final=True), f"{output}/prompt")
+    tracking.report_expiries(landing.feeds(final=True), f"{output}/expiring")
+
+    os.utime(landing.add(ARRIVAL, 0, "b"), (0, 0))
+    completed = tracking.track_completions(landing.feeds(final=True), f"{output}/prompt")
+    reports = tracking.report_expiries(landing.feeds(final=True), f"{output}/expiring")
+
+    assert rows(completed.read(), "cube_id", "run_no") == bag([("x", 2)])
+    assert rows(reports.late.read(), "camera_id") == bag([("b",)])
+    assert rows(reports.incomplete.read(), "cube_id") == bag([("x",)])
+
+
+def test_the_order_of_files_and_the_pace_do_not_change_the_result(spark, landing, output):
+    for hour in (3, 0, 2, 1):
+        landing.add(MANIFEST, 3600 * hour, "x,1,a", "y,1,b")
+        landing.add(ARRIVAL, 3600 * hour, "a")
+
+    completed, reports = tracking.track_outcomes(
+        landing.feeds(final=True, portion_length=HOUR), output
+    )
+
+    assert by_batch(completed, "ts") == [[at(3600 * hour)] for hour in range(4)]
+    assert rows(reports.incomplete.read(), "cube_id") == bag("yyyy")
+    assert not rows(reports.late.read())
+
+
+def test_no_portion_leaves_state_older_than_the_wait(spark, output):
+    records = [one for minute in range(180) for one in script("x:a a", second=60 * minute)]
+
+    tracking.report_expiries(StoredFeeds(log_of(spark, records), portion_length=HOUR), output)
+
+    for hour in (1, 2):
+        held = state_instants(spark, output, "expiry", batchId=hour)
+        assert held == {at(60 * minute) for minute in range(60 * hour - 26, 60 * hour)}
+
+
+def test_instants_at_and_before_the_epoch_are_joined_and_counted(spark, output):
+    instants = [EPOCH - 700_000 * DAY, EPOCH - 60 * SECOND, EPOCH]
+    records = [Manifest(no, ts, ts, "x", ["a"]) for no, ts in enumerate(instants)]
+    records += [Arrival(no, ts, ts, "a") for no, ts in enumerate(instants)]
+    feeds = StoredFeeds(log_of(spark, records))
+
+    completed, reports = tracking.track_outcomes(feeds, output, Deadline(clock=Clock.EVENT))
+    minutes = monitoring.count_minutes(feeds, f"{output}/minutes")
+    sessions = monitoring.follow_camera_sessions(feeds, f"{output}/sessions")
+
+    assert rows(completed.read(), "ts") == bag(zip(instants))
+    assert not rows(reports.incomplete.read()) and not rows(reports.late.read())
+    assert rows(minutes.read(), "period_start") == bag(zip(instants * 2))
+    assert rows(sessions.read(), "last_ts", "tiles") == bag([(instants[0], 1), (EPOCH, 2)])
+
+
+def test_a_hot_tile_is_spread_and_its_retry_changes_nothing(spark, output):
+    waiting = [Manifest(no, at(0), at(0), f"cube{no}", ["hot", "b"]) for no in range(50_000)]
+    tiles = [Arrival(second, at(second), at(0), "hot") for second in (0, 1)]
+    newcomer = Manifest(50_000, at(2), at(0), "new", ["hot"])
+    feeds = StoredFeeds(log_of(spark, [*waiting, *tiles, newcomer]), portion_length=SECOND)
+
+    status = tracking.track_status(feeds, output)
+
+    written = status.read().groupBy("version", "remaining").count()
+    assert rows(written) == bag([(0, 1, 50_000), (2, 0, 1)])
+    by_branch = states(spark, output, "status")[1].where("key.camera_id = 'hot'")
+    assert by_branch.count() > latch.BRANCHES / 2
+
+
+def test_a_cubes_state_does_not_grow_with_its_revisions(spark, output):
+    lists = [["a"], ["b"], ["b"], ["a", "c"]]
+    records = [Manifest(no, at(no // 400), at(0), "x", lists[no % 4]) for no in range(1200)]
+    records += [Arrival(0, at(0), at(0), "a"), Arrival(1, at(0), at(0), "b")]
+    feeds = StoredFeeds(log_of(spark, records), portion_length=SECOND)
+
+    completed = tracking.track_completions(feeds, output)
+
+    columns = ("manifest_seq", "ts", "cube_id", "cameras", "trigger_camera_id", "emission_no")
+    assert rows(completed.read(), *columns) == bag(Replay(records).completions)
+    saved = [state.select(F.to_json("value")) for state in states(spark, output, "completed")]
+    assert sum(len(value) for state in saved for (value,) in state.collect()) < 2500
+    assert KeyedTable(Folder(spark, output) / "work/revisions", MANIFEST_KEY).read().count() == 1
+
+
+def test_unwatched_cubes_leave_no_state_but_move_the_clock(spark, output):
+    records = script("x:a,b y:a a") + script("y:a a", second=WAIT_S + 1)
+    feeds = StoredFeeds(log_of(spark, records), final=False)
+    watchlist = spark.createDataFrame([("x",), ("x",), (None,)], "cube_id string")
+
+    reports = tracking.report_expiries(feeds, output, Deadline(clock=Clock.EVENT), cubes=watchlist)
+
+    assert rows(reports.incomplete.read(), "cube_id") == bag([("x",)])
+    assert not rows(tracking.open_manifests(spark, output))
+
+
 def test_a_completion_is_appended_in_the_batch_that_causes_it(spark, output):
     log = log_of(spark, script("x:a a x:a,b x:a b x:a,b"))
 
@@ -292,7 +414,7 @@ def test_a_ts_far_in_the_future_does_not_move_the_receipt_clock(spark, output):
 
 
 def test_on_event_time_only_truly_late_rows_are_left_out(spark, awkward_dir, output):
-    feeds = StoredFeeds(read_log(spark, awkward_dir), min_portions=12)
+    feeds = StoredFeeds(read_log(spark, awkward_dir), portion_length=3 * HOUR)
 
     reports = tracking.report_expiries(feeds, output, Deadline(clock=Clock.EVENT))
 
@@ -358,7 +480,7 @@ def test_ingestion_picks_up_later_files_and_stores_each_line_once(landing, outpu
     landing.add(ARRIVAL, 0, "b", "")
     landing.add(ARRIVAL, 0, "a")
 
-    tables = ingest.ingest_feeds(landing.feeds(files_per_batch=1), output)
+    tables = ingest.ingest_feeds(landing.feeds(), output, files_per_batch=1)
 
     assert sorted(by_batch(tables["arrivals"], "camera_id")) == [["a"], ["a"], ["b"]]
     assert len(rows(tables["arrivals"].read(), "seq")) == 3
@@ -382,7 +504,7 @@ def test_a_batch_that_is_processed_again_leaves_the_status_table_as_it_was(
 ):
     feeds = StoredFeeds(log_of(spark, script("x:a,b a b")), portion_length=SECOND)
 
-    with dying_after(monkeypatch, "/status/changes=1"):
+    with dying_after(monkeypatch, "/status/version=1"):
         tracking.track_status(feeds, output)
     status = tracking.track_status(feeds, output)
 
@@ -419,7 +541,7 @@ def test_a_tile_is_passed_on_at_once_and_forgotten_at_its_deadline(spark, output
 
     tiles = monitoring.pass_tiles_once(feeds, output)
 
-    assert rows(tiles.folder.read(), "batch", "camera_id") == bag([(0, "a"), (2, "b"), (3, "c")])
+    assert rows(tiles.folder.read(), "batch", "camera_id") == bag([(1, "a"), (3, "b"), (4, "c")])
     assert state_instants(spark, output, "tiles") == {at(WAIT_S + 1)}
 
 
@@ -463,7 +585,7 @@ def test_a_negative_delay_is_rejected(spark, output):
 def test_a_job_leaves_the_session_as_it_found_it(spark, output):
     before = spark.conf.getAll
 
-    monitoring.total_instants(StoredFeeds(log_of(spark, script("x:a")), min_portions=1), output)
+    monitoring.total_instants(StoredFeeds(log_of(spark, script("x:a"))), output)
 
     assert spark.conf.getAll == before
     assert not spark.streams.active
