@@ -124,7 +124,7 @@ def with_repeats(
         .groupBy(*KEY)
         .agg(F.collect_list(F.array("start", "end")).alias("repeats"))
     )
-    return attach(keyed(docs, "doc_id", data), materialize(repeats), KEY).select(
+    return look_up(keyed(docs, "doc_id", data), materialize(repeats), KEY, "left").select(
         "doc_id", "data", F.coalesce("repeats", F.array()).alias("repeats")
     )
 
@@ -221,5 +221,5 @@ def _pieces(texts: DataFrame, routes: DataFrame, windows: Windows, anchor_length
                 shard, leads = int(shards[route[run]]), bool(is_reference[route[run]])
                 yield shard, leads, doc, text_hash, start + firsts[run], text
 
-    routed = attach(texts, routes, PLACE, "inner").select(*PLACE, "data", "routes")
+    routed = look_up(texts, routes, PLACE).select(*PLACE, "data", "routes")
     return map_rows(routed, cut_pieces, PIECE_SCHEMA)
