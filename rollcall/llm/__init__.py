@@ -11,10 +11,3 @@ columns, whatever their names. Unless an operator says otherwise:
 
 Nothing outside this package depends on it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,10 +17,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.tables import KEY, Rows, keyed, map_rows, text_test, whole_text
+from rollcall.llm.tables import KEY, keyed, text_test, whole_text
 from rollcall.llm.tiling import greedy_tiles, karp_rabin
+from rollcall.operators.rowwise import Rows, map_rows
 from rollcall.operators.skew import look_up
 from rollcall.sources.scratch import materialize
+from rollcall.sources.tables import no_rows
 
 LETTERS = re.compile(r"\w+")
 BLOCK_CHARS = 8 << 20
@@ -111,7 +113,7 @@ def flag_contaminated(
     repeated rows count once. Null and empty texts, on either side, match nothing.
     """
     texts = keyed(docs, whole_text().alias("text"))
-    leaks = docs.sparkSession.read.schema(LEAK_SCHEMA).parquet()
+    leaks = no_rows(docs.sparkSession, LEAK_SCHEMA)
     for items in _blocks(benchmark, block_chars):
         leaks = leaks.union(materialize(_leaks(texts, SeedIndex(items, rule))))
 

@@ -7,7 +7,7 @@ tokens keep their order and hang together with markup. The valid classes are nes
 template, and what fills the slots between them is the content.
 
 Vectors are never built: a sum of hashes stands for each, so a host of any size is aggregated in
-parallel. Only a host's frequent tokens come together, and their number does not grow with its pages.
+parallel. Only a host's frequent tokens come together, and more pages do not make them more.
 """
 
 from collections import Counter, defaultdict
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.markup import read_page
 from rollcall.llm.page_templates import Template, Token, article_text, nest, page_tokens
-from rollcall.llm.tables import Rows, attach, map_rows
+from rollcall.llm.tables import attach
+from rollcall.operators.rowwise import Rows, map_rows
 from rollcall.sources.scratch import materialize, materialized
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
@@ -31,8 +32,9 @@ MAX_SHARE_OF_SLOT = 1 / 3
 MAX_SHARE_OF_PAGE = 0.9
 
 FIGURES = (*Token._fields[3:], "slot_prose", "page_prose")
-TOKEN_SCHEMA = "host string, page long, rank int, token long, parent long, tag string, " + ", ".join(
-    f"{name} long" for name in FIGURES
+FIGURE_SCHEMA = ", ".join(f"{name} long" for name in FIGURES)
+TOKEN_SCHEMA = (
+    f"host string, page long, rank int, token long, parent long, tag string, {FIGURE_SCHEMA}"
 )
 TEMPLATE_SCHEMA = (
     "host string, body long, "
@@ -108,7 +110,7 @@ def _occurrences(pages: DataFrame) -> DataFrame:
 
 
 def _frequent_tokens(occurrences: DataFrame) -> DataFrame:
-    """The tokens on enough of their host's ``pages``, with a hash of their occurrence ``vector``."""
+    """The tokens on enough of a host's ``pages``, with a hash of their occurrence ``vector``."""
     host_sizes = occurrences.where(F.col("token") == 0).groupBy("host").count()
     shared = (
         occurrences.groupBy("host", *Token._fields[:3])

@@ -26,7 +26,7 @@ def syndromes(words: np.ndarray) -> np.ndarray:
 
 
 def _error_patterns() -> np.ndarray:
-    """For each syndrome, the ways to a nearby codeword: the shortest first, and again as padding."""
+    """For each syndrome, the ways to a nearby codeword: the shortest first, and as padding."""
     errors = [
         sum(1 << bit for bit in bits)
         for weight in range(NEARBY_DISTANCE + 1)

@@ -85,7 +85,9 @@ NOTICE_TEMPLATES = (
         "software and associated documentation files",
     ),
     Template("mpl-2.0", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
-    Template("unlicense", "This is [free and unencumbered software] released into the public domain"),
+    Template(
+        "unlicense", "This is [free and unencumbered software] released into the public domain"
+    ),
 )
 
 TEMPLATES = BASE_TEMPLATES + NOTICE_TEMPLATES

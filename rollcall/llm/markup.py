@@ -52,6 +52,7 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z]*\d+[a-z])|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+MIN_LINK_SHARE = 2 / 3
 
 
 @dataclass(eq=False, slots=True)
@@ -84,7 +85,7 @@ class Block(NamedTuple):
 
 @dataclass
 class Page:
-    """A page's block-level elements and its blocks, in one list in page order, without furniture."""
+    """A page's block-level elements and its blocks, in page order and without furniture."""
 
     root: Element
     parts: list[Element | Block] = field(default_factory=list)
@@ -175,7 +176,8 @@ class _Reader:
     def _end_block(self) -> None:
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
-                self.parts.append(Block(self.current.holder, text, 3 * self.link_chars > 2 * len(text)))
+                is_link = self.link_chars > MIN_LINK_SHARE * len(text)
+                self.parts.append(Block(self.current.holder, text, is_link))
             self.pending, self.link_chars = [], 0
 
 
@@ -187,9 +189,10 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
 
     element = Element(tag, parent.path, parent, parent.holder, parent.in_link or tag == "a")
     element.in_article = parent.in_article or tag in ("article", "main")
-    is_header = tag == "header" or (tag not in HEADINGS and not HEADER_WORDS.isdisjoint(words))
+    hints = set() if tag in HEADINGS else words
+    is_header = tag == "header" or not HEADER_WORDS.isdisjoint(hints)
     element.in_header = parent.in_header or is_header
-    element.suspect = tag == "form" or (tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words))
+    element.suspect = tag == "form" or not FURNITURE_WORDS.isdisjoint(hints)
     element.hidden = (
         parent.hidden
         or tag in FURNITURE_TAGS

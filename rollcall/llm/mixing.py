@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.tables import WORD, attach, whole_row, whole_text, with_text
-from rollcall.operators.skew import scan, sum_before
+from rollcall.operators.skew import scan, scan_in_ranges, sum_before
 from rollcall.sources.scratch import materialize
 
 WORD_END = r"(?<=\S)(?=\s)"
@@ -22,7 +22,7 @@ WORD_END = r"(?<=\S)(?=\s)"
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has ``volume`` times the words of the corpus, and no source over ``max_epochs`` times.
+    """The mix has ``volume`` times the corpus's words, and no source over ``max_epochs`` times.
 
     ``range_rows`` is how many documents of a source one task sorts; it does not change the result.
     """
@@ -35,14 +35,8 @@ class Recipe:
 
 def weights_in_turn(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources the weights of ``cycle`` in turn, in order of code points and null last."""
-    sources = (
-        docs.select("source")
-        .distinct()
-        .withColumn("source_key", _source_key())
-        .repartitionByRange("source_key")
-        .withColumn("range_no", F.spark_partition_id())
-    )
-    ranked = scan(sources, [], ["source_key"], F.col("range_no"), rank=sum_before(F.lit(1)))
+    sources = docs.select("source").distinct().withColumn("source_key", _source_key())
+    ranked = scan_in_ranges(sources, [], ["source_key"], rank=sum_before(F.lit(1)))
     weight = F.get(F.lit(list(cycle)), (F.col("rank") % len(cycle)).cast("int"))
     return ranked.select("source", weight.alias("weight"))
 

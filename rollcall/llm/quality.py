@@ -14,15 +14,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.tables import Rows, map_rows, whole_text
+from rollcall.llm.tables import whole_text
+from rollcall.operators.rowwise import Rows, map_rows
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 # A length in bytes, with the least and the greatest ratio allowed there. They leave a margin around
-# alphabetic prose at level 3, and lie below the ratio of random Base64 at every length.
+# alphabetic prose at level 3, and from 256 bytes on they lie below the ratio of random Base64.
 PROSE_LIMITS = (
+    (1, 0.45, 10.0),
     (32, 0.45, 1.40),
     (128, 0.38, 1.02),
     (256, 0.33, 0.90),

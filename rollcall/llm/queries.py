@@ -89,7 +89,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document for a mix of 150%, with sources weighing 5, 2, 1 in turn."""
+    """The words that a mix of 150% takes from each document, if sources weigh 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir)
     return plan_mix(docs, weights_in_turn(docs, SOURCE_WEIGHTS))
 

@@ -16,6 +16,7 @@ cost another pass, but cannot change the result.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, groupby, repeat
@@ -26,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.sequences import gram_hashes, runs, sliding_minima
-from rollcall.llm.tables import KEY, Rows, attach, keyed, map_rows, whole_text
+from rollcall.llm.tables import KEY, attach, keyed, whole_text
+from rollcall.operators.rowwise import Rows, map_rows
 from rollcall.operators.skew import look_up
 from rollcall.sources.scratch import materialize, materialized
 
@@ -105,26 +107,29 @@ def with_repeats(
     reference open. Repeats are pairs of a start and an end, in units; they may overlap.
     """
     data = whole_text().cast("binary").alias("data")
-    texts = _blocks(keyed(docs, F.lit(0).alias("start"), data), windows, sharding.block_windows)
-    found = []
-    for anchor_length in chain(windows.anchor_lengths, repeat(windows.length)):
-        with materialized(_anchors(texts, windows, anchor_length)) as anchors:
-            routes = materialize(_routes(anchors))
-        with materialized(_pieces(texts, routes, windows, anchor_length)) as pieces:
-            verdicts = materialize(judge(pieces))
-        found.append(verdicts.where(F.col("end").isNotNull()))
-        texts = verdicts.where(F.col("end").isNull()).drop("end")
-        if texts.isEmpty():
-            break
-
-    repeats = (
-        reduce(DataFrame.union, found)
-        .groupBy(*PLACE)
-        .agg(F.max("end").alias("end"))
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.array("start", "end")).alias("repeats"))
-    )
-    return look_up(keyed(docs, "doc_id", data), materialize(repeats), KEY, "left").select(
+    whole_texts = keyed(docs, F.lit(0).alias("start"), data)
+    is_long = F.octet_length("data") > sharding.block_windows
+    with ExitStack() as stored:
+        blocks = _blocks(whole_texts.where(is_long), windows, sharding.block_windows)
+        texts = whole_texts.where(~is_long).union(stored.enter_context(materialized(blocks)))
+        found = []
+        for anchor_length in chain(windows.anchor_lengths, repeat(windows.length)):
+            with materialized(_anchors(texts, windows, anchor_length)) as anchors:
+                routes = stored.enter_context(materialized(_routes(anchors)))
+            with materialized(_pieces(texts, routes, windows, anchor_length)) as pieces:
+                verdicts = stored.enter_context(materialized(judge(pieces)))
+            found.append(verdicts.where(F.col("end").isNotNull()))
+            texts = verdicts.where(F.col("end").isNull()).drop("end")
+            if texts.isEmpty():
+                break
+        repeats = materialize(
+            reduce(DataFrame.union, found)
+            .groupBy(*PLACE)
+            .agg(F.max("end").alias("end"))
+            .groupBy(*KEY)
+            .agg(F.collect_list(F.array("start", "end")).alias("repeats"))
+        )
+    return look_up(keyed(docs, "doc_id", data), repeats, KEY, "left").select(
         "doc_id", "data", F.coalesce("repeats", F.array()).alias("repeats")
     )
 
@@ -160,7 +165,7 @@ def map_lanes(
 
 
 def _blocks(texts: DataFrame, windows: Windows, block_windows: int) -> DataFrame:
-    """Cut long texts into blocks that overlap just enough for each window to lie in one."""
+    """Cut texts into blocks that overlap just enough for each window to lie in one."""
 
     def cut_blocks(rows: Rows) -> Rows:
         for doc, text_hash, _, data in rows:
@@ -168,9 +173,7 @@ def _blocks(texts: DataFrame, windows: Windows, block_windows: int) -> DataFrame
             for start in range(0, len(units) - windows.length + 1, block_windows):
                 yield doc, text_hash, start, windows.text(units, start, start + block_windows)
 
-    is_long = F.octet_length("data") > block_windows
-    blocks = map_rows(texts.where(is_long), cut_blocks, f"{PLACE_SCHEMA}, data binary")
-    return texts.where(~is_long).union(materialize(blocks))
+    return map_rows(texts, cut_blocks, f"{PLACE_SCHEMA}, data binary")
 
 
 def _anchors(texts: DataFrame, windows: Windows, anchor_length: int) -> DataFrame:

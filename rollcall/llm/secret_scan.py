@@ -147,7 +147,7 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _matches(rule: Rule) -> Column:
-    """The length of each match and of the gap before it; null unless the rule is due and matches."""
+    """The lengths of each match and the gap before it; null unless the rule is due and matches."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),

@@ -20,12 +20,13 @@ from itertools import permutations, product
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.golay import fuzzy_keys
-from rollcall.llm.tables import KEY, Rows, keyed, map_rows, whole_row, whole_text
+from rollcall.llm.tables import KEY, keyed, whole_row, whole_text
 from rollcall.operators.components import connected_components, with_component
+from rollcall.operators.rowwise import Rows, map_rows
 from rollcall.operators.skew import look_up
 from rollcall.sources.scratch import materialize
 
@@ -89,7 +90,9 @@ def simhash(data: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def close_links(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket_size: int = MAX_BUCKET_SIZE
+    fingerprints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    max_bucket_size: int = MAX_BUCKET_SIZE,
 ) -> DataFrame:
     """Edges ``(node, neighbour)`` that connect distinct fingerprints just as all close pairs do."""
     if not 0 <= max_distance <= MAX_DISTANCE:
@@ -188,8 +191,9 @@ def _split(entries: DataFrame) -> DataFrame:
     """
     parts = MAX_DISTANCE + 1
 
-    def deal_bit(masks, bit):
-        value = F.col("varying").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    def deal_bit(masks: Column, bit_no: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit_no)
+        value = F.col("varying").bitwiseAND(bit)
         dealt = F.array_append(F.slice(masks, 2, parts - 1), masks[0].bitwiseOR(value))
         return F.when(value == 0, masks).otherwise(dealt)
 

@@ -16,7 +16,8 @@ judged AS (
     FROM windows
 ),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
@@ -34,7 +35,8 @@ WITH texts AS (
 ),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS run
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS run
     FROM placed
     WINDOW along AS (PARTITION BY doc_id ORDER BY place)
 ),

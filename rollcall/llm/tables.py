@@ -1,12 +1,10 @@
-"""What the corpus operators share: document keys, joins back to documents, and work on rows."""
+"""What the corpus operators share: document keys, and joins and filters that move no text."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from rollcall.operators.skew import look_up
 
@@ -15,10 +13,6 @@ KEY = ("doc", "text_hash")
 GREATEST_ID = 2**63 - 1
 MAX_BROADCAST_BYTES = 8 << 20
 ROW_OVERHEAD_BYTES = 64
-BATCH_ROWS = 1024
-BATCH_BYTES = 8 << 20
-
-Rows = Iterable[tuple]
 
 
 def whole_text() -> Column:
@@ -58,20 +52,6 @@ def attach(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "le
     return look_up(rows, stored, on, how)
 
 
-def map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: str) -> DataFrame:
-    """Stream each partition through ``work`` as tuples, in Arrow batches of a bounded size."""
-    spark_schema = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(spark_schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in _batches(work(_tuples(batches))):
-            columns = zip(zip(*results), arrow_schema.types)
-            yield pa.record_batch([pa.array(*column) for column in columns], schema=arrow_schema)
-
-    run.__name__ = work.__name__
-    return rows.mapInArrow(run, spark_schema)
-
-
 def text_test(test: Callable[[str], bool]) -> Column:
     """Whether each row's text passes a test in Python, so that rows are filtered where they lie."""
 
@@ -80,22 +60,3 @@ def text_test(test: Callable[[str], bool]) -> Column:
 
     run.__name__ = test.__name__
     return F.arrow_udf(run, "boolean")(whole_text())
-
-
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Rows:
-    for batch in batches:
-        for first in range(0, batch.num_rows, BATCH_ROWS):
-            part = batch.slice(first, BATCH_ROWS)
-            yield from zip(*(column.to_pylist() for column in part.columns))
-
-
-def _batches(rows: Rows) -> Iterator[list[tuple]]:
-    batch, size = [], 0
-    for row in rows:
-        batch.append(row)
-        size += sum(len(value) for value in row if hasattr(value, "__len__"))
-        if len(batch) == BATCH_ROWS or size >= BATCH_BYTES:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch

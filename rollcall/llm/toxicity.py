@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.ordinal import SparseRows, fit_ordinal, sigmoid
 from rollcall.llm.sequences import word_hashes
-from rollcall.llm.tables import Rows, keyed, map_rows, text_test, whole_text
+from rollcall.llm.tables import keyed, text_test, whole_text
+from rollcall.operators.rowwise import Rows, map_rows
 from rollcall.sources.scratch import materialize, materialized
 
 LETTERS = re.compile(r"\w+")
@@ -60,7 +61,7 @@ class Examples:
     grades: np.ndarray
 
     def fit(self) -> SeverityModel:
-        """The model of these examples. Without both clean and toxic ones, it finds all text clean."""
+        """The model of these examples. Without both clean and toxic ones, all text is clean."""
         grades, levels = np.unique(self.grades, return_inverse=True)
         if len(grades) < 2 or grades[0] > 0:
             return SeverityModel(self.features[:0], np.zeros(0), np.zeros(0), np.zeros(1, int))

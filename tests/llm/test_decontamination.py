@@ -99,12 +99,16 @@ def test_empty_tables(spark, items):
 
 def test_the_query_equals_tiling_every_pair(spark, small_dir):
     def words(table, key):
-        return [(id_, re.findall(r"\w+", text.casefold())) for id_, text in stored(small_dir, table, key, "text")]
+        texts = stored(small_dir, table, key, "text")
+        return [(number, re.findall(r"\w+", text.casefold())) for number, text in texts]
 
     expected, items = [], sorted(words("benchmark", "item_id"))
     for doc_id, text in words("documents", "doc_id"):
-        covered = [(id_, len(item), sum(t[2] for t in tiles_by_hand(item, text, 4))) for id_, item in items]
-        leaks = {id_: found / size for id_, size, found in covered if found >= max(10, size / 2)}
+        leaks = {}
+        for item_id, item in items:
+            covered = sum(length for *_, length in tiles_by_hand(item, text, 4))
+            if covered >= max(10, len(item) / 2):
+                leaks[item_id] = covered / len(item)
         best = max(leaks.values(), default=0)
         expected.append((doc_id, bool(leaks), best, ",".join(map(str, leaks))))
 

@@ -88,7 +88,8 @@ def test_the_mix_holds_the_words_that_the_plan_takes(spark):
 
 def test_a_source_without_a_weight_is_left_out_and_none_exceeds_its_epochs(spark):
     docs = documents(spark, [(1, "a b", "wanted"), (2, "c d e f", "unlisted"), (3, "g", "muted")])
-    weights = spark.createDataFrame([("wanted", 1), ("muted", -1), ("absent", 9)], ["source", "weight"])
+    stated = [("wanted", 1), ("muted", -1), ("absent", 9)]
+    weights = spark.createDataFrame(stated, ["source", "weight"])
 
     assert rows(plan_mix(docs, weights), "doc_id", "taken") == bag([(1, 4), (2, 0), (3, 0)])
 

@@ -69,7 +69,8 @@ def test_odd_rows_and_empty_tables(spark):
 
 
 def test_the_query_equals_its_sql_and_keeps_good_documents(spark, medium_dir):
-    good = {doc_id for doc_id, quality in stored(medium_dir, "labels", "doc_id", "quality") if quality}
+    labels = stored(medium_dir, "labels", "doc_id", "quality")
+    good = {doc_id for doc_id, quality in labels if quality}
     expected = over_documents(medium_dir, TEXT_COUNTS_SQL)
 
     found = queries.text_quality(spark, medium_dir).toArrow()

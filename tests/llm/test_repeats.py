@@ -40,7 +40,7 @@ def bytes_by_hand(records, length):
 
 def words_by_hand(records, length):
     seen, results = set(), {}
-    for doc_id, text in sorted(set(records), key=lambda record: (record[0] is None, record[0] or 0)):
+    for doc_id, text in sorted(set(records), key=lambda one: (one[0] is None, one[0] or 0)):
         words, gone = (text or "").encode().split(), set()
         for start in range(len(words) - length + 1):
             window = tuple(words[start : start + length])

@@ -17,8 +17,8 @@ from tests.support import bag, rows
 def fingerprint_by_hand(text):
     lowered = "".join(char.lower() if "A" <= char <= "Z" else char for char in text or "")
     words = lowered.encode().split()
-    shingles = [words[start : start + 3] for start in range(len(words) - 2)] or [words][: len(words)]
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
+    shingles = [words[start : start + 3] for start in range(len(words) - 2)] or [words]
+    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles if shingle]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
@@ -94,7 +94,8 @@ def test_every_way_of_differing_in_three_bits_is_found(spark):
 def test_a_dense_cluster_is_linked_as_by_all_pairs(spark, distance, bucket_size):
     draw = random.Random(2)
     centre, unsteady = draw.getrandbits(64), draw.sample(range(64), 26)
-    prints = {signed(centre ^ sum(1 << bit for bit in draw.sample(unsteady, 5))) for _ in range(700)}
+    errors = [sum(1 << bit for bit in draw.sample(unsteady, 5)) for _ in range(700)]
+    prints = {signed(centre ^ error) for error in errors}
     prints |= {value ^ 1 << 9 for value in list(prints)[:50]}
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
 

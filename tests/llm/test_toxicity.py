@@ -1,5 +1,7 @@
 """The ordinal model recovers known parameters, and grades documents that it was not fitted on."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -26,7 +28,8 @@ def test_gradients_equal_finite_differences():
 
     def loss(point):
         bounds, scores = np.r_[-np.inf, point[4:], np.inf], point[:4]
-        return -np.log(sigmoid(bounds[levels + 1] - scores) - sigmoid(bounds[levels] - scores)).sum()
+        chances = sigmoid(bounds[levels + 1] - scores) - sigmoid(bounds[levels] - scores)
+        return -np.log(chances).sum()
 
     expected = [(loss(values + step) - loss(values - step)) / 2e-6 for step in 1e-6 * np.eye(7)]
     assert np.concatenate(loss_gradients(values[:4], values[4:], levels)) == pytest.approx(expected)
@@ -87,8 +90,8 @@ def test_without_both_clean_and_toxic_examples_nothing_is_toxic(spark, size, lab
     assert rows(score_toxicity(docs, model)) == bag((doc, 0, 0, 0, False) for doc in range(size))
 
 
-def test_held_out_accuracy(spark, medium_dir):
-    data_dir = medium_dir.removesuffix("sf0.01") + "sf0.1"
+def test_held_out_accuracy(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs = queries.read_table(spark, data_dir)
     flags = queries.read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
     held_out = "pmod(xxhash64(text), 4) = 0"
