@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from rollcall.llm.markup import HEADINGS, Block, Element, Page, token_of
@@ -198,10 +199,11 @@ def _container(lineage: list[Token], children: dict[int | None, list[Token]]) ->
     for slot in lineage:
         if slot.tag == "article":
             return slot.token
-    for slot, *above in (lineage[step : step + 2] for step in range(len(lineage))):
+    for slot, outer in pairwise(lineage):
         has_headline = any(child.tag == "h1" for child in children[slot.token])
-        repeats = slot.surplus or any(outer.surplus for outer in above)
-        if slot.tag in CONTAINERS and (has_headline or not repeats):
+        is_layout_cell = slot.tag == "td" and slot is not lineage[0]
+        repeats = slot.surplus or outer.surplus
+        if slot.tag in CONTAINERS and (has_headline or is_layout_cell or not repeats):
             return slot.token
     return 0
 
