@@ -17,7 +17,7 @@ from rollcall.sources.scratch import ScratchFolder, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled documents rejects. Without labels to learn from, all stay."""
+    """Drop what a model of the labelled documents rejects. Without labels, all stay."""
     return drop_toxic(docs, severity_model(docs, sf_dir))
 
 
@@ -32,7 +32,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. All rows stay, and those without secrets as they are."""
+    """Replace every secret by a placeholder. All rows stay; those without one are unchanged."""
     return redact_secrets(docs, Ledger(ScratchFolder(spark)))
 
 
