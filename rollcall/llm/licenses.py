@@ -20,6 +20,8 @@ from rollcall.operators.skew import look_up
 from rollcall.sources.scratch import materialize
 
 RARE_WORDS = 6
+# A word with less than this share of its template's highest IDF is too common to be posted.
+MIN_RARITY = 0.25
 MIN_SCORE = 0.5
 
 
@@ -75,7 +77,9 @@ def _postings(template_no: int, template: Template, idf: Mapping[str, float]) ->
         return sorted(offsets, key=lambda offset: -idf[words[offset]])
 
     carriers = {by_rarity(phrase)[0]: phrase for phrase in phrases}
-    posted = sorted({*by_rarity(range(len(words)))[:RARE_WORDS], *carriers})
+    rarest = by_rarity(range(len(words)))[:RARE_WORDS]
+    least_idf = MIN_RARITY * idf[words[rarest[0]]]
+    posted = sorted({*(offset for offset in rarest if idf[words[offset]] >= least_idf), *carriers})
     # Whole numbers add up alike in any order.
     weights = {offset: math.ceil(1000 * idf[words[offset]]) for offset in posted}
     for offset in posted:
