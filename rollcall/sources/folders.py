@@ -51,6 +51,10 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def set_modified(self, epoch_ms: int) -> None:
+        """Set the time at which this file counts as written."""
+        self._file_system.setTimes(self._location, epoch_ms, -1)
+
     @contextmanager
     def draft(self) -> Iterator[Folder]:
         """Give a hidden sibling to write into, which becomes this folder if the block succeeds."""

@@ -1,6 +1,7 @@
 """Tables whose files give a total order when they are read by name."""
 
 import re
+import time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +22,16 @@ def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def name_in_order(written: Folder) -> None:
-    """Give newly written files numbers of a fixed width. Spark's own outgrow theirs at 100,000."""
+    """Give newly written files numbers of a fixed width. Spark's own outgrow theirs at 100,000.
+
+    They also get one time of writing, so that readers who go by that keep their order too.
+    """
+    now_ms = time.time_ns() // 1_000_000
     for name in written.names("part-*"):
         range_no, file_no, extension = PART_NAME.fullmatch(name).groups()
-        (written / name).move_to(written / f"part-{int(range_no):010}-{int(file_no):07}{extension}")
+        renamed = written / f"part-{int(range_no):010}-{int(file_no):07}{extension}"
+        (written / name).move_to(renamed)
+        renamed.set_modified(now_ms)
 
 
 def read_numbered(table: Folder) -> DataFrame:
