@@ -27,7 +27,7 @@ from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
 from rollcall.sources.tables import AppendTable, KeyedTable, days_of
 from rollcall.streaming import expiry, latch
-from rollcall.streaming.completions import COMPLETED_SCHEMA, CompletionSink
+from rollcall.streaming.completions import COMPLETED_SCHEMA, CompletionWriter
 from rollcall.streaming.deadline import Deadline
 from rollcall.streaming.intake import Feeds, StoredFeeds, WatchedFeeds
 from rollcall.streaming.job import StreamJob, checkpoint_of
@@ -122,8 +122,9 @@ def open_manifests(spark: SparkSession, output: str, wait: timedelta = DEFAULT_W
 def track_status(feeds: Feeds, output: str) -> KeyedTable:
     """Keep the table ``status`` up to date with every manifest's remaining count and status."""
     job = StreamJob(feeds, output)
-    status = KeyedTable(job.output / "status", MANIFEST_KEY)
-    job.add("status", latch.status_updates(job.log), status.upsert, Mode.CHAINED_UPDATE)
+    updates = latch.status_updates(job.log)
+    status = KeyedTable(job.output / "status", MANIFEST_KEY, updates.schema)
+    job.add("status", updates, status.upsert, Mode.CHAINED_UPDATE)
     job.run()
     return status
 
@@ -193,10 +194,10 @@ def work_off_backlog(log: DataFrame, output: str, portion: timedelta = DAY) -> A
 def add_completions(job: StreamJob, branches: int = latch.BRANCHES) -> AppendTable:
     """Let a job append each completion to its table ``completed`` as it happens."""
     completed = job.table("completed", COMPLETED_SCHEMA)
-    revisions = KeyedTable(job.output / "work" / "revisions", MANIFEST_KEY)
     news = latch.completion_news(job.log, job.deadline, branches)
-    sink = CompletionSink(completed, revisions, job.run_no)
-    job.add("completed", news, sink, Mode.CHAINED_UPDATE)
+    writer = CompletionWriter(completed, job.output / "work", news.schema, job.run_no)
+    job.add("completed", news, writer.news.append, Mode.CHAINED_UPDATE)
+    job.add_follow_up(writer.write_pending)
     return completed
 
 

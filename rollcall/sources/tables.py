@@ -55,11 +55,13 @@ class KeyedTable:
     """A table with one row per key, partitioned by the UTC day of ``ts``, which is part of the key.
 
     A day is stored as its first rows and the rows that changed since. An update writes only its own
-    rows. When a day has been changed ``compact_after`` times, that day alone is written anew.
+    rows. When a day has been changed ``compact_after`` times, that day alone is written anew. With
+    a ``schema``, the table reads as an empty one until its first update.
     """
 
     folder: Folder
     key: Sequence[str]
+    schema: StructType | None = None
     compact_after: int = 32
 
     @property
@@ -79,7 +81,7 @@ class KeyedTable:
             _drain(rows)
             return
         name = f"version={version}"
-        stamped = rows.withColumn("version", F.lit(version).cast("long"))
+        stamped = _stamped(rows, version)
         parts = self._contents()[1] if stored >= 0 else {}
         with (self.folder / name).draft() as draft:
             changed = _write_by_day(stamped, draft / "changes")
@@ -100,6 +102,8 @@ class KeyedTable:
 
         With ``days``, as :func:`days_of` gives them, no file of another day is opened.
         """
+        if self.schema and not self.exists():
+            return _stamped(no_rows(self.folder.spark, self.schema), -1)
         schema, parts = self._contents()
         wanted = (names for day, names in parts.items() if days is None or day in days)
         return self._merge(schema, [[self.folder / name for name in names] for names in wanted])
@@ -146,6 +150,10 @@ def on_days(days: Collection[int]) -> Column:
     return in_span & period_no("ts", DAY).isin(list(days))
 
 
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    return rows.withColumn("version", F.lit(version).cast("long"))
+
+
 def _write_by_day(rows: DataFrame, folder: Folder) -> list[int]:
     dated = rows.withColumn("day", period_no("ts", DAY))
     dated.write.partitionBy("day").parquet(folder.path)

@@ -8,17 +8,19 @@ the cube are streamed past that row, and then forgotten.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.operators.rowwise import Rows, map_rows
 from rollcall.operators.skew import look_up
 from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY
+from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
 from rollcall.sources.tables import AppendTable, KeyedTable, days_of
 
@@ -26,15 +28,15 @@ COMPLETED_SCHEMA = """
     manifest_seq bigint, ts timestamp, cube_id string, cameras array<string>, required bigint,
     trigger_camera_id string, last_tile_at timestamp, emission_no int, run_no int"""
 VERSION_SCHEMA = """
-    ts timestamp, cube_id string, received_at timestamp, seq bigint, cameras array<string>,
-    was_met boolean, emission_no int, last_tile_at timestamp, trigger_camera_id string,
+    ts bigint, cube_id string, received_at bigint, seq bigint, cameras array<string>,
+    was_met boolean, emission_no int, last_tile_at bigint, trigger_camera_id string,
     in_force boolean"""
 
 
 class Version(NamedTuple):
     """A list from its first delivery on, and the completions of its cube so far."""
 
-    received_at: datetime
+    received_at: int
     seq: int
     cameras: list[str]
     was_met: bool
@@ -42,7 +44,7 @@ class Version(NamedTuple):
 
 
 @dataclass(frozen=True)
-class CompletionSink:
+class CompletionWriter:
     """Appends a row for each version of a manifest, when it first has all its tiles while in force.
 
     ``emission_no`` counts a cube's completions at an instant. Deliveries count in the order of
@@ -51,22 +53,40 @@ class CompletionSink:
     """
 
     completed: AppendTable
-    revisions: KeyedTable
+    work: Folder
+    news_schema: StructType
     run_no: int
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Take one micro-batch of ``latch.completion_news``."""
-        with materialized(batch, self.completed.folder.spark) as news:
-            unrevised = news.where(~F.col("revised")).withColumn("emission_no", F.lit(1))
-            days = days_of(news.where("revised"))
-            if not days:
-                self.completed.append(self._completions(unrevised), batch_id)
-                return
-            with materialized(self._follow_revisions(news, days)) as versions:
-                completions = self._completions(versions.where(~F.col("in_force")))
-                self.completed.append(self._completions(unrevised).union(completions), batch_id)
-                in_force = versions.where("in_force").select(*MANIFEST_KEY, *Version._fields)
-                self.revisions.upsert(in_force, batch_id)
+    @property
+    def revisions(self) -> KeyedTable:
+        """The version in force of each cube that has been revised."""
+        return KeyedTable(self.work / "revisions", MANIFEST_KEY)
+
+    @property
+    def news(self) -> AppendTable:
+        """Where the join leaves each micro-batch of ``latch.completion_news``, to go on at once."""
+        return AppendTable(self.work / "news", self.news_schema)
+
+    def write_pending(self) -> None:
+        """Append the completions of the stored micro-batches, each once and in order."""
+        pending, done = self.news, self.work / "old_news"
+        for batch_id in pending.folder.numbers("batch"):
+            self._write(pending.read(batch_id), batch_id)
+            done.create()
+            (pending.folder / f"batch={batch_id}").move_to(done / uuid4().hex)
+
+    def _write(self, news: DataFrame, batch_id: int) -> None:
+        first_lists = news.where(~F.col("revised")).withColumn("emission_no", F.lit(1))
+        unrevised = self._completions(first_lists)
+        days = days_of(news.where("revised"))
+        if not days:
+            self.completed.append(unrevised, batch_id)
+            return
+        with materialized(self._follow_revisions(news, days)) as versions:
+            revised = self._completions(versions.where(~F.col("in_force")))
+            self.completed.append(unrevised.union(revised), batch_id)
+            in_force = versions.where("in_force").select(*MANIFEST_KEY, *Version._fields)
+            self.revisions.upsert(in_force, batch_id)
 
     def _completions(self, versions: DataFrame) -> DataFrame:
         return versions.select(
@@ -81,20 +101,29 @@ class CompletionSink:
         )
 
     def _follow_revisions(self, news: DataFrame, days: set[int]) -> DataFrame:
-        """Line up each revised cube's first list, its stored version, and its new deliveries."""
+        """Line up each revised cube's first list, its stored version, and its new deliveries.
+
+        Times pass through Python as microseconds, which no change of daylight saving can reorder.
+        """
         cubes = news.where("revised").withColumn("emission_no", F.col("was_met").cast("int"))
         deliveries = look_up(news.where(F.isnull("revised")), cubes, MANIFEST_KEY, "left_semi")
         steps = cubes.unionByName(deliveries, allowMissingColumns=True)
         if self.revisions.exists():
             steps = steps.unionByName(self.revisions.read(days), allowMissingColumns=True)
+        tiles = F.transform(
+            "tiles", lambda tile: tile.withField("received_at", F.unix_micros(tile["received_at"]))
+        )
         ordered = (
-            steps.select(*MANIFEST_KEY, "tiles", *Version._fields)
+            steps.select(*MANIFEST_KEY, tiles.alias("tiles"), *Version._fields)
+            .withColumns({name: F.unix_micros(name) for name in ("ts", "received_at")})
             .repartition(*MANIFEST_KEY)
             .sortWithinPartitions(
                 *MANIFEST_KEY, F.isnull("tiles"), F.isnull("emission_no"), *DELIVERY_ORDER
             )
         )
-        return map_rows(ordered, _follow_cubes, VERSION_SCHEMA)
+        return map_rows(ordered, _follow_cubes, VERSION_SCHEMA).withColumns(
+            {name: F.timestamp_micros(name) for name in ("ts", "received_at", "last_tile_at")}
+        )
 
 
 def _follow_cubes(rows: Rows) -> Rows:
@@ -107,7 +136,7 @@ def _follow_cubes(rows: Rows) -> Rows:
                 yield *key, *outcome
 
 
-def _follow(version: Version, later: Iterator[Version], receipts: dict[str, datetime]) -> Rows:
+def _follow(version: Version, later: Iterator[Version], receipts: dict[str, int]) -> Rows:
     """Each version of a cube that completes now, with its last tile, then the one in force."""
     while True:
         successor = None

@@ -1,6 +1,6 @@
 """Streaming queries that run together over the same feeds and resume together."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +49,7 @@ class StreamJob:
         self._feeds, self._strict, self._cubes, self._show_rows = feeds, strict, cubes, show_rows
         self._stop_ms = millis(feeds.stop_before - EPOCH) if feeds.stop_before else END_OF_TIME_MS
         self._writers: dict[str, tuple[DataStreamWriter, Mode]] = {}
+        self._follow_ups: list[Callable[[], None]] = []
         self._running: list[StreamingQuery] = []
 
     def table(self, name: str, schema: StructType | str) -> AppendTable:
@@ -65,6 +66,10 @@ class StreamJob:
         self.add(name, rows, table.append, mode)
         return table
 
+    def add_follow_up(self, work: Callable[[], None]) -> None:
+        """Add work on what the queries have stored. It runs while they take the next portion."""
+        self._follow_ups.append(work)
+
     def run(self) -> None:
         """Start the queries, take in the feeds, and stop when these have nothing more to give."""
         (self.output / "work" / f"run={self.run_no}").create()
@@ -74,7 +79,7 @@ class StreamJob:
                 query = start_query(writer, checkpoint, ONE_BATCH_PER_PORTION | mode.settings)
                 running.callback(query.stop)
                 self._running.append(query)
-            self.inbox.let_in(self._catch_up, self._stop_ms)
+            self._work_off()
             self._feeds.deliver(self)
             if self._feeds.final and not self._feeds.stop_before and self.inbox.is_open:
                 self.take(no_rows(self.spark, LOG_SCHEMA), "received_at", final=True)
@@ -94,7 +99,7 @@ class StreamJob:
             "beginning", F.pmod(F.xxhash64("seq", F.spark_partition_id()), F.lit(files))
         )
         self.inbox.stage(portions, final and not self._feeds.stop_before)
-        self.inbox.let_in(self._catch_up, self._stop_ms)
+        self._work_off()
 
     def _beginning(self, order: str) -> Column:
         """When a row's portion begins. Rows without a time come first of all."""
@@ -103,7 +108,16 @@ class StreamJob:
         stop = F.when(F.unix_millis(order) >= self._stop_ms, self._stop_ms)
         return F.greatest(period, stop, F.lit(START_OF_TIME_MS))
 
+    def _work_off(self) -> None:
+        self.inbox.let_in(self._catch_up, self._stop_ms)
+        self._follow_up()
+
+    def _follow_up(self) -> None:
+        for work in self._follow_ups:
+            work()
+
     def _catch_up(self) -> None:
+        self._follow_up()
         for query in self._running:
             query.processAllAvailable()
             if not query.isActive:

@@ -77,7 +77,7 @@ def cube_updates(
 def completion_news(
     log: DataFrame, deadline: Deadline | None = None, branches: int = BRANCHES
 ) -> DataFrame:
-    """What ``CompletionSink`` needs to know of each portion, in three kinds of rows.
+    """What a ``CompletionWriter`` needs to know of each portion, in three kinds of rows.
 
     * A cube that has only ever had one list (``revised`` is false), when that list is first met.
     * A ``revised`` cube whenever it is touched, with its ``tiles``, its first list, and whether

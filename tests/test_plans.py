@@ -35,6 +35,9 @@ def test_query_equals_its_sql(spark, data_dir, query, statement):
         corrections.restate_outcomes,
         streams.stream_completion_ttl,
         streams.expire_state,
+        streams.stream_status_upsert,
+        streams.paced_intake,
+        files.job_readmit_quarantine,
         cameras.outage_incidents,
         cameras.camera_repair_plan,
         forecasts.cluster_camera_behaviour,

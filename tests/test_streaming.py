@@ -4,7 +4,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -25,7 +25,7 @@ from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
 from rollcall.sources.tables import AppendTable, KeyedTable
 from rollcall.streaming import latch
-from rollcall.streaming.completions import COMPLETED_SCHEMA, CompletionSink
+from rollcall.streaming.completions import COMPLETED_SCHEMA, CompletionWriter
 from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.intake import StoredFeeds, WatchedFeeds
 from rollcall.streaming.job import StreamJob, checkpoint_of
@@ -120,7 +120,8 @@ def dying_after(monkeypatch, *endings: str):
         if folder.path.endswith(endings):
             raise OSError("power cut")
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power"):
+    dies = pytest.raises((StreamingQueryException, OSError), match="power cut")
+    with monkeypatch.context() as patched, dies:
         patched.setattr(Folder, "move_to", publish_then_die)
         yield
 
@@ -195,8 +196,9 @@ def test_a_job_that_dies_after_writing_loses_and_repeats_nothing(
 ):
     feeds = tracking.raw_feeds(spark, *line_paths(awkward_dir).values())
 
-    with dying_after(monkeypatch, "/completed/batch=2", "/incomplete/batch=2"):
-        tracking.track_outcomes(feeds, output)
+    for written in ("staged/delivery=0", "news/batch=1", "completed/batch=1", "incomplete/batch=3"):
+        with dying_after(monkeypatch, f"/{written}"):
+            tracking.track_outcomes(feeds, output)
     completed, reports = tracking.track_outcomes(feeds, output)
 
     expected = run_sql(awkward_dir, streams.JOB_RESUME_FROM_CHECKPOINT_SQL)
@@ -250,8 +252,10 @@ def test_stateful_tasks_that_fail_and_are_retried_emit_everything_once(spark, aw
     job = StreamJob(StoredFeeds(read_log(spark, awkward_dir)), output)
     sightings = first_sightings(job.log.where(is_usable()), ["feed", "seq"])
     tables = [job.table("completed", COMPLETED_SCHEMA), job.table("seen", sightings.schema)]
-    complete = CompletionSink(tables[0], KeyedTable(job.output / "revisions", MANIFEST_KEY), 1)
-    queries = [(latch.completion_news(job.log), complete), (sightings, tables[1].append)]
+    news = latch.completion_news(job.log)
+    writer = CompletionWriter(tables[0], job.output / "work", news.schema, job.run_no)
+    job.add_follow_up(writer.write_pending)
+    queries = [(news, writer.news.append), (sightings, tables[1].append)]
     for number, (stream, sink) in enumerate(queries):
 
         def shaky_sink(batch, batch_id, sink=sink):
@@ -376,6 +380,16 @@ def test_a_cubes_state_does_not_grow_with_its_revisions(spark, output):
     assert KeyedTable(Folder(spark, output) / "work/revisions", MANIFEST_KEY).read().count() == 1
 
 
+def test_revisions_keep_their_order_when_the_sessions_clock_is_set_back(spark, output):
+    ts = datetime(2024, 11, 3, 4, tzinfo=UTC)
+    records = [Manifest(0, ts, ts, "x", ["a"]), Manifest(1, ts + HOUR * 2 / 3, ts, "x", ["b"])]
+    records += [Arrival(0, ts + HOUR / 3, ts, "a"), Arrival(1, ts + HOUR, ts, "b")]
+
+    completed = tracking.track_completions(StoredFeeds(log_of(spark, records)), output)
+
+    assert rows(completed.read(), "manifest_seq", "emission_no") == bag([(0, 1), (1, 2)])
+
+
 def test_unwatched_cubes_leave_no_state_but_move_the_clock(spark, output):
     records = script("x:a,b y:a a") + script("y:a a", second=WAIT_S + 1)
     feeds = StoredFeeds(log_of(spark, records), final=False)
