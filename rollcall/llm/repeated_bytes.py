@@ -1,7 +1,7 @@
 """Exact removal of long repeated byte strings, by interval expansion on Burrows-Wheeler transforms.
 
-The corpus is routed into shards such that equal windows meet. Each task sorts the suffixes of about
-a megabyte of shards at a time, and derives the common prefixes of neighbouring suffixes from the
+The corpus is routed into shards such that equal windows meet. Each task sorts the suffixes of a
+bounded batch of shards at a time, and derives the common prefixes of neighbouring suffixes from the
 transform, breadth first, as in Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest
 common prefix array based on the Burrows-Wheeler transform" (2013). The search stops at the minimum
 length: neighbours that it has not told apart by then begin with the same window.
@@ -18,6 +18,8 @@ from rollcall.llm.sequences import merged, outside
 from rollcall.operators.rowwise import Rows, map_rows
 
 MIN_BYTES = 400
+# A transform of this size stays in the processor's cache.
+SHARDING = Sharding(lane_bytes=1 << 17)
 SEPARATOR = 256
 SYMBOL_BITS = 9
 RESULT_SCHEMA = (
@@ -26,7 +28,7 @@ RESULT_SCHEMA = (
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, sharding: Sharding = Sharding()
+    docs: DataFrame, min_bytes: int = MIN_BYTES, sharding: Sharding = SHARDING
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` bytes that also starts elsewhere.
 
