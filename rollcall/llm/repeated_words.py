@@ -7,7 +7,7 @@ streamed through it, which gives the longest match that ends at each word.
 Streaming every document through every automaton would be quadratic, so text is streamed only
 through the shard that it is routed to. The automata of the busiest shards are broadcast, up to a
 fixed size, and their text is matched where it lies. Every other shard is copied to just the tasks
-that need it, so the driver never holds more than that size, however large the corpus is.
+that need it, so no more than that size is ever collected, however large the corpus is.
 """
 
 from collections import defaultdict
