@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -39,17 +39,25 @@ IMPLIED_ENDS = {
 }
 
 # The tags, and the words in classes, ids and roles, by which pages mark what is not the article.
-FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog foot footer menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sharing sidebar "
-    "social sponsor sponsored subscribe widget".split()
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer menu nav object select svg template video".split()
+)
+COMMENT_WORDS = frozenset("comment commentlist comments disqus replies respond".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement adverts alert breadcrumb breadcrumbs complementary "
+    "consent contentinfo cookie cookies dialog foot footer gdpr menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related share sharing sidebar social sponsor "
+    "sponsored subscribe widget".split()
 )
 HEADER_WORDS = frozenset("banner header masthead topbar".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
-# Classes such as "has-sidebar" or "tag-cookies" describe their surroundings or their subject.
-DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
+LEAD_WORDS = frozenset("intro lead standfirst summary".split())
+LAYOUT_WORDS = frozenset("container content layout main page wrap wrapper".split())
+ARTICLE_SIGNS = frozenset("article h1 h2".split())
+# Classes such as "has-sidebar", "tag-cookies" or "comments-open" describe, and do not name.
+DESCRIPTIVE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled)(?!\S))"
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z]*\d+[a-z])|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 MIN_LINK_SHARE = 2 / 3
@@ -60,7 +68,8 @@ class Element:
     """An element. Its ``path`` hashes the tags and classes from the root down to it.
 
     An element is ``hidden`` if it certainly is no part of the article. It is ``suspect`` if it is
-    named like furniture, which is overruled if it ``leads`` to the headline or the main element.
+    named like furniture, which is overruled if it turns out to wrap the article. It ``may_wrap``
+    if it is also named like a part of the layout.
     """
 
     tag: str
@@ -70,9 +79,10 @@ class Element:
     in_link: bool = False
     in_article: bool = False
     in_header: bool = False
+    in_code: bool = False
     hidden: bool = False
     suspect: bool = False
-    leads: bool = False
+    may_wrap: bool = False
 
 
 class Block(NamedTuple):
@@ -82,6 +92,11 @@ class Block(NamedTuple):
     text: str
     is_link: bool
 
+    @property
+    def may_name_site(self) -> bool:
+        """Whether the block stands as a site's name does: in a link or header, in no article."""
+        return (self.is_link or self.element.in_header) and not self.element.in_article
+
 
 @dataclass
 class Page:
@@ -160,19 +175,46 @@ class _Reader:
 
     def finish(self) -> Page:
         self._end_block()
-        page, shown = Page(self.root), {self.root}
+        page, shown, wrappers = Page(self.root), {self.root}, self._wrappers()
         for part in self.parts:
             if isinstance(part, Block):
-                element = part.element
-                if element in shown and (not element.in_header or element.tag in HEADINGS):
+                if part.element in shown and _may_hold_text(part.element):
                     page.parts.append(part)
                 continue
             part.parent = part.parent.holder
-            if part.parent in shown and not part.hidden and (part.leads or not part.suspect):
+            if part.parent in shown and not part.hidden and (part in wrappers or not part.suspect):
                 shown.add(part)
                 page.parts.append(part)
         return page
 
+    def _wrappers(self) -> set[Element]:
+        """The suspect elements that hold the article, with all elements around them.
+
+        Each is weighed, without the suspect elements inside it, against what is not suspect at all.
+        """
+        regions, prose, tags = {self.root: self.root}, Counter(), defaultdict(set)
+        for part in self.parts:
+            if isinstance(part, Element):
+                regions[part] = part if part.suspect else regions[part.parent.holder]
+                if part.tag not in HEADINGS and not part.hidden:
+                    tags[regions[part]].add(part.tag)
+            elif not part.may_name_site:
+                tags[regions[part.element]].add(part.element.tag)
+                prose[regions[part.element]] += 0 if part.is_link else len(part.text)
+
+        wrappers, is_vacant = set(), ARTICLE_SIGNS.isdisjoint(tags[self.root])
+        for region, held in tags.items():
+            is_longer = prose[region] > prose[self.root]
+            if (
+                "main" in held
+                or ("h1" in held and (is_longer or is_vacant or "article" in held))
+                or (region.may_wrap and held & ARTICLE_SIGNS and is_longer and is_vacant)
+            ):
+                while region and region not in wrappers:
+                    wrappers.add(region)
+                    region = region.parent
+        return wrappers
+
     def _end_block(self) -> None:
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
@@ -181,6 +223,11 @@ class _Reader:
             self.pending, self.link_chars = [], 0
 
 
+def _may_hold_text(element: Element) -> bool:
+    """Of a header only the headings count, and outside an article only the main one."""
+    return not element.in_header or element.tag in (HEADINGS if element.in_article else ("h1",))
+
+
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     """A new element, with what its markup and its parent say about it."""
     stated = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
@@ -188,24 +235,26 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     words = {word.lower() for word in NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names))}
 
     element = Element(tag, parent.path, parent, parent.holder, parent.in_link or tag == "a")
-    element.in_article = parent.in_article or tag in ("article", "main")
-    hints = set() if tag in HEADINGS else words
+    element.in_code = parent.in_code or tag in ("code", "pre")
+    hints = set() if tag in HEADINGS or parent.in_code else words
+    is_article = tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(words)
+    element.in_article = parent.in_article or is_article
     is_header = tag == "header" or not HEADER_WORDS.isdisjoint(hints)
-    element.in_header = parent.in_header or is_header
+    is_lead = element.in_article and not LEAD_WORDS.isdisjoint(hints)
+    element.in_header = (parent.in_header or is_header) and not is_lead
     element.suspect = tag == "form" or not FURNITURE_WORDS.isdisjoint(hints)
+    is_layout = is_article or tag == "form" or not LAYOUT_WORDS.isdisjoint(hints)
+    element.may_wrap = is_layout and COMMENT_WORDS.isdisjoint(hints)
     element.hidden = (
         parent.hidden
         or tag in FURNITURE_TAGS
         or "hidden" in stated
         or ("style" in stated and bool(HIDING_STYLE.search(stated["style"])))
-        or (is_header and not element.in_article and ARTICLE_WORDS.isdisjoint(words))
+        or stated.get("aria-hidden") == "true"
+        or (is_header and not element.in_article and parent.holder.parent is None)
         or (element.suspect and tag not in BLOCK_TAGS)
     )
     if tag in BLOCK_TAGS:
         role = re.sub(r"\d+", "", names.split(maxsplit=1)[0]) if words else ""
         element.path, element.holder = token_of(f"<{tag}.{role}", parent.path), element
-    if tag in ("h1", "main") and not element.hidden:
-        ancestor = element
-        while ancestor and not ancestor.leads:
-            ancestor.leads, ancestor = True, ancestor.parent
     return element

@@ -130,7 +130,8 @@ def article_text(page: Page, template: Template) -> str:
     fixed texts, and is otherwise treated as a site of its own.
     """
     fixed = set(template.fixed_texts)
-    if not any(element.path == template.body for element in _elements(page)):
+    is_alone = not any(element.path == template.body for element in _elements(page))
+    if is_alone:
         own = [one for one in page_tokens(page) if one.tag is not None or one.token in fixed]
         template = nest(own)
 
@@ -151,15 +152,19 @@ def article_text(page: Page, template: Template) -> str:
     if not filled:
         return ""
 
-    def promise(candidate: list[Block]) -> tuple[bool, int]:
-        has_headline = any(block.element.tag == "h1" for block in candidate)
-        return has_headline and len(candidate) > 1, sum(len(block.text) for block in candidate)
+    def promise(candidate: Element) -> tuple[bool, int]:
+        held = filled[candidate]
+        has_headline = any(block.element.tag == "h1" for block in held)
+        return has_headline and len(held) > 1, sum(len(block.text) for block in held)
 
-    body = max(filled.values(), key=promise)
-    opening = _opening(blocks[: blocks.index(body[0])], body)
+    container = max(filled, key=promise)
+    body = filled[container]
+    opening = _opening(blocks[: blocks.index(body[0])], body, container)
     while body and body[-1].element.path in record_slots:
         body.pop()
-    return "\n".join(block.text for block in opening + body)
+    # A template knows the site's name as one of its fixed texts; without one it is guessed.
+    article = _without_site_name(opening + body) if is_alone else opening + body
+    return "\n".join(block.text for block in article)
 
 
 def _elements(page: Page) -> list[Element]:
@@ -208,11 +213,32 @@ def _container(lineage: list[Token], children: dict[int | None, list[Token]]) ->
     return 0
 
 
-def _opening(before: list[Block], body: list[Block]) -> list[Block]:
-    """The headline and the lead paragraphs, if they stand before the article's container."""
-    headlines = [place for place, block in enumerate(before) if block.element.tag == "h1"]
+def _opening(before: list[Block], body: list[Block], container: Element) -> list[Block]:
+    """The headline and the lead paragraphs, if they stand before the article's container.
+
+    The headline is the last main heading, or else a second-level one right beside the container.
+    A heading that may be the site's name is the last choice.
+    """
+
+    def is_headline(element: Element) -> bool:
+        is_beside = element.parent is container.parent and container.tag != "article"
+        return element.tag == "h1" or (element.tag == "h2" and is_beside)
+
+    headlines = [
+        (not block.may_name_site, block.element.tag == "h1", place)
+        for place, block in enumerate(before)
+        if is_headline(block.element)
+    ]
     if not headlines or any(block.element.tag == "h1" for block in body):
         return []
-    headline, *between = before[headlines[-1] :]
+    headline, *between = before[max(headlines)[-1] :]
     beside = [block for block in between if block.element.parent is headline.element.parent]
     return [headline, *(block for block in beside if block.element.tag not in CONTAINERS)]
+
+
+def _without_site_name(blocks: list[Block]) -> list[Block]:
+    """Leave out a first heading that stands like a site's name, if the article opens after it."""
+    if len(blocks) < 2 or blocks[0].element.tag != "h1" or not blocks[0].may_name_site:
+        return blocks
+    following = blocks[1].element
+    return blocks[1:] if following.tag in HEADINGS or following.in_article else blocks
