@@ -2,6 +2,7 @@
 
 import heapq
 from collections import defaultdict
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,7 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[Til
     """
     # Marked words get numbers that match nothing on the other side.
     item, text, tiles = item.astype(np.int64), text.astype(np.int64), []
-    search = max(FIRST_SEARCH_LENGTH, min_match)
+    search, unmarked = max(FIRST_SEARCH_LENGTH, min_match), len(item)
     while True:
         queue = sorted((-length, *starts) for *starts, length in _matches(item, text, search))
         while queue:
@@ -47,11 +48,14 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[Til
             if np.array_equal(ours, theirs):
                 ours[:], theirs[:] = -1, -2
                 tiles.append(Tile(at_item, at_text, len(ours)))
+                unmarked -= len(ours)
+                if unmarked < search:
+                    break
                 continue
             for start, end in runs(ours == theirs):
                 if end - start >= search:
                     heapq.heappush(queue, (start - end, at_item + start, at_text + start))
-        if search == min_match:
+        if search == min_match or unmarked < min_match:
             return tiles
         search = max(search // 2, min_match)
 
@@ -61,17 +65,21 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def _matches(item: np.ndarray, text: np.ndarray, search: int) -> list[Tile]:
-    """The common runs of at least ``search`` words that cannot be extended at either end."""
+    """The common runs of at least ``search`` words that cannot be extended at either end.
+
+    The item's starts are filed by hash and by the word before them. So those in the middle of a run
+    are passed over all at once, however often both sides repeat themselves.
+    """
     item_hashes, text_hashes = karp_rabin(item, search), karp_rabin(text, search)
-    item_starts = defaultdict(list)
-    for start, value in enumerate(item_hashes.tolist()):
-        item_starts[value].append(start)
+    item_starts = defaultdict(lambda: defaultdict(list))
+    for start, (value, before) in enumerate(zip(item_hashes.tolist(), [None, *item.tolist()])):
+        item_starts[value][before].append(start)
 
     found = []
     for at_text in np.flatnonzero(np.isin(text_hashes, item_hashes)).tolist():
-        for at_item in item_starts[int(text_hashes[at_text])]:
-            if at_item and at_text and item[at_item - 1] == text[at_text - 1]:
-                continue
+        filed = item_starts[int(text_hashes[at_text])]
+        continued = text[max(at_text - 1, 0) : at_text].tolist()
+        for at_item in chain.from_iterable(filed[word] for word in filed if word not in continued):
             room = min(len(item) - at_item, len(text) - at_text)
             alike = item[at_item : at_item + room] == text[at_text : at_text + room]
             length = room if alike.all() else int(alike.argmin())

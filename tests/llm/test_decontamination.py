@@ -45,6 +45,10 @@ def test_tiles_equal_the_plain_greedy_search(common, own, other, min_match):
     assert found == tiles_by_hand(item, text, min_match)
 
 
+def test_an_item_and_a_long_text_that_both_repeat_one_word():
+    assert greedy_tiles(np.ones(5000, int), np.ones(50_000, int), 4) == [(0, 0, 5000)]
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 1])
 def test_reordered_and_partial_items(spark, block_chars):
     words = [f"w{number}" for number in range(40)]
