@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import look_up
-from rollcall.sources.scratch import materialize, materialized
+from rollcall.sources.scratch import ScratchFolder, materialize, materialized, scratch_scope
 
 MIN_TASK_EDGES = 20_000
 MAX_TASK_EDGES = 2_000_000
@@ -26,8 +26,27 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     the same way until none is left. A piece is named after its node of least hash, with a new hash
     in every pass, so the graph shrinks by a constant factor on average, even along a chain.
 
-    Nodes are ``bigint`` ids. The closer the ids of linked nodes, the fewer passes it takes.
+    Nodes are ``bigint`` ids. The closer the ids of linked nodes, the fewer passes it takes. Only
+    the labels stay stored.
     """
+    result = ScratchFolder(edges.sparkSession)
+    with scratch_scope():
+        levels, labels = _shrink(edges, max_task_edges)
+        while levels:
+            labels = with_component(levels.pop(), labels, "leader").select("node", "component")
+            if levels:
+                labels = materialize(labels)
+        return result.store(labels)
+
+
+def with_component(rows: DataFrame, labels: DataFrame, node: str = "node") -> DataFrame:
+    """Add the ``component`` of each row's node. A node without edges is its own component."""
+    labelled = look_up(rows, labels.withColumnRenamed("node", node), [node], "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
+
+
+def _shrink(edges: DataFrame, max_task_edges: int) -> tuple[list[DataFrame], DataFrame]:
+    """The ``leader`` that stands for each node in the next pass, and the last pass's labels."""
     levels = []
     while True:
         with materialized(edges.where(F.col("node") != F.col("neighbour"))) as stored:
@@ -38,7 +57,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
                 )
             )
         if tasks == 1:
-            break
+            return levels, pieces
         level = pieces.groupBy("node").agg(
             F.min("component").alias("leader"), F.count("*").alias("pieces")
         )
@@ -50,17 +69,6 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
             .distinct()
         )
 
-    labels = pieces
-    for level in reversed(levels):
-        labels = materialize(with_component(level, labels, "leader").select("node", "component"))
-    return labels
-
-
-def with_component(rows: DataFrame, labels: DataFrame, node: str = "node") -> DataFrame:
-    """Add the ``component`` of each row's node. A node without edges is its own component."""
-    labelled = look_up(rows, labels.withColumnRenamed("node", node), [node], "left")
-    return labelled.withColumn("component", F.coalesce("component", node))
-
 
 def _task_count(edges: DataFrame, max_task_edges: int) -> int:
     edge_count = edges.count()

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from rollcall.sources.folders import Folder
 # Once a table is written nothing reads the shuffles behind it again, so their disk is given back.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
@@ -29,6 +32,15 @@ class ScratchFolder(Folder):
         super().__init__(spark, f"{_shared_root(spark).rstrip('/')}/rollcall-{uuid4().hex}")
         self.create()
         self._file_system.deleteOnExit(self._location)
+        if scope := _scope.get():
+            scope.callback(self.discard)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the folder's one table, and read it back."""
+        table = self / "rows"
+        with session_settings(rows.sparkSession, FREE_SHUFFLES):
+            rows.write.parquet(table.path)
+        return self.spark.read.schema(rows.schema).parquet(table.path)
 
     def discard(self) -> None:
         """Remove the folder now."""
@@ -38,7 +50,7 @@ class ScratchFolder(Folder):
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts lineage and outlives any executor."""
-    return _write_and_read(rows, ScratchFolder(rows.sparkSession))
+    return ScratchFolder(rows.sparkSession).store(rows)
 
 
 @contextmanager
@@ -46,16 +58,20 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
     """Like :func:`materialize`, but the table lasts only for the block. ``spark`` reads it back."""
     folder = ScratchFolder(spark or rows.sparkSession)
     try:
-        yield _write_and_read(rows, folder)
+        yield folder.store(rows)
     finally:
         folder.discard()
 
 
-def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
-    table = folder / "rows"
-    with session_settings(rows.sparkSession, FREE_SHUFFLES):
-        rows.write.parquet(table.path)
-    return folder.spark.read.schema(rows.schema).parquet(table.path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders that this thread has made within it.
+
+    A result outlasts the block if it is stored in a folder that was made before.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -142,3 +142,8 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan by which a result was in fact computed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    """What the session's shared folder holds now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
