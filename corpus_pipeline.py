@@ -13,7 +13,7 @@ from rollcall.llm.queries import SOURCE_WEIGHTS, read_table, severity_model
 from rollcall.llm.secret_scan import Ledger, redact_secrets
 from rollcall.llm.simhash import drop_near_duplicates
 from rollcall.llm.toxicity import drop_toxic
-from rollcall.sources.scratch import ScratchFolder, materialize
+from rollcall.sources.scratch import ScratchFolder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``. Each result is stored as Parquet and reread."""
-    docs = read_table(spark, sf_dir)
+    """Apply the stages to a folder's ``documents``. Each result is stored as Parquet and reread.
+
+    A stage's result is removed once the next is written, so the shared folder holds two at most.
+    """
+    docs, earlier = read_table(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = ScratchFolder(spark)
+        with scratch_scope():
+            docs = result.store(stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.discard()
+        earlier = result
     return docs
