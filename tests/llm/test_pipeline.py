@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from rollcall.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_records, prose, stored
-from tests.support import bag, dicts, rows
+from tests.support import bag, dicts, rows, scratch_folders
 
 # The insult and the password are made up for the test.
 INSULTING = [(doc, f"{prose(doc, 60)} grumbleworth") for doc in range(100, 130)]
@@ -54,8 +54,11 @@ def test_an_empty_table_passes_every_stage(spark, side_tables):
 
 
 def test_the_whole_run(spark, small_dir):
+    before = scratch_folders(spark)
+
     mixed = corpus_pipeline.run(spark, small_dir).toArrow()
 
+    assert len(scratch_folders(spark) - before) == 1
     ids = set(rows(mixed, "doc_id"))
     assert mixed.column_names == ["doc_id", "text", "lang", "source", "n_chars", "epoch"]
     assert ids and ids < set(stored(small_dir, "documents", "doc_id"))
