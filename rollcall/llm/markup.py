@@ -23,6 +23,7 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 PAGE_TAGS = frozenset("html head body".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SUBHEADINGS = HEADINGS - {"h1"}
 BLOCK_TAGS = HEADINGS | frozenset(
     "address article aside blockquote br caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup hr li main menu nav ol p pre section summary "
@@ -52,6 +53,7 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset(
 HEADER_WORDS = frozenset("banner header masthead topbar".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 LEAD_WORDS = frozenset("intro lead standfirst summary".split())
+PASSAGE_WORDS = LEAD_WORDS | frozenset("body chapter conclusion continued part text".split())
 LAYOUT_WORDS = frozenset("container content layout main page wrap wrapper".split())
 ARTICLE_SIGNS = frozenset("article h1 h2".split())
 # Classes such as "has-sidebar", "tag-cookies" or "comments-open" describe, and do not name.
@@ -59,23 +61,28 @@ DESCRIPTIVE_CLASS = re.compile(
     r"(?<!\S)(?:(?:has|no|with|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled)(?!\S))"
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z]*\d+[a-z])|[A-Z]+(?![a-z])")
+NOT_LETTERS = re.compile(r"[\W\d_]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 MIN_LINK_SHARE = 2 / 3
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. Its ``path`` hashes the tags and classes from the root down to it.
+    """An element. Its ``path`` hashes the tags and ``role`` names from the root down to it.
 
     An element is ``hidden`` if it certainly is no part of the article. It is ``suspect`` if it is
     named like furniture, which is overruled if it turns out to wrap the article. It ``may_wrap``
-    if it is also named like a part of the layout.
+    if it is also named like a part of the layout. Its ``words`` are those of all its names, and
+    its ``anchor`` is its id, if it has no other name.
     """
 
     tag: str
-    path: int
     parent: "Element | None"
     holder: "Element | None" = None
+    words: frozenset[str] = frozenset()
+    path: int = 0
+    role: str = ""
+    anchor: str = ""
     in_link: bool = False
     in_article: bool = False
     in_header: bool = False
@@ -83,6 +90,13 @@ class Element:
     hidden: bool = False
     suspect: bool = False
     may_wrap: bool = False
+    before_comments: bool = False
+
+    @property
+    def names_passage(self) -> bool:
+        """Whether its names, such as "story-intro", tell of an article's part and nothing else."""
+        own = self.words - ARTICLE_WORDS - LAYOUT_WORDS
+        return bool(own) and own <= PASSAGE_WORDS
 
 
 class Block(NamedTuple):
@@ -134,7 +148,7 @@ def read_page(source: str) -> Page:
 
 class _Reader:
     def __init__(self):
-        self.root = Element("", 0, None)
+        self.root = Element("", None)
         self.root.holder = self.current = self.root
         self.open_tags = Counter()
         self.parts, self.pending, self.link_chars = [], [], 0
@@ -175,6 +189,7 @@ class _Reader:
 
     def finish(self) -> Page:
         self._end_block()
+        self._unname_sections()
         page, shown, wrappers = Page(self.root), {self.root}, self._wrappers()
         for part in self.parts:
             if isinstance(part, Block):
@@ -183,10 +198,30 @@ class _Reader:
                 continue
             part.parent = part.parent.holder
             if part.parent in shown and not part.hidden and (part in wrappers or not part.suspect):
+                part.path = token_of(f"<{part.tag}.{part.role}", part.parent.path)
                 shown.add(part)
                 page.parts.append(part)
+            elif not COMMENT_WORDS.isdisjoint(part.words) and _ends_in_heading(page, part.parent):
+                page.parts[-1].element.before_comments = True
         return page
 
+    def _unname_sections(self) -> None:
+        """Ignore the ids of sibling sections if they only repeat their headings.
+
+        One of them at least must not look like furniture, and readers' comments stay what they are.
+        """
+        titled = defaultdict(set)
+        for part in self.parts:
+            if isinstance(part, Block) and part.element.tag in HEADINGS:
+                section = part.element.parent.holder
+                if section.anchor and section.anchor == _letters(part.text):
+                    titled[section.parent.holder].add(section)
+        for siblings in titled.values():
+            if len(siblings) > 1 and not all(section.suspect for section in siblings):
+                for section in siblings:
+                    if COMMENT_WORDS.isdisjoint(section.words) and section.words - FURNITURE_WORDS:
+                        section.role, section.suspect = "", section.tag == "form"
+
     def _wrappers(self) -> set[Element]:
         """The suspect elements that hold the article, with all elements around them.
 
@@ -223,6 +258,17 @@ class _Reader:
             self.pending, self.link_chars = [], 0
 
 
+def _letters(text: str) -> str:
+    return NOT_LETTERS.sub("", text).lower()
+
+
+def _ends_in_heading(page: Page, parent: Element) -> bool:
+    """Whether the last part so far is the text of a subheading directly within ``parent``."""
+    last = page.parts[-1] if page.parts else None
+    is_heading = isinstance(last, Block) and last.element.tag in SUBHEADINGS
+    return is_heading and last.element.parent is parent
+
+
 def _may_hold_text(element: Element) -> bool:
     """Of a header only the headings count, and outside an article only the main one."""
     return not element.in_header or element.tag in (HEADINGS if element.in_article else ("h1",))
@@ -232,9 +278,9 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     """A new element, with what its markup and its parent say about it."""
     stated = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     names = " ".join(filter(None, map(stated.get, ("class", "id", "role"))))
-    words = {word.lower() for word in NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names))}
+    words = frozenset(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names))))
 
-    element = Element(tag, parent.path, parent, parent.holder, parent.in_link or tag == "a")
+    element = Element(tag, parent, parent.holder, words, in_link=parent.in_link or tag == "a")
     element.in_code = parent.in_code or tag in ("code", "pre")
     hints = set() if tag in HEADINGS or parent.in_code else words
     is_article = tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(words)
@@ -255,6 +301,7 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         or (element.suspect and tag not in BLOCK_TAGS)
     )
     if tag in BLOCK_TAGS:
-        role = re.sub(r"\d+", "", names.split(maxsplit=1)[0]) if words else ""
-        element.path, element.holder = token_of(f"<{tag}.{role}", parent.path), element
+        element.holder = element
+        element.role = re.sub(r"\d+", "", names.split(maxsplit=1)[0]) if words else ""
+        element.anchor = _letters(names) if names == stated.get("id") else ""
     return element

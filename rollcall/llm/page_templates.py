@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-from rollcall.llm.markup import HEADINGS, Block, Element, Page, token_of
+from rollcall.llm.markup import HEADINGS, SUBHEADINGS, Block, Element, Page, token_of
 
 CONTAINERS = frozenset(["", "article", "center", "div", "form", "main", "section", "td"])
 RECORD_TAGS = frozenset(["article", "div", "li", "section"])
@@ -159,9 +159,10 @@ def article_text(page: Page, template: Template) -> str:
 
     container = max(filled, key=promise)
     body = filled[container]
+    if container.tag != "article" and not any(block.element.tag == "h1" for block in body):
+        body = _with_passages_beside(page, blocks, container)
     opening = _opening(blocks[: blocks.index(body[0])], body, container)
-    while body and body[-1].element.path in record_slots:
-        body.pop()
+    body = _without_comments(body, record_slots)
     # A template knows the site's name as one of its fixed texts; without one it is guessed.
     article = _without_site_name(opening + body) if is_alone else opening + body
     return "\n".join(block.text for block in article)
@@ -213,6 +214,27 @@ def _container(lineage: list[Token], children: dict[int | None, list[Token]]) ->
     return 0
 
 
+def _with_passages_beside(page: Page, blocks: list[Block], container: Element) -> list[Block]:
+    """The blocks of a container, and of its siblings that are named as parts of an article."""
+    inside = set()
+    for element in _elements(page):
+        is_beside = element.parent is container.parent and element.names_passage
+        if element is container or element.parent in inside or is_beside:
+            inside.add(element)
+    return [block for block in blocks if block.element in inside]
+
+
+def _without_comments(body: list[Block], record_slots: set[int]) -> list[Block]:
+    """Leave out the records that end a body, and the heading of these or of marked comments."""
+    end = len(body)
+    while end and body[end - 1].element.path in record_slots:
+        end -= 1
+    last = body[end - 1].element
+    if end > 1 and last.tag in SUBHEADINGS and (end < len(body) or last.before_comments):
+        end -= 1
+    return body[:end]
+
+
 def _opening(before: list[Block], body: list[Block], container: Element) -> list[Block]:
     """The headline and the lead paragraphs, if they stand before the article's container.
 
