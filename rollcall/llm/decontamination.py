@@ -39,12 +39,14 @@ class LeakRule:
     """An item has leaked if tiles of ``min_match`` words or more cover ``min_coverage`` of it.
 
     They must also cover ``min_words`` words, or the whole of a shorter item, since a few words in
-    common mean nothing. An item with fewer than ``min_match`` words never leaks.
+    common mean nothing. A single tile of ``long_match`` words is a leak however long the item is.
+    An item with fewer than ``min_match`` words never leaks.
     """
 
     min_match: int = 4
     min_coverage: float = 0.5
     min_words: int = 10
+    long_match: int = 50
 
     def words_needed(self, lengths: np.ndarray) -> np.ndarray:
         """How many words of items of these lengths must be covered."""
@@ -76,7 +78,8 @@ class SeedIndex:
             item = self.items[candidate]
             tiles = greedy_tiles(item, numbers, self.rule.min_match)
             covered = sum(tile.length for tile in tiles)
-            if covered >= self.needed[candidate]:
+            has_passage = any(tile.length >= self.rule.long_match for tile in tiles)
+            if has_passage or covered >= self.needed[candidate]:
                 yield self.item_ids[candidate], covered / len(item), sorted(tiles)
 
     def has_leak(self, text: str) -> bool:
@@ -97,7 +100,7 @@ class SeedIndex:
         postings = [self.starts[self.firsts[seed] : self.firsts[seed + 1]] for seed in set(shared)]
         spanned = np.unique(np.concatenate(postings)[:, None] + np.arange(self.rule.min_match))
         items, counts = np.unique(self.owners[spanned], return_counts=True)
-        return items[counts >= self.needed[items]].tolist()
+        return items[counts >= self.needed[items].clip(max=self.rule.long_match)].tolist()
 
 
 def flag_contaminated(

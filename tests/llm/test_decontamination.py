@@ -78,6 +78,18 @@ def test_reordered_and_partial_items(spark, block_chars):
     assert rows(kept, "doc_id") == bag([(4,), (5,), (6,), (8,)])
 
 
+def test_one_long_passage_of_a_much_longer_item(spark):
+    words = [f"w{number}" for number in range(1000)]
+    texts = [words[100:150], words[100:149], words[100:149] + words[500:549]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = benchmark_of(spark, [(1, " ".join(words))])
+
+    flagged = flag_contaminated(docs, benchmark).where("contaminated")
+
+    assert rows(flagged.selectExpr("doc_id", "leaks[0].coverage")) == bag([(0, 0.05)])
+    assert rows(drop_contaminated(docs, benchmark), "doc_id") == bag([(1,), (2,)])
+
+
 def test_odd_rows_on_both_sides(spark):
     docs = documents(spark, odd_records())
     last_words = " ".join(prose(904, 30_000).split()[-30:])
