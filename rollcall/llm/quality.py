@@ -2,12 +2,16 @@
 
 Prose compresses to a predictable share of its size. Repetitive text compresses far better, and
 random or encoded data far worse. Short texts compress less than long ones, so the limits depend on
-the length. Fixed chunks are measured too, since a whole text's ratio can hide a bad part.
+the length. Fixed chunks are measured too, since a whole text's ratio can hide a bad part. The usual
+limits suit any alphabetic prose; closer ones, or those of another script, are fitted to a corpus.
 """
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
+from math import log2
+from operator import itemgetter
 
 import numpy as np
 import zstandard
@@ -34,21 +38,38 @@ PROSE_LIMITS = (
     (16384, 0.17, 0.57),
     (65536, 0.15, 0.55),
 )
+# Fitted limits come from a histogram by half octaves of length and thousandths of the ratio.
+CLASSES_PER_OCTAVE = 2
+RATIO_STEPS = 1000
+FENCE = 2.5
+MIN_CLASS_TEXTS = 50
+MIN_QUARTILE_RANGE = 0.01
 MEASURE_SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
     "n_repeat_words long, ratio double, odd_chunk_share double, band_fault string"
 )
 
+Limit = tuple[float, float, float]
+
 
 @dataclass(frozen=True)
 class Bands:
     """The ratios that text may have. Between the ``limits`` they follow the length's logarithm."""
 
-    limits: Sequence[tuple[int, float, float]] = PROSE_LIMITS
+    limits: Sequence[Limit] = PROSE_LIMITS
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
 
+    def limits_at(self, sizes: np.ndarray | float) -> list[np.ndarray]:
+        """The least and the greatest ratio of texts of these sizes."""
+        lengths, *bounds = zip(*self.limits)
+        return [np.interp(np.log(sizes), np.log(lengths), bound) for bound in bounds]
+
+    def compressor(self) -> zstandard.ZstdCompressor:
+        """A compressor of the kind that the limits hold for."""
+        return zstandard.ZstdCompressor(self.level, write_content_size=False)
+
     def judge(
         self, data: bytes, compressor: zstandard.ZstdCompressor
     ) -> tuple[float | None, float, str | None]:
@@ -60,9 +81,8 @@ class Bands:
         sizes = np.array([len(part) for part in parts])
         ratios = np.array([len(compressor.compress(part)) for part in parts]) / sizes
 
-        lengths, least, greatest = zip(*self.limits)
-        too_low = ratios < np.interp(np.log(sizes), np.log(lengths), least)
-        too_high = ratios > np.interp(np.log(sizes), np.log(lengths), greatest)
+        least, greatest = self.limits_at(sizes)
+        too_low, too_high = ratios < least, ratios > greatest
         low_share, high_share = (sizes[1:] @ odd[1:] / len(data) for odd in (too_low, too_high))
         fault = None
         if too_low[0] or too_high[0]:
@@ -88,7 +108,7 @@ def assess_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """
 
     def measure_texts(rows: Rows) -> Rows:
-        compressor = zstandard.ZstdCompressor(bands.level, write_content_size=False)
+        compressor = bands.compressor()
         for doc_id, data in rows:
             yield doc_id, *_counts(data), *bands.judge(data, compressor)
 
@@ -102,6 +122,47 @@ def assess_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     )
 
 
+def fit_bands(docs: DataFrame, fence: float = FENCE, bands: Bands = Bands()) -> Bands:
+    """``bands`` with limits around the ratios of a corpus that is mostly sound text of one kind.
+
+    At each length they lie ``fence`` interquartile ranges outside the quartiles of all distinct
+    texts. Copies thus carry no weight, but near copies do, so remove those first. Null and empty
+    texts are ignored. A length with fewer than ``MIN_CLASS_TEXTS`` texts takes its limits from its
+    neighbours; beyond the fitted lengths they widen as those of ``bands`` change. If no length has
+    so many, ``bands`` is returned.
+    """
+
+    def place_texts(rows: Rows) -> Rows:
+        compressor = bands.compressor()
+        for text_hash, data in rows:
+            step = round(RATIO_STEPS * len(compressor.compress(data)) / len(data))
+            yield text_hash, round(CLASSES_PER_OCTAVE * log2(len(data))), step
+
+    texts = docs.where(whole_text() != "").select(F.xxhash64("text"), F.col("text").cast("binary"))
+    placed = map_rows(texts, place_texts, "text_hash long, length_class int, step int")
+    # The histogram has a bounded number of cells, however many texts there are.
+    histogram = sorted(placed.distinct().groupBy("length_class", "step").count().collect())
+    limits = []
+    for length_class, cells in groupby(histogram, itemgetter(0)):
+        _, steps, counts = np.array(list(cells)).T
+        if counts.sum() >= MIN_CLASS_TEXTS:
+            quartiles = np.searchsorted(np.cumsum(counts), counts.sum() * np.array([0.25, 0.75]))
+            lower, upper = (steps[quartiles] / RATIO_STEPS).tolist()
+            margin = fence * max(upper - lower, MIN_QUARTILE_RANGE)
+            length = 2 ** (length_class / CLASSES_PER_OCTAVE)
+            limits.append((length, lower - margin, upper + margin))
+    return replace(bands, limits=_extended(limits, bands)) if limits else bands
+
+
+def _extended(limits: list[Limit], bands: Bands) -> tuple[Limit, ...]:
+    """Let shorter texts compress worse, and longer ones better, in the proportions of ``bands``."""
+    (first, low, high), (last, last_low, last_high) = limits[0], limits[-1]
+    rise, fall = high / bands.limits_at(first)[1], last_low / bands.limits_at(last)[0]
+    shorter = [(size, low, rise * most) for size, _, most in bands.limits if size < first]
+    longer = [(size, fall * least, last_high) for size, least, _ in bands.limits if size > last]
+    return (*shorter, *limits, *longer)
+
+
 def _counts(data: bytes) -> tuple[int, int, int, int, int]:
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]

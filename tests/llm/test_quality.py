@@ -1,10 +1,11 @@
 """Counts equal their SQL, and the bands part prose from repetition and noise."""
 
 import base64
+import os
 import random
 
 from rollcall.llm import queries
-from rollcall.llm.quality import assess_quality
+from rollcall.llm.quality import Bands, assess_quality, fit_bands
 from rollcall.llm.statements import TEXT_COUNTS_SQL
 from tests.llm.corpus import documents, odd_records, over_documents, prose, stored
 from tests.support import bag, dicts, rows
@@ -68,6 +69,33 @@ def test_odd_rows_and_empty_tables(spark):
     assert assess_quality(documents(spark, [])).isEmpty()
 
 
+def test_fitted_bands_follow_the_corpus_and_not_its_copies(spark):
+    dense = [(doc, noise(100 + doc)) for doc in range(200)]
+    copies = [(doc, counters(110)) for doc in range(1000, 2000)]
+    docs = documents(spark, dense + copies)
+
+    bands = fit_bands(documents(spark, dense + copies + odd_records()))
+
+    assert assess_quality(docs).where("kept").isEmpty()
+    assert rows(assess_quality(docs, bands).where("kept"), "doc_id") == bag(zip(range(200)))
+
+
+def test_too_few_texts_leave_the_bands_as_they_are(spark):
+    assert fit_bands(documents(spark, odd_records())) == Bands()
+    assert fit_bands(documents(spark, [])) == Bands()
+
+
+def test_fitted_bands_reject_more_of_the_documents_labelled_poor(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+
+    found = assess_quality(docs, fit_bands(docs)).where("NOT base_failed").join(labels, "doc_id")
+
+    outcomes = rows(found, "quality", "kept")
+    assert outcomes[0, False] > 0.25 * outcomes[0, True]
+    assert outcomes[1, False] < 0.005 * outcomes[1, True]
+
+
 def test_the_query_equals_its_sql_and_keeps_good_documents(spark, medium_dir):
     labels = stored(medium_dir, "labels", "doc_id", "quality")
     good = {doc_id for doc_id, quality in labels if quality}
