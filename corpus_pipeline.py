@@ -27,7 +27,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more, in any order."""
+    """Drop the documents that hold half of a benchmark item in any order, or a long passage."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
