@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from rollcall.sources.scratch import materialize
@@ -49,6 +50,20 @@ def test_each_stage_changes_only_what_is_planted_for_it(spark, side_tables):
     assert abs(sum(len(row["text"].split()) for row in dicts(mixed)) - 1.5 * words) <= 0.5
 
 
+def test_no_stage_changes_its_result_when_tasks_are_retried(spark, side_tables):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure that is made up for the test")
+
+    docs = documents(spark, [*CLEAN, *INSULTING, NEAR_COPY, LEAKING, TELLING])
+    for _, stage in corpus_pipeline.STAGES:
+        retried = stage(spark, docs.mapInArrow(fail_at_first, docs.schema), side_tables)
+        docs = materialize(stage(spark, docs, side_tables))
+
+        assert rows(retried) == rows(docs)
+
+
 def test_an_empty_table_passes_every_stage(spark, side_tables):
     assert through_the_stages(spark, documents(spark, []), side_tables)[-1].isEmpty()
 
