@@ -1,6 +1,6 @@
 """Work on the rows of a partition in Python, for the steps that expressions cannot state."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sized
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,6 +14,8 @@ BATCH_ROWS = 1024
 BATCH_BYTES = 8 << 20
 
 Rows = Iterable[tuple]
+Batches = Iterator[pa.RecordBatch]
+Columns = Iterator[Mapping[str, Sized]]
 
 # Tasks carry the code that they run, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(rollcall)
@@ -33,6 +35,21 @@ def map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: str) -> Data
     return rows.mapInArrow(run, spark_schema)
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Columns], schema: str) -> DataFrame:
+    """Stream each partition through ``work``, which yields arrays by name. Others are null."""
+    spark_schema = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def run(batches: Batches) -> Batches:
+        for named in work(batches):
+            absent = pa.nulls(max(map(len, named.values())))
+            batch = pa.record_batch({name: named.get(name, absent) for name in arrow_schema.names})
+            yield batch.cast(arrow_schema)
+
+    run.__name__ = work.__name__
+    return rows.mapInArrow(run, spark_schema)
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Rows:
     for batch in batches:
         for first in range(0, batch.num_rows, BATCH_ROWS):
