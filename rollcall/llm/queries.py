@@ -1,12 +1,18 @@
 """The corpus operators as ready-made queries over a folder of tables."""
 
+from hashlib import sha256
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm.clustering import MAX_LONG, cluster_embeddings
 from rollcall.llm.decontamination import flag_contaminated
 from rollcall.llm.extraction import extract_articles
+from rollcall.llm.language_model import score_texts
 from rollcall.llm.license_templates import BASE_TEMPLATES
 from rollcall.llm.licenses import find_licenses
+from rollcall.llm.merkle import Manifest
 from rollcall.llm.mixing import plan_mix, weights_in_turn
 from rollcall.llm.quality import assess_quality
 from rollcall.llm.repeated_bytes import remove_repeated_bytes
@@ -132,5 +138,46 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under models of six sevenths of the corpus."""
+    scores = score_texts(read_table(spark, data_dir), held_out=_id_checksum() % 7 == 2)
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among eight, its distance, the inertias, and its centroid's digest.
+
+    An inertia that no long can hold is null.
+    """
+
+    def as_long(value: int) -> Column:
+        return F.lit(value if value <= MAX_LONG else None).cast("long")
+
+    clustering = cluster_embeddings(read_table(spark, data_dir, "embeddings"))
+    inertias, cluster = clustering.inertias(), F.col("cluster")
+    spelled = (",".join(map(str, centroid)) for centroid in clustering.centroids.tolist())
+    digests = F.array(*(F.lit(sha256(text.encode()).hexdigest()) for text in spelled))
+    return clustering.members.select(
+        "*",
+        F.array(*map(as_long, inertias)).cast("array<long>")[cluster].alias("cluster_inertia"),
+        as_long(sum(inertias)).alias("inertia"),
+        digests.cast("array<string>")[cluster].alias("centroid_sha256"),
+    )
+
+
+def tamper_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proof of each document, and whether it holds if a fifth of them lose their capitals."""
+    docs = read_table(spark, data_dir)
+    manifest = Manifest(ScratchFolder(spark) / "manifest").build(docs)
+    lowered = F.when(_id_checksum() % 5 == 0, F.translate("text", ascii_uppercase, ascii_lowercase))
+    audit = manifest.audit(docs.withColumn("text", lowered.otherwise(F.col("text"))))
+    return audit.withColumn("proof", F.sha2("proof", 256)).withColumnRenamed("proof", "proof_sha256")
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string"))
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
