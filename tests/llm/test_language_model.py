@@ -4,7 +4,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
-from math import exp, lgamma, log, log10, pi, prod
+from math import exp, inf, lgamma, log, log10, pi, prod
 from statistics import median
 
 import numpy as np
@@ -88,10 +88,10 @@ def baselines(records: list[tuple], is_held_out) -> list[tuple]:
 
 def assert_close(result, columns: tuple[str, ...], expected: list[tuple]) -> None:
     def in_order(records):
-        return sorted(records, key=lambda record: (str(record[0]), *record[1:]))
+        return sorted((inf if doc_id is None else doc_id, *rest) for doc_id, *rest in records)
 
     found = [tuple(row[name] for name in ("doc_id", *columns)) for row in dicts(result)]
-    assert in_order(found) == [pytest.approx(one, rel=1e-9) for one in in_order(expected)]
+    np.testing.assert_allclose(in_order(found), in_order(expected), rtol=1e-9)
 
 
 def test_the_estimate_is_the_product_of_add_a_half_chances():
