@@ -21,7 +21,7 @@ from rollcall.operators.rowwise import Batches, Columns, map_batches
 from rollcall.sources.scratch import ScratchFolder, materialize, scratch_scope
 
 DEPTH = 4
-COMMON_BYTES = 12 << 20
+COMMON_BYTES = 4 << 20
 ENTRY_BYTES = 24
 BLOCK_BYTES = 2 << 20
 # No text holds these once it is in lower case: what stands before it, and its last token.
