@@ -62,7 +62,7 @@ class LoadedFeeds:
         """
         lines = self.quarantine().drop("reason").withColumn("as_sent", F.col("line"))
         records = accepted(parse_lines(lines.withColumn("line", repaired_line())))
-        batch_no = len(self.readmitted.folder.numbers("batch"))
+        batch_no = len(self.readmitted.batch_ids())
         self.readmitted.append(records.withColumnRenamed("as_sent", "line"), batch_no)
 
     def _read(self, name: str, schema: str) -> DataFrame:

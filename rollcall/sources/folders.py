@@ -1,7 +1,9 @@
 """Folders on any Hadoop file system, and outputs that appear there whole or not at all.
 
-Output is written under a hidden name and then renamed. Nothing is ever overwritten or deleted, so
-a job that dies leaves every earlier result readable. A folder has one writer at a time.
+Output is written under a hidden name and then renamed, and it counts once it has an entry in the
+commit log beside it. Readers go by that log, so a rename need not be atomic, as on an object store.
+Nothing is ever overwritten or deleted, so a job that dies leaves every earlier result readable. A
+folder has one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMMIT_LOG = "_commits"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -51,26 +55,46 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
-    def set_modified(self, epoch_ms: int) -> None:
-        """Set the time at which this file counts as written."""
-        self._file_system.setTimes(self._location, epoch_ms, -1)
+    def touch(self) -> None:
+        """Make an empty file at this path, unless there is one."""
+        self._file_system.createNewFile(self._location)
+
+    def is_committed(self) -> bool:
+        """Whether this folder has been published in full."""
+        return self._log_entry().exists()
+
+    def committed(self, label: str) -> list[int]:
+        """Those of the :meth:`numbers` that have been published in full."""
+        return (self / COMMIT_LOG).numbers(label)
+
+    def commit(self, written: Folder) -> None:
+        """Publish a finished folder at this path. What an earlier attempt left here is hidden."""
+        if self.is_committed():
+            raise FileExistsError(f"{self.path} has already been published")
+        intent = self._log_entry(".")
+        if self.exists():
+            if not intent.exists():
+                raise FileExistsError(f"{self.path} is taken")
+            self.move_to(self._hidden_sibling())
+        intent.touch()
+        written.move_to(self)
+        intent.move_to(self._log_entry())
 
     @contextmanager
     def draft(self) -> Iterator[Folder]:
         """Give a hidden sibling to write into, which becomes this folder if the block succeeds."""
-        hidden = self._parent / f".{uuid4().hex}"
+        hidden = self._hidden_sibling()
         yield hidden
-        hidden.move_to(self)
+        self.commit(hidden)
 
     @contextmanager
     def replacement(self) -> Iterator[Folder]:
         """Like :meth:`draft`, for a path that may be taken. What was there is kept beside it."""
         with self.draft() as hidden:
             yield hidden
-            if self.exists():
-                archive = self._parent / "superseded"
-                archive.create()
-                self.move_to(archive.next_version())
+            if self.is_committed():
+                self._log_entry().move_to(self._log_entry("."))
+                (self._parent / "superseded").next_version().commit(self)
 
     def publish(self, rows: DataFrame) -> None:
         """Write ``rows`` as a new Parquet table at this path."""
@@ -90,26 +114,33 @@ class Folder:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Publish a small new file at this path."""
-        with self.draft() as hidden:
-            stream = self._file_system.create(hidden._location, False)
-            try:
-                stream.write(bytearray(text.encode()))
-            finally:
-                stream.close()
+        """Write a small new file at this path. Unlike a folder, it appears at once anywhere."""
+        hidden = self._hidden_sibling()
+        stream = self._file_system.create(hidden._location, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        hidden.move_to(self)
 
     def next_version(self) -> Folder:
         """Where a job publishes the result that supersedes the earlier ones in this folder."""
-        return self / f"version={max(self.numbers('version'), default=0) + 1}"
+        return self / f"version={max(self.committed('version'), default=0) + 1}"
 
     def current_version(self) -> Folder:
         """The result that was last published in this folder."""
-        versions = self.numbers("version")
+        versions = self.committed("version")
         if not versions:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         return self / f"version={versions[-1]}"
 
-    @property
+    def _log_entry(self, prefix: str = "") -> Folder:
+        return self._parent / COMMIT_LOG / f"{prefix}{self._location.getName()}"
+
+    def _hidden_sibling(self) -> Folder:
+        return self._parent / f".{uuid4().hex}"
+
+    @cached_property
     def _parent(self) -> Folder:
         return Folder(self.spark, self._location.getParent().toString())
 

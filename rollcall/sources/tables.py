@@ -1,7 +1,7 @@
 """Parquet tables that jobs add to or update, where repeating a write changes nothing."""
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,28 +26,43 @@ class AppendTable:
     schema: StructType | str
     show_rows: int = 0
 
+    def batch_ids(self) -> list[int]:
+        """The ascending numbers of the micro-batches that have been appended in full."""
+        return self.folder.committed("batch")
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch, unless an earlier attempt already did."""
-        batch = self.folder / f"batch={batch_id}"
-        if batch.exists():
+        if self._batch(batch_id).is_committed():
             _drain(rows)
             return
-        batch.publish(rows)
-        if self.show_rows and not self.read(batch_id).isEmpty():
-            print(batch.path)
-            self.read(batch_id).show(self.show_rows, truncate=False)
+        self._batch(batch_id).publish(rows)
+        self._show(batch_id)
+
+    def adopt(self, written: Folder, batch_id: int) -> None:
+        """Like :meth:`append`, for rows that lie in a folder on the same file system, if at all."""
+        if written.exists() and not self._batch(batch_id).is_committed():
+            self._batch(batch_id).commit(written)
+            self._show(batch_id)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All rows, or those of one micro-batch."""
-        spark = self.folder.spark
-        source = self.folder if batch_id is None else self.folder / f"batch={batch_id}"
-        if not source.exists():
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(source.path).drop("batch")
+        if batch_id is None:
+            batches = list(map(self._batch, self.batch_ids()))
+        else:
+            batches = list(filter(Folder.is_committed, [self._batch(batch_id)]))
+        return read_folders(self.folder.spark, self.schema, batches)
 
     def read_last(self) -> DataFrame:
         """The rows of the micro-batch that was appended last."""
-        return self.read(max(self.folder.numbers("batch"), default=0))
+        return self.read(max(self.batch_ids(), default=0))
+
+    def _batch(self, batch_id: int) -> Folder:
+        return self.folder / f"batch={batch_id}"
+
+    def _show(self, batch_id: int) -> None:
+        if self.show_rows and not self.read(batch_id).isEmpty():
+            print(self._batch(batch_id).path)
+            self.read(batch_id).show(self.show_rows, truncate=False)
 
 
 @dataclass(frozen=True)
@@ -61,13 +76,13 @@ class KeyedTable:
 
     folder: Folder
     key: Sequence[str]
-    schema: StructType | None = None
+    schema: StructType | str | None = None
     compact_after: int = 32
 
     @property
     def version(self) -> int:
         """The number of the last update, or -1 if the table does not exist yet."""
-        return max(self.folder.numbers("version"), default=-1)
+        return max(self.folder.committed("version"), default=-1)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -115,16 +130,13 @@ class KeyedTable:
         return StructType.fromJson(contents["schema"]), parts
 
     def _merge(self, schema: StructType, days: list[list[Folder]]) -> DataFrame:
-        def load(folders: list[Folder]) -> DataFrame:
-            return self.folder.spark.read.schema(schema).parquet(*(one.path for one in folders))
-
-        base = load([first for first, *_ in days])
+        base = read_folders(self.folder.spark, schema, (first for first, *_ in days))
         changes = [folder for _, *later in days for folder in later]
         if not changes:
             return base
         values = [name for name in base.columns if name not in self.key]
         changed = (
-            load(changes)
+            read_folders(self.folder.spark, schema, changes)
             .groupBy(*self.key)
             .agg(F.max_by(F.struct(*values), "version").alias("_last"))
             .select(*self.key, "_last.*")
@@ -137,6 +149,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
+def read_folders(
+    spark: SparkSession, schema: StructType | str, folders: Iterable[Folder]
+) -> DataFrame:
+    """The Parquet files of any number of folders as one table."""
+    paths = [folder.path for folder in folders]
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
 def days_of(*tables: DataFrame) -> set[int]:
     """The numbers of the UTC days in which any of the tables has a ``ts``."""
     days = reduce(DataFrame.union, (rows.select(period_no("ts", DAY)) for rows in tables))

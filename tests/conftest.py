@@ -1,6 +1,5 @@
 """The session and the data folders that the tests share."""
 
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from rollcall.session import LOCAL_DISK_SETTINGS, build_session
 from tests.awkward import write_awkward_tables
-from tests.support import TABLES, read_table, write_tables
+from tests.support import TABLES, given_dir, read_table, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,13 +33,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the given data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A given data folder that is large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Building small inputs, and reading results back as plain Python values."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
@@ -9,6 +10,7 @@ from typing import NamedTuple
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators.feeds import merge_feeds
@@ -54,6 +56,13 @@ TABLES = {
 }
 
 
+def given_dir(name: str) -> str:
+    """One of the given data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def at(seconds: float) -> datetime:
     """The time that many seconds after the tests' usual instant."""
     return NOON + timedelta(seconds=seconds)
