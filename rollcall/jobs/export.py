@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollcall.analytics.sketches import daily_sketches
@@ -12,14 +12,14 @@ from rollcall.operators.join import settle_and_time
 from rollcall.operators.rendering import feed_lines, result_lines
 from rollcall.schemas import ARRIVAL, DELIVERY_ORDER, FEED_TABLES, FEEDS, MANIFEST
 from rollcall.sources.folders import Folder
-from rollcall.sources.ordered_files import in_file_order, name_in_order
+from rollcall.sources.ordered_files import in_file_order
 from rollcall.sources.scratch import materialize
 
 
 def export_in_event_order(manifests: DataFrame, arrivals: DataFrame, output: str) -> Folder:
     """Publish both feeds as files that, read by name, ascend by ``ts`` and then by delivery."""
     feeds = {MANIFEST: manifests, ARRIVAL: arrivals}
-    ordered = {feed: in_file_order(rows, "ts", *DELIVERY_ORDER) for feed, rows in feeds.items()}
+    ordered = {feed: in_file_order(rows, ["ts", *DELIVERY_ORDER]) for feed, rows in feeds.items()}
     return _publish_feeds(ordered, Folder(manifests.sparkSession, output))
 
 
@@ -28,7 +28,7 @@ def export_sample(
 ) -> Folder:
     """Publish all rows, unchanged, of a repeatable random ``fraction`` of the instants."""
     feeds = {MANIFEST: manifests, ARRIVAL: arrivals}
-    sampled = {feed: sample_instants(rows, fraction, seed) for feed, rows in feeds.items()}
+    sampled = {feed: sample_instants(rows, fraction, seed).write for feed, rows in feeds.items()}
     return _publish_feeds(sampled, Folder(manifests.sparkSession, output))
 
 
@@ -45,9 +45,7 @@ def export_lines(manifests: DataFrame, arrivals: DataFrame, output: str) -> Data
     with version.draft() as draft:
         for feed in FEEDS:
             writable = lines.where(from_feed(feed) & F.col("line").isNotNull())
-            ordered = in_file_order(writable.select(*DELIVERY_ORDER, "line"), *DELIVERY_ORDER)
-            ordered.select("line").write.text((draft / FEED_TABLES[feed]).path)
-            name_in_order(draft / FEED_TABLES[feed])
+            in_file_order(writable, DELIVERY_ORDER, ["line"]).text((draft / FEED_TABLES[feed]).path)
         set_aside = lines.where(F.col("line").isNull()).select("feed", *DELIVERY_ORDER, "record.*")
         set_aside.write.parquet((draft / "unwritable").path)
     return lines.select("feed", "seq", "line")
@@ -71,10 +69,9 @@ def export_daily_sketches(arrivals: DataFrame, output: str) -> DataFrame:
     return version.read()
 
 
-def _publish_feeds(feeds: Mapping[str, DataFrame], output: Folder) -> Folder:
+def _publish_feeds(feeds: Mapping[str, DataFrameWriter], output: Folder) -> Folder:
     version = output.next_version()
     with version.draft() as draft:
-        for feed, rows in feeds.items():
-            rows.write.parquet((draft / FEED_TABLES[feed]).path)
-            name_in_order(draft / FEED_TABLES[feed])
+        for feed, writer in feeds.items():
+            writer.parquet((draft / FEED_TABLES[feed]).path)
     return version

@@ -5,7 +5,8 @@ can be one file or a folder. Text has no receipt times, so its lines are stamped
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from enum import StrEnum
 from functools import reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rollcall.schemas import LINE_SCHEMA, MANIFEST
 from rollcall.sources.folders import Folder
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import materialize, materialized
 
 
 class FileFormat(StrEnum):
@@ -29,7 +30,9 @@ ANY_AGE = "100000d"
 
 # The two orders in which text files can be taken.
 BY_NAME = ("feed_no", "file_path")
-BY_APPEARANCE = ("file_modification_time", "feed_no", "file_path")
+BY_APPEARANCE = ("appeared_at", "feed_no", "file_path")
+# The files of one Spark job share this part of their names. They count as having appeared together.
+WRITE_ID = r"part-\d+-([0-9a-f-]{36})[^/]*$"
 
 
 def read_lines(
@@ -43,11 +46,13 @@ def read_lines(
 
 
 def load_raw(
-    reader: DataFrameReader | DataStreamReader, paths: Mapping[str, str], file_format: FileFormat
+    reader: DataFrameReader | DataStreamReader,
+    paths: Mapping[str, str | list[str]],
+    file_format: FileFormat,
 ) -> DataFrame:
-    """One log of the lines at each feed's path. Text still needs :func:`stamp_lines`."""
+    """One log of the lines at each feed's path or text files. Text needs :func:`stamp_lines`."""
 
-    def load(path: str) -> DataFrame:
+    def load(path: str | list[str]) -> DataFrame:
         if FileFormat(file_format) is FileFormat.PARQUET:
             return reader.schema(LINE_SCHEMA).parquet(path).select("seq", "received_at", "line")
         return reader.text(path).select(
@@ -80,6 +85,9 @@ def stamp_lines(text: DataFrame, file_order: Sequence[str], after: int = 0) -> D
         F.count("*").alias("lines"),
         (F.col("feed") != MANIFEST).alias("feed_no"),
     )
+    write_id = F.nullif(F.regexp_extract("file_path", WRITE_ID, 1), F.lit(""))
+    one_write = Window.partitionBy(F.coalesce(write_id, "file_path"))
+    splits = splits.withColumn("appeared_at", F.max("file_modification_time").over(one_write))
     in_order = Window.orderBy(*file_order, "file_block_start")
     all_splits = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     newest = F.unix_micros(F.max("file_modification_time").over(all_splits))
@@ -91,12 +99,26 @@ def stamp_lines(text: DataFrame, file_order: Sequence[str], after: int = 0) -> D
     )
 
 
+@contextmanager
+def stamped(
+    text: DataFrame, file_order: Sequence[str], after: int, spark: SparkSession | None = None
+) -> Iterator[tuple[DataFrame, int]]:
+    """For the length of a block, the result of :func:`stamp_lines` and the last stamp in it."""
+    with materialized(with_read_order(text), spark) as stored:
+        lines = stamp_lines(stored, file_order, after)
+        yield lines, lines.agg(F.max("seq")).first()[0] or after
+
+
 def watchable(spark: SparkSession, path: str) -> str:
     """A path in the form that a file stream accepts: a single file has to be given as a pattern."""
     if not Folder(spark, path).is_file():
         return path
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path[:-1])
-    return f"{literal}[{path[-1]}]"
+    return f"{literally(path[:-1])}[{path[-1]}]"
+
+
+def literally(path: str) -> str:
+    """A path in which a reader takes no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

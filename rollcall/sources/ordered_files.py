@@ -1,46 +1,42 @@
 """Tables whose files give a total order when they are read by name."""
 
-import re
-import time
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import in_ranges
 from rollcall.sources.folders import Folder
 
-# Spark names a file by its task's number, the id of the job, and the file's number in the task.
-PART_NAME = re.compile(r"part-(?P<range_no>\d+)-.*c(?P<file_no>\d+)(?P<extension>\..*)")
+# A task begins the name of its file with its own number, in five digits or as many as that takes.
+FILES_PER_SHELF = 100_000
 
 
-def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Arrange ``rows`` so that the files written from them follow ``order``, nulls first.
+def in_file_order(
+    rows: DataFrame, order: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrameWriter:
+    """A writer of all or some ``columns`` whose files follow ``order`` by their paths, nulls first.
 
-    A flood of equal rows spreads over many files. Call :func:`name_in_order` after writing.
+    Each task writes one range into one file and names it, so nothing is renamed afterwards. A flood
+    of equal rows spreads over many files. With more shuffle partitions than ``FILES_PER_SHELF``,
+    the files go into numbered ``shelf`` folders, within each of which all names are equally wide.
     """
-    return in_ranges(rows, *order).sortWithinPartitions(*order)
-
-
-def name_in_order(written: Folder) -> None:
-    """Give newly written files numbers of a fixed width. Spark's own outgrow theirs at 100,000.
-
-    They also get one time of writing, so that readers who go by that keep their order too.
-    """
-    now_ms = time.time_ns() // 1_000_000
-    for name in written.names("part-*"):
-        range_no, file_no, extension = PART_NAME.fullmatch(name).groups()
-        renamed = written / f"part-{int(range_no):010}-{int(file_no):07}{extension}"
-        (written / name).move_to(renamed)
-        renamed.set_modified(now_ms)
+    shelves = {}
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > FILES_PER_SHELF:
+        shelf_no = F.floor(F.spark_partition_id() / FILES_PER_SHELF)
+        shelves["shelf"] = F.format_string("%05d", shelf_no)
+    ordered = in_ranges(rows, *order).withColumns(shelves).sortWithinPartitions(*shelves, *order)
+    writer = ordered.select(*shelves, *(columns or rows.columns)).write
+    return writer.partitionBy(*shelves).option("maxRecordsPerFile", 0)
 
 
 def read_numbered(table: Folder) -> DataFrame:
     """Read such a Parquet table with ``row_no``, each row's place from 1, without sorting again."""
-    rows = table.read().select("*", "_metadata.file_name", "_metadata.row_index")
-    rows_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
-    files = rows.groupBy("file_name").count().select("file_name", rows_before.alias("rows_before"))
+    rows = table.read().select("*", "_metadata.file_path", "_metadata.row_index")
+    rows_before = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
+    files = rows.groupBy("file_path").count().select("file_path", rows_before.alias("rows_before"))
     return (
-        rows.join(files, "file_name")
+        rows.join(files, "file_path")
         .withColumn("row_no", F.col("rows_before") + F.col("row_index") + 1)
-        .drop("file_name", "row_index", "rows_before")
+        .drop("file_path", "row_index", "rows_before", "shelf")
     )
