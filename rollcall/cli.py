@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +14,7 @@ from rollcall.schemas import ARRIVAL, DEFAULT_WAIT, MANIFEST
 from rollcall.session import build_session
 from rollcall.sources.feed_files import FileFormat
 from rollcall.streaming.deadline import Deadline
-from rollcall.streaming.intake import WatchedFeeds
+from rollcall.streaming.intake import Feeds, FileBacklog, WatchedFeeds
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -72,16 +72,26 @@ def _paths(options: Namespace) -> dict[str, str]:
     return {MANIFEST: options.manifests, ARRIVAL: options.arrivals}
 
 
-def _feeds(spark: SparkSession, options: Namespace) -> WatchedFeeds:
-    final = not options.growing and options.poll is None
-    return WatchedFeeds(
-        spark, _paths(options), options.format, options.poll, final, portion_length=options.portion
-    )
+def _feeds(spark: SparkSession, options: Namespace) -> Feeds:
+    paths, final = _paths(options), not options.growing and options.poll is None
+    ending = {"final": final, "ends": dict(options.ended)}
+    if options.files_per_portion is None:
+        pace = {"portion_length": options.portion, "min_portion_rows": options.min_portion_rows}
+        return WatchedFeeds(spark, paths, options.format, options.poll, **pace, **ending)
+    if options.format != FileFormat.TEXT or options.poll is not None:
+        raise ValueError("--files-per-portion is for text files that are not polled")
+    return FileBacklog(spark, paths, options.files_per_portion, **ending)
 
 
 def _job_options(spark: SparkSession, options: Namespace) -> dict:
     cubes = spark.read.parquet(options.watchlist) if options.watchlist else options.cubes
-    return {"strict": options.strict, "cubes": cubes, "show_rows": options.show}
+    return dict(strict=options.strict, cubes=cubes, show_rows=options.show, home=options.home)
+
+
+def _feed_end(text: str) -> tuple[str, datetime | None]:
+    feed, _, stamp = text.partition("=")
+    time = datetime.fromisoformat(stamp) if stamp else None
+    return feed, time and time.replace(tzinfo=time.tzinfo or UTC)
 
 
 def _seconds(text: str) -> timedelta:
@@ -118,6 +128,28 @@ def _parser() -> ArgumentParser:
         metavar="SECONDS",
         help="the time that one micro-batch of a backlog covers (default: %(default)s)",
     )
+    join.add_argument(
+        "--min-portion-rows",
+        type=int,
+        default=Feeds.min_portion_rows,
+        metavar="ROWS",
+        help="sparser stretches share a micro-batch (default: %(default)s)",
+    )
+    join.add_argument(
+        "--files-per-portion",
+        type=int,
+        metavar="FILES",
+        help="take text files by name instead of by time, so many of each feed at once",
+    )
+    join.add_argument(
+        "--ended",
+        type=_feed_end,
+        action="append",
+        default=[],
+        metavar="FEED[=TIME]",
+        help="the manifest or arrival feed ends with its files, or ended at a time (UTC)",
+    )
+    join.add_argument("--home", help="folder for the checkpoints, if not the output")
     join.add_argument(
         "--show", type=int, default=0, metavar="ROWS", help="print this many of each batch's rows"
     )

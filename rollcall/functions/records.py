@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollcall.functions.arrays import find_sorted
 from rollcall.schemas import COMPLETE, EMPTY, INCOMPLETE
 
 # White space that slips in around hand-typed ids.
@@ -29,6 +30,21 @@ def is_usable() -> Column:
     return F.col("ts").isNotNull() & subject_id().isNotNull()
 
 
+def listed_tiles(cameras: str) -> Column:
+    """For each entry of a list, its tile among ``tiles``, which ascend by camera, or null."""
+    return F.transform(cameras, lambda camera: find_sorted("tiles", "camera_id", camera))
+
+
+def is_met(listed: str) -> Column:
+    """Whether some :func:`listed_tiles` are all there. Those of an empty list never are."""
+    return (F.size(listed) > 0) & F.forall(listed, lambda tile: tile.isNotNull())
+
+
+def last_tile(listed: str) -> Column:
+    """The ``received_at`` and ``camera_id`` of the last of some :func:`listed_tiles`."""
+    return F.array_max(F.arrays_zip(f"{listed}.received_at", f"{listed}.camera_id"))
+
+
 def status_of(required: Column, remaining: Column) -> Column:
     """A manifest's status. An empty list is neither complete nor incomplete."""
     return F.when(required == 0, EMPTY).when(remaining == 0, COMPLETE).otherwise(INCOMPLETE)
@@ -39,6 +55,11 @@ def has_status(status: str) -> Column:
     return F.col("status") == status
 
 
+def digest_of(row_hash: Column) -> Column:
+    """An aggregate that tells bags of rows apart in any order: their number and sum of hashes."""
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20)")))
+
+
 def folded_id(identifier: Column | str) -> Column:
     """An id without surrounding white space and in lower case. Accents stay as they are."""
     return F.lower(F.btrim(identifier, F.lit(PADDING)))

@@ -1,6 +1,7 @@
 """The streaming completion join as jobs: completions as they happen, and reports at expiry."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
@@ -27,9 +28,15 @@ from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
 from rollcall.sources.tables import AppendTable, KeyedTable, days_of
 from rollcall.streaming import expiry, latch
-from rollcall.streaming.completions import COMPLETED_SCHEMA, CompletionWriter
+from rollcall.streaming.completions import (
+    BLOCK_DELIVERIES,
+    COMPLETED_SCHEMA,
+    CompletionWriter,
+    VersionsInForce,
+)
 from rollcall.streaming.deadline import Deadline
-from rollcall.streaming.intake import Feeds, StoredFeeds, WatchedFeeds
+from rollcall.streaming.inbox import Portion
+from rollcall.streaming.intake import Feeds, FileBacklog, StoredFeeds, WatchedFeeds
 from rollcall.streaming.job import StreamJob, checkpoint_of
 from rollcall.streaming.settings import Mode
 
@@ -43,6 +50,7 @@ PROGRESS_SCHEMA = """
     period_start timestamp, manifest_rows bigint, arrival_rows bigint, complete_count bigint,
     waiting_count bigint"""
 EXPIRY_QUERY = "expiry"
+PROMPT_QUERY = "completed"
 
 
 @dataclass(frozen=True)
@@ -52,6 +60,21 @@ class ExpiryReports:
     incomplete: AppendTable
     missing_camera: AppendTable
     late: AppendTable
+    wait: timedelta
+
+    @classmethod
+    def of(cls, job: StreamJob) -> "ExpiryReports":
+        """The reports of a job."""
+        manifests = job.table("incomplete", INCOMPLETE_SCHEMA)
+        cameras = job.table("missing_camera", MISSING_CAMERA_SCHEMA)
+        return cls(manifests, cameras, job.late, job.deadline.wait)
+
+    def append(self, verdicts: DataFrame, batch_id: int) -> None:
+        """Report the incomplete manifests among some final verdicts, and the tiles they lack."""
+        self.incomplete.append(incomplete(verdicts, self.wait), batch_id)
+        missing = blocking_cameras(self.incomplete.read(batch_id))
+        expires_at = shifted("ts", self.wait)
+        self.missing_camera.append(missing.withColumn("expires_at", expires_at), batch_id)
 
     def late_counts(self) -> dict[str, int]:
         """The number of rows of each feed that came too late to be used."""
@@ -72,6 +95,14 @@ def raw_feeds(
     return WatchedFeeds(spark, paths, file_format, final=final, **pace)
 
 
+def text_backlog(
+    spark: SparkSession, manifest_folder: str, arrival_folder: str, files_per_portion: int = 1
+) -> FileBacklog:
+    """Two finished folders of text files, to be taken by name, so many of each at a time."""
+    paths = {MANIFEST: manifest_folder, ARRIVAL: arrival_folder}
+    return FileBacklog(spark, paths, files_per_portion)
+
+
 def track_completions(feeds: Feeds, output: str, **options) -> AppendTable:
     """Append each manifest to ``completed`` as soon as all its cameras have arrived.
 
@@ -102,18 +133,21 @@ def report_expiries(
 def track_outcomes(
     feeds: Feeds, output: str, deadline: Deadline | None = None, **options
 ) -> tuple[AppendTable, ExpiryReports]:
-    """The whole join with bounded state: prompt completions, and both reports at expiry."""
+    """The whole join from one bounded state: prompt completions, and both reports at expiry."""
     job = StreamJob(feeds, output, deadline or Deadline(clock=feeds.clock), **options)
-    completed = add_completions(job)
-    reports = add_expiry_reports(job)
+    completed, reports = add_outcomes(job)
     job.run()
     logger.info("late rows by feed: %s", reports.late_counts())
     return completed, reports
 
 
-def open_manifests(spark: SparkSession, output: str, wait: timedelta = DEFAULT_WAIT) -> DataFrame:
+def open_manifests(spark: SparkSession, home: str, wait: timedelta = DEFAULT_WAIT) -> DataFrame:
     """The manifests of unexpired instants and what they lack, from the state that a job saved."""
-    held = expiry.still_held(checkpoint_of(Folder(spark, output), EXPIRY_QUERY))
+    prompt = checkpoint_of(Folder(spark, home), PROMPT_QUERY)
+    if prompt.exists():
+        held = latch.still_held(prompt)
+    else:
+        held = expiry.still_held(checkpoint_of(Folder(spark, home), EXPIRY_QUERY))
     return expiry.settle_held(held).select(
         *MANIFEST_KEY, "required", "remaining", "missing", shifted("ts", wait).alias("expires_at")
     )
@@ -152,7 +186,8 @@ def work_off_backlog(log: DataFrame, output: str, portion: timedelta = DAY) -> A
     many manifests are complete and waiting by then. The totals are carried forward, and corrected
     by the difference between the statuses that the portion changed and those stored before.
     """
-    job = StreamJob(StoredFeeds(log.where(is_usable()), portion_length=portion), output)
+    feeds = StoredFeeds(log.where(is_usable()), portion_length=portion, min_portion_rows=0)
+    job = StreamJob(feeds, output)
     progress = job.table("progress", PROGRESS_SCHEMA)
     status = KeyedTable(job.output / "status", MANIFEST_KEY)
 
@@ -186,38 +221,61 @@ def work_off_backlog(log: DataFrame, output: str, portion: timedelta = DAY) -> A
         from_feed(ARRIVAL).cast("int").alias("arrival_rows"),
     )
     both = updates.unionByName(deliveries, allowMissingColumns=True)
-    job.add("progress", both, record, Mode.CHAINED_UPDATE)
+    job.add("progress", both, record, Mode.CHAINED_UPDATE, portion=portion)
     job.run()
     return progress
 
 
-def add_completions(job: StreamJob, branches: int = latch.BRANCHES) -> AppendTable:
+def add_completions(
+    job: StreamJob, branches: int = latch.BRANCHES, block_deliveries: int = BLOCK_DELIVERIES
+) -> AppendTable:
     """Let a job append each completion to its table ``completed`` as it happens."""
-    completed = job.table("completed", COMPLETED_SCHEMA)
-    news = latch.completion_news(job.log, job.deadline, branches)
-    writer = CompletionWriter(completed, job.output / "work", news.schema, job.run_no)
-    job.add("completed", news, writer.news.append, Mode.CHAINED_UPDATE)
-    job.add_follow_up(writer.write_pending)
-    return completed
+    return _follow_completions(job, _add_prompt_join(job, branches), block_deliveries)
 
 
-def add_expiry_reports(job: StreamJob) -> ExpiryReports:
-    """Let a job append to ``incomplete`` and ``missing_camera`` whenever instants expire."""
-    wait = job.deadline.wait
-    reports = ExpiryReports(
-        job.table("incomplete", INCOMPLETE_SCHEMA),
-        job.table("missing_camera", MISSING_CAMERA_SCHEMA),
-        job.late,
-    )
+def add_outcomes(job: StreamJob) -> tuple[AppendTable, ExpiryReports]:
+    """Like :func:`add_completions`, and both expiry reports from the same state."""
+    news, reports = _add_prompt_join(job, latch.BRANCHES, reports=True), ExpiryReports.of(job)
+
+    def report(portion: Portion) -> None:
+        lacking = news(portion).where(F.col("shortfall").isNotNull())
+        verdicts = lacking.select(*MANIFEST_KEY, "shortfall.*", F.lit(INCOMPLETE).alias("status"))
+        reports.append(verdicts, portion.number)
+
+    job.add_follow_up(report)
+    return _follow_completions(job, news, BLOCK_DELIVERIES), reports
 
-    def report(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch, job.spark) as released:
-            if released.isEmpty():
-                return
-            reports.incomplete.append(incomplete(expiry.settle_held(released), wait), batch_id)
-        missing = blocking_cameras(reports.incomplete.read(batch_id))
-        expires_at = shifted("ts", wait)
-        reports.missing_camera.append(missing.withColumn("expires_at", expires_at), batch_id)
 
-    job.add(EXPIRY_QUERY, expiry.hold_until_expiry(job.log, job.deadline), report)
+def add_expiry_reports(job: StreamJob, instants: AppendTable | None = None) -> ExpiryReports:
+    """Let a job append to ``incomplete`` and ``missing_camera`` whenever instants expire.
+
+    Without completions this takes much less state than :func:`add_outcomes`. Given a table of
+    ``instants``, the ``ts`` of each expired one is appended there.
+    """
+    reports, held = ExpiryReports.of(job), expiry.hold_until_expiry(job.log, job.deadline)
+    released_by = job.add_notes(EXPIRY_QUERY, held, instants=bool(instants))
+
+    def report(portion: Portion) -> None:
+        released = released_by(portion)
+        reports.append(expiry.settle_held(released), portion.number)
+        if instants:
+            instants.append(released.select("ts").distinct(), portion.number)
+
+    job.add_follow_up(report)
     return reports
+
+
+def _add_prompt_join(job: StreamJob, branches: int, **parameters) -> Callable[[Portion], DataFrame]:
+    news = latch.cube_news(job.log, job.deadline, branches)
+    job.set_alarms()
+    return job.add_notes(PROMPT_QUERY, news, Mode.CHAINED_UPDATE, branches=branches, **parameters)
+
+
+def _follow_completions(
+    job: StreamJob, news: Callable[[Portion], DataFrame], block_deliveries: int
+) -> AppendTable:
+    completed = job.table("completed", COMPLETED_SCHEMA)
+    versions = VersionsInForce(job.output / "work" / "revisions")
+    writer = CompletionWriter(completed, versions, job.run_no, block_deliveries)
+    job.add_follow_up(lambda portion: writer.write(news(portion), portion))
+    return completed

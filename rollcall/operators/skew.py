@@ -111,6 +111,14 @@ def scan_in_ranges(
     return scan(ranged, keys, order, F.col("_range"), **folds).drop("_range")
 
 
+def scan_whole_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
+) -> DataFrame:
+    """What :func:`scan` gives, in one pass. Only for keys that have been measured to be small."""
+    sides = {name: fold.over(fold.value, keys, order) for name, fold in folds.items()}
+    return rows.withColumns({name: folds[name].merge(F.lit(None), sides[name]) for name in folds})
+
+
 def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     """Deal ``rows`` into ascending ranges. The task that a row came from breaks ties."""
     with_origin = rows.withColumn("_origin", F.spark_partition_id())

@@ -2,45 +2,69 @@
 
 A cube that keeps its list completes once, and the join's own state tells when. Each changed list
 can complete again, which depends on the order of the deliveries. So for a revised cube one further
-row is kept: the version in force and the number of completions so far. A portion's deliveries of
-the cube are streamed past that row, and then forgotten.
+row is kept until its instant expires: the version in force and the number of completions so far.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
-from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rollcall.operators.rowwise import Rows, map_rows
-from rollcall.operators.skew import look_up
-from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY
+from rollcall.functions.times import DAY, period_no
+from rollcall.operators.feeds import clean_manifests
+from rollcall.operators.revisions import follow_revisions
+from rollcall.schemas import MANIFEST_KEY
 from rollcall.sources.folders import Folder
-from rollcall.sources.scratch import materialized
-from rollcall.sources.tables import AppendTable, KeyedTable, days_of
+from rollcall.sources.scratch import scratch_scope
+from rollcall.sources.tables import AppendTable, read_folders
+from rollcall.sources.working import Cursor, WorkingFolders
+from rollcall.streaming.inbox import Portion
 
 COMPLETED_SCHEMA = """
-    manifest_seq bigint, ts timestamp, cube_id string, cameras array<string>, required bigint,
-    trigger_camera_id string, last_tile_at timestamp, emission_no int, run_no int"""
-VERSION_SCHEMA = """
-    ts bigint, cube_id string, received_at bigint, seq bigint, cameras array<string>,
-    was_met boolean, emission_no int, last_tile_at bigint, trigger_camera_id string,
-    in_force boolean"""
+    manifest_seq bigint, received_at timestamp, ts timestamp, cube_id string, cameras array<string>,
+    required bigint, trigger_camera_id string, last_tile_at timestamp, emission_no int, run_no int,
+    delivery_no int"""
+COMPLETED = "completed"
+INDEX = "days.json"
+# The most deliveries of one cube that a single task puts in order.
+BLOCK_DELIVERIES = 50_000
 
 
-class Version(NamedTuple):
-    """A list from its first delivery on, and the completions of its cube so far."""
+class VersionsInForce:
+    """The version in force of each unexpired cube that has been revised, by the day of ``ts``.
 
-    received_at: int
-    seq: int
-    cameras: list[str]
-    was_met: bool
-    emission_no: int
+    A portion writes anew only the days that it touches, and their earlier files are freed.
+    """
+
+    def __init__(self, root: Folder):
+        self._root, self._folders = root, WorkingFolders(root)
+        self.cursor = Cursor(root, "followed")
+        index = (root / self.cursor.note / INDEX).read_text() if self.cursor.note else "[]"
+        self._holders: dict[int, str] = dict(json.loads(index))
+
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The versions of all days, or of some."""
+        wanted = self._holders.keys() & (self._holders if days is None else days)
+        folders = (self._root / self._holders[day] / f"rows/to={day}" for day in wanted)
+        stored = read_folders(self._root.spark, COMPLETED_SCHEMA, folders)
+        return stored.withColumnRenamed("manifest_seq", "seq")
+
+    @contextmanager
+    def rewriting(self, days: Collection[int], portion_no: int) -> Iterator[Folder]:
+        """Give a path for the subfolders ``to=day``, which replace those days if all goes well."""
+        name = self._folders.new()
+        written = self._root / name / "rows"
+        yield written
+        replaced = {day: self._holders.pop(day) for day in self._holders.keys() & days}
+        self._holders |= {day: name for day in days if (written / f"to={day}").exists()}
+        (self._root / name / INDEX).write_text(json.dumps(list(self._holders.items())))
+        self.cursor.advance(portion_no, name)
+        for day, holder in replaced.items():
+            self._folders.free(holder, f"rows/to={day}")
+        self._folders.keep_only({name, *self._holders.values()})
 
 
 @dataclass(frozen=True)
@@ -49,109 +73,52 @@ class CompletionWriter:
 
     ``emission_no`` counts a cube's completions at an instant. Deliveries count in the order of
     receipt, manifests first, even inside a portion. ``trigger_camera_id`` is the listed camera that
-    came last, at ``last_tile_at``.
+    came last, at ``last_tile_at``. ``run_no`` and ``delivery_no``, from 1, are those that did it.
     """
 
     completed: AppendTable
-    work: Folder
-    news_schema: StructType
+    versions: VersionsInForce
     run_no: int
+    block_deliveries: int = BLOCK_DELIVERIES
 
-    @property
-    def revisions(self) -> KeyedTable:
-        """The version in force of each cube that has been revised."""
-        return KeyedTable(self.work / "revisions", MANIFEST_KEY)
-
-    @property
-    def news(self) -> AppendTable:
-        """Where the join leaves each micro-batch of ``latch.completion_news``, to go on at once."""
-        return AppendTable(self.work / "news", self.news_schema)
-
-    def write_pending(self) -> None:
-        """Append the completions of the stored micro-batches, each once and in order."""
-        pending, done = self.news, self.work / "old_news"
-        for batch_id in pending.folder.numbers("batch"):
-            self._write(pending.read(batch_id), batch_id)
-            done.create()
-            (pending.folder / f"batch={batch_id}").move_to(done / uuid4().hex)
-
-    def _write(self, news: DataFrame, batch_id: int) -> None:
-        first_lists = news.where(~F.col("revised")).withColumn("emission_no", F.lit(1))
-        unrevised = self._completions(first_lists)
-        days = days_of(news.where("revised"))
-        if not days:
-            self.completed.append(unrevised, batch_id)
+    def write(self, news: DataFrame, portion: Portion) -> None:
+        """Append the completions of a portion, given its stored rows of ``latch.cube_news``."""
+        if portion.number <= self.versions.cursor.number:
+            return
+        unrevised = news.where(F.col("last_tile").isNotNull()).select(
+            *MANIFEST_KEY, "first.*", "last_tile", F.lit(1).alias("emission_no")
+        )
+        revised, day = news.where("revised"), period_no("ts", DAY)
+        most_deliveries = dict(revised.groupBy(day).agg(F.max("deliveries")).collect())
+        if not (days := most_deliveries.keys()):
+            self.completed.append(self._completions(unrevised, portion), portion.number)
             return
-        with materialized(self._follow_revisions(news, days)) as versions:
-            revised = self._completions(versions.where(~F.col("in_force")))
-            self.completed.append(unrevised.union(revised), batch_id)
-            in_force = versions.where("in_force").select(*MANIFEST_KEY, *Version._fields)
-            self.revisions.upsert(in_force, batch_id)
 
-    def _completions(self, versions: DataFrame) -> DataFrame:
+        with scratch_scope(), self.versions.rewriting(days, portion.number) as written:
+            versions = follow_revisions(
+                revised,
+                self.versions.read(days),
+                clean_manifests(portion.rows()),
+                in_blocks=max(most_deliveries.values()) > self.block_deliveries,
+            )
+            places = F.array(
+                F.when(F.col("completes"), COMPLETED), F.when(F.col("remains"), day.cast("string"))
+            )
+            routed = versions.withColumn("to", F.explode(F.array_compact(places))).unionByName(
+                unrevised.withColumn("to", F.lit(COMPLETED)), allowMissingColumns=True
+            )
+            self._completions(routed, portion, "to").write.partitionBy("to").parquet(written.path)
+            self.completed.adopt(written / f"to={COMPLETED}", portion.number)
+
+    def _completions(self, versions: DataFrame, portion: Portion, *others: str) -> DataFrame:
         return versions.select(
             F.col("seq").alias("manifest_seq"),
-            *MANIFEST_KEY,
-            "cameras",
+            *("received_at", *MANIFEST_KEY, "cameras"),
             F.size("cameras").cast("long").alias("required"),
-            "trigger_camera_id",
-            "last_tile_at",
+            F.col("last_tile.camera_id").alias("trigger_camera_id"),
+            F.col("last_tile.received_at").alias("last_tile_at"),
             "emission_no",
             F.lit(self.run_no).alias("run_no"),
+            F.lit(portion.delivery.number + 1).alias("delivery_no"),
+            *others,
         )
-
-    def _follow_revisions(self, news: DataFrame, days: set[int]) -> DataFrame:
-        """Line up each revised cube's first list, its stored version, and its new deliveries.
-
-        Times pass through Python as microseconds, which no change of daylight saving can reorder.
-        """
-        cubes = news.where("revised").withColumn("emission_no", F.col("was_met").cast("int"))
-        deliveries = look_up(news.where(F.isnull("revised")), cubes, MANIFEST_KEY, "left_semi")
-        steps = cubes.unionByName(deliveries, allowMissingColumns=True)
-        if self.revisions.exists():
-            steps = steps.unionByName(self.revisions.read(days), allowMissingColumns=True)
-        tiles = F.transform(
-            "tiles", lambda tile: tile.withField("received_at", F.unix_micros(tile["received_at"]))
-        )
-        ordered = (
-            steps.select(*MANIFEST_KEY, tiles.alias("tiles"), *Version._fields)
-            .withColumns({name: F.unix_micros(name) for name in ("ts", "received_at")})
-            .repartition(*MANIFEST_KEY)
-            .sortWithinPartitions(
-                *MANIFEST_KEY, F.isnull("tiles"), F.isnull("emission_no"), *DELIVERY_ORDER
-            )
-        )
-        return map_rows(ordered, _follow_cubes, VERSION_SCHEMA).withColumns(
-            {name: F.timestamp_micros(name) for name in ("ts", "received_at", "last_tile_at")}
-        )
-
-
-def _follow_cubes(rows: Rows) -> Rows:
-    for key, steps in groupby(rows, itemgetter(0, 1)):
-        _, _, tiles, *first = next(steps)
-        if tiles is not None:
-            receipts = {tile["camera_id"]: tile["received_at"] for tile in reversed(tiles)}
-            later = (Version(*step[3:]) for step in steps)
-            for outcome in _follow(Version(*first), later, receipts):
-                yield *key, *outcome
-
-
-def _follow(version: Version, later: Iterator[Version], receipts: dict[str, int]) -> Rows:
-    """Each version of a cube that completes now, with its last tile, then the one in force."""
-    while True:
-        successor = None
-        for step in later:
-            if step.emission_no is not None:
-                version = step
-            elif step.cameras != version.cameras and step[:2] > version[:2]:
-                successor = step
-                break
-        if version.cameras and not version.was_met and receipts.keys() >= set(version.cameras):
-            last_tile = max((receipts[camera], camera) for camera in version.cameras)
-            if successor is None or last_tile[0] < successor.received_at:
-                version = version._replace(was_met=True, emission_no=version.emission_no + 1)
-                yield *version, *last_tile, False
-        if successor is None:
-            yield *version, None, None, True
-            return
-        version = successor._replace(was_met=False, emission_no=version.emission_no)

@@ -1,171 +1,196 @@
 """The folder through which rows reach the queries of a streaming job.
 
-Whatever the feeds offer at one time is a *delivery*. It is stored in one pass, cut into *portions*
-by time, and the portions are then let in one after the other, each as one micro-batch. So a backlog
-of any length needs only the state of one portion, and the cuts depend only on the rows' times.
+Whatever the feeds offer at one time is a *delivery*. It is stored in *portions*, which are let in
+one after the other, each as one micro-batch, and freed as soon as their results are published. So a
+backlog of any length needs only the state of one portion, and no copy of the input stays behind.
 
-The inbox also keeps the feeds' clocks. Spark applies a watermark one micro-batch after it has seen
-it, so the *heartbeat* that tells how far a portion takes the clocks travels in the portion before.
-An instant then expires in the very micro-batch that takes the feeds past its deadline.
+One small record per delivery commits its portions together with the feeds' clocks, the read
+position and the job's settings.
 """
 
 import json
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterator, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.records import from_feed, is_usable
-from rollcall.operators.parsing import rejected
-from rollcall.schemas import LOG_COLUMNS, LOG_SCHEMA
+from rollcall.schemas import LOG_SCHEMA, QUARANTINE_SCHEMA
 from rollcall.sources.folders import Folder
-from rollcall.streaming.deadline import END_OF_TIME_MS, Deadline
+from rollcall.sources.tables import AppendTable, read_folders
+from rollcall.sources.working import PREFIX, Cursor, WorkingFolders
+from rollcall.streaming import dispatch
+from rollcall.streaming.deadline import END_OF_TIME_MS, START_OF_TIME_MS, Deadline
+from rollcall.streaming.dispatch import ALARM_SCHEMA, PENDING_ALARMS, PORTION_SCHEMA
+from rollcall.streaming.timetable import LEAD_IN_MS, Pace, Period, Turn, progress
 
 logger = logging.getLogger(__name__)
 
-START_OF_TIME_MS = -END_OF_TIME_MS
-PORTION_SCHEMA = f"{LOG_SCHEMA}, progress timestamp"
-QUARANTINE = "quarantine"
-LATE = "late"
-POSITION = "position.json"
+SET_ASIDE = {dispatch.QUARANTINE: QUARANTINE_SCHEMA, dispatch.LATE: LOG_SCHEMA}
 
 
 @dataclass(frozen=True)
-class Position:
-    """Where a delivery leaves the job: its portions' numbers and beginnings, and the clocks."""
+class Delivery:
+    """The record of a delivery. ``bookmark`` is whatever tells the feeds where to go on."""
 
-    first_portion: int = 0
-    beginnings_ms: list[int] = field(default_factory=list)
-    clocks_ms: Mapping[str, int] = field(default_factory=dict)
+    number: int = -1
+    folder: str = ""
+    turns: list[Turn] = field(default_factory=list)
+    next_portion: int = 0
+    clocks: Mapping[str, int] = field(default_factory=dict)
+    bookmark: Mapping[str, Any] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def reached(self) -> dict[int, int]:
+        """The feeds' progress after each portion."""
+        after = {turn.portion: turn.after for turn in self.turns}
+        return after | {turn.portion: progress(self.clocks) for turn in self.turns[-1:]}
+
+
+@dataclass(frozen=True)
+class Portion:
+    """The input of one micro-batch. Queries may leave notes in its ``folder``, which go with it."""
+
+    number: int
+    delivery: Delivery
+    folder: Folder
+
+    @property
+    def turns(self) -> list[Turn]:
+        """The periods that it covers."""
+        return [turn for turn in self.delivery.turns if turn.portion == self.number]
+
+    def rows(self) -> DataFrame:
+        """Its rows as a table, once the queries have taken them."""
+        return read_folders(self.folder.spark, PORTION_SCHEMA, [self.folder / "taken"])
 
 
 class Inbox:
-    """The deliveries of the job in ``output``, and the rows that are set aside from them.
+    """The deliveries of a job under ``work``. Rows that are set aside go to tables in ``output``.
 
     Every query of a job streams this one folder, so all of them see the feeds interleaved alike.
-    Portions that they have finished move on to ``done``, which keeps the folder quick to list.
     """
 
-    def __init__(self, output: Folder, deadline: Deadline | None):
-        self._spark, self._output, self._deadline = output.spark, output, deadline
-        folders = [output / "work" / "inbox" / name for name in ("staged", "waiting", "done")]
-        self._staged, self._waiting, self._done = folders
-        for folder in folders:
-            folder.create()
-        self._unfinished = self._staged.numbers("delivery")
-        self.deliveries = max(self._unfinished or self._done.numbers("delivery"), default=-1) + 1
-        self._position = Position()
-        if self.deliveries:
-            holder = self._staged if self._unfinished else self._done
-            self._position = _position_in(holder / f"delivery={self.deliveries - 1}")
-
-    @property
-    def is_open(self) -> bool:
-        """Whether the end of the feeds would still expire anything."""
-        return bool(self._deadline) and self._progress(self._position.clocks_ms) < END_OF_TIME_MS
+    def __init__(self, work: Folder, output: Folder, deadline: Deadline | None):
+        self._spark, self._output, self._deadline = work.spark, output, deadline
+        self._records, self._root = work / "deliveries", work / "inbox"
+        self._folders, self._finished = WorkingFolders(self._root), Cursor(self._root, "finished")
+        self._portions: dict[int, Portion] = {}
+        unstarted = dict.fromkeys(deadline.feeds if deadline else (), START_OF_TIME_MS)
+        self.last = next(self._newest_first(), Delivery(clocks=unstarted))
+        for delivery in self._newest_first():
+            if delivery.next_portion <= self._finished.number + 1:
+                break
+            self._enqueue(delivery)
+
+    def waits_for(self, feeds: Collection[str]) -> bool:
+        """Whether any of some feeds still holds expiry back."""
+        return any(self.last.clocks.get(feed, END_OF_TIME_MS) < END_OF_TIME_MS for feed in feeds)
 
     def stream(self) -> DataFrame:
-        """The typed rows and heartbeats as they are let in, with their ascending ``portion``."""
-        rows = self._spark.readStream.schema(PORTION_SCHEMA).parquet((self._waiting / "*=*").path)
-        from_number = F.substring_index("_metadata.file_path", "=", -1)
-        return rows.withColumn("portion", F.substring_index(from_number, "/", 1).cast("long"))
-
-    def taken(self, schema: str) -> DataFrame:
-        """Some columns of the rows of all deliveries so far."""
-        holders = [self._staged / f"delivery={number}/rows" for number in self._unfinished]
-        paths = [
-            (holder / name).path
-            for holder in (self._done, self._waiting, *holders)
-            for name in holder.names("{portion,beginning}=*")
-        ]
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def stage(self, rows: DataFrame, final: bool) -> None:
+        """The rows, heartbeats and alarms as they are let in, with their ascending ``portion``."""
+        waiting = self._root / f"{PREFIX}*/portion=*/waiting"
+        return self._spark.readStream.schema(PORTION_SCHEMA).parquet(waiting.path)
+
+    def portion(self, number: int) -> Portion:
+        """An unfinished portion. Its number is that of its micro-batch in every query."""
+        return self._portions[number]
+
+    def stage(
+        self,
+        rows: DataFrame,
+        periods: list[Period],
+        pace: Pace,
+        final: bool,
+        with_alarms: bool,
+        **notes: Mapping,
+    ) -> None:
         """Store the next delivery, whole or not at all. After a ``final`` one all instants expire.
 
-        ``rows`` have the ``beginning`` of their portion in milliseconds and, if there is a
-        deadline, their ``reading`` of its clock.
+        ``rows`` have the ``beginning`` of their period. The ``notes`` go into the record.
+        """
+        last = self.last
+        turns, clocks = pace.schedule(periods, last.clocks, last.next_portion)
+        clocks = dict.fromkeys(clocks, END_OF_TIME_MS) if final else clocks
+        next_portion = turns[-1].portion + 1 if turns else last.next_portion
+        name = self._folders.new()
+        delivery = Delivery(last.number + 1, name, turns, next_portion, clocks, **notes)
+        if turns:
+            alarms = self._staged_rows(last, PENDING_ALARMS, ALARM_SCHEMA) if with_alarms else None
+            sent = dispatch.dispatch(rows, turns, delivery.reached(), self._deadline, alarms)
+            # A portion is stored as one file for each state partition at most.
+            files = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            file_no = F.pmod(F.xxhash64("seq", F.spark_partition_id()), F.lit(files))
+            writer = sent.repartition("to", file_no).write.partitionBy("to")
+            writer.parquet((self._root / name / "rows").path)
+        (self._records / f"delivery={delivery.number}").write_text(json.dumps(asdict(delivery)))
+        self.last = delivery
+        self._enqueue(delivery)
+
+    def let_in(
+        self, catch_up: Callable[[], None], follow_up: Callable[[Portion], None], before_ms: int
+    ) -> None:
+        """Hand on the staged portions that begin before a time.
+
+        ``catch_up`` waits until the queries have taken what is waiting. ``follow_up`` finishes the
+        work on a portion, while they are busy with the next.
         """
-        before = self._position
-        with (self._staged / f"delivery={self.deliveries}").draft() as draft:
-            portions = draft / "rows"
-            rows.write.partitionBy("beginning").parquet(portions.path)
-            stored = self._spark.read.schema(rows.schema).parquet(portions.path)
-            if "reason" in stored.columns:
-                rejected(stored).write.parquet((draft / QUARANTINE).path)
-            clocks = self._keep_time(stored, draft, final) if self._deadline else {}
-            first_portion = before.first_portion + len(before.beginnings_ms)
-            position = Position(first_portion, portions.numbers("beginning"), clocks)
-            (draft / POSITION).write_text(json.dumps(asdict(position)))
-        self._position = position
-        self._unfinished.append(self.deliveries)
-        self.deliveries += 1
-
-    def let_in(self, catch_up: Callable[[], None], before_ms: int = END_OF_TIME_MS) -> None:
-        """Hand on the staged portions that begin before a time, with ``catch_up`` after each."""
-        self._finish_waiting(catch_up)
-        while self._unfinished:
-            number = self._unfinished[0]
-            delivery = self._staged / f"delivery={number}"
-            for table in (QUARANTINE, LATE):
-                if (delivery / table).exists():
-                    (self._output / table).create()
-                    (delivery / table).move_to(self._output / table / f"batch={number}")
-            position = _position_in(delivery)
-            for portion_no, beginning in enumerate(position.beginnings_ms, position.first_portion):
-                if beginning >= before_ms:
-                    return
-                portion = delivery / f"rows/beginning={beginning}"
-                if portion.exists():
-                    portion.move_to(self._waiting / f"portion={portion_no}")
-                    self._finish_waiting(catch_up)
-            delivery.move_to(self._done / f"delivery={self._unfinished.pop(0)}")
-
-    def _finish_waiting(self, catch_up: Callable[[], None]) -> None:
-        for name in self._waiting.names("portion=*"):
-            catch_up()
-            (self._waiting / name).move_to(self._done / name)
-            logger.info("finished %s", name)
-
-    def _progress(self, clocks_ms: Mapping[str, int]) -> int:
-        return min(clocks_ms.get(feed, START_OF_TIME_MS) for feed in self._deadline.feeds)
-
-    def _keep_time(self, rows: DataFrame, delivery: Folder, final: bool) -> dict[str, int]:
-        """Write a delivery's late rows and its heartbeats. Returns the clocks at its end."""
-        clocks, feeds = dict(self._position.clocks_ms), list(self._deadline.feeds)
-        furthest = (F.max(F.when(from_feed(feed), F.unix_millis("reading"))) for feed in feeds)
-        readings = rows.groupBy("beginning").agg(*furthest)
-        # The first portion holds nothing but the heartbeat for the second.
-        beginnings, progress = [START_OF_TIME_MS - 1], [self._progress(clocks)]
-        for beginning, *latest in sorted(readings.collect()) or [(START_OF_TIME_MS,)]:
-            for feed, reading in zip(feeds, latest):
-                if reading is not None:
-                    clocks[feed] = max(reading, clocks.get(feed, reading))
-            beginnings.append(beginning)
-            progress.append(self._progress(clocks))
-        if final:
-            clocks, progress[-1] = dict.fromkeys(feeds, END_OF_TIME_MS), END_OF_TIME_MS
-
-        timetable = self._spark.createDataFrame(
-            pa.table(
-                {
-                    "beginning": beginnings,
-                    "before": progress[:1] + progress[:-1],
-                    "after_next": progress[1:] + progress[-1:],
-                }
-            )
-        )
-        is_late = ~self._deadline.admits() | self._deadline.has_expired(F.col("before"))
-        late = rows.join(timetable, "beginning").where(is_usable() & is_late)
-        late.select(*LOG_COLUMNS).write.parquet((delivery / LATE).path)
-        heartbeat = F.timestamp_millis("after_next").alias("progress")
-        heartbeats = timetable.select("beginning", heartbeat).write.partitionBy("beginning")
-        heartbeats.parquet((delivery / "rows").path, mode="append")
-        return clocks
-
-
-def _position_in(delivery: Folder) -> Position:
-    return Position(**json.loads((delivery / POSITION).read_text()))
+        previous = None
+        for _, portion in sorted(self._portions.items()):
+            if portion.turns[-1].beginning >= before_ms:
+                break
+            staged = self._staged(portion.delivery, portion.number)
+            waiting = portion.folder / "waiting"
+            if staged.exists():
+                portion.folder.create()
+                staged.move_to(waiting)
+            if portion.number == portion.delivery.turns[0].portion:
+                self._set_aside(portion.delivery)
+            if previous:
+                self._finish(previous, follow_up)
+            if waiting.exists():
+                catch_up()
+                waiting.move_to(portion.folder / "taken")
+            previous = portion
+        if previous:
+            self._finish(previous, follow_up)
+        needed = {portion.delivery.folder for portion in self._portions.values()}
+        if self._staged(self.last, PENDING_ALARMS).exists():
+            needed.add(self.last.folder)
+        self._folders.keep_only(needed)
+
+    def _set_aside(self, delivery: Delivery) -> None:
+        for name, schema in SET_ASIDE.items():
+            table = AppendTable(self._output / name, schema)
+            # The first delivery makes the tables, so that other readers find them even if empty.
+            if delivery.number == 0 or self._staged(delivery, name).exists():
+                table.append(self._staged_rows(delivery, name, schema), delivery.number)
+                self._folders.free(delivery.folder, f"rows/to={name}")
+
+    def _finish(self, portion: Portion, follow_up: Callable[[Portion], None]) -> None:
+        if portion.turns[-1].beginning != LEAD_IN_MS:
+            follow_up(portion)
+        self._finished.advance(portion.number)
+        self._folders.free(portion.delivery.folder, f"portion={portion.number}")
+        del self._portions[portion.number]
+        logger.info("finished portion %d", portion.number)
+
+    def _enqueue(self, delivery: Delivery) -> None:
+        for number in delivery.reached():
+            if number > self._finished.number:
+                folder = self._root / delivery.folder / f"portion={number}"
+                self._portions[number] = Portion(number, delivery, folder)
+
+    def _newest_first(self) -> Iterator[Delivery]:
+        for number in reversed(self._records.numbers("delivery")):
+            stored = Delivery(**json.loads((self._records / f"delivery={number}").read_text()))
+            yield replace(stored, turns=[Turn(*turn) for turn in stored.turns])
+
+    def _staged(self, delivery: Delivery, to: str | int) -> Folder:
+        return self._root / delivery.folder / f"rows/to={to}"
+
+    def _staged_rows(self, delivery: Delivery, to: str, schema: str) -> DataFrame:
+        written = filter(Folder.exists, [self._staged(delivery, to)])
+        return read_folders(self._spark, schema, written)

@@ -1,94 +1,183 @@
-"""How rows reach a streaming job: from a stored log, or from folders that keep filling.
+"""How rows reach a streaming job: from a stored log, a backlog of files, or folders that fill.
 
-Both remember what they have handed over, not how far in time they got. So a row that turns up
-later is never passed over, whatever its times: the job uses it, or keeps it in its ``late`` table.
+All remember what they have handed over, not how far in time they got. So a row that turns up later
+is never passed over, whatever its times: the job uses it, keeps it in its ``late`` table, or stops.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.times import DAY, interval
+from rollcall.functions.times import DAY, EPOCH, interval, millis, period_no
+from rollcall.schemas import FEEDS
 from rollcall.sources import feed_files
 from rollcall.sources.feed_files import FileFormat
 from rollcall.sources.folders import Folder
-from rollcall.sources.scratch import materialized
-from rollcall.streaming.deadline import Clock
+from rollcall.streaming.deadline import END_OF_TIME_MS, START_OF_TIME_MS, Clock
 from rollcall.streaming.settings import start_query
+from rollcall.streaming.taken_rows import LogChanges
+from rollcall.streaming.timetable import Pace
 
 if TYPE_CHECKING:
     from rollcall.streaming.job import StreamJob
 
+# An empty file of this name in a feed's folder says that no more files will come there.
+END_MARKER = "_END"
+
 Sink = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True, kw_only=True)
 class Feeds:
-    """Both feeds of a job, and the pace at which it takes them.
+    """Both feeds of a job, the pace at which it takes them, and when they end.
+
+    A backlog is worked off along the time in its ``order``, in periods of one ``portion_length``
+    counted from the epoch; without one, a delivery is one period. Each period is a micro-batch,
+    except that sparse ones share theirs until it has ``min_portion_rows``, which changes no row. A
+    run stops short of the rows from ``stop_before`` on, which the next takes without reading them.
 
-    A backlog is worked off in portions that each cover a ``portion_length`` of time, counted from
-    the epoch; without one, each delivery is one portion. A run stops short of the rows from
-    ``stop_before`` on, which the next run takes without reading them again.
+    A silent feed holds expiry back, but one that has ended does not, and its later rows go to
+    ``late``. ``ends`` gives a feed the time from which it has ended, or None if it ends with its
+    last row that is there. If the feeds are ``final``, both end together after all that is there.
     """
 
     portion_length: timedelta | None = DAY
+    min_portion_rows: int = 1000
     stop_before: datetime | None = None
+    ends: Mapping[str, datetime | None] = field(default_factory=dict)
+    final: bool = True
 
     def __post_init__(self):
         if self.portion_length is not None and self.portion_length <= timedelta(0):
             raise ValueError("a portion must cover some time")
+        if unknown := set(self.ends).difference(FEEDS):
+            raise ValueError(f"there is no feed {min(unknown)!r}; choose from {FEEDS}")
 
     @property
     def clock(self) -> Clock:
         """The clock that suits these feeds."""
         return Clock.RECEIPT
 
+    @property
+    def identity(self) -> str:
+        """What a job's read position refers to. It cannot resume on feeds with another."""
+        raise NotImplementedError
+
+    @property
+    def closing(self) -> set[str]:
+        """The feeds that end with the rows that are there when a run begins."""
+        return {feed for feed, time in self.ends.items() if time is None}
+
     def deliver(self, job: StreamJob) -> None:
         """Give a job the rows that it has not had."""
         raise NotImplementedError
 
+    def pace(self, closing: Collection[str] = ()) -> Pace:
+        """The rules for a delivery in which some feeds are ``closing``."""
+        stop = millis(self.stop_before - EPOCH) if self.stop_before else END_OF_TIME_MS
+        ends = {feed: millis(time - EPOCH) for feed, time in self.ends.items() if time}
+        return Pace(self.min_portion_rows, stop, ends, closing)
+
+    def beginning(self) -> Column:
+        """When a row's period begins. A stop or an end begins one, and rows without a time lead."""
+        pace, length = self.pace(), self.portion_length
+        period = period_no(self.order, length) * millis(length) if length else F.lit(None)
+        cuts = (pace.stop_before, *pace.ends.values())
+        passed = (F.when(F.unix_millis(self.order) >= cut, cut) for cut in cuts)
+        return F.greatest(period, *passed, F.lit(START_OF_TIME_MS))
+
 
 @dataclass(frozen=True)
 class StoredFeeds(Feeds):
     """A stored log, raw or typed, replayed in ascending ``order`` whatever the order of its files.
 
-    If the end of the log is ``final``, all instants that are still open then expire. A later run
-    compares the log with the rows that the job has had, and takes the others.
+    A later run takes the rows that the log has gained. They may lie on any day that is new, or on
+    the newest ``open_days`` of those seen before; a change to an older day is refused. Days that
+    are no longer in the log do not matter.
     """
 
     log: DataFrame
     order: str = "received_at"
-    final: bool = True
+    open_days: int = 7
 
     @property
     def spark(self) -> SparkSession:
         """The session that reads the feeds."""
         return self.log.sparkSession
 
+    @property
+    def identity(self) -> str:
+        """The columns and the order of the log."""
+        return f"a log of {self.log.columns} by {self.order}"
+
     def deliver(self, job: StreamJob) -> None:
         """Give a job the rows that it has not had, as one delivery."""
-        rows = self.log.withColumn("row_hash", F.xxhash64("*"))
-        if not job.inbox.deliveries:
-            job.take(rows, self.order, self.final)
-            return
-        taken = job.inbox.taken("feed string, seq long, row_hash long")
-        counts = taken.groupBy(*taken.columns).agg(F.count("*").alias("taken"))
-        copies = (F.col("count") - F.zeroifnull("taken")).cast("int")
-        unseen = (
-            rows.groupBy(*rows.columns)
-            .count()
-            .join(counts, taken.columns, "left")
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
-        )
-        with materialized(unseen.select(*rows.columns)) as news:
-            if not news.isEmpty():
-                job.take(news, self.order, self.final)
+        changes = LogChanges(self.log, job.inbox.last.bookmark, job.work / "intake")
+        if changes.digests:
+            rows = changes.new_rows()
+            job.take(rows, changes.remember(rows, self.open_days), self.closing, self.final)
+
+
+@dataclass(frozen=True)
+class FileBacklog(Feeds):
+    """Folders of text files that are worked off in the order of their names, a few at a time.
+
+    A delivery is the next ``files_per_portion`` files of each feed, manifests first and in line
+    order. Its results are published before a later file is opened, so a backlog of any size is
+    neither sorted nor copied first. In a ``final`` backlog, a feed ends with its last file.
+    """
+
+    spark: SparkSession
+    paths: Mapping[str, str]
+    files_per_portion: int = 1
+    portion_length: timedelta | None = field(default=None, kw_only=True)
+    order = "ts"
+    clock = Clock.EVENT
+
+    def __post_init__(self):
+        super().__post_init__()
+        if self.files_per_portion < 1:
+            raise ValueError("a portion must have a file of each feed")
+
+    @property
+    def identity(self) -> str:
+        """The folders."""
+        return f"the backlog in {sorted(self.paths.items())}"
+
+    def deliver(self, job: StreamJob) -> None:
+        """Give a job the files after each feed's saved position, one delivery after the other."""
+        bookmark = dict(job.inbox.last.bookmark)
+        unread = {feed: self._unread(feed, *bookmark.get(feed, (0, ""))) for feed in self.paths}
+        while any(unread.values()):
+            files = {}
+            for feed in filter(unread.get, self.paths):
+                names = unread[feed][: self.files_per_portion]
+                del unread[feed][: self.files_per_portion]
+                files[feed] = [feed_files.literally(f"{self.paths[feed]}/{one}") for one in names]
+                bookmark[feed] = bookmark.get(feed, [0])[0] + len(names), names[-1]
+            ending = self.paths if self.final else self.closing
+            spent = [feed for feed in ending if not unread[feed]]
+            text = feed_files.load_raw(self.spark.read, files, FileFormat.TEXT)
+            after = bookmark.get("last_stamp", 0)
+            with feed_files.stamped(text, feed_files.BY_NAME, after) as (lines, last_stamp):
+                bookmark["last_stamp"] = last_stamp
+                job.take(lines, dict(bookmark), spent)
+
+    def _unread(self, feed: str, taken: int, last_name: str) -> list[str]:
+        folder = Folder(self.spark, self.paths[feed])
+        if not folder.exists() or folder.is_file():
+            raise NotADirectoryError(f"the {feed} backlog {folder.path} is not a folder")
+        names = sorted(folder.names("[^._]*"))
+        unread = [name for name in names if name > last_name]
+        if len(names) - len(unread) > taken:
+            raise ValueError(f"{folder.path} has gained a file that sorts before {last_name}")
+        return unread
 
 
 @dataclass(frozen=True)
@@ -98,16 +187,16 @@ class WatchedFeeds(Feeds):
     All files that are new at one time are one delivery. Tables of lines are replayed by receipt.
     Text has no receipt times, so it is replayed by ``ts``, and in line order within an instant.
 
-    With ``poll_every`` the job runs until it is stopped. Otherwise it ends after the files that
-    are there, and if those are ``final``, all instants that are still open expire. A file must not
-    change once it has been taken.
+    With ``poll_every`` the job runs until it is stopped. Otherwise it ends after the files that are
+    there. Whoever fills a feed's folder can end that feed, by adding a file ``_END`` after its last
+    one. A file must not change once it has been taken.
     """
 
     spark: SparkSession
     paths: Mapping[str, str]
     file_format: FileFormat = FileFormat.PARQUET
     poll_every: timedelta | None = None
-    final: bool = False
+    final: bool = field(default=False, kw_only=True)
 
     def __post_init__(self):
         super().__post_init__()
@@ -119,20 +208,38 @@ class WatchedFeeds(Feeds):
         """The receipt clock or, for text files, which have none, the feeds' own ``ts``."""
         return Clock.EVENT if self.file_format == FileFormat.TEXT else Clock.RECEIPT
 
+    @property
+    def order(self) -> str:
+        """The column of that clock."""
+        return "ts" if self.clock == Clock.EVENT else "received_at"
+
+    @property
+    def identity(self) -> str:
+        """The format and the paths."""
+        return f"{self.file_format} files in {sorted(self.paths.items())}"
+
     def deliver(self, job: StreamJob) -> None:
         """Give a job each set of new files as a delivery."""
-        order = "ts" if self.clock == Clock.EVENT else "received_at"
-        work = job.output / "work" / "intake"
+        work, ended_before = job.work / "intake", self.closing | self._marked()
+        closing = set(ended_before)
+        last_staged = job.inbox.last.bookmark.get("batch", -1)
+        last_listed = max(map(int, (work / "checkpoint/offsets").names("[0-9]*")), default=-1)
 
         def pass_on(lines: DataFrame, batch_id: int) -> None:
-            # Spark offers the same files again if the job died before it had worked them off.
-            claim = work / f"delivery_of_batch={batch_id}"
-            if not claim.exists():
-                claim.write_text(str(job.inbox.deliveries))
-            if int(claim.read_text()) == job.inbox.deliveries:
-                job.take(lines, order, self.final)
+            # Spark offers a batch again if the job died over it. More files may have come since,
+            # so an end holds only for a batch that was listed after the end was known.
+            if batch_id > last_listed:
+                job.take(lines, {"batch": batch_id}, closing, self.final)
+            elif batch_id > last_staged:
+                job.take(lines, {"batch": batch_id})
+            closing.update(self._marked())
 
         self.watch(pass_on, work)
+        job.end(ended_before)
+
+    def _marked(self) -> set[str]:
+        markers = {feed: Folder(self.spark, path) / END_MARKER for feed, path in self.paths.items()}
+        return {feed for feed, marker in markers.items() if marker.exists()}
 
     def watch(self, sink: Sink, work: Folder, files_per_batch: int | None = None) -> None:
         """Hand the lines of new files to ``sink``, keeping the read position in ``work``."""
@@ -140,10 +247,10 @@ class WatchedFeeds(Feeds):
         def stamp_then_sink(text: DataFrame, batch_id: int) -> None:
             before, own = (work / f"last_stamp={number}" for number in (batch_id - 1, batch_id))
             after = int(before.read_text()) if before.exists() else 0
-            with materialized(feed_files.with_read_order(text), self.spark) as stored:
-                lines = feed_files.stamp_lines(stored, feed_files.BY_APPEARANCE, after)
+            in_order = feed_files.stamped(text, feed_files.BY_APPEARANCE, after, self.spark)
+            with in_order as (lines, last_stamp):
                 if not own.exists():
-                    own.write_text(str(lines.agg(F.max("seq")).first()[0] or after))
+                    own.write_text(str(last_stamp))
                 sink(lines, batch_id)
 
         paths = {feed: feed_files.watchable(self.spark, path) for feed, path in self.paths.items()}

@@ -1,33 +1,48 @@
 """Streaming queries that run together over the same feeds and resume together."""
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Collection, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from dataclasses import asdict
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollcall.functions.times import EPOCH, millis, period_no
+from rollcall.functions.records import digest_of
 from rollcall.operators.feeds import mute_other_cubes
 from rollcall.operators.parsing import parse_lines, without_valid_lines
-from rollcall.schemas import LOG_SCHEMA
+from rollcall.schemas import FEEDS, LOG_SCHEMA
 from rollcall.sources.folders import Folder
 from rollcall.sources.tables import AppendTable, no_rows
-from rollcall.streaming.deadline import END_OF_TIME_MS, Deadline
-from rollcall.streaming.inbox import LATE, START_OF_TIME_MS, Inbox
+from rollcall.streaming.deadline import Clock, Deadline
+from rollcall.streaming.dispatch import LATE, periods_of
+from rollcall.streaming.inbox import Inbox, Portion
 from rollcall.streaming.intake import Feeds, Sink
 from rollcall.streaming.settings import ONE_BATCH_PER_PORTION, Mode, start_query
 
+PARSED_SCHEMA = f"{LOG_SCHEMA}, line string, reason string"
+
+
+class ChangedSettingsError(ValueError):
+    """A job was run on state that it had built under other settings."""
+
 
 class StreamJob:
-    """Queries over one typed ``log`` of both feeds, with tables and checkpoints under ``output``.
+    """Queries over one typed ``log`` of both feeds, with their tables under ``output``.
 
-    Raw lines are parsed once, on the way in. Those that are invalid go to the table ``quarantine``
-    or, with ``strict``, fail the job. ``deadline`` is the one by which the queries expire their
-    state, if they do; rows that miss it go to the table ``late``. With ``cubes``, a table with a
+    Raw lines are parsed on the way in. Those that are invalid go to the table ``quarantine`` or,
+    with ``strict``, fail the job. ``deadline`` is the one by which the queries expire their state,
+    if they do; rows that miss it go to the table ``late``. With ``cubes``, a table with a
     ``cube_id`` or a few ids, the queries see no manifest of another cube. Up to ``show_rows`` rows
-    of whatever is appended are printed. A job that is run on the same output again resumes there.
+    of whatever is appended are printed.
+
+    Checkpoints and waiting rows go under ``home``, by default the output. Only that folder needs
+    atomic renames. A job that is run there again resumes, unless a setting on which its state
+    depends has changed: its feeds, deadline, cubes, queries, or their parameters.
     """
 
     def __init__(
@@ -38,92 +53,155 @@ class StreamJob:
         strict: bool = False,
         cubes: DataFrame | Iterable[str] | None = None,
         show_rows: int = 0,
+        home: str | None = None,
     ):
         self.spark = feeds.spark
-        self.output = Folder(self.spark, output)
+        self.output, self.home = Folder(self.spark, output), Folder(self.spark, home or output)
+        self.work = self.home / "work"
         self.deadline = deadline
-        self.inbox = Inbox(self.output, deadline)
+        self.inbox = Inbox(self.work, self.output, deadline)
         self.log = self.inbox.stream()
         self.late = AppendTable(self.output / LATE, LOG_SCHEMA)
-        self.run_no = max((self.output / "work").numbers("run"), default=0) + 1
-        self._feeds, self._strict, self._cubes, self._show_rows = feeds, strict, cubes, show_rows
-        self._stop_ms = millis(feeds.stop_before - EPOCH) if feeds.stop_before else END_OF_TIME_MS
+        self.run_no = max(self.work.numbers("run"), default=0) + 1
+        self._feeds, self._strict, self._show_rows = feeds, strict, show_rows
+        self._cubes = cubes if isinstance(cubes, DataFrame | None) else sorted(set(cubes))
+        self._settings = {"source": feeds.identity, **(asdict(deadline) if deadline else {})}
+        self._with_alarms = False
         self._writers: dict[str, tuple[DataStreamWriter, Mode]] = {}
-        self._follow_ups: list[Callable[[], None]] = []
+        self._follow_ups: list[Callable[[Portion], None]] = []
         self._running: list[StreamingQuery] = []
+        self._threads = ThreadPoolExecutor()
 
     def table(self, name: str, schema: StructType | str) -> AppendTable:
         """An output table of this job."""
         return AppendTable(self.output / name, schema, self._show_rows)
 
-    def add(self, name: str, rows: DataFrame, sink: Sink, mode: Mode = Mode.APPEND) -> None:
-        """Add a query that hands each micro-batch to ``sink``, which must tolerate repeats."""
+    def add(
+        self, name: str, rows: DataFrame, sink: Sink, mode: Mode = Mode.APPEND, **parameters
+    ) -> None:
+        """Add a query that hands each micro-batch to ``sink``, which must tolerate repeats.
+
+        ``parameters`` are those that went into the query and must not change between runs.
+        """
         self._writers[name] = rows.writeStream.outputMode(mode.output).foreachBatch(sink), mode
+        self._settings |= {f"query {name}": mode.name, **parameters}
 
-    def add_table(self, name: str, rows: DataFrame, mode: Mode = Mode.APPEND) -> AppendTable:
+    def add_table(
+        self, name: str, rows: DataFrame, mode: Mode = Mode.APPEND, **parameters
+    ) -> AppendTable:
         """Add a query that appends its rows to the table ``name``, each exactly once."""
         table = self.table(name, rows.schema)
-        self.add(name, rows, table.append, mode)
+        self.add(name, rows, table.append, mode, **parameters)
         return table
 
-    def add_follow_up(self, work: Callable[[], None]) -> None:
-        """Add work on what the queries have stored. It runs while they take the next portion."""
+    def add_notes(
+        self, name: str, rows: DataFrame, mode: Mode = Mode.APPEND, **parameters
+    ) -> Callable[[Portion], DataFrame]:
+        """Add a query that leaves its rows with each portion. Returns how follow-ups read them."""
+
+        def notes(number: int) -> AppendTable:
+            return AppendTable(self.inbox.portion(number).folder / f"{name}_notes", rows.schema)
+
+        def leave(batch: DataFrame, batch_id: int) -> None:
+            notes(batch_id).append(batch, batch_id)
+
+        self.add(name, rows, leave, mode, **parameters)
+        return lambda portion: notes(portion.number).read(portion.number)
+
+    def add_follow_up(self, work: Callable[[Portion], None]) -> None:
+        """Add work on each portion that the queries have taken. It must tolerate repeats."""
         self._follow_ups.append(work)
 
+    def set_alarms(self) -> None:
+        """Have the log tell of every cube once more when its instant expires, if instants do."""
+        self._with_alarms = self.deadline is not None
+
     def run(self) -> None:
         """Start the queries, take in the feeds, and stop when these have nothing more to give."""
-        (self.output / "work" / f"run={self.run_no}").create()
-        with ExitStack() as running:
+        self._settle_settings()
+        (self.work / f"run={self.run_no}").create()
+        with self._threads, ExitStack() as running:
             for name, (writer, mode) in self._writers.items():
-                checkpoint = checkpoint_of(self.output, name)
+                checkpoint = checkpoint_of(self.home, name)
                 query = start_query(writer, checkpoint, ONE_BATCH_PER_PORTION | mode.settings)
                 running.callback(query.stop)
                 self._running.append(query)
             self._work_off()
             self._feeds.deliver(self)
-            if self._feeds.final and not self._feeds.stop_before and self.inbox.is_open:
-                self.take(no_rows(self.spark, LOG_SCHEMA), "received_at", final=True)
-
-    def take(self, rows: DataFrame, order: str, final: bool) -> None:
-        """Work off a delivery of raw or typed rows, in portions of the time in ``order``."""
-        if "line" in rows.columns:
-            rows = without_valid_lines(parse_lines(rows, self._strict))
-        rows = rows.unionByName(no_rows(self.spark, LOG_SCHEMA), allowMissingColumns=True)
-        if self.deadline:
-            rows = rows.withColumn("reading", self.deadline.reading())
-        if self._cubes is not None:
-            rows = mute_other_cubes(rows, self._cubes)
-        # A portion is stored as one file for each state partition at most.
-        files = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        portions = rows.withColumn("beginning", self._beginning(order)).repartition(
-            "beginning", F.pmod(F.xxhash64("seq", F.spark_partition_id()), F.lit(files))
+            self.end(FEEDS if self._feeds.final else self._feeds.closing)
+
+    def end(self, feeds: Collection[str]) -> None:
+        """Stop waiting for some feeds, and expire what only they held back."""
+        if not self._feeds.stop_before and self.inbox.waits_for(feeds):
+            nothing = no_rows(self.spark, LOG_SCHEMA).withColumn(self._feeds.order, F.col("ts"))
+            self.take(nothing, self.inbox.last.bookmark, feeds)
+
+    def take(
+        self, rows: DataFrame, bookmark: Mapping, closing: Collection[str] = (), final: bool = False
+    ) -> None:
+        """Work off a delivery of raw or typed rows. Its ``bookmark`` is saved with it.
+
+        The feeds that are ``closing`` each end with their last row in it. If it is ``final``, both
+        end together after it. A run that stops short ends no feed in either way.
+        """
+        feeds, deadline = self._feeds, self.deadline
+        if feeds.stop_before:
+            closing, final = (), False
+        stamps = {"beginning": feeds.beginning()}
+        if deadline:
+            stamps["reading"] = deadline.reading()
+        is_raw = "line" in rows.columns
+        typed = without_valid_lines(parse_lines(rows, self._strict)) if is_raw else rows
+        typed = typed.unionByName(no_rows(self.spark, PARSED_SCHEMA), allowMissingColumns=True)
+        typed = typed.withColumns(stamps)
+        # Receipt times are known without parsing.
+        needs_ts = feeds.order == "ts" or (deadline and deadline.clock == Clock.EVENT)
+        timed = typed if needs_ts or not is_raw else rows.withColumns(stamps)
+        self.inbox.stage(
+            typed if self._cubes is None else mute_other_cubes(typed, self._cubes),
+            periods_of(timed, deadline.feeds if deadline else ()),
+            feeds.pace(closing),
+            final,
+            self._with_alarms,
+            bookmark=bookmark,
+            settings=self._settings,
         )
-        self.inbox.stage(portions, final and not self._feeds.stop_before)
         self._work_off()
 
-    def _beginning(self, order: str) -> Column:
-        """When a row's portion begins. Rows without a time come first of all."""
-        length = self._feeds.portion_length
-        period = period_no(order, length) * millis(length) if length else F.lit(None)
-        stop = F.when(F.unix_millis(order) >= self._stop_ms, self._stop_ms)
-        return F.greatest(period, stop, F.lit(START_OF_TIME_MS))
+    def _settle_settings(self) -> None:
+        """Spell the settings out, and refuse to resume if the last delivery had others."""
+        settings = self._settings | {"cubes": _digest_of_cubes(self._cubes)}
+        self._settings = now = {name: str(value) for name, value in settings.items()}
+        before = self.inbox.last.settings or now
+        changes = [
+            f"{name} was {before.get(name)} and is {now.get(name)}"
+            for name in sorted({*before, *now})
+            if before.get(name) != now.get(name)
+        ]
+        if changes:
+            raise ChangedSettingsError(f"cannot resume in {self.home.path}: {'; '.join(changes)}")
 
     def _work_off(self) -> None:
-        self.inbox.let_in(self._catch_up, self._stop_ms)
-        self._follow_up()
+        self.inbox.let_in(self._catch_up, self._follow_up, self._feeds.pace().stop_before)
 
-    def _follow_up(self) -> None:
-        for work in self._follow_ups:
-            work()
+    def _follow_up(self, portion: Portion) -> None:
+        for pending in [self._threads.submit(work, portion) for work in self._follow_ups]:
+            pending.result()
 
     def _catch_up(self) -> None:
-        self._follow_up()
         for query in self._running:
             query.processAllAvailable()
             if not query.isActive:
                 raise RuntimeError(f"a query of the job in {self.output.path} was stopped")
 
 
-def checkpoint_of(output: Folder, name: str) -> Folder:
-    """Where the query ``name`` of the job in ``output`` saves its read position and its state."""
-    return output / "work" / "checkpoints" / name
+def checkpoint_of(home: Folder, name: str) -> Folder:
+    """Where the query ``name`` of the job in ``home`` saves its read position and its state."""
+    return home / "work" / "checkpoints" / name
+
+
+def _digest_of_cubes(cubes: DataFrame | list[str] | None) -> str | None:
+    if isinstance(cubes, DataFrame):
+        ids = cubes.select("cube_id").dropna().distinct()
+        return ids.agg(digest_of(F.xxhash64("cube_id"))).first()[0]
+    return None if cubes is None else sha256(json.dumps(cubes).encode()).hexdigest()

@@ -11,16 +11,21 @@ hash, and a tile reaches them in two steps:
 
 A tile is passed on when it first arrives or is newly wanted; a retry stops at the first step. All
 three are aggregations that take sets, minima and maxima, so repeats collapse before each shuffle.
+The portion in which an instant expires touches all its cubes once more, so the same state also
+tells which of them are incomplete, just before the watermark evicts it.
+
 Add these streams to a ``StreamJob`` in the mode ``CHAINED_UPDATE``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from rollcall.functions.arrays import evaluated_once, find_sorted
-from rollcall.functions.records import status_of
+from rollcall.functions.arrays import evaluated_once
+from rollcall.functions.records import camera_list, is_met, last_tile, listed_tiles, status_of
 from rollcall.operators.feeds import clean_arrivals, clean_manifests
 from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
+from rollcall.sources.folders import Folder
 from rollcall.streaming.deadline import Deadline, mark_of
 
 # If a hundred million cubes list one tile, each of its rows holds 6,000 of them. This is part of
@@ -34,39 +39,43 @@ def cube_updates(
     """The state of the cubes that each ``portion`` touches. Without a deadline it is kept for ever.
 
     ``first`` and ``last`` are a cube's deliveries of those names, and it is ``revised`` if its
-    deliveries have differed in their lists. ``tiles`` are ordered by camera. Deliveries and tiles
-    tell the ``portion`` that brought them.
+    ``deliveries`` have differed in their lists. ``tiles`` are ordered by camera. Deliveries and
+    tiles tell the ``portion`` that brought them. A cube's last update is ``expiring``.
     """
-    admitted = log.where(deadline.admits()) if deadline else log
-    manifests = clean_manifests(admitted).select(
-        mark_of("ts"), *MANIFEST_KEY, "portion", *DELIVERY_ORDER, "cameras"
-    )
-    wants = manifests.select(
-        "mark",
+    wants = clean_manifests(log).select(
+        mark_of("ts"),
         *MANIFEST_KEY,
         F.explode("cameras").alias("camera_id"),
         F.pmod(F.xxhash64("cube_id"), F.lit(branches)).cast("int").alias("branch"),
         "portion",
     )
-    arrivals = clean_arrivals(admitted).select(
+    arrivals = clean_arrivals(log).select(
         *TILE_KEY, "received_at", "portion", F.col("portion").alias("arrived_in")
     )
     tiles = deadline.watermarked(arrivals, log) if deadline else arrivals.select(mark_of("ts"), "*")
     at_branches = _pass_on(tiles, wants, [], "branch")
     at_cubes = _pass_on(at_branches, wants, ["branch"], "cube_id")
 
+    manifests_and_alarms = (
+        log.withColumns({name: F.coalesce(name, f"alarm.{name}") for name in MANIFEST_KEY})
+        .dropna(subset=MANIFEST_KEY)
+        .withColumn("cameras", camera_list())
+        .select(mark_of("ts"), *MANIFEST_KEY, "portion", *DELIVERY_ORDER, "cameras", "expiring")
+    )
     tile = F.struct("camera_id", "received_at", F.col("arrived_in").alias("portion"))
     delivery = F.when(F.col("seq").isNotNull(), F.struct(*DELIVERY_ORDER, "cameras", "portion"))
     list_hash = F.when(F.col("seq").isNotNull(), F.xxhash64("cameras"))
     earliest = F.when(F.col("seq").isNotNull(), F.struct("portion", *DELIVERY_ORDER, "cameras"))
     return (
         at_cubes.select("mark", *MANIFEST_KEY, "portion", tile.alias("tile"))
-        .unionByName(manifests, allowMissingColumns=True)
+        .unionByName(manifests_and_alarms, allowMissingColumns=True)
         .groupBy("mark", *MANIFEST_KEY)
         .agg(
-            F.max("portion").alias("portion"),
-            F.min(earliest).alias("first"),
             F.max(delivery).alias("last"),
+            F.min(earliest).alias("first"),
+            F.max("portion").alias("portion"),
+            F.count("seq").alias("deliveries"),
+            F.max("expiring").alias("expiring"),
             (F.min(list_hash) != F.max(list_hash)).alias("revised"),
             F.sort_array(F.collect_set("tile")).alias("tiles"),
         )
@@ -74,37 +83,53 @@ def cube_updates(
     )
 
 
-def completion_news(
+def cube_news(
     log: DataFrame, deadline: Deadline | None = None, branches: int = BRANCHES
 ) -> DataFrame:
-    """What a ``CompletionWriter`` needs to know of each portion, in three kinds of rows.
+    """The cubes for which a portion may have an outcome, in one row each.
 
-    * A cube that has only ever had one list (``revised`` is false), when that list is first met.
-    * A ``revised`` cube whenever it is touched, with its ``tiles``, its first list, and whether
-      that ``was_met`` before this portion.
-    * Every delivery of a manifest (``revised`` is null), from which revisions are followed.
+    * One that has only ever had one list comes with its ``last_tile`` when that completes it.
+    * One that expires incomplete comes with the ``shortfall`` of its last list.
+    * A ``revised`` one comes with its ``tiles`` whenever it is touched, to follow its versions by.
     """
-    listed = F.col("listed")
-    is_met = (F.size(listed) > 0) & F.forall(listed, lambda tile: tile.isNotNull())
-    met_in = F.when(is_met, F.greatest("first.portion", F.array_max("listed.portion")))
-    last_tile = F.array_max(F.arrays_zip("listed.received_at", "listed.camera_id"))
-    cubes = (
+    met_in = F.when(is_met("listed"), F.greatest("first.portion", F.array_max("listed.portion")))
+    completes = ~F.col("revised") & met_in.eqNullSafe(F.col("portion"))
+    remaining = (F.size("listed") - F.size(F.array_compact("listed"))).cast("long")
+    is_incomplete = F.col("expiring") & (remaining > 0)
+    shortfall = F.struct(
+        "last.cameras",
+        F.size("listed").cast("long").alias("required"),
+        remaining.alias("remaining"),
+        F.sort_array(F.array_except("last.cameras", "tiles.camera_id")).alias("missing"),
+    )
+    return (
         cube_updates(log, deadline, branches)
-        .select("*", evaluated_once(listed=_listed_tiles("first")))
-        .where(F.col("revised") | (met_in == F.col("portion")))
+        .select("*", evaluated_once(listed=listed_tiles("last.cameras")))
+        .where(completes | F.col("revised") | is_incomplete)
         .select(
             *MANIFEST_KEY,
-            "revised",
-            *(f"first.{name}" for name in (*DELIVERY_ORDER, "cameras")),
-            last_tile["camera_id"].alias("trigger_camera_id"),
-            last_tile["received_at"].alias("last_tile_at"),
-            F.coalesce(met_in < F.col("portion"), F.lit(False)).alias("was_met"),
+            *("portion", "first", "deliveries", "expiring", "revised"),
+            F.when(completes, last_tile("listed")).alias("last_tile"),
+            F.when(is_incomplete, shortfall).alias("shortfall"),
             F.when(F.col("revised"), F.col("tiles")).alias("tiles"),
         )
     )
-    manifests = clean_manifests(log.where(deadline.admits()) if deadline else log)
-    deliveries = manifests.select(*MANIFEST_KEY, *DELIVERY_ORDER, "cameras")
-    return cubes.unionByName(deliveries, allowMissingColumns=True)
+
+
+def still_held(checkpoint: Folder) -> DataFrame:
+    """The manifests in force and the delivered tiles in the saved state of :func:`cube_updates`."""
+
+    def first_aggregate(operator: int, name: str) -> DataFrame:
+        state = checkpoint.spark.read.load(checkpoint.path, "statestore", operatorId=operator)
+        # Saved aggregates are named after their functions, so several share a name.
+        saved = state.schema["value"].dataType
+        numbered = StructType([StructField(str(no), one.dataType) for no, one in enumerate(saved)])
+        return state.select("key.*", F.col("value").cast(numbered)["0"].alias(name))
+
+    # Spark numbers the stateful steps from the last to the first.
+    lists = first_aggregate(0, "last").select(*MANIFEST_KEY, "last.cameras")
+    tiles = first_aggregate(2, "received_at").dropna().select(*TILE_KEY)
+    return lists.unionByName(tiles, allowMissingColumns=True)
 
 
 def status_updates(log: DataFrame, branches: int = BRANCHES) -> DataFrame:
@@ -114,7 +139,7 @@ def status_updates(log: DataFrame, branches: int = BRANCHES) -> DataFrame:
     remaining = required - F.size(F.array_compact(listed))
     return (
         cube_updates(log, branches=branches)
-        .select("*", evaluated_once(listed=_listed_tiles("last")))
+        .select("*", evaluated_once(listed=listed_tiles("last.cameras")))
         .where(F.greatest("last.portion", F.array_max("listed.portion")) == portion)
         .select(
             *MANIFEST_KEY,
@@ -143,8 +168,3 @@ def _pass_on(tiles: DataFrame, wants: DataFrame, within: list[str], waiter: str)
         .where(F.greatest("arrived_in", "wanted_in") == F.col("portion"))
         .select(*key, "received_at", "arrived_in", "portion", F.explode("waiters").alias(waiter))
     )
-
-
-def _listed_tiles(delivery: str) -> Column:
-    """The tile of each entry of a delivery's list; null where it has not come."""
-    return F.transform(f"{delivery}.cameras", lambda one: find_sorted("tiles", "camera_id", one))

@@ -20,6 +20,8 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows for the progress reports costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Aggregations that gather sets would otherwise sort their input after only 128 keys.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
     # An idle query would otherwise list its folder almost without pause.
     "spark.sql.streaming.pollingDelay": "25ms",
 }

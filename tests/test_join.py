@@ -54,7 +54,7 @@ def outcomes(request, spark, tmp_path_factory) -> list[tuple]:
         return described(*map(dicts, tables))
     in_step = [record._replace(received_at=at(60 + record.seq % 1000)) for record in RECORDS]
     length = timedelta(hours=1) if request.param == "one micro-batch" else timedelta(seconds=1)
-    stored = StoredFeeds(log_of(spark, in_step), portion_length=length)
+    stored = StoredFeeds(log_of(spark, in_step), portion_length=length, min_portion_rows=0)
     completed, reports = tracking.track_outcomes(stored, str(tmp_path_factory.mktemp("outcomes")))
     tables = completed, reports.incomplete, reports.missing_camera
     return described(*(dicts(table.read()) for table in tables))

@@ -3,12 +3,8 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from itertools import count
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
@@ -20,23 +16,22 @@ from rollcall.jobs import ingest, monitoring, tracking
 from rollcall.plans import monitors, streams
 from rollcall.plans.inputs import line_paths, read_log
 from rollcall.plans.shared_sql import IN_TIME, LINES_SETTLED_IN_TIME
-from rollcall.schemas import ARRIVAL, MANIFEST, MANIFEST_KEY
+from rollcall.schemas import ARRIVAL, MANIFEST
 from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
-from rollcall.sources.tables import AppendTable, KeyedTable
+from rollcall.sources.tables import AppendTable
 from rollcall.streaming import latch
-from rollcall.streaming.completions import COMPLETED_SCHEMA, CompletionWriter
+from rollcall.streaming.completions import VersionsInForce
 from rollcall.streaming.deadline import Clock, Deadline
-from rollcall.streaming.intake import StoredFeeds, WatchedFeeds
-from rollcall.streaming.job import StreamJob, checkpoint_of
+from rollcall.streaming.job import StreamJob
 from rollcall.streaming.monitors import first_sightings
 from rollcall.streaming.settings import Mode
 from tests.by_hand import Replay, in_delivery_order
+from tests.streams import Landing, StoredFeeds, by_batch, dying_after, state_instants, states
 from tests.support import (
     WAIT_S,
     Arrival,
     Manifest,
-    arrow_table,
     at,
     bag,
     dicts,
@@ -50,35 +45,6 @@ from tests.support import (
 WAIT = timedelta(seconds=WAIT_S)
 
 
-class Landing:
-    """Two folders of raw lines that a test adds files to."""
-
-    def __init__(self, spark, root: Path, file_format: FileFormat):
-        self._spark, self._format, self._numbers = spark, file_format, count()
-        self._folders = {feed: root / feed for feed in (MANIFEST, ARRIVAL)}
-        for folder in self._folders.values():
-            folder.mkdir()
-
-    def add(self, feed: str, second: int, *fields: str, received: float | None = None) -> Path:
-        lines = [f"{at(second):%Y-%m-%d%H:%M:%S},{rest}" for rest in fields]
-        path = self._folders[feed] / ".unfinished"
-        if self._format == FileFormat.TEXT:
-            path.write_text("\n".join(lines))
-        else:
-            received_at = at(second if received is None else received)
-            stamped = [(next(self._numbers), received_at, line) for line in lines]
-            pq.write_table(arrow_table(f"{feed}_lines", stamped), path)
-        return path.rename(path.with_name(f"{next(self._numbers)}.{self._format}"))
-
-    def reach(self, second: int, *feeds: str) -> None:
-        for feed in feeds or self._folders:
-            self.add(feed, second, "heartbeat,0,-")
-
-    def feeds(self, **options) -> WatchedFeeds:
-        paths = {feed: str(folder) for feed, folder in self._folders.items()}
-        return WatchedFeeds(self._spark, paths, self._format, **options)
-
-
 @pytest.fixture(params=list(FileFormat))
 def landing(request, spark, tmp_path) -> Landing:
     """Tables of lines, which run on the receipt clock, and then text, which runs on ``ts``."""
@@ -90,42 +56,6 @@ def text_landing(spark, tmp_path) -> Landing:
     return Landing(spark, tmp_path, FileFormat.TEXT)
 
 
-def states(spark, output: str, query: str, **options) -> list:
-    """The saved state of each stateful operator of a query, from the last operator to the first."""
-    path = checkpoint_of(Folder(spark, output), query).path
-    operators = spark.read.format("state-metadata").load(path).select("operatorId").collect()
-    reader = spark.read.format("statestore").options(**options)
-    return [reader.load(path, operatorId=row[0]) for row in sorted(operators)]
-
-
-def state_instants(spark, output: str, query: str, **options) -> set:
-    """The instants that any stateful operator of a query still has a row for."""
-    saved = states(spark, output, query, **options)
-    return {row["ts"] for state in saved for row in dicts(state.select("key.ts"))}
-
-
-def by_batch(table, column: str) -> list[list]:
-    """A column's values in each micro-batch that appended rows."""
-    batches = (table.read(number) for number in table.folder.numbers("batch"))
-    return [values for batch in batches if (values := sorted(row[column] for row in dicts(batch)))]
-
-
-@contextmanager
-def dying_after(monkeypatch, *endings: str):
-    """Expect a job to die right after it has published a folder with one of these endings."""
-    move_to = Folder.move_to
-
-    def publish_then_die(draft, folder):
-        move_to(draft, folder)
-        if folder.path.endswith(endings):
-            raise OSError("power cut")
-
-    dies = pytest.raises((StreamingQueryException, OSError), match="power cut")
-    with monkeypatch.context() as patched, dies:
-        patched.setattr(Folder, "move_to", publish_then_die)
-        yield
-
-
 def test_an_instant_expires_when_both_feeds_are_strictly_past_its_deadline(spark, landing, output):
     landing.add(MANIFEST, 0, "x,2,a,b")
     landing.add(ARRIVAL, 0, "a")
@@ -160,6 +90,8 @@ def test_a_restarted_join_remembers_and_emits_each_completion_once(spark, landin
     completed, reports = tracking.track_outcomes(landing.feeds(), output)
 
     assert rows(completed.read(), "cube_id", "run_no") == bag([("y", 1)])
+    waiting = tracking.open_manifests(spark, output).where("required > 0")
+    assert rows(waiting, "cube_id", "missing") == bag([("x", ["b"]), ("y", []), ("z", ["c"])])
 
     landing.add(ARRIVAL, 0, "a", "b", "a", received=601)
     tracking.track_outcomes(landing.feeds(final=True), output)
@@ -194,9 +126,10 @@ def test_a_polling_job_emits_while_it_runs(spark, text_landing, output):
 def test_a_job_that_dies_after_writing_loses_and_repeats_nothing(
     spark, awkward_dir, output, monkeypatch
 ):
-    feeds = tracking.raw_feeds(spark, *line_paths(awkward_dir).values())
+    feeds = tracking.raw_feeds(spark, *line_paths(awkward_dir).values(), min_portion_rows=0)
+    steps = ["deliveries/delivery=0", "completed_notes/_commits/batch=1", "completed/batch=1"]
 
-    for written in ("staged/delivery=0", "news/batch=1", "completed/batch=1", "incomplete/batch=3"):
+    for written in (*steps, "completed/_commits/batch=2", "incomplete/_commits/batch=3"):
         with dying_after(monkeypatch, f"/{written}"):
             tracking.track_outcomes(feeds, output)
     completed, reports = tracking.track_outcomes(feeds, output)
@@ -243,25 +176,24 @@ def test_completions_do_not_depend_on_portions_or_branches(
     assert rows(completed.read(), *columns) == bag(Replay(stored_records(awkward_dir)).completions)
 
 
-def test_stateful_tasks_that_fail_and_are_retried_emit_everything_once(spark, awkward_dir, output):
+def test_stateful_tasks_that_fail_and_are_retried_emit_everything_once(
+    spark, awkward_dir, output, monkeypatch
+):
     def fail_on_first_attempt(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("executor lost")
 
-    job = StreamJob(StoredFeeds(read_log(spark, awkward_dir)), output)
-    sightings = first_sightings(job.log.where(is_usable()), ["feed", "seq"])
-    tables = [job.table("completed", COMPLETED_SCHEMA), job.table("seen", sightings.schema)]
-    news = latch.completion_news(job.log)
-    writer = CompletionWriter(tables[0], job.output / "work", news.schema, job.run_no)
-    job.add_follow_up(writer.write_pending)
-    queries = [(news, writer.news.append), (sightings, tables[1].append)]
-    for number, (stream, sink) in enumerate(queries):
-
-        def shaky_sink(batch, batch_id, sink=sink):
+    def add_shaky(name, stream, sink, mode, **parameters):
+        def shaky_sink(batch, batch_id):
             sink(batch.mapInArrow(fail_on_first_attempt, batch.schema), batch_id)
 
-        job.add(f"query{number}", stream, shaky_sink, Mode.CHAINED_UPDATE)
+        StreamJob.add(job, name, stream, shaky_sink, mode, **parameters)
+
+    job = StreamJob(StoredFeeds(read_log(spark, awkward_dir)), output)
+    monkeypatch.setattr(job, "add", add_shaky)
+    sightings = first_sightings(job.log.where(is_usable()), ["feed", "seq"])
+    tables = [tracking.add_completions(job), job.add_table("seen", sightings, Mode.UPDATE)]
 
     job.run()
 
@@ -377,7 +309,7 @@ def test_a_cubes_state_does_not_grow_with_its_revisions(spark, output):
     assert rows(completed.read(), *columns) == bag(Replay(records).completions)
     saved = [state.select(F.to_json("value")) for state in states(spark, output, "completed")]
     assert sum(len(value) for state in saved for (value,) in state.collect()) < 2500
-    assert KeyedTable(Folder(spark, output) / "work/revisions", MANIFEST_KEY).read().count() == 1
+    assert VersionsInForce(Folder(spark, output) / "work/revisions").read().count() == 1
 
 
 def test_revisions_keep_their_order_when_the_sessions_clock_is_set_back(spark, output):
