@@ -49,9 +49,9 @@ class ManifestTable:
         winners = _beside_stored(offered, stored, MANIFEST_KEY).where(_is_later())
         self._table.upsert(winners.withColumn("action", action).drop("stored"))
 
-    def read(self) -> DataFrame:
-        """The manifests, each with the ``action`` that the last merge took on it."""
-        return _with_last_action(self._table).select(
+    def read(self, days: set[int] | None = None) -> DataFrame:
+        """The manifests of all or some days, each with the ``action`` of the last merge on it."""
+        return _with_last_action(self._table, days).select(
             *MANIFEST_KEY, "seq", "received_at", "cameras", "action"
         )
 
@@ -191,6 +191,6 @@ def _is_later() -> Column:
     return F.col("stored").isNull() | (F.struct(*DELIVERY_ORDER) > stored_position)
 
 
-def _with_last_action(table: KeyedTable) -> DataFrame:
+def _with_last_action(table: KeyedTable, days: set[int] | None = None) -> DataFrame:
     action = F.when(F.col("version") == table.version, F.col("action")).otherwise(KEPT)
-    return table.read().withColumn("action", action).drop("version")
+    return table.read(days).withColumn("action", action).drop("version")

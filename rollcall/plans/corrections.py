@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.jobs.corrections import ManifestTable, OutcomeTable, TileTable
+from rollcall.jobs.missing_tiles import MissingTileCases
 from rollcall.plans.inputs import new_output, read_arrivals, read_feeds, read_manifests
-from rollcall.plans.shared_sql import SETTLED, settled
+from rollcall.plans.shared_sql import IN_TIME, SETTLED, settled
 
 _ALL_ARRIVALS = "(FROM arrivals UNION ALL BY NAME FROM arrival_backfill)"
 _ALL_MANIFESTS = """(
@@ -74,3 +75,32 @@ SELECT ts, cube_id, earlier.status AS old_status, restated.status AS new_status,
     earlier.missing AS old_missing, restated.missing AS new_missing
 FROM verdicts_after restated LEFT JOIN verdicts earlier USING (ts, cube_id)
 WHERE old_status IS DISTINCT FROM new_status OR old_missing <> new_missing"""
+
+
+def job_follow_up_missing_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each tile that was missing at its deadline, or is after the corrections."""
+    cases = MissingTileCases(spark, new_output(spark))
+    cases.follow(*read_feeds(spark, data_dir))
+    cases.correct(
+        read_manifests(spark, data_dir, "manifest_updates"),
+        read_arrivals(spark, data_dir, "arrival_backfill"),
+    )
+    cases.publish_fetch_list()
+    return cases.read()
+
+
+JOB_FOLLOW_UP_MISSING_TILES_SQL = f"""
+WITH {_SETTLED_BEFORE_AND_AFTER}, {settled(keep=IN_TIME, suffix="_then")}, cases AS (
+    SELECT ts, camera_id, coalesce(len(earlier.cubes), 0) AS cubes_then,
+        coalesce(len(later.cubes), 0) AS cubes_now
+    FROM listed_tiles_then earlier FULL JOIN listed_tiles_after later USING (ts, camera_id)
+    WHERE NOT earlier.arrived OR NOT later.arrived
+)
+SELECT cases.*, tiles_after.first_received_at AS delivered_at,
+    CASE
+        WHEN tiles.deliveries > 0 THEN 'came_late'
+        WHEN tiles_after.deliveries > 0 THEN 'recovered'
+        WHEN cubes_now = 0 THEN 'withdrawn'
+        ELSE 'open'
+    END AS resolution
+FROM cases LEFT JOIN tiles USING (ts, camera_id) LEFT JOIN tiles_after USING (ts, camera_id)"""

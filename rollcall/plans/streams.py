@@ -6,8 +6,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.records import is_usable
 from rollcall.functions.times import utc_day
 from rollcall.jobs import tracking
+from rollcall.jobs.expiry_log import log_expiries
 from rollcall.plans.inputs import (
     line_paths,
     new_output,
@@ -33,6 +35,7 @@ from rollcall.streaming.intake import Feeds, StoredFeeds
 
 # Ten seconds into the weekly calibration, when the join holds the most state.
 RESTART_AT = datetime(2024, 2, 28, 9, 30, 10, tzinfo=UTC)
+ARRIVALS_END_AT = datetime(2024, 3, 9, tzinfo=UTC)
 
 _COMPLETION_COLUMNS = ("manifest_seq", *MANIFEST_KEY, "cameras", "required", "trigger_camera_id")
 _SELECT_COMPLETIONS = """
@@ -139,6 +142,47 @@ def stream_missing_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports_by_event_time(spark, data_dir).missing_camera.read()
 
 
+def job_stream_feed_end(
+    spark: SparkSession, data_dir: str, arrivals_end_at: datetime = ARRIVALS_END_AT
+) -> DataFrame:
+    """On which day each instant expires, and what it leaves, if the arrival feed ends early."""
+    log = read_log(spark, data_dir).where(is_usable())
+    feeds = StoredFeeds(log, ends={ARRIVAL: arrivals_end_at})
+    instants = log_expiries(feeds, new_output(spark), Deadline(clock=Clock.EVENT)).by_instant()
+    counts = ("incomplete_count", "missing_count", "unused_rows")
+    return instants.select("ts", utc_day("expired_in").alias("expired_on"), *counts)
+
+
+JOB_STREAM_FEED_END_SQL = f"""
+WITH streamed AS (
+    SELECT *, {utc_date("received_at")} AS day,
+        day >= DATE '{ARRIVALS_END_AT.date()}' AS is_after_end
+    FROM (FROM manifests UNION ALL BY NAME FROM arrivals)
+    WHERE ts IS NOT NULL AND coalesce(cube_id, camera_id) IS NOT NULL
+), clocks AS (
+    SELECT day, is_after_end,
+        max(max(ts) FILTER (cube_id IS NOT NULL)) OVER (ORDER BY day) AS manifest_clock,
+        max(max(ts) FILTER (camera_id IS NOT NULL)) OVER (ORDER BY day) AS arrival_clock
+    FROM streamed GROUP BY day, is_after_end
+), advances AS (
+    SELECT day,
+        CASE WHEN is_after_end OR manifest_clock < arrival_clock THEN manifest_clock
+            WHEN arrival_clock <= manifest_clock THEN arrival_clock
+        END - INTERVAL 25 MINUTE AS expired_before
+    FROM clocks
+), judged AS (
+    SELECT *, (is_after_end AND camera_id IS NOT NULL OR ts < expired_earlier) IS TRUE AS is_unused
+    FROM streamed JOIN (
+        SELECT day, lag(expired_before) OVER (ORDER BY day) AS expired_earlier FROM advances
+    ) USING (day)
+), {settled("judged", "judged", keep="NOT is_unused")}
+SELECT ts, (SELECT min(day) FROM advances WHERE expired_before > instant.ts) AS expired_on,
+    (SELECT count(*) FROM verdicts WHERE ts = instant.ts AND remaining > 0) AS incomplete_count,
+    (SELECT count(*) FROM listed_tiles WHERE ts = instant.ts AND NOT arrived) AS missing_count,
+    unused_rows
+FROM (SELECT ts, count(*) FILTER (is_unused) AS unused_rows FROM judged GROUP BY ts) instant"""
+
+
 def expire_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the join's saved state still holds when it is stopped after the last row."""
     output = new_output(spark)

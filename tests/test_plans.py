@@ -35,6 +35,8 @@ def test_query_equals_its_sql(spark, data_dir, query, statement):
         corrections.restate_outcomes,
         streams.stream_completion_ttl,
         streams.expire_state,
+        streams.job_stream_feed_end,
+        corrections.job_follow_up_missing_tiles,
         streams.stream_status_upsert,
         streams.paced_intake,
         files.job_readmit_quarantine,
