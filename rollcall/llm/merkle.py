@@ -69,7 +69,7 @@ class Manifest:
     fields: Sequence[str] = FIELDS
 
     def build(self, docs: DataFrame, fanout: int = FANOUT) -> Manifest:
-        """Store the manifest of ``docs`` in the folder, which must not exist yet.
+        """Store the manifest of ``docs`` as the folder's next version, which then counts.
 
         Every row is a leaf, a repeated one too. A source's leaves ascend by ``doc_id``, and then by
         digest. While several nodes remain, each run of ``fanout`` becomes the SHA-256 of its
@@ -79,7 +79,7 @@ class Manifest:
         """
         if fanout < 2:
             raise ValueError("a node needs room for two children")
-        with self.folder.draft() as draft, scratch_scope():
+        with self.folder.next_version().draft() as draft, scratch_scope():
             leaves, sources, widest = self._numbered_leaves(docs)
             _linked(leaves, fanout, sources).write.parquet((draft / "leaves").path)
             bottom = (draft / "leaves").read()
@@ -134,17 +134,20 @@ class Manifest:
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` of each row that is no leaf of the manifest: the added and the changed."""
-        present = docs.select("doc_id", leaf_digest(self.fields).alias("digest"))
+        present = docs.select("doc_id", self._digest())
         listed = self._read("leaves").select("digest").distinct()
         return look_up(present, listed, ["digest"], "left_anti").select("doc_id")
 
+    def _digest(self) -> Column:
+        return leaf_digest(self.fields).alias("digest")
+
     def _read(self, name: str) -> DataFrame:
-        return (self.folder / name).read()
+        return (self.folder.current_version() / name).read()
 
     def _numbered_leaves(self, docs: DataFrame) -> tuple[DataFrame, int, int]:
         """The leaves with their places, the number of sources, and the size of the largest."""
         source = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("source")
-        hashed = materialize(docs.select(source, "doc_id", leaf_digest(self.fields).alias("digest")))
+        hashed = materialize(docs.select(source, "doc_id", self._digest()))
         leaves = scan_in_ranges(hashed, [], hashed.columns, leaf_no=sum_before(F.lit(1)))
         sizes = hashed.groupBy("source").agg(F.count("*").alias("width"))
         numbers = {"tree": sum_before(F.lit(1)), "leaves_before": sum_before(F.col("width"))}
@@ -160,7 +163,7 @@ class Manifest:
     def _with_claims(self, leaves: DataFrame, docs: DataFrame) -> DataFrame:
         """Give each leaf the digest that is ``claimed`` for it by the documents."""
         name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("name")
-        present = materialize(docs.select(name, leaf_digest(self.fields).alias("digest")))
+        present = materialize(docs.select(name, self._digest()))
         unchanged = present.select("digest").distinct().withColumn("unchanged", F.lit(True))
         smallest = present.groupBy("name").agg(F.min("digest").alias("smallest"))
         matched = look_up(leaves.select("*", name), unchanged.hint("merge"), ["digest"], "left")
@@ -191,8 +194,9 @@ def _linked(nodes: DataFrame, fanout: int, sources: int) -> DataFrame:
         F.floor(F.col("position") / fanout).alias("position"),
     )
     slot = (F.col("position") % fanout).cast("int")
+    subroot = F.when(is_subroot, F.col("digest"))
     return (
-        nodes.withColumns({"subroot": F.when(is_subroot, F.col("digest")), "own_slot": slot} | moved)
+        nodes.withColumns({"subroot": subroot, "own_slot": slot, **moved})
         .withColumns({"parent": F.when(F.col("width") > 1, parent), "slot": slot})
         .drop("tree", "level", "position")
     )
@@ -215,7 +219,7 @@ def _parents(links: DataFrame, fanout: int, sources: int) -> DataFrame:
 def _levels_above(
     links: DataFrame, belongs: Column, width: int, fanout: int, sources: int
 ) -> list[DataFrame]:
-    """Store level upon level of the trees that ``belongs`` selects, until the widest is one node."""
+    """Store level upon level of the trees that ``belongs`` selects, until each is one node."""
     levels = [links]
     while fanout ** (len(levels) - 1) < width:
         levels.append(materialize(_parents(levels[-1].where(belongs), fanout, sources)))

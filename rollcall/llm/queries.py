@@ -172,7 +172,8 @@ def tamper_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = Manifest(ScratchFolder(spark) / "manifest").build(docs)
     lowered = F.when(_id_checksum() % 5 == 0, F.translate("text", ascii_uppercase, ascii_lowercase))
     audit = manifest.audit(docs.withColumn("text", lowered.otherwise(F.col("text"))))
-    return audit.withColumn("proof", F.sha2("proof", 256)).withColumnRenamed("proof", "proof_sha256")
+    digested = audit.withColumn("proof", F.sha2("proof", 256))
+    return digested.withColumnRenamed("proof", "proof_sha256")
 
 
 def _id_checksum() -> Column:

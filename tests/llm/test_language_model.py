@@ -111,11 +111,12 @@ def test_scores_equal_the_definition_however_the_work_is_cut(
         return doc_id is not None and doc_id % 2 == 1
 
     records = [*odd_records(), (1, "Unseen QUIZ ÉÀ s e S E"), (2, "a A\ta\n\nS E e ")]
+    docs = documents(spark, records)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 5_000)
     monkeypatch.setattr(context_tree, "CHUNK_GRAMS", 300)
 
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
-        found = score_texts(documents(spark, records), F.col("doc_id") % 2 != 0, depth, common_bytes)
+        found = score_texts(docs, F.col("doc_id") % 2 != 0, depth, common_bytes)
 
     tree = PlainTree([text for doc_id, text in records if not is_held_out(doc_id)], depth)
     expected = [

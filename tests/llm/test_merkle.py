@@ -46,7 +46,8 @@ def plain_audit(records: list[tuple], tamper, fanout: int = 16) -> list[tuple]:
     audit = []
     for source_no, source in enumerate(sources):
         for place, record in enumerate(source):
-            subroot, lower, folded = climb(leaves[source_no], place, leaf_of(tamper(record)), fanout)
+            claimed = leaf_of(tamper(record))
+            subroot, lower, folded = climb(leaves[source_no], place, claimed, fanout)
             root, upper, folded = climb(subroots, source_no, folded, fanout)
             stated = record[0], leaf_of(record), subroot, root, lower + upper
             audit.append((*stated, folded, folded == root))
