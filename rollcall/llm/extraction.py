@@ -50,7 +50,8 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     forms, scripts and readers' comments are left out, whether markup or the template shows them.
 
     A page without a URL, or alone on its host, is judged by its own structure. A null or empty page
-    gives an empty text. Repeated rows each get their text, but count as one page in a template.
+    gives an empty text, a long one is read whole, and an empty table gives no rows. Repeated rows
+    each get their text, but count as one page in a template.
     ``templates`` may be a stored result of :func:`deduce_templates` on an earlier crawl.
     """
 

@@ -55,6 +55,7 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 LEAD_WORDS = frozenset("intro lead standfirst summary".split())
 PASSAGE_WORDS = LEAD_WORDS | frozenset("body chapter conclusion continued part text".split())
 LAYOUT_WORDS = frozenset("container content layout main page wrap wrapper".split())
+CREDIT_WORDS = frozenset("author bio byline meta tags teaser".split())
 ARTICLE_SIGNS = frozenset("article h1 h2".split())
 # Classes such as "has-sidebar", "tag-cookies" or "comments-open" describe, and do not name.
 DESCRIPTIVE_CLASS = re.compile(
@@ -64,6 +65,8 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z]*\d+[a-z])|[A-Z]+(?![a-z])")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 MIN_LINK_SHARE = 2 / 3
+SENTENCE_END = re.compile(r"""[.!?。]["'”’)]?\Z""")
+MIN_SENTENCE_CHARS = 20
 
 
 @dataclass(eq=False, slots=True)
@@ -169,7 +172,8 @@ class _Reader:
             self.close(last.tag)
         is_empty = attributes.endswith("/") and tag not in BLOCK_TAGS and tag != "a"
         if tag not in VOID_TAGS and tag not in PAGE_TAGS and not is_empty:
-            self.current = _element(tag, attributes, self.current)
+            in_sentence = bool(self.pending) and not self.pending[-1].isspace()
+            self.current = _element(tag, attributes, self.current, in_sentence)
             self.open_tags[tag] += 1
             if tag in BLOCK_TAGS:
                 self.parts.append(self.current)
@@ -193,7 +197,7 @@ class _Reader:
         page, shown, wrappers = Page(self.root), {self.root}, self._wrappers()
         for part in self.parts:
             if isinstance(part, Block):
-                if part.element in shown and _may_hold_text(part.element):
+                if part.element in shown and _is_no_byline(part):
                     page.parts.append(part)
                 continue
             part.parent = part.parent.holder
@@ -209,6 +213,7 @@ class _Reader:
         """Ignore the ids of sibling sections if they only repeat their headings.
 
         One of them at least must not look like furniture, and readers' comments stay what they are.
+        In an article, a section's heading also overrules an id that only partly names furniture.
         """
         titled = defaultdict(set)
         for part in self.parts:
@@ -216,6 +221,10 @@ class _Reader:
                 section = part.element.parent.holder
                 if section.anchor and section.anchor == _letters(part.text):
                     titled[section.parent.holder].add(section)
+                elif section.anchor and section.tag == "section" and section.in_article:
+                    denied = (section.words & FURNITURE_WORDS) - {*part.text.lower().split()}
+                    if denied - COMMENT_WORDS == section.words & FURNITURE_WORDS != section.words:
+                        section.suspect = False
         for siblings in titled.values():
             if len(siblings) > 1 and not all(section.suspect for section in siblings):
                 for section in siblings:
@@ -269,13 +278,20 @@ def _ends_in_heading(page: Page, parent: Element) -> bool:
     return is_heading and last.element.parent is parent
 
 
-def _may_hold_text(element: Element) -> bool:
-    """Of a header only the headings count, and outside an article only the main one."""
-    return not element.in_header or element.tag in (HEADINGS if element.in_article else ("h1",))
+def _is_no_byline(block: Block) -> bool:
+    """Of a header only the main heading counts or, in an article, all headings and sentences."""
+    element, text, _ = block
+    if not (element.in_header and element.in_article):
+        return not element.in_header or element.tag == "h1"
+    is_sentence = len(text) >= MIN_SENTENCE_CHARS and bool(SENTENCE_END.search(text[-2:]))
+    return element.tag in HEADINGS or (is_sentence and CREDIT_WORDS.isdisjoint(element.words))
 
 
-def _element(tag: str, attributes: str, parent: Element) -> Element:
-    """A new element, with what its markup and its parent say about it."""
+def _element(tag: str, attributes: str, parent: Element, in_sentence: bool) -> Element:
+    """A new element, with what its markup and its parent say about it.
+
+    Within a sentence, a name such as "share-price" is no evidence; one such as "ad" is.
+    """
     stated = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     names = " ".join(filter(None, map(stated.get, ("class", "id", "role"))))
     words = frozenset(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", names))))
@@ -298,8 +314,10 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         or ("style" in stated and bool(HIDING_STYLE.search(stated["style"])))
         or stated.get("aria-hidden") == "true"
         or (is_header and not element.in_article and parent.holder.parent is None)
-        or (element.suspect and tag not in BLOCK_TAGS)
     )
+    if element.suspect and tag not in BLOCK_TAGS:
+        is_named_outright = not FURNITURE_WORDS.isdisjoint(names.lower().split())
+        element.hidden |= is_named_outright or not in_sentence
     if tag in BLOCK_TAGS:
         element.holder = element
         element.role = re.sub(r"\d+", "", names.split(maxsplit=1)[0]) if words else ""

@@ -1,11 +1,11 @@
 """A site's template: its nested slots, the text that it prints itself, and its article's place."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-from rollcall.llm.markup import HEADINGS, SUBHEADINGS, Block, Element, Page, token_of
+from rollcall.llm.markup import CREDIT_WORDS, HEADINGS, SUBHEADINGS, Block, Element, Page, token_of
 
 CONTAINERS = frozenset(["", "article", "center", "div", "form", "main", "section", "td"])
 RECORD_TAGS = frozenset(["article", "div", "li", "section"])
@@ -159,10 +159,11 @@ def article_text(page: Page, template: Template) -> str:
 
     container = max(filled, key=promise)
     body = filled[container]
-    if container.tag != "article" and not any(block.element.tag == "h1" for block in body):
+    lacks_headline = not any(block.element.tag == "h1" for block in body)
+    if container.tag != "article" and (lacks_headline or _is_in_main(container)):
         body = _with_passages_beside(page, blocks, container)
     opening = _opening(blocks[: blocks.index(body[0])], body, container)
-    body = _without_comments(body, record_slots)
+    body = _with_inner_blocks(page, _without_comments(body, record_slots), fixed)
     # A template knows the site's name as one of its fixed texts; without one it is guessed.
     article = _without_site_name(opening + body) if is_alone else opening + body
     return "\n".join(block.text for block in article)
@@ -188,10 +189,19 @@ def _composite_counts(page: Page) -> Counter:
     return Counter(
         element.path
         for element in mixed
-        if element.tag in RECORD_TAGS and first_holders[element].tag not in SECTION_HEADINGS
+        if element.tag in RECORD_TAGS and first_holders[element].tag not in _openers(element)
     )
 
 
+def _openers(element: Element) -> Collection[str]:
+    """The headings with which an element is a section, or a step in an article's list."""
+    return HEADINGS if element.tag == "li" and element.in_article else SECTION_HEADINGS
+
+
+def _is_in_main(element: Element) -> bool:
+    return element.parent is not None and element.parent.tag == "main"
+
+
 def _top_down(children: dict[int | None, list[Token]]) -> Iterator[Token]:
     """The slots that are nested under the root, each after its parent."""
     waiting = list(children[None])
@@ -215,15 +225,35 @@ def _container(lineage: list[Token], children: dict[int | None, list[Token]]) ->
 
 
 def _with_passages_beside(page: Page, blocks: list[Block], container: Element) -> list[Block]:
-    """The blocks of a container, and of its siblings that are named as parts of an article."""
+    """The blocks of a container, and of its siblings that are parts of the article.
+
+    Within ``main`` they are unless their names deny it, and elsewhere only if their names say so.
+    """
     inside = set()
     for element in _elements(page):
-        is_beside = element.parent is container.parent and element.names_passage
+        is_presumed = _is_in_main(element) and CREDIT_WORDS.isdisjoint(element.words)
+        is_beside = element.parent is container.parent and (is_presumed or element.names_passage)
         if element is container or element.parent in inside or is_beside:
             inside.add(element)
     return [block for block in blocks if block.element in inside]
 
 
+def _with_inner_blocks(page: Page, body: list[Block], fixed: set[int]) -> list[Block]:
+    """Put back the lists of links between a body's prose, and the standing headings above it."""
+    blocks, own = page.blocks, set(map(id, body))
+    places = [place for place, block in enumerate(blocks) if id(block) in own]
+    whole, has_prose = body[:1], False
+    for before, place in pairwise(places):
+        has_prose = has_prose or blocks[before].element.tag not in HEADINGS
+        restored = [blocks[place]]
+        for block, following in zip(blocks[place - 1 : before : -1], blocks[place:before:-1]):
+            heads_kept_text = block.element.tag in SUBHEADINGS and following is restored[-1]
+            if heads_kept_text if text_token(block) in fixed else has_prose:
+                restored.append(block)
+        whole += reversed(restored)
+    return whole
+
+
 def _without_comments(body: list[Block], record_slots: set[int]) -> list[Block]:
     """Leave out the records that end a body, and the heading of these or of marked comments."""
     end = len(body)
