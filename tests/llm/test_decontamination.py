@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rollcall.llm import queries
-from rollcall.llm.decontamination import drop_contaminated, flag_contaminated
+from rollcall.llm.decontamination import drop_contaminated, flag_contaminated, unchecked_items
 from rollcall.llm.tiling import greedy_tiles
 from tests.llm.corpus import documents, odd_records, prose, stored
 from tests.support import bag, dicts, rows
@@ -90,6 +90,21 @@ def test_one_long_passage_of_a_much_longer_item(spark):
     assert rows(drop_contaminated(docs, benchmark), "doc_id") == bag([(1,), (2,)])
 
 
+def test_short_items_unspaced_scripts_and_a_shared_instruction(spark, caplog):
+    # The questions are made up for the test.
+    question, instruction = "水在几度结冰？请说明原因。", prose(0, 17)
+    items = [(1, question), (2, "Define osmotic pressure"), (3, "Yes")]
+    items += [(no, f"{instruction} {prose(no, 8)}") for no in range(10, 60)]
+    texts = [f"今天老师问{question}大家都不会", "Yes: define osmotic pressure.", instruction, items[9][1]]
+    benchmark = benchmark_of(spark, items)
+
+    flags = flag_contaminated(documents(spark, enumerate(texts)), benchmark, block_chars=4000)
+
+    assert rows(flags.select("doc_id", "leaks.item_id")) == bag(enumerate([[1], [2], [], [16]]))
+    assert rows(unchecked_items(benchmark)) == bag([(3, "Yes")])
+    assert "1 benchmark items are too short" in caplog.text
+
+
 def test_odd_rows_on_both_sides(spark):
     docs = documents(spark, odd_records())
     last_words = " ".join(prose(904, 30_000).split()[-30:])
