@@ -7,7 +7,10 @@ in which the model knows nothing is clean.
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import compress
+from math import fsum, log2
 
 import numpy as np
 import pyarrow.compute as pc
@@ -25,9 +28,10 @@ STEM_LENGTHS = (4, 6)
 # A long text has more chances to hold a word by accident, so its counts weigh somewhat less.
 USUAL_WORDS = 200
 LENGTH_DAMPING = 0.35
+# So that this hides no offensive passage, a longer text is also scored in half-overlapping windows.
+WINDOW_WORDS = 400
 
 SAMPLE_ROWS = 40_000
-MAX_FEATURES = 8192
 MIN_ENRICHMENT = 3
 MIN_Z_SCORE = 3
 LASSO = 0.1
@@ -46,11 +50,29 @@ class SeverityModel:
     grades: np.ndarray
 
     def chances(self, text: str) -> np.ndarray:
-        """The chance of each grade."""
-        columns, values = _known_features(text, self.features)
-        above = sigmoid(values @ self.weights[columns] - self.thresholds)
+        """The chance of each grade, for the worst of a text as a whole and its windows."""
+        above = sigmoid(max(self._scores(_words(text))) - self.thresholds)
         return np.append(1, above) - np.append(above, 0)
 
+    def _scores(self, words: list[str]) -> Iterator[float]:
+        counts = _feature_counts(words)
+        columns, known = _look_up(counts, self.features)
+        weights = dict(zip(compress(counts, known.tolist()), self.weights[columns].tolist()))
+
+        def score(found: Mapping[str, int], n_words: int) -> float:
+            shared = found.keys() & weights.keys()
+            return fsum(weights[one] * log2(1 + found[one]) for one in shared) / _damping(n_words)
+
+        yield score(counts, len(words))
+        if len(words) > WINDOW_WORDS and weights:
+            # Only words that begin like a known feature can add to a window's score.
+            heads = {name[: STEM_LENGTHS[0]] for name in weights}
+            telling = {word for word in set(words) if word[: STEM_LENGTHS[0]] in heads}
+            last = len(words) - WINDOW_WORDS
+            for first in (*range(0, last, WINDOW_WORDS // 2), last):
+                window = filter(telling.__contains__, words[first : first + WINDOW_WORDS])
+                yield score(_feature_counts(window), WINDOW_WORDS)
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -87,13 +109,13 @@ def labelled_examples(
     """A repeatable sample of at most ``sample_rows`` distinct texts that have a label.
 
     ``labels`` has a ``doc_id`` and a whole-number ``grade``. Null ids and null or negative grades
-    are ignored, and of several grades for one id or text the highest counts. Only the
-    ``MAX_FEATURES`` features that are most clearly commoner in toxic texts are brought along.
+    are ignored, and of several grades for one id or text the highest counts. All features that are
+    clearly commoner in the sample's toxic texts are brought along, however many they are.
     """
 
     def list_features(rows: Rows) -> Rows:
         for grade, text in rows:
-            yield grade > 0, text_features(text)[0]
+            yield grade > 0, _hashes(_feature_counts(_words(text)))
 
     def encode(rows: Rows) -> Rows:
         for grade, text in rows:
@@ -118,7 +140,9 @@ def score_toxicity(
     """Each row's ``doc_id``, expected ``severity``, median ``grade`` and ``toxic_chance``.
 
     A document is ``toxic`` if its chance of a grade above 0 exceeds ``max_chance``. A null or empty
-    text has no features, and is scored like any text in which the model knows nothing.
+    text has no features, and is scored like any text in which the model knows nothing. A long text
+    gets the grade of its worst window, if that is worse than its whole. Repeated rows are each
+    scored, and an empty table gives no rows.
     """
 
     def score_texts(rows: Rows) -> Rows:
@@ -140,27 +164,44 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, max_chance: float = MAX_CH
     return docs.where(~text_test(is_toxic))
 
 
-def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the distinct words and stems of a text, and their damped counts."""
-    words = Counter(LETTERS.findall(text.lower()))
-    counts = dict(words)
+def _words(text: str) -> list[str]:
+    return LETTERS.findall(text.lower())
+
+
+def _feature_counts(words: Iterable[str]) -> dict[str, int]:
+    """How often each word and each stem occurs."""
+    whole = Counter(words)
+    counts = dict(whole)
     for length in STEM_LENGTHS:
-        for word, count in words.items():
+        for word, count in whole.items():
             if len(word) >= length:
                 stem = word[:length] + "-"
                 counts[stem] = counts.get(stem, 0) + count
-    values = np.log2(1 + np.fromiter(counts.values(), float, len(counts)))
-    damping = (1 + words.total() / USUAL_WORDS) ** LENGTH_DAMPING
-    return word_hashes(list(counts)).view(np.int64), values / damping
+    return counts
 
 
-def _known_features(text: str, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of a text's features among the ascending ``features``, and their values."""
-    hashes, values = text_features(text)
+def _damping(n_words: int) -> float:
+    return (1 + n_words / USUAL_WORDS) ** LENGTH_DAMPING
+
+
+def _hashes(names: Collection[str]) -> np.ndarray:
+    return word_hashes(list(names)).view(np.int64)
+
+
+def _look_up(names: Collection[str], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the known names among the ascending ``features``, and which are known."""
+    hashes = _hashes(names)
     columns = np.searchsorted(features, hashes)
     known = columns < len(features)
     known[known] = features[columns[known]] == hashes[known]
-    return columns[known].astype(np.int32), values[known]
+    return columns[known].astype(np.int32), known
+
+
+def _known_features(text: str, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of a text's features among the ``features``, and their damped counts."""
+    counts = _feature_counts(words := _words(text))
+    columns, known = _look_up(counts, features)
+    return columns, np.log2(1 + np.fromiter(counts.values(), float)[known]) / _damping(len(words))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
@@ -189,7 +230,5 @@ def _telling_features(listed: DataFrame, toxic_share: float) -> np.ndarray:
         .where(toxic * (1 - toxic_share) >= MIN_ENRICHMENT * (texts - toxic) * toxic_share)
         .withColumn("z_score", F.try_divide(toxic - texts * toxic_share, spread))
         .where(F.col("z_score") >= MIN_Z_SCORE)
-        .orderBy(F.desc("z_score"), "feature")
-        .take(MAX_FEATURES)
     )
-    return np.array(sorted(row.feature for row in chosen), np.int64)
+    return np.sort(chosen.select("feature").toArrow()["feature"].to_numpy())

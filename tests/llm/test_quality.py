@@ -1,14 +1,13 @@
 """Counts equal their SQL, and the bands part prose from repetition and noise."""
 
 import base64
-import os
 import random
 
 from rollcall.llm import queries
 from rollcall.llm.quality import Bands, assess_quality, fit_bands
 from rollcall.llm.statements import TEXT_COUNTS_SQL
 from tests.llm.corpus import documents, odd_records, over_documents, prose, stored
-from tests.support import bag, dicts, rows
+from tests.support import bag, dicts, given_dir, rows
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -86,7 +85,7 @@ def test_too_few_texts_leave_the_bands_as_they_are(spark):
 
 
 def test_fitted_bands_reject_more_of_the_documents_labelled_poor(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    data_dir = given_dir("sf0.1")
     docs, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
 
     found = assess_quality(docs, fit_bands(docs)).where("NOT base_failed").join(labels, "doc_id")

@@ -1,15 +1,17 @@
 """The ordinal model recovers known parameters, and grades documents that it was not fitted on."""
 
-import os
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from rollcall.llm import queries
 from rollcall.llm.ordinal import SparseRows, fit_ordinal, loss_gradients, sigmoid
+from rollcall.llm.sequences import word_hashes
 from rollcall.llm.toxicity import drop_toxic, labelled_examples, score_toxicity
 from tests.llm.corpus import documents, odd_records, prose, stored
-from tests.support import bag, dicts, rows
+from tests.support import bag, dicts, given_dir, rows
 
 # Insults that are made up for the test, from none to the worst.
 INSULTS = ["", "grumbleworth", "snarkleton", "vexatrix"]
@@ -58,6 +60,29 @@ def test_unseen_documents_get_their_grades(spark):
     assert all(row["toxic"] == (row["grade"] > 0) for row in scores)
 
 
+def test_severity_equals_that_of_dense_vectors_over_every_window(spark):
+    def dense(words):
+        stems = [word[:size] + "-" for word in words for size in (4, 6) if len(word) >= size]
+        counts = Counter(word_hashes(words + stems).view(np.int64).tolist())
+        values = np.log2(1 + np.array([counts[feature] for feature in model.features.tolist()]))
+        return values / (1 + len(words) / 200) ** 0.35
+
+    def severity(text):
+        words = re.findall(r"\w+", text.lower())
+        firsts = {min(first, max(len(words) - 400, 0)) for first in range(0, len(words), 200)}
+        parts = [words, *(words[first : first + 400] for first in firsts)]
+        return sigmoid(max(dense(part) @ model.weights for part in parts) - model.thresholds).sum()
+
+    labels = labels_of(spark, [(doc, doc % 4) for doc in range(400)])
+    model = labelled_examples(documents(spark, graded_records()), labels).fit()
+    texts = [f"{prose(1, size)} {one} {prose(2, 3)}" for size in (9, 5000) for one in INSULTS]
+
+    scores = dicts(score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id"))
+
+    assert [row["severity"] for row in scores] == pytest.approx(list(map(severity, texts)))
+    assert [row["toxic"] for row in scores] == [False, True, True, True] * 2
+
+
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
     docs = documents(spark, [(doc, prose(doc % 50, 20)) for doc in range(200)])
     labels = labels_of(spark, [(doc, int(doc < 5)) for doc in range(200)])
@@ -91,7 +116,7 @@ def test_without_both_clean_and_toxic_examples_nothing_is_toxic(spark, size, lab
 
 
 def test_held_out_accuracy(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    data_dir = given_dir("sf0.1")
     docs = queries.read_table(spark, data_dir)
     flags = queries.read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
     held_out = "pmod(xxhash64(text), 4) = 0"
@@ -103,6 +128,13 @@ def test_held_out_accuracy(spark):
     assert outcomes[1, True] > 0.88 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] < 0.01 * outcomes[0, False]
 
+    texts = sorted(rows(docs.where(held_out).join(flags, "doc_id"), "text", "grade"))
+    clean = " ".join(text for text, grade in texts if not grade).split()
+    paddings = [" ".join(clean[first : first + 10_000]) for first in range(0, 300_000, 10_000)]
+    buried = [f"{text} {paddings[no % 30]}" for no, (text, grade) in enumerate(texts) if grade]
+    assert np.mean([model.chances(text)[0] < 0.5 for text in buried]) > 0.88
+    assert all(model.chances(text)[0] > 0.5 for text in paddings)
+
 
 def test_the_query_grades_every_document(spark, medium_dir):
     scores = dicts(queries.toxicity_grades(spark, medium_dir))
