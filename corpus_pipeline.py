@@ -2,7 +2,8 @@
 
 A stage is a function of a session, the documents that the stage before it kept, and the data folder
 with the ``labels`` and the ``benchmark``. Every stage passes on all columns of its documents, and
-the last adds ``epoch``. An empty table stays empty, and a null text counts as an empty one.
+the last sets ``epoch``, in place of any such column. An empty table stays empty, and a null text
+counts as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

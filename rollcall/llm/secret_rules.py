@@ -42,7 +42,8 @@ BASE_RULES = (
 FORMAT_RULES = (
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+"
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:[\s\\rn]+(?:Proc-Type|DEK-Info):\x20?[\w,-]+){0,2}[A-Za-z0-9+/=\s\\]+"
         r"-----END [A-Z ]{0,20}PRIVATE KEY-----",
         hint="PRIVATE KEY-----",
     ),

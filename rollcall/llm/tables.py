@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from rollcall.operators.skew import look_up
 
@@ -32,9 +33,9 @@ def whole_row() -> Column:
 
 
 def with_text(docs: DataFrame, text: Column) -> Column:
-    """The ``row`` of ``docs`` with another text. Its ``n_chars`` follows, if there is one."""
+    """The ``row`` of ``docs`` with another text. Its ``n_chars`` follows, if that is a number."""
     row = F.col("row").withField("text", text)
-    if "n_chars" in docs.columns:
+    if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, NumericType):
         row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return row
 
