@@ -6,7 +6,8 @@ folding the digest that is claimed for it and appending the siblings that prove
 
 Three things keep that affordable. Leaves are numbered in ranges, so a large source spans many
 tasks. A node is copied to each *lane* of leaves beneath it, so the climbers never crowd at the
-root. And as the leaves under one parent pass the same nodes, the first carries the siblings of all.
+root. And as the leaves under one parent pass the same nodes, they share a row and its siblings,
+while each folds its own digest.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.tables import attach
@@ -34,21 +35,22 @@ LINK = ("parent", "slot", "width", "subroot", "digest", "first_leaf", "last_leaf
 # Spark stops a recursion after a million rows unless it is told otherwise.
 ANY_NUMBER_OF_ROWS = {"spark.sql.cteRecursionRowLimit": "-1"}
 
+# The leaves of a run stand in consecutive slots at first, and in one and the same ever after.
 CLIMB = f"""
-WITH RECURSIVE climb(leaf_no, parent, slot, subroot, folded, siblings) AS (
-    SELECT leaf_no, parent, slot, subroot, claimed, if(own_slot = 0, digest, NULL) FROM {{claims}}
+WITH RECURSIVE climb(run, parent, slot, stride, subroot, folded, siblings) AS (
+    SELECT run, parent, slot, 1, subroot, leaves.claimed, leaves[0].digest FROM {{runs}}
     UNION ALL
     SELECT /*+ MERGE(above) */
-        below.leaf_no, above.parent, above.slot, coalesce(below.subroot, above.subroot),
-        unhex(sha2(lower(hex(
-            overlay(above.children, below.folded, {DIGEST_BYTES} * below.slot + 1)
-        )), 256)),
+        below.run, above.parent, above.slot, 0, coalesce(below.subroot, above.subroot),
+        transform(below.folded, (own, place) -> unhex(sha2(lower(hex(
+            overlay(above.children, own, {DIGEST_BYTES} * (below.slot + below.stride * place) + 1)
+        )), 256))),
         below.siblings
             || overlay(above.children, X'', {DIGEST_BYTES} * below.slot + 1, {DIGEST_BYTES})
     FROM climb below JOIN {{nodes}} above
-        ON above.lane = below.leaf_no DIV {LANE_LEAVES} AND above.node = below.parent
+        ON above.lane = below.run DIV {LANE_LEAVES} AND above.node = below.parent
 )
-SELECT leaf_no, subroot, folded, siblings FROM climb WHERE parent IS NULL"""
+SELECT run, subroot, folded, siblings FROM climb WHERE parent IS NULL"""
 
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
@@ -108,27 +110,28 @@ class Manifest:
         """
         lanes = (F.floor(F.col(end) / LANE_LEAVES) for end in ("first_leaf", "last_leaf"))
         nodes = self._read("nodes").withColumn("lane", F.explode(F.sequence(*lanes)))
-        spark, leaves = self.folder.spark, self._read("leaves")
-        summits = ScratchFolder(spark)
-        with session_settings(spark, ANY_NUMBER_OF_ROWS), scratch_scope():
-            claims = materialize(self._with_claims(leaves, docs))
-            climbed = summits.store(spark.sql(CLIMB, claims=claims, nodes=nodes))
-
-        run = Window.partitionBy(F.col("leaf_no") - F.col("own_slot"))
-        shared = F.first("siblings", ignorenulls=True).over(run)
-        own_place = DIGEST_BYTES * F.col("own_slot") + 1
-        root = F.lit(self.root()).cast("string")
+        spark = self.folder.spark
+        starts = ScratchFolder(spark)
+        with scratch_scope():
+            runs = starts.store(_in_runs(self._with_claims(self._read("leaves"), docs)))
+        with session_settings(spark, ANY_NUMBER_OF_ROWS):
+            climbed = materialize(spark.sql(CLIMB, runs=runs, nodes=nodes))
+
+        place, root = F.col("own_slot"), F.lit(self.root()).cast("string")
+        proof = F.overlay("siblings", F.lit(b""), DIGEST_BYTES * place + 1, DIGEST_BYTES)
+        folded_root = _as_text(F.col("folded")[place])
         return (
-            leaves.select("leaf_no", "doc_id", "digest", "own_slot")
-            .join(climbed.hint("merge"), "leaf_no")
+            runs.select("run", "leaves")
+            .join(climbed.hint("merge"), "run")
+            .select("subroot", "folded", "siblings", F.inline("leaves"))
             .select(
                 "doc_id",
                 _as_text("digest").alias("leaf"),
                 _as_text("subroot").alias("subroot"),
                 root.alias("root"),
-                _as_text(F.overlay(shared, F.lit(b""), own_place, DIGEST_BYTES)).alias("proof"),
-                _as_text("folded").alias("folded_root"),
-                _as_text("folded").eqNullSafe(root).alias("verified"),
+                _as_text(proof).alias("proof"),
+                folded_root.alias("folded_root"),
+                folded_root.eqNullSafe(root).alias("verified"),
             )
         )
 
@@ -176,6 +179,15 @@ def _as_text(digests: Column | str) -> Column:
     return F.lower(F.hex(digests))
 
 
+def _in_runs(leaves: DataFrame) -> DataFrame:
+    """One row for the ``leaves`` of each lowest run, with the number and the link of the first."""
+    leaf = F.struct("own_slot", "doc_id", "digest", "claimed")
+    run = (F.col("leaf_no") - F.col("own_slot")).alias("run")
+    return leaves.groupBy(run, "parent", "subroot").agg(
+        F.min("slot").alias("slot"), F.sort_array(F.collect_list(leaf)).alias("leaves")
+    )
+
+
 def _joins_top() -> Column:
     return F.col("parent.tree") == TOP_TREE
 
