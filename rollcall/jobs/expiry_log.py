@@ -1,7 +1,6 @@
 """The expiring join with a record of when each instant expired, and of what it left unused."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.times import shifted
 from rollcall.jobs.tracking import ExpiryReports, add_expiry_reports
 from rollcall.operators.skew import min_after, scan_in_ranges
-from rollcall.sources.tables import AppendTable
+from rollcall.sources.tables import AppendTable, stacked
 from rollcall.streaming.deadline import START_OF_TIME_MS, Deadline
 from rollcall.streaming.inbox import Portion
 from rollcall.streaming.intake import Feeds
@@ -41,15 +40,14 @@ class ExpiryLog:
             "missing_count": self.reports.missing_camera,
             "unused_rows": self.reports.late,
         }
-        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
         marks = (table.read().select("ts", F.lit(1).alias(name)) for name, table in counted.items())
-        totals = reduce(stack, marks, self.instants.read()).groupBy("ts")
+        totals = stacked(self.instants.read(), *marks).groupBy("ts")
         steps = self.clock.read().select(
             F.col("expired_before").alias("ts"),
             F.struct("expired_before", "period_start").alias("step"),
         )
         # At equal times a step sorts first, by its null count: it has not expired that instant.
-        timeline = stack(totals.agg(*(F.count(name).alias(name) for name in counted)), steps)
+        timeline = stacked(totals.agg(*(F.count(name).alias(name) for name in counted)), steps)
         return (
             scan_in_ranges(timeline, [], ["ts", "unused_rows"], next=min_after(F.col("step")))
             .where(F.isnull("step"))

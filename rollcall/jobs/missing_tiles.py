@@ -1,7 +1,6 @@
 """Following each tile that was missing at its deadline, until it comes or is no longer needed."""
 
 from datetime import timedelta
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from rollcall.operators.skew import look_up
 from rollcall.schemas import DEFAULT_WAIT, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.folders import Folder
 from rollcall.sources.ordered_files import in_file_order
-from rollcall.sources.tables import KeyedTable, days_of
+from rollcall.sources.tables import KeyedTable, days_of, stacked
 
 CAME_LATE = "came_late"
 RECOVERED = "recovered"
@@ -104,10 +103,7 @@ class MissingTileCases:
             *MANIFEST_KEY, F.explode(F.array_distinct("cameras")).alias("camera_id")
         )
         stored = self._cases.read(days).select(*TILE_KEY, F.struct(*FINDINGS).alias("stored"))
-        facts = reduce(
-            partial(DataFrame.unionByName, allowMissingColumns=True),
-            [listed, self._receipts.read(days), stored],
-        )
+        facts = stacked(listed, self._receipts.read(days), stored)
         resolution = (
             F.when(~F.bool_and("recovered"), CAME_LATE)
             .when(F.bool_and("recovered"), RECOVERED)

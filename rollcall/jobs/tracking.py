@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from rollcall.schemas import (
 from rollcall.sources.feed_files import FileFormat
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
-from rollcall.sources.tables import AppendTable, KeyedTable, days_of
+from rollcall.sources.tables import AppendTable, KeyedTable, days_of, stacked
 from rollcall.streaming import expiry, latch
 from rollcall.streaming.completions import (
     BLOCK_DELIVERIES,
@@ -208,7 +207,7 @@ def work_off_backlog(log: DataFrame, output: str, portion: timedelta = DAY) -> A
             if status.exists():
                 stored = status.read(days_of(changed))
                 terms.append(counted(stored.join(changed, list(MANIFEST_KEY), "left_semi"), -1))
-            together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), terms)
+            together = stacked(*terms)
             sums = (F.zeroifnull(F.sum(name)).alias(name) for name in together.columns[1:])
             totals = together.agg(F.max("period_start").alias("period_start"), *sums)
             progress.append(totals, batch_id)
@@ -256,10 +255,10 @@ def add_expiry_reports(job: StreamJob, instants: AppendTable | None = None) -> E
     released_by = job.add_notes(EXPIRY_QUERY, held, instants=bool(instants))
 
     def report(portion: Portion) -> None:
-        released = released_by(portion)
-        reports.append(expiry.settle_held(released), portion.number)
+        expired = stacked(*filter(None, [released_by(portion), portion.transient()]))
+        reports.append(settle(expired, expired), portion.number)
         if instants:
-            instants.append(released.select("ts").distinct(), portion.number)
+            instants.append(expired.select("ts").distinct(), portion.number)
 
     job.add_follow_up(report)
     return reports
@@ -267,8 +266,9 @@ def add_expiry_reports(job: StreamJob, instants: AppendTable | None = None) -> E
 
 def _add_prompt_join(job: StreamJob, branches: int, **parameters) -> Callable[[Portion], DataFrame]:
     news = latch.cube_news(job.log, job.deadline, branches)
-    job.set_alarms()
-    return job.add_notes(PROMPT_QUERY, news, Mode.CHAINED_UPDATE, branches=branches, **parameters)
+    return job.add_notes(
+        PROMPT_QUERY, news, Mode.CHAINED_UPDATE, latch.table_news, branches=branches, **parameters
+    )
 
 
 def _follow_completions(

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,6 +157,11 @@ def read_folders(
     return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with null in the columns that their own lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def days_of(*tables: DataFrame) -> set[int]:
     """The numbers of the UTC days in which any of the tables has a ``ts``."""
     days = reduce(DataFrame.union, (rows.select(period_no("ts", DAY)) for rows in tables))

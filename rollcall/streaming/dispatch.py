@@ -7,25 +7,32 @@ the very micro-batch that takes the feeds past its deadline.
 An aggregation in update mode says nothing when it evicts a key. So the manifests of that
 micro-batch are marked as ``expiring``, and each earlier manifest leaves an *alarm* there: an
 event-time timer in the form of a row. Alarms that are not yet due pass from delivery to delivery.
+
+An instant without an alarm has all its rows in the portion in which it expires. It is *transient*
+and needs no state at all, so its rows can go past the stream to a join over tables. In a backlog,
+that is nearly every row.
 """
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.arrays import count_below
 from rollcall.functions.records import from_feed, is_usable
 from rollcall.functions.times import millis
-from rollcall.schemas import LOG_COLUMNS, LOG_SCHEMA, MANIFEST, MANIFEST_KEY
+from rollcall.operators.skew import look_up
+from rollcall.schemas import LOG_COLUMNS, LOG_SCHEMA, MANIFEST_KEY
 from rollcall.streaming.deadline import Deadline
 from rollcall.streaming.timetable import Period, Turn
 
 QUARANTINE = "quarantine"
 LATE = "late"
 PENDING_ALARMS = "alarms"
+TRANSIENT = "beside"
 
 ALARM_SCHEMA = "alarm struct<ts: timestamp, cube_id: string>"
 PORTION_SCHEMA = f"{LOG_SCHEMA}, portion long, progress timestamp, expiring boolean, {ALARM_SCHEMA}"
@@ -45,62 +52,64 @@ def periods_of(rows: DataFrame, feeds: Sequence[str]) -> list[Period]:
     ]
 
 
-def dispatch(
-    rows: DataFrame,
-    turns: Sequence[Turn],
-    reached: Mapping[int, int],
-    deadline: Deadline | None,
-    pending_alarms: DataFrame | None,
-) -> DataFrame:
-    """The rows, heartbeats and alarms of a delivery, each with the folder that it goes ``to``.
-
-    ``reached`` tells the feeds' progress after each of the ascending portions. Alarms are set only
-    if there is a table of ``pending_alarms``, however empty.
-    """
-    spark = rows.sparkSession
-    entries = [turn._asdict() | {"reached": reached[turn.portion]} for turn in turns]
-    timetable = spark.createDataFrame(pa.Table.from_pylist(entries, TURN_SCHEMA))
-    is_late = expiring = F.lit(False)
-    if deadline:
-        is_overdue = ~deadline.admits() | deadline.has_expired(F.col("before"))
-        is_late = is_usable() & (is_overdue | F.array_contains("ended", F.col("feed")))
-        expiring = deadline.has_expired(F.col("reached"))
-    unplanned = F.raise_error(F.lit("the rows of a delivery changed while it was being taken"))
-    sent = rows.join(timetable, "beginning", "left").select(
-        *LOG_COLUMNS,
-        *("line", "reason"),
-        F.coalesce("portion", unplanned).alias("portion"),
-        expiring.alias("expiring"),
-        F.when(F.col("reason").isNotNull(), QUARANTINE).when(is_late, LATE).alias("aside"),
-    )
-    if pending_alarms is not None:
-        sent = _with_alarms(sent, pending_alarms, _portion_due(reached, deadline))
-
-    ahead = [reached.get(portion + 1, own) for portion, own in reached.items()]
-    heartbeats = spark.createDataFrame(pa.table({"portion": list(reached), "progress": ahead}))
-    heartbeats = heartbeats.withColumn("progress", F.timestamp_millis("progress"))
-    to = F.coalesce("aside", F.col("portion").cast("string"), F.lit(PENDING_ALARMS))
-    return sent.unionByName(heartbeats, allowMissingColumns=True).withColumn("to", to).drop("aside")
-
-
-def _with_alarms(sent: DataFrame, pending: DataFrame, portion_due: Column) -> DataFrame:
-    """Add the pending alarms, and one for each manifest that outlives its portion."""
-    outlives = from_feed(MANIFEST) & is_usable() & F.isnull("aside") & ~F.col("expiring")
-    alarms = F.array(F.lit(None), F.struct(*MANIFEST_KEY))
-    is_record = F.isnull("alarm")
-    columns = {name: F.when(is_record, F.col(name)) for name in sent.columns}
-    columns["portion"] = columns["portion"].otherwise(portion_due)
-    columns["expiring"] = columns["expiring"].otherwise(True)
-    return (
-        sent.withColumn("alarm", F.explode_outer(F.when(outlives, alarms)))
-        .unionByName(pending.distinct(), allowMissingColumns=True)
-        .withColumns(columns)
+@dataclass(frozen=True)
+class Dispatcher:
+    """The ``turns`` of a delivery, and the progress ``reached`` by its ascending portions."""
+
+    turns: Sequence[Turn]
+    reached: Mapping[int, int]
+    deadline: Deadline | None
+
+    def send(self, rows: DataFrame) -> DataFrame:
+        """Give each row its ``portion``, and the name of the folder that it goes ``to``."""
+        entries = [turn._asdict() | {"reached": self.reached[turn.portion]} for turn in self.turns]
+        timetable = rows.sparkSession.createDataFrame(pa.Table.from_pylist(entries, TURN_SCHEMA))
+        is_late = expiring = F.lit(False)
+        if deadline := self.deadline:
+            is_overdue = ~deadline.admits() | deadline.has_expired(F.col("before"))
+            is_late = is_usable() & (is_overdue | F.array_contains("ended", F.col("feed")))
+            expiring = deadline.has_expired(F.col("reached"))
+        to = F.coalesce(
+            F.when(F.col("reason").isNotNull(), QUARANTINE).when(is_late, LATE),
+            F.col("portion").cast("string"),
+            F.raise_error(F.lit("the rows of a delivery changed while it was being taken")),
+        )
+        return rows.join(timetable, "beginning", "left").select(
+            *LOG_COLUMNS, "line", "reason", "portion", expiring.alias("expiring"), to.alias("to")
+        )
+
+    def alarms(self, outliving: DataFrame) -> DataFrame:
+        """An alarm for each key, in the first portion that takes the feeds past its deadline."""
+        steps = json.dumps([{"portion": portion, "ms": ms} for portion, ms in self.reached.items()])
+        timeline = F.from_json(F.lit(steps), "array<struct<portion: long, ms: long>>")
+        past_deadline = F.unix_millis("alarm.ts") + millis(self.deadline.allowance) + 1
+        due = F.get(timeline, count_below(timeline, "ms", past_deadline))["portion"]
+        return outliving.withColumns({"portion": due, "expiring": F.lit(True)}).withColumn(
+            "to", F.coalesce(F.col("portion").cast("string"), F.lit(PENDING_ALARMS))
+        )
+
+    def heartbeats(self, spark: SparkSession) -> DataFrame:
+        """One row for each portion, with the ``progress`` that the next one reaches."""
+        ahead = [self.reached.get(portion + 1, own) for portion, own in self.reached.items()]
+        beats = spark.createDataFrame(pa.table({"portion": list(self.reached), "progress": ahead}))
+        return beats.withColumns(
+            {"progress": F.timestamp_millis("progress"), "to": F.col("portion").cast("string")}
+        )
+
+
+def outliving(sent: DataFrame) -> DataFrame:
+    """The ``alarm`` of each row whose state outlives its portion. An arrival's names no cube."""
+    return sent.where(_is_joined() & ~F.col("expiring")).select(
+        F.struct(*MANIFEST_KEY).alias("alarm")
     )
 
 
-def _portion_due(reached: Mapping[int, int], deadline: Deadline) -> Column:
-    """The first portion that takes the feeds past an alarm's deadline; null if none does."""
-    steps = json.dumps([{"portion": portion, "ms": ms} for portion, ms in reached.items()])
-    timeline = F.from_json(F.lit(steps), "array<struct<portion: long, ms: long>>")
-    past_deadline = F.unix_millis("alarm.ts") + millis(deadline.allowance) + 1
-    return F.get(timeline, count_below(timeline, "ms", past_deadline))["portion"]
+def divert_transient(sent: DataFrame, held_instants: DataFrame) -> DataFrame:
+    """Send the rows of all other instants to a folder beside that of their portion."""
+    flagged = look_up(sent, held_instants.withColumn("is_held", F.lit(True)), ["ts"], "left")
+    diverted = F.when(_is_joined() & F.isnull("is_held"), F.concat(F.lit(TRANSIENT), "to"))
+    return flagged.withColumn("to", diverted.otherwise(F.col("to"))).drop("is_held")
+
+
+def _is_joined() -> Column:
+    return is_usable() & (F.col("to") != LATE)

@@ -11,6 +11,7 @@ position and the job's settings.
 import json
 import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from rollcall.schemas import LOG_SCHEMA, QUARANTINE_SCHEMA
 from rollcall.sources.folders import Folder
-from rollcall.sources.tables import AppendTable, read_folders
+from rollcall.sources.scratch import materialize, scratch_scope
+from rollcall.sources.tables import AppendTable, read_folders, stacked
 from rollcall.sources.working import PREFIX, Cursor, WorkingFolders
 from rollcall.streaming import dispatch
 from rollcall.streaming.deadline import END_OF_TIME_MS, START_OF_TIME_MS, Deadline
@@ -29,6 +31,8 @@ from rollcall.streaming.timetable import LEAD_IN_MS, Pace, Period, Turn, progres
 logger = logging.getLogger(__name__)
 
 SET_ASIDE = {dispatch.QUARANTINE: QUARANTINE_SCHEMA, dispatch.LATE: LOG_SCHEMA}
+# By how many portions the queries may run ahead of the work that follows them.
+MAX_UNFINISHED = 2
 
 
 @dataclass(frozen=True)
@@ -63,20 +67,28 @@ class Portion:
         return [turn for turn in self.delivery.turns if turn.portion == self.number]
 
     def rows(self) -> DataFrame:
-        """Its rows as a table, once the queries have taken them."""
-        return read_folders(self.folder.spark, PORTION_SCHEMA, [self.folder / "taken"])
+        """All its rows as a table, once the queries have taken them."""
+        stored = filter(Folder.exists, [self.folder / "taken", self.folder / "transient"])
+        return read_folders(self.folder.spark, PORTION_SCHEMA, stored)
+
+    def transient(self) -> DataFrame | None:
+        """The rows that went past the stream, if any: all those of instants that need no state."""
+        stored = self.folder / "transient"
+        return read_folders(stored.spark, PORTION_SCHEMA, [stored]) if stored.exists() else None
 
 
 class Inbox:
     """The deliveries of a job under ``work``. Rows that are set aside go to tables in ``output``.
 
     Every query of a job streams this one folder, so all of them see the feeds interleaved alike.
+    The job says whether any of them needs alarms, and whether all can do without transient rows.
     """
 
     def __init__(self, work: Folder, output: Folder, deadline: Deadline | None):
         self._spark, self._output, self._deadline = work.spark, output, deadline
         self._records, self._root = work / "deliveries", work / "inbox"
         self._folders, self._finished = WorkingFolders(self._root), Cursor(self._root, "finished")
+        self.sets_alarms = self.diverts_transient = False
         self._portions: dict[int, Portion] = {}
         unstarted = dict.fromkeys(deadline.feeds if deadline else (), START_OF_TIME_MS)
         self.last = next(self._newest_first(), Delivery(clocks=unstarted))
@@ -99,13 +111,7 @@ class Inbox:
         return self._portions[number]
 
     def stage(
-        self,
-        rows: DataFrame,
-        periods: list[Period],
-        pace: Pace,
-        final: bool,
-        with_alarms: bool,
-        **notes: Mapping,
+        self, rows: DataFrame, periods: list[Period], pace: Pace, final: bool, **notes: Mapping
     ) -> None:
         """Store the next delivery, whole or not at all. After a ``final`` one all instants expire.
 
@@ -118,13 +124,8 @@ class Inbox:
         name = self._folders.new()
         delivery = Delivery(last.number + 1, name, turns, next_portion, clocks, **notes)
         if turns:
-            alarms = self._staged_rows(last, PENDING_ALARMS, ALARM_SCHEMA) if with_alarms else None
-            sent = dispatch.dispatch(rows, turns, delivery.reached(), self._deadline, alarms)
-            # A portion is stored as one file for each state partition at most.
-            files = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            file_no = F.pmod(F.xxhash64("seq", F.spark_partition_id()), F.lit(files))
-            writer = sent.repartition("to", file_no).write.partitionBy("to")
-            writer.parquet((self._root / name / "rows").path)
+            with scratch_scope():
+                self._store(rows, delivery)
         (self._records / f"delivery={delivery.number}").write_text(json.dumps(asdict(delivery)))
         self.last = delivery
         self._enqueue(delivery)
@@ -135,32 +136,60 @@ class Inbox:
         """Hand on the staged portions that begin before a time.
 
         ``catch_up`` waits until the queries have taken what is waiting. ``follow_up`` finishes the
-        work on a portion, while they are busy with the next.
+        work on one portion after the other, while they are busy with the following ones.
         """
-        previous = None
-        for _, portion in sorted(self._portions.items()):
-            if portion.turns[-1].beginning >= before_ms:
-                break
-            staged = self._staged(portion.delivery, portion.number)
-            waiting = portion.folder / "waiting"
-            if staged.exists():
-                portion.folder.create()
-                staged.move_to(waiting)
-            if portion.number == portion.delivery.turns[0].portion:
-                self._set_aside(portion.delivery)
-            if previous:
-                self._finish(previous, follow_up)
-            if waiting.exists():
-                catch_up()
-                waiting.move_to(portion.folder / "taken")
-            previous = portion
-        if previous:
-            self._finish(previous, follow_up)
+
+        def finish(portion: Portion, earlier: list[Future]) -> None:
+            # If an earlier portion failed, so must this one.
+            for one in earlier:
+                one.result()
+            self._finish(portion, follow_up)
+
+        with ThreadPoolExecutor(1) as background:
+            finishing: list[Future] = []
+            for _, portion in sorted(self._portions.items()):
+                if portion.turns[-1].beginning >= before_ms:
+                    break
+                self._pass_through(portion, catch_up)
+                finishing.append(background.submit(finish, portion, finishing[-1:]))
+                if len(finishing) > MAX_UNFINISHED:
+                    finishing.pop(0).result()
+            for one in finishing:
+                one.result()
         needed = {portion.delivery.folder for portion in self._portions.values()}
         if self._staged(self.last, PENDING_ALARMS).exists():
             needed.add(self.last.folder)
         self._folders.keep_only(needed)
 
+    def _store(self, rows: DataFrame, delivery: Delivery) -> None:
+        dispatcher = dispatch.Dispatcher(delivery.turns, delivery.reached(), self._deadline)
+        sent, signals = dispatcher.send(rows), [dispatcher.heartbeats(self._spark)]
+        if self._deadline and self.sets_alarms:
+            pending = self._staged_rows(self.last, PENDING_ALARMS, ALARM_SCHEMA)
+            outliving = materialize(pending.union(dispatch.outliving(sent)).distinct())
+            signals.append(dispatcher.alarms(outliving))
+            if self.diverts_transient:
+                instants = materialize(outliving.select("alarm.ts").distinct())
+                sent = dispatch.divert_transient(sent, instants)
+        # A portion is stored as one file for each state partition at most.
+        files = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        file_no = F.pmod(F.xxhash64("seq", F.spark_partition_id()), F.lit(files))
+        writer = stacked(sent, *signals).repartition("to", file_no).write.partitionBy("to")
+        writer.parquet((self._root / delivery.folder / "rows").path)
+
+    def _pass_through(self, portion: Portion, catch_up: Callable[[], None]) -> None:
+        """Show a portion to the queries until they have taken it, unless they already have."""
+        waiting = portion.folder / "waiting"
+        portion.folder.create()
+        for prefix, place in [(dispatch.TRANSIENT, portion.folder / "transient"), ("", waiting)]:
+            if (staged := self._staged(portion.delivery, f"{prefix}{portion.number}")).exists():
+                staged.move_to(place)
+        if portion.number == portion.delivery.turns[0].portion:
+            self._set_aside(portion.delivery)
+        if waiting.exists():
+            catch_up()
+            waiting.move_to(portion.folder / "taken")
+
     def _set_aside(self, delivery: Delivery) -> None:
         for name, schema in SET_ASIDE.items():
             table = AppendTable(self._output / name, schema)
@@ -188,7 +217,7 @@ class Inbox:
             stored = Delivery(**json.loads((self._records / f"delivery={number}").read_text()))
             yield replace(stored, turns=[Turn(*turn) for turn in stored.turns])
 
-    def _staged(self, delivery: Delivery, to: str | int) -> Folder:
+    def _staged(self, delivery: Delivery, to: str) -> Folder:
         return self._root / delivery.folder / f"rows/to={to}"
 
     def _staged_rows(self, delivery: Delivery, to: str, schema: str) -> DataFrame:

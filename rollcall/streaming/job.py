@@ -66,7 +66,7 @@ class StreamJob:
         self._feeds, self._strict, self._show_rows = feeds, strict, show_rows
         self._cubes = cubes if isinstance(cubes, DataFrame | None) else sorted(set(cubes))
         self._settings = {"source": feeds.identity, **(asdict(deadline) if deadline else {})}
-        self._with_alarms = False
+        self._leaving_notes: set[str] = set()
         self._writers: dict[str, tuple[DataStreamWriter, Mode]] = {}
         self._follow_ups: list[Callable[[Portion], None]] = []
         self._running: list[StreamingQuery] = []
@@ -95,30 +95,40 @@ class StreamJob:
         return table
 
     def add_notes(
-        self, name: str, rows: DataFrame, mode: Mode = Mode.APPEND, **parameters
+        self,
+        name: str,
+        rows: DataFrame,
+        mode: Mode = Mode.APPEND,
+        of_transient: Callable[[DataFrame], DataFrame] | None = None,
+        **parameters,
     ) -> Callable[[Portion], DataFrame]:
-        """Add a query that leaves its rows with each portion. Returns how follow-ups read them."""
+        """Add a query that leaves its rows with each portion. Returns how follow-ups read them.
+
+        Its log has alarms and may lack the transient rows. Either ``of_transient`` gives the notes
+        for those, or the follow-ups take them from the portion.
+        """
 
         def notes(number: int) -> AppendTable:
             return AppendTable(self.inbox.portion(number).folder / f"{name}_notes", rows.schema)
 
         def leave(batch: DataFrame, batch_id: int) -> None:
+            if of_transient and (transient := self.inbox.portion(batch_id).transient()):
+                batch = of_transient(transient).union(batch)
             notes(batch_id).append(batch, batch_id)
 
         self.add(name, rows, leave, mode, **parameters)
+        self._leaving_notes.add(name)
         return lambda portion: notes(portion.number).read(portion.number)
 
     def add_follow_up(self, work: Callable[[Portion], None]) -> None:
         """Add work on each portion that the queries have taken. It must tolerate repeats."""
         self._follow_ups.append(work)
 
-    def set_alarms(self) -> None:
-        """Have the log tell of every cube once more when its instant expires, if instants do."""
-        self._with_alarms = self.deadline is not None
-
     def run(self) -> None:
         """Start the queries, take in the feeds, and stop when these have nothing more to give."""
         self._settle_settings()
+        self.inbox.sets_alarms = bool(self._leaving_notes)
+        self.inbox.diverts_transient = self._leaving_notes.issuperset(self._writers)
         (self.work / f"run={self.run_no}").create()
         with self._threads, ExitStack() as running:
             for name, (writer, mode) in self._writers.items():
@@ -162,7 +172,6 @@ class StreamJob:
             periods_of(timed, deadline.feeds if deadline else ()),
             feeds.pace(closing),
             final,
-            self._with_alarms,
             bookmark=bookmark,
             settings=self._settings,
         )

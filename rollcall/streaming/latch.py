@@ -24,6 +24,7 @@ from pyspark.sql.types import StructField, StructType
 from rollcall.functions.arrays import evaluated_once
 from rollcall.functions.records import camera_list, is_met, last_tile, listed_tiles, status_of
 from rollcall.operators.feeds import clean_arrivals, clean_manifests
+from rollcall.operators.skew import look_up
 from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.folders import Folder
 from rollcall.streaming.deadline import Deadline, mark_of
@@ -42,45 +43,14 @@ def cube_updates(
     ``deliveries`` have differed in their lists. ``tiles`` are ordered by camera. Deliveries and
     tiles tell the ``portion`` that brought them. A cube's last update is ``expiring``.
     """
-    wants = clean_manifests(log).select(
-        mark_of("ts"),
-        *MANIFEST_KEY,
-        F.explode("cameras").alias("camera_id"),
-        F.pmod(F.xxhash64("cube_id"), F.lit(branches)).cast("int").alias("branch"),
-        "portion",
-    )
+    branch = F.pmod(F.xxhash64("cube_id"), F.lit(branches)).cast("int")
+    wants = _wants(log).withColumn("branch", branch)
     arrivals = clean_arrivals(log).select(
         *TILE_KEY, "received_at", "portion", F.col("portion").alias("arrived_in")
     )
     tiles = deadline.watermarked(arrivals, log) if deadline else arrivals.select(mark_of("ts"), "*")
     at_branches = _pass_on(tiles, wants, [], "branch")
-    at_cubes = _pass_on(at_branches, wants, ["branch"], "cube_id")
-
-    manifests_and_alarms = (
-        log.withColumns({name: F.coalesce(name, f"alarm.{name}") for name in MANIFEST_KEY})
-        .dropna(subset=MANIFEST_KEY)
-        .withColumn("cameras", camera_list())
-        .select(mark_of("ts"), *MANIFEST_KEY, "portion", *DELIVERY_ORDER, "cameras", "expiring")
-    )
-    tile = F.struct("camera_id", "received_at", F.col("arrived_in").alias("portion"))
-    delivery = F.when(F.col("seq").isNotNull(), F.struct(*DELIVERY_ORDER, "cameras", "portion"))
-    list_hash = F.when(F.col("seq").isNotNull(), F.xxhash64("cameras"))
-    earliest = F.when(F.col("seq").isNotNull(), F.struct("portion", *DELIVERY_ORDER, "cameras"))
-    return (
-        at_cubes.select("mark", *MANIFEST_KEY, "portion", tile.alias("tile"))
-        .unionByName(manifests_and_alarms, allowMissingColumns=True)
-        .groupBy("mark", *MANIFEST_KEY)
-        .agg(
-            F.max(delivery).alias("last"),
-            F.min(earliest).alias("first"),
-            F.max("portion").alias("portion"),
-            F.count("seq").alias("deliveries"),
-            F.max("expiring").alias("expiring"),
-            (F.min(list_hash) != F.max(list_hash)).alias("revised"),
-            F.sort_array(F.collect_set("tile")).alias("tiles"),
-        )
-        .drop("mark")
-    )
+    return _cubes(_pass_on(at_branches, wants, ["branch"], "cube_id"), log)
 
 
 def cube_news(
@@ -92,28 +62,14 @@ def cube_news(
     * One that expires incomplete comes with the ``shortfall`` of its last list.
     * A ``revised`` one comes with its ``tiles`` whenever it is touched, to follow its versions by.
     """
-    met_in = F.when(is_met("listed"), F.greatest("first.portion", F.array_max("listed.portion")))
-    completes = ~F.col("revised") & met_in.eqNullSafe(F.col("portion"))
-    remaining = (F.size("listed") - F.size(F.array_compact("listed"))).cast("long")
-    is_incomplete = F.col("expiring") & (remaining > 0)
-    shortfall = F.struct(
-        "last.cameras",
-        F.size("listed").cast("long").alias("required"),
-        remaining.alias("remaining"),
-        F.sort_array(F.array_except("last.cameras", "tiles.camera_id")).alias("missing"),
-    )
-    return (
-        cube_updates(log, deadline, branches)
-        .select("*", evaluated_once(listed=listed_tiles("last.cameras")))
-        .where(completes | F.col("revised") | is_incomplete)
-        .select(
-            *MANIFEST_KEY,
-            *("portion", "first", "deliveries", "expiring", "revised"),
-            F.when(completes, last_tile("listed")).alias("last_tile"),
-            F.when(is_incomplete, shortfall).alias("shortfall"),
-            F.when(F.col("revised"), F.col("tiles")).alias("tiles"),
-        )
-    )
+    return _news(cube_updates(log, deadline, branches))
+
+
+def table_news(rows: DataFrame) -> DataFrame:
+    """What :func:`cube_news` would say of instants that have all their rows in one table."""
+    first = F.min("received_at").alias("received_at"), F.min("portion").alias("arrived_in")
+    tiles = clean_arrivals(rows).groupBy(*TILE_KEY).agg(*first)
+    return _news(_cubes(look_up(_wants(rows), tiles, TILE_KEY), rows))
 
 
 def still_held(checkpoint: Folder) -> DataFrame:
@@ -151,6 +107,11 @@ def status_updates(log: DataFrame, branches: int = BRANCHES) -> DataFrame:
     )
 
 
+def _wants(log: DataFrame) -> DataFrame:
+    camera = F.explode("cameras").alias("camera_id")
+    return clean_manifests(log).select(mark_of("ts"), *MANIFEST_KEY, camera, "portion")
+
+
 def _pass_on(tiles: DataFrame, wants: DataFrame, within: list[str], waiter: str) -> DataFrame:
     """Keep each tile with its waiters, and hand it to them when it is new or newly wanted."""
     key = ["mark", *TILE_KEY, *within]
@@ -168,3 +129,56 @@ def _pass_on(tiles: DataFrame, wants: DataFrame, within: list[str], waiter: str)
         .where(F.greatest("arrived_in", "wanted_in") == F.col("portion"))
         .select(*key, "received_at", "arrived_in", "portion", F.explode("waiters").alias(waiter))
     )
+
+
+def _cubes(at_cubes: DataFrame, log: DataFrame) -> DataFrame:
+    """Gather each cube's deliveries and alarms, and the tiles that have reached it."""
+    manifests_and_alarms = (
+        log.withColumns({name: F.coalesce(name, f"alarm.{name}") for name in MANIFEST_KEY})
+        .dropna(subset=MANIFEST_KEY)
+        .withColumn("cameras", camera_list())
+        .select(mark_of("ts"), *MANIFEST_KEY, "portion", *DELIVERY_ORDER, "cameras", "expiring")
+    )
+    tile = F.struct("camera_id", "received_at", F.col("arrived_in").alias("portion"))
+    delivery = F.when(F.col("seq").isNotNull(), F.struct(*DELIVERY_ORDER, "cameras", "portion"))
+    list_hash = F.when(F.col("seq").isNotNull(), F.xxhash64("cameras"))
+    earliest = F.when(F.col("seq").isNotNull(), F.struct("portion", *DELIVERY_ORDER, "cameras"))
+    return (
+        at_cubes.select("mark", *MANIFEST_KEY, "portion", tile.alias("tile"))
+        .unionByName(manifests_and_alarms, allowMissingColumns=True)
+        .groupBy("mark", *MANIFEST_KEY)
+        .agg(
+            F.max(delivery).alias("last"),
+            F.min(earliest).alias("first"),
+            F.max("portion").alias("portion"),
+            F.count("seq").alias("deliveries"),
+            F.max("expiring").alias("expiring"),
+            (F.min(list_hash) != F.max(list_hash)).alias("revised"),
+            F.sort_array(F.collect_set("tile")).alias("tiles"),
+        )
+        .drop("mark")
+    )
+
+
+def _news(cubes: DataFrame) -> DataFrame:
+    met_in = F.when(is_met("listed"), F.greatest("first.portion", F.array_max("listed.portion")))
+    completes = ~F.col("revised") & met_in.eqNullSafe(F.col("portion"))
+    remaining = (F.size("listed") - F.size(F.array_compact("listed"))).cast("long")
+    is_incomplete = F.col("expiring") & (remaining > 0)
+    shortfall = F.struct(
+        "last.cameras",
+        F.size("listed").cast("long").alias("required"),
+        remaining.alias("remaining"),
+        F.sort_array(F.array_except("last.cameras", "tiles.camera_id")).alias("missing"),
+    )
+    return (
+        cubes.select("*", evaluated_once(listed=listed_tiles("last.cameras")))
+        .where(completes | F.col("revised") | is_incomplete)
+        .select(
+            *MANIFEST_KEY,
+            *("portion", "first", "deliveries", "expiring", "revised"),
+            F.when(completes, last_tile("listed")).alias("last_tile"),
+            F.when(is_incomplete, shortfall).alias("shortfall"),
+            F.when(F.col("revised"), F.col("tiles")).alias("tiles"),
+        )
+    )
