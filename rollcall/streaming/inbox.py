@@ -13,6 +13,7 @@ import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from rollcall.schemas import LOG_SCHEMA, QUARANTINE_SCHEMA
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialize, scratch_scope
 from rollcall.sources.tables import AppendTable, read_folders, stacked
-from rollcall.sources.working import PREFIX, Cursor, WorkingFolders
+from rollcall.sources.working import Cursor, WorkingFolders
 from rollcall.streaming import dispatch
 from rollcall.streaming.deadline import END_OF_TIME_MS, START_OF_TIME_MS, Deadline
 from rollcall.streaming.dispatch import ALARM_SCHEMA, PENDING_ALARMS, PORTION_SCHEMA
@@ -58,14 +59,10 @@ class Portion:
     """The input of one micro-batch. Queries may leave notes in its ``folder``, which go with it."""
 
     number: int
+    turns: list[Turn]
     delivery: Delivery
     folder: Folder
 
-    @property
-    def turns(self) -> list[Turn]:
-        """The periods that it covers."""
-        return [turn for turn in self.delivery.turns if turn.portion == self.number]
-
     def rows(self) -> DataFrame:
         """All its rows as a table, once the queries have taken them."""
         stored = filter(Folder.exists, [self.folder / "taken", self.folder / "transient"])
@@ -87,6 +84,7 @@ class Inbox:
     def __init__(self, work: Folder, output: Folder, deadline: Deadline | None):
         self._spark, self._output, self._deadline = work.spark, output, deadline
         self._records, self._root = work / "deliveries", work / "inbox"
+        self._waiting = self._root / "waiting"
         self._folders, self._finished = WorkingFolders(self._root), Cursor(self._root, "finished")
         self.sets_alarms = self.diverts_transient = False
         self._portions: dict[int, Portion] = {}
@@ -103,8 +101,8 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The rows, heartbeats and alarms as they are let in, with their ascending ``portion``."""
-        waiting = self._root / f"{PREFIX}*/portion=*/waiting"
-        return self._spark.readStream.schema(PORTION_SCHEMA).parquet(waiting.path)
+        self._waiting.create()
+        return self._spark.readStream.schema(PORTION_SCHEMA).parquet((self._waiting / "*").path)
 
     def portion(self, number: int) -> Portion:
         """An unfinished portion. Its number is that of its micro-batch in every query."""
@@ -179,7 +177,7 @@ class Inbox:
 
     def _pass_through(self, portion: Portion, catch_up: Callable[[], None]) -> None:
         """Show a portion to the queries until they have taken it, unless they already have."""
-        waiting = portion.folder / "waiting"
+        waiting = self._waiting / str(portion.number)
         portion.folder.create()
         for prefix, place in [(dispatch.TRANSIENT, portion.folder / "transient"), ("", waiting)]:
             if (staged := self._staged(portion.delivery, f"{prefix}{portion.number}")).exists():
@@ -207,10 +205,10 @@ class Inbox:
         logger.info("finished portion %d", portion.number)
 
     def _enqueue(self, delivery: Delivery) -> None:
-        for number in delivery.reached():
+        for number, turns in groupby(delivery.turns, lambda turn: turn.portion):
             if number > self._finished.number:
                 folder = self._root / delivery.folder / f"portion={number}"
-                self._portions[number] = Portion(number, delivery, folder)
+                self._portions[number] = Portion(number, list(turns), delivery, folder)
 
     def _newest_first(self) -> Iterator[Delivery]:
         for number in reversed(self._records.numbers("delivery")):
