@@ -14,8 +14,11 @@ from rollcall.llm.queries import SOURCE_WEIGHTS, read_table, severity_model
 from rollcall.llm.secret_scan import Ledger, redact_secrets
 from rollcall.llm.simhash import drop_near_duplicates
 from rollcall.llm.toxicity import drop_toxic
+from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import ScratchFolder, scratch_scope
 
+LEDGER_SETTING = "spark.rollcall.secretLedger"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents rejects. Without labels, all stay."""
@@ -33,8 +36,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. All rows stay; those without one are unchanged."""
-    return redact_secrets(docs, Ledger(ScratchFolder(spark)))
+    """Replace every secret by a placeholder. All rows stay; those without one are unchanged.
+
+    If the session's ``LEDGER_SETTING`` names a folder, texts that were scanned before are spared.
+    """
+    lasting = spark.conf.get(LEDGER_SETTING, None)
+    return redact_secrets(docs, Ledger(Folder(spark, lasting) if lasting else ScratchFolder(spark)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def find_licenses(
     ``label``, and a ``score``: the share of the template's rare words that are in place, weighted
     by IDF. Words outside key phrases may be replaced by others. Punctuation and the case of A to Z
     are ignored. A null or empty text has no words and no matches; repeated rows get equal results.
+    A long text is searched whole, and an empty table gives no rows.
     """
     idf = inverse_document_frequencies(docs, {w for one in templates for w in one.words()})
     postings = [

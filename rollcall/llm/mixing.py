@@ -51,7 +51,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     ``weights`` has a ``source`` and a ``weight``. Null is a source like any other. A source without
     a positive weight is left out, and of several weights the greatest counts. A null text has no
     words. Repeated rows each count; if the cut falls on them they share its words equally, rounded
-    down.
+    down. A long text is counted whole, and an empty table gives no rows.
     """
     sizes = materialize(_drawn(docs, recipe, "doc_id", _size(whole_text())))
     taken = F.col("epochs") * F.col("size") + _words_after_whole_epochs(F.col("size"))

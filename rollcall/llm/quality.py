@@ -104,7 +104,8 @@ def assess_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     - ``ratio``, ``odd_chunk_share`` and ``band_fault``, as :meth:`Bands.judge` gives them.
 
     A text is kept if it fails neither way. A null or empty one has counts of zero and no ratio, and
-    is not kept. Every row is judged on its own, so repeated rows and null ids change nothing.
+    is not kept. Every row is judged on its own, so repeated rows and null ids change nothing. A
+    long text is measured whole, and an empty table gives no rows.
     """
 
     def measure_texts(rows: Rows) -> Rows:

@@ -101,6 +101,7 @@ def remove_repeated_passages(
 
     A text that is null, empty or shorter than ``min_words`` loses nothing. A row that is repeated
     under the same id is one document; different texts under one id are ordered by their hashes.
+    A long text is searched whole, in overlapping blocks, and an empty table gives no rows.
     ``broadcast_text_bytes`` bounds the text behind the broadcast automata, whose size is linear in
     it.
     """

@@ -34,12 +34,12 @@ class Ledger:
 
     def entries(self) -> DataFrame:
         """For each ``blob`` of each batch, the ``rule_versions`` applied and their ``findings``."""
-        batches = [(self.folder / f"batch={no}").path for no in self.folder.numbers("batch")]
+        batches = [(self.folder / f"batch={no}").path for no in self.folder.committed("batch")]
         return self.folder.spark.read.schema(ENTRY_SCHEMA).parquet(*batches)
 
     def add(self, entries: DataFrame) -> None:
         """Publish the next batch."""
-        batch_no = max(self.folder.numbers("batch"), default=0) + 1
+        batch_no = max(self.folder.committed("batch"), default=0) + 1
         (self.folder / f"batch={batch_no}").publish(entries)
 
 
@@ -54,7 +54,8 @@ def find_secrets(
     ``path`` names the columns that tell versions apart, such as a file name and a commit. A span
     has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are ordered by start
     and then as the rules are; those of different rules may overlap. A null text is an empty one,
-    and null or repeated paths are reported like any others.
+    and null or repeated paths are reported like any others. A long text is scanned whole, and an
+    empty table gives no rows and adds nothing to the ledger.
     """
     addresses = _bring_up_to_date(versions, ledger, rules, path)
     return look_up(addresses, _spans(ledger, rules), ["blob"], "left").select(

@@ -50,6 +50,7 @@ def near_duplicate_groups(
     three. A group is everything that links reach, and is named after its smallest id; null if it
     has none. Texts without words, null ones too, have the fingerprint zero and are linked like any
     other. ``max_bucket_size`` bounds the work on one key, and does not change the result.
+    Every shingle of a long text counts, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, max_distance, max_bucket_size)
     return members.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

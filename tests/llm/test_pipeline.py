@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
+from rollcall.session import session_settings
 from rollcall.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_records, prose, stored
 from tests.support import bag, dicts, rows, scratch_folders
@@ -64,6 +65,16 @@ def test_no_stage_changes_its_result_when_tasks_are_retried(spark, side_tables):
         assert rows(retried) == rows(docs)
 
 
+def test_with_a_lasting_ledger_a_second_run_scans_nothing(spark, side_tables, tmp_path):
+    docs = documents(spark, [CLEAN[0], TELLING])
+
+    with session_settings(spark, {corpus_pipeline.LEDGER_SETTING: str(tmp_path)}):
+        runs = [rows(corpus_pipeline.remove_secrets(spark, docs, side_tables)) for _ in range(2)]
+
+    assert runs[0] == runs[1] != rows(docs)
+    assert [batch.name for batch in tmp_path.glob("batch=*")] == ["batch=1"]
+
+
 def test_an_empty_table_passes_every_stage(spark, side_tables):
     assert through_the_stages(spark, documents(spark, []), side_tables)[-1].isEmpty()
 
