@@ -4,174 +4,57 @@ A *seed* is a run of as many words as the shortest tile. The seeds of each docum
 those of the benchmark. Where the shared seeds span enough of an item, item and document are tiled,
 and the share of the item under tiles decides.
 
-The benchmark is indexed in blocks of a bounded size. Each block is broadcast for one pass over the
-corpus, so no text is shuffled, and a seed that very many documents share has no effect on the plan.
+A benchmark of a measured, small size is broadcast as an index, and no text is shuffled. Of a larger
+one only a bitmap of fixed size is; the seeds that pass it are joined as tables, and a second scan
+fetches the texts to be tiled. A seed that many items share is in neither, so it blows up no join.
 """
 
 import logging
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
-from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.seed_index import Item, LeakRule, SeedIndex, words_of
 from rollcall.llm.sequences import word_hashes
-from rollcall.llm.tables import KEY, keyed, text_test, whole_text
-from rollcall.llm.tiling import greedy_tiles, karp_rabin
+from rollcall.llm.tables import KEY, attach, keyed, text_test, whole_row, whole_text
+from rollcall.llm.tiling import karp_rabin
 from rollcall.operators.rowwise import Rows, map_rows
 from rollcall.operators.skew import look_up
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import materialize, materialized
 from rollcall.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
-LETTERS = re.compile(r"\w+")
-# Thai and Lao, Myanmar, Khmer, kana, and the Chinese characters.
-UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
-BLOCK_CHARS = 8 << 20
+BROADCAST_CHARS = 8 << 20
+BITMAP_BITS = 1 << 27
 LEAK_SCHEMA = (
     "doc long, text_hash long, item_id long, coverage double, "
     "tiles array<struct<item_start: int, text_start: int, length: int>>"
 )
 
 
-class Item(NamedTuple):
-    """A benchmark item's words, and where seeds start that many other items have too."""
-
-    item_id: int | None
-    words: list[str]
-    stock_starts: list[int]
-
-
-@dataclass(frozen=True)
-class LeakRule:
-    """An item has leaked if tiles of ``min_match`` words or more cover ``min_coverage`` of it.
-
-    They must also cover ``min_words`` words, or the whole of a shorter item, since a few words in
-    common mean nothing. A single tile of ``long_match`` words is a leak however long the item is.
-    An item below ``min_match`` words must stand whole; one below ``min_item_words`` is not checked.
-
-    Only an item's own words count: not those of a phrase that over ``max_sharing_items`` different
-    items have, such as an instruction, unless the item has no others.
-    """
-
-    min_match: int = 4
-    min_coverage: float = 0.5
-    min_words: int = 10
-    long_match: int = 50
-    min_item_words: int = 3
-    max_sharing_items: int = 10
-
-    def words_needed(self, lengths: np.ndarray) -> np.ndarray:
-        """How many words of items of these lengths must be covered."""
-        return np.maximum(np.ceil(self.min_coverage * lengths), lengths.clip(max=self.min_words))
-
-
-class Postings:
-    """Where the seeds of one length start among some words, in order of hash."""
-
-    def __init__(self, words: np.ndarray, starts: np.ndarray, length: int):
-        hashes = karp_rabin(words, length)
-        self.length, self.starts = length, starts[np.argsort(hashes[starts])]
-        self.seeds, firsts = np.unique(hashes[self.starts], return_index=True)
-        self.firsts = np.append(firsts, len(starts))
-
-    def spanned_by(self, text: np.ndarray) -> np.ndarray:
-        """The places of the words in the seeds that a text has too."""
-        hashes = karp_rabin(text, self.length)
-        places = np.searchsorted(self.seeds, hashes)
-        inside = places < len(self.seeds)
-        shared = places[inside][self.seeds[places[inside]] == hashes[inside]]
-        if not len(shared):
-            return shared
-        postings = [self.starts[self.firsts[seed] : self.firsts[seed + 1]] for seed in set(shared)]
-        return np.unique(np.concatenate(postings)[:, None] + np.arange(self.length))
-
-
-class SeedIndex:
-    """A block of benchmark items as word numbers, with the seeds that hold their own words."""
-
-    def __init__(self, items: list[Item], rule: LeakRule):
-        self.rule, self.item_ids, self.numbers = rule, [item.item_id for item in items], {}
-        self.items = [self._learn(item.words) for item in items]
-        self.own = [_own_words(item, rule.min_match) for item in items]
-        self.needed = rule.words_needed(np.array([own.sum() for own in self.own]))
-        lengths = np.array([len(item) for item in self.items])
-        self.owners, self.is_own = np.repeat(np.arange(len(items)), lengths), np.hstack(self.own)
-
-        self.postings, seed_lengths = [], lengths.clip(max=rule.min_match)[self.owners]
-        for length in np.unique(seed_lengths).tolist():
-            has_own = sliding_window_view(self.is_own & (seed_lengths == length), length).any(1)
-            in_one_item = self.owners[: len(has_own)] == self.owners[length - 1 :]
-            starts = np.flatnonzero(has_own & in_one_item)
-            self.postings.append(Postings(np.hstack(self.items), starts, length))
-
-    def leaks(self, text: str) -> Rows:
-        """The id, coverage and tiles of each item that has leaked into a text."""
-        words, rule = words_of(text), self.rule
-        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
-        for candidate in self._candidates(numbers):
-            item, own = self.items[candidate], self.own[candidate]
-            tiles = greedy_tiles(item, numbers, min(rule.min_match, len(item)))
-            if sum(tile.length for tile in tiles) < min(rule.min_words, len(item)):
-                continue
-            covered = [int(own[start : start + length].sum()) for start, _, length in tiles]
-            if max(covered, default=0) >= rule.long_match or sum(covered) >= self.needed[candidate]:
-                yield self.item_ids[candidate], sum(covered) / own.sum(), sorted(tiles)
-
-    def has_leak(self, text: str) -> bool:
-        """Whether any item has leaked into a text."""
-        return any(self.leaks(text))
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        numbers = self.numbers
-        return np.array([numbers.setdefault(word, len(numbers) + 1) for word in words], np.int64)
-
-    def _candidates(self, text: np.ndarray) -> Iterator[int]:
-        """The items of which shared seeds span enough own words; tiles cannot cover any others."""
-        for postings in self.postings:
-            if len(spanned := postings.spanned_by(text)):
-                owners = self.owners[spanned[self.is_own[spanned]]]
-                items, counts = np.unique(owners, return_counts=True)
-                yield from items[counts >= self.needed[items].clip(max=self.rule.long_match)]
-
-
-def words_of(text: str) -> list[str]:
-    """Runs of letters and digits without their case. In a script without spaces, each character."""
-    return LETTERS.findall((text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).casefold())
-
-
-def unchecked_items(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows of a benchmark that are too short to be looked for."""
-
-    def is_too_short(text: str) -> bool:
-        return len(words_of(text)) < max(rule.min_item_words, 1)
-
-    return benchmark.where(text_test(is_too_short))
-
-
 def flag_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: LeakRule = LeakRule(),
-    block_chars: int = BLOCK_CHARS,
+    broadcast_chars: int = BROADCAST_CHARS,
 ) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and its ``leaks`` by ``item_id``.
 
-    A leak has the ``coverage`` of its item and the ``tiles``, numbered from 0 along
-    :func:`words_of`. ``benchmark`` has an ``item_id`` and a ``text``; its repeated rows count once.
-    Null and empty texts, on either side, match nothing, and long ones are read whole. No documents
-    give no rows, and no items give no leaks.
+    A leak has the ``coverage`` of its item and the ``tiles``, numbered from 0 along ``words_of``.
+    ``benchmark`` has an ``item_id`` and a ``text``; its repeated rows count once. Null and empty
+    texts, on either side, match nothing, and long ones are read whole. No documents give no rows,
+    and no items give no leaks. ``broadcast_chars`` bounds the index and changes no result.
     """
-    texts = keyed(docs, whole_text().alias("text"))
-    leaks = no_rows(docs.sparkSession, LEAK_SCHEMA)
-    for items in _blocks(benchmark, rule, block_chars):
-        leaks = leaks.union(materialize(_leaks(texts, SeedIndex(items, rule))))
+    items, size = _items(benchmark, rule)
+    if size > broadcast_chars:
+        leaks = _joined_leaks(docs, items, rule)
+    elif size:
+        leaks = _indexed_leaks(docs, _index(items, rule))
+    else:
+        leaks = no_rows(docs.sparkSession, LEAK_SCHEMA)
 
     leak = F.struct("item_id", "coverage", "tiles")
     by_document = leaks.groupBy(*KEY).agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
@@ -186,61 +69,109 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: LeakRule = LeakRule(),
-    block_chars: int = BLOCK_CHARS,
+    broadcast_chars: int = BROADCAST_CHARS,
 ) -> DataFrame:
     """The rows in which :func:`flag_contaminated` finds no leak, with all their columns."""
-    for block_no, items in enumerate(_blocks(benchmark, rule, block_chars)):
-        # What one block has passed is stored, so that a task never holds more than one index.
-        passed = materialize(docs) if block_no else docs
-        docs = passed.where(~text_test(SeedIndex(items, rule).has_leak))
-    return docs
+    items, size = _items(benchmark, rule)
+    if size > broadcast_chars:
+        leaking = materialize(_joined_leaks(docs, items, rule).select(*KEY).distinct())
+        return attach(keyed(docs, whole_row()), leaking, KEY, "left_anti").select("row.*")
+    return docs.where(~text_test(_index(items, rule).has_leak)) if size else docs
 
 
-def _own_words(item: Item, seed_length: int) -> np.ndarray:
-    own = np.ones(len(item.words), bool)
-    own[np.array(item.stock_starts, int)[:, None] + np.arange(seed_length)] = False
-    return own if own.any() else ~own
+def unchecked_items(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The rows of a benchmark that are too short to be looked for. Their number is also logged."""
+    return benchmark.where(text_test(rule.is_too_short))
 
 
-def _with_stock_starts(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each item's id and text, and the starts of its seeds that too many items share, if any."""
+def _seeds(hashes: np.ndarray, length: int) -> np.ndarray:
+    return karp_rabin(hashes, length).view(np.int64)
+
+
+def _items(benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, int]:
+    """The items to look for, with the starts of their stock seeds, and their size in characters."""
 
     def list_seeds(rows: Rows) -> Rows:
-        for text_hash, text in rows:
-            yield text_hash, karp_rabin(word_hashes(words_of(text)), rule.min_match).view(np.int64)
-
-    stated = benchmark.where(F.length("text") > 0)
-    items = stated.select(F.xxhash64("text").alias("text_hash"), "item_id", "text")
-    listed = map_rows(items.drop("item_id"), list_seeds, "text_hash long, seeds array<long>")
-    seeds = listed.select("text_hash", F.posexplode("seeds").alias("start", "seed"))
-    sharing = seeds.groupBy("seed").agg(F.count_distinct("text_hash").alias("items"))
-    stock = look_up(seeds, sharing.where(F.col("items") > rule.max_sharing_items), ["seed"])
-    starts = stock.groupBy("text_hash").agg(F.collect_set("start"))
-    return items.join(starts, "text_hash", "left").drop("text_hash")
-
-
-def _blocks(benchmark: DataFrame, rule: LeakRule, block_chars: int) -> Iterator[list[Item]]:
-    """The items in blocks that exceed ``block_chars`` characters by one item at most."""
-    items, size, unchecked = [], 0, 0
-    for item_id, text, stock_starts in _with_stock_starts(benchmark, rule).toLocalIterator():
-        if len(words := words_of(text)) < max(rule.min_item_words, 1):
-            unchecked += 1
-            continue
-        items.append(Item(item_id, words, stock_starts or []))
-        size += len(text)
-        if size >= block_chars:
-            yield items
-            items, size = [], 0
-    if items:
-        yield items
+        for item_hash, item_id, text in rows:
+            seeds = _seeds(word_hashes(words_of(text)), rule.min_match)
+            yield item_hash, item_id, None if rule.is_too_short(text) else text, seeds
+
+    stated = benchmark.select(F.xxhash64("text"), "item_id", whole_text().alias("text"))
+    schema = "item_hash long, item_id long, wording string, seeds array<long>"
+    listed = materialize(map_rows(stated, list_seeds, schema))
+    length = F.length("wording")
+    size, unchecked = listed.agg(F.sum(length), F.count_if(length.isNull())).first()
     if unchecked:
         logger.warning("%d benchmark items are too short to check; see unchecked_items", unchecked)
 
+    seeds = listed.select("item_hash", F.posexplode("seeds").alias("start", "seed"))
+    sharing = seeds.groupBy("seed").agg(F.count_distinct("item_hash").alias("items"))
+    stock = look_up(seeds, sharing.where(F.col("items") > rule.max_sharing_items), ["seed"])
+    starts = stock.groupBy("item_hash").agg(F.collect_set("start").alias("stock_starts"))
+    items = listed.dropna(subset="wording").drop("seeds").join(starts, "item_hash", "left")
+    return items.withColumn("stock_starts", F.coalesce("stock_starts", F.array())), size or 0
+
+
+def _index(items: DataFrame, rule: LeakRule) -> SeedIndex:
+    stated = items.select("item_id", "wording", "stock_starts").collect()
+    return SeedIndex([Item(one, words_of(text), starts) for one, text, starts in stated], rule)
+
 
-def _leaks(texts: DataFrame, index: SeedIndex) -> DataFrame:
+def _indexed_leaks(docs: DataFrame, index: SeedIndex) -> DataFrame:
     def tile_texts(rows: Rows) -> Rows:
         for doc, text_hash, text in rows:
             for leak in index.leaks(text):
                 yield doc, text_hash, *leak
 
-    return map_rows(texts, tile_texts, LEAK_SCHEMA)
+    return materialize(map_rows(keyed(docs, whole_text().alias("text")), tile_texts, LEAK_SCHEMA))
+
+
+def _joined_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Tile each document with the items of which its seeds could span enough own words."""
+
+    def list_own_seeds(rows: Rows) -> Rows:
+        for item_hash, text, starts in rows:
+            item = Item(None, words_of(text), starts)
+            own, length = item.own_words(rule.min_match), min(rule.min_match, len(item.words))
+            seeds = _seeds(word_hashes(item.words), length)[sliding_window_view(own, length).any(1)]
+            yield item_hash, length, int(min(rule.words_needed(own.sum()), rule.long_match)), seeds
+
+    def probe_texts(rows: Rows) -> Rows:
+        for doc, text_hash, text in rows:
+            hashes = word_hashes(words_of(text))
+            seeds = np.unique(np.concatenate([_seeds(hashes, length) for length in lengths]))
+            word, bit = np.divmod(seeds % BITMAP_BITS, 64)
+            yield doc, text_hash, seeds[bitmap.value[word] >> bit & 1 == 1]
+
+    def tile_pairs(rows: Rows) -> Rows:
+        for doc, text_hash, text, item_id, wording, starts in rows:
+            for leak in SeedIndex([Item(item_id, words_of(wording), starts)], rule).leaks(text):
+                yield doc, text_hash, *leak
+
+    texts, seed = keyed(docs, whole_text().alias("text")), F.explode("seed")
+    wordings = items.select("item_hash", "wording", "stock_starts").dropDuplicates(["item_hash"])
+    schema = "item_hash long, length int, needed int, seed array<long>"
+    with materialized(map_rows(wordings, list_own_seeds, schema).withColumn("seed", seed)) as seeds:
+        lengths = [length for (length,) in seeds.select("length").distinct().collect()]
+        bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(seeds))
+        probes = map_rows(texts, probe_texts, "doc long, text_hash long, seed array<long>")
+        pairs = materialize(
+            probes.withColumn("seed", seed)
+            .join(seeds, "seed")
+            .groupBy(*KEY, "item_hash")
+            .agg((F.sum("length") >= F.min("needed")).alias("may_leak"))
+            .where("may_leak")
+        )
+    paired = texts.join(pairs, list(KEY)).join(items, "item_hash")
+    paired = paired.select(*KEY, "text", "item_id", "wording", "stock_starts")
+    return materialize(map_rows(paired, tile_pairs, LEAK_SCHEMA))
+
+
+def _bitmap(seeds: DataFrame) -> np.ndarray:
+    """``BITMAP_BITS`` bits, 64 to a word, of which the remainder of each ``seed`` sets one."""
+    place = F.pmod("seed", F.lit(BITMAP_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    words, bits = seeds.groupBy(F.shiftright(place, 6)).agg(F.bit_or(bit)).toArrow().columns
+    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
+    bitmap[words.to_numpy()] = bits.to_numpy()
+    return bitmap

@@ -49,8 +49,8 @@ def test_an_item_and_a_long_text_that_both_repeat_one_word():
     assert greedy_tiles(np.ones(5000, int), np.ones(50_000, int), 4) == [(0, 0, 5000)]
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 1])
-def test_reordered_and_partial_items(spark, block_chars):
+@pytest.mark.parametrize("broadcast_chars", [10**6, 1])
+def test_reordered_and_partial_items(spark, broadcast_chars):
     words = [f"w{number}" for number in range(40)]
 
     def said(*spans):
@@ -69,9 +69,10 @@ def test_reordered_and_partial_items(spark, block_chars):
     items = [(10, said((0, 40))), (11, "five short words all here"), (12, "too short")]
     docs, benchmark = documents(spark, records), benchmark_of(spark, items + items[:1])
 
-    flags = dicts(flag_contaminated(docs, benchmark, block_chars=block_chars).orderBy("doc_id"))
-    kept = drop_contaminated(docs, benchmark, block_chars=block_chars)
+    flagged = flag_contaminated(docs, benchmark, broadcast_chars=broadcast_chars)
+    kept = drop_contaminated(docs, benchmark, broadcast_chars=broadcast_chars)
 
+    flags = dicts(flagged.orderBy("doc_id"))
     leaks = [[(leak["item_id"], leak["coverage"]) for leak in row["leaks"]] for row in flags]
     assert leaks == [[(10, 1)], [(10, 1)], [(10, 0.5)], [], [], [], [(11, 1)], []]
     assert [tile["text_start"] for tile in flags[1]["leaks"][0]["tiles"]] == [33, 22, 11, 0]
@@ -90,28 +91,30 @@ def test_one_long_passage_of_a_much_longer_item(spark):
     assert rows(drop_contaminated(docs, benchmark), "doc_id") == bag([(1,), (2,)])
 
 
-def test_short_items_unspaced_scripts_and_a_shared_instruction(spark, caplog):
+@pytest.mark.parametrize("broadcast_chars", [10**6, 1])
+def test_short_items_unspaced_scripts_and_a_shared_instruction(spark, caplog, broadcast_chars):
     # The questions are made up for the test.
     question, instruction = "水在几度结冰？请说明原因。", prose(0, 17)
     items = [(1, question), (2, "Define osmotic pressure"), (3, "Yes")]
     items += [(no, f"{instruction} {prose(no, 8)}") for no in range(10, 60)]
     texts = [f"今天老师问{question}大家都不会", "Yes: define osmotic pressure.", instruction, items[9][1]]
-    benchmark = benchmark_of(spark, items)
+    docs, benchmark = documents(spark, enumerate(texts)), benchmark_of(spark, items)
 
-    flags = flag_contaminated(documents(spark, enumerate(texts)), benchmark, block_chars=4000)
+    flags = flag_contaminated(docs, benchmark, broadcast_chars=broadcast_chars)
 
     assert rows(flags.select("doc_id", "leaks.item_id")) == bag(enumerate([[1], [2], [], [16]]))
     assert rows(unchecked_items(benchmark)) == bag([(3, "Yes")])
     assert "1 benchmark items are too short" in caplog.text
 
 
-def test_odd_rows_on_both_sides(spark):
+@pytest.mark.parametrize("broadcast_chars", [10**6, 1])
+def test_odd_rows_on_both_sides(spark, broadcast_chars):
     docs = documents(spark, odd_records())
     last_words = " ".join(prose(904, 30_000).split()[-30:])
     items = [(1, None), (2, ""), (3, "?!"), (None, prose(907, 30)), (4, last_words)]
 
-    flags = flag_contaminated(docs, benchmark_of(spark, items))
-    kept = drop_contaminated(docs, benchmark_of(spark, items))
+    flags = flag_contaminated(docs, benchmark_of(spark, items), broadcast_chars=broadcast_chars)
+    kept = drop_contaminated(docs, benchmark_of(spark, items), broadcast_chars=broadcast_chars)
 
     assert rows(flags.where("contaminated"), "doc_id") == bag([(904,), (906,)])
     assert rows(flags.where("NOT contaminated"), "doc_id") == rows(kept, "doc_id")
