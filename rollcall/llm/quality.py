@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.sequences import gram_hashes
 from rollcall.llm.tables import whole_text
 from rollcall.operators.rowwise import Rows, map_rows
 
@@ -41,6 +42,8 @@ PROSE_LIMITS = (
 # Fitted limits come from a histogram by half octaves of length and thousandths of the ratio.
 CLASSES_PER_OCTAVE = 2
 RATIO_STEPS = 1000
+PASSAGE_BYTES = 32
+BLOCK_BYTES = 1 << 16
 FENCE = 2.5
 MIN_CLASS_TEXTS = 50
 MIN_QUARTILE_RANGE = 0.01
@@ -126,23 +129,27 @@ def assess_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
 def fit_bands(docs: DataFrame, fence: float = FENCE, bands: Bands = Bands()) -> Bands:
     """``bands`` with limits around the ratios of a corpus that is mostly sound text of one kind.
 
-    At each length they lie ``fence`` interquartile ranges outside the quartiles of all distinct
-    texts. Copies thus carry no weight, but near copies do, so remove those first. Null and empty
-    texts are ignored. A length with fewer than ``MIN_CLASS_TEXTS`` texts takes its limits from its
-    neighbours; beyond the fitted lengths they widen as those of ``bands`` change. If no length has
-    so many, ``bands`` is returned.
+    At each length they lie ``fence`` interquartile ranges outside the quartiles of all texts. Those
+    with the same least hash of a passage count as one, so neither copies nor near copies of a text
+    can narrow the limits around it.
+
+    Null and empty texts are ignored. A length with fewer than ``MIN_CLASS_TEXTS`` texts takes its
+    limits from its neighbours; beyond the fitted lengths they widen as those of ``bands`` change.
+    If no length has so many, ``bands`` is returned.
     """
 
     def place_texts(rows: Rows) -> Rows:
         compressor = bands.compressor()
         for text_hash, data in rows:
             step = round(RATIO_STEPS * len(compressor.compress(data)) / len(data))
-            yield text_hash, round(CLASSES_PER_OCTAVE * log2(len(data))), step
+            yield _family(data), text_hash, round(CLASSES_PER_OCTAVE * log2(len(data))), step
 
     texts = docs.where(whole_text() != "").select(F.xxhash64("text"), F.col("text").cast("binary"))
-    placed = map_rows(texts, place_texts, "text_hash long, length_class int, step int")
+    placed = map_rows(texts, place_texts, "family long, text_hash long, length_class int, step int")
+    step = F.min_by("step", "text_hash").alias("step")
+    one_each = placed.groupBy("family", "length_class").agg(step)
     # The histogram has a bounded number of cells, however many texts there are.
-    histogram = sorted(placed.distinct().groupBy("length_class", "step").count().collect())
+    histogram = sorted(one_each.groupBy("length_class", "step").count().collect())
     limits = []
     for length_class, cells in groupby(histogram, itemgetter(0)):
         _, steps, counts = np.array(list(cells)).T
@@ -155,6 +162,14 @@ def fit_bands(docs: DataFrame, fence: float = FENCE, bands: Bands = Bands()) ->
     return replace(bands, limits=_extended(limits, bands)) if limits else bands
 
 
+def _family(data: bytes) -> int:
+    """The least hash of any passage of a text, which its near copies most likely share."""
+    codes, length = np.frombuffer(data, np.uint8), min(PASSAGE_BYTES, len(data))
+    starts = range(0, len(data) - length + 1, BLOCK_BYTES)
+    blocks = (codes[start : start + BLOCK_BYTES + length - 1] for start in starts)
+    return min(int(gram_hashes(block, length).min()) for block in blocks)
+
+
 def _extended(limits: list[Limit], bands: Bands) -> tuple[Limit, ...]:
     """Let shorter texts compress worse, and longer ones better, in the proportions of ``bands``."""
     (first, low, high), (last, last_low, last_high) = limits[0], limits[-1]

@@ -14,15 +14,15 @@ from rollcall.llm.license_templates import BASE_TEMPLATES
 from rollcall.llm.licenses import find_licenses
 from rollcall.llm.merkle import Manifest
 from rollcall.llm.mixing import plan_mix, weights_in_turn
-from rollcall.llm.quality import assess_quality
-from rollcall.llm.repeated_bytes import remove_repeated_bytes
+from rollcall.llm.quality import assess_quality, fit_bands
+from rollcall.llm.repeated_bytes import flag_repeats, remove_repeated_bytes
 from rollcall.llm.repeated_words import remove_repeated_passages
 from rollcall.llm.secret_rules import BASE_RULES
 from rollcall.llm.secret_scan import Ledger, find_secrets
 from rollcall.llm.simhash import near_duplicate_groups
 from rollcall.llm.toxicity import SeverityModel, labelled_examples, score_toxicity
 from rollcall.plans.inputs import table_path
-from rollcall.sources.scratch import ScratchFolder
+from rollcall.sources.scratch import ScratchFolder, materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -46,9 +46,10 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of each document, and whether it passes the quality rules."""
+    """The counts of each document, and whether it passes the rules and the corpus's own bands."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return assess_quality(read_table(spark, data_dir)).select(
+    docs = read_table(spark, data_dir)
+    return assess_quality(docs, fit_bands(docs)).select(
         "doc_id", *counts, "base_failed", "kept", "ratio", "odd_chunk_share", "band_fault"
     )
 
@@ -60,14 +61,20 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed."""
-    return remove_repeated_bytes(read_table(spark, data_dir)).select(
+    """What each document loses when all repeated strings of 400 bytes are removed.
+
+    It ``has_repeat`` if it loses anything, or if what is kept still repeats some fifty words.
+    """
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         _count(F.col("removed")).alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("kept").alias("text"),
     )
+    flagged = flag_repeats(materialize(cleaned).withColumn("text", F.col("text").cast("string")))
+    return flagged.withColumn("has_repeat", F.col("has_repeat") | (F.col("n_removed") > 0))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

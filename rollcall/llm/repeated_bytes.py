@@ -7,17 +7,29 @@ common prefix array based on the Burrows-Wheeler transform" (2013). The search s
 length: neighbours that it has not told apart by then begin with the same window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
-
-from rollcall.llm.routing import Piece, Sharding, Windows, map_lanes, with_repeats
+from pyspark.sql import functions as F
+
+from rollcall.llm.routing import (
+    Piece,
+    Sharding,
+    Windows,
+    map_lanes,
+    repeats_by_document,
+    with_repeats,
+)
 from rollcall.llm.sequences import merged, outside
+from rollcall.llm.tables import KEY, keyed
 from rollcall.operators.rowwise import Rows, map_rows
+from rollcall.operators.skew import look_up
 
 MIN_BYTES = 400
+# Fifty words of four letters with their spaces; those of prose are longer.
+PASSAGE_BYTES = 250
 # A transform of this size stays in the processor's cache.
 SHARDING = Sharding(lane_bytes=1 << 17)
 SEPARATOR = 256
@@ -37,26 +49,33 @@ def remove_repeated_bytes(
     and the ``kept`` bytes. These are binary, since a span may end inside a character.
 
     A text that is null, empty or shorter than ``min_bytes`` loses nothing. A row that is repeated
-    under the same id is one document, and does not repeat itself.
+    under the same id is one document, and does not repeat itself. A long text is searched whole, in
+    overlapping blocks. Other columns are ignored, and an empty table gives no rows.
     """
-    anchor_lengths = (ceil(min_bytes / 4), ceil(min_bytes * 0.95))
-    windows = Windows(min_bytes, anchor_lengths, bytes, _byte_codes, bytes)
-
-    def judge_lanes(lanes: Iterator[list[Piece]]) -> Rows:
-        for pieces in _filled(lanes, sharding.lane_bytes):
-            yield from _verdicts(pieces, windows)
 
     def cut_repeats(rows: Rows) -> Rows:
         for doc_id, data, repeats in rows:
             removed = merged(repeats)
             yield doc_id, len(data), removed, b"".join(outside(data, removed))
 
-    found = with_repeats(
-        docs, windows, lambda pieces: map_lanes(pieces, judge_lanes, sharding), sharding
-    )
+    found = with_repeats(docs, *_search(min_bytes, sharding), sharding)
     return map_rows(found, cut_repeats, RESULT_SCHEMA)
 
 
+def flag_repeats(
+    docs: DataFrame, min_bytes: int = PASSAGE_BYTES, sharding: Sharding = SHARDING
+) -> DataFrame:
+    """All columns but ``text``, and ``has_repeat``: whether the search above would find anything.
+
+    This shows the passages that are too short for removal. It replaces any ``has_repeat``.
+    """
+    repeats = repeats_by_document(docs, *_search(min_bytes, sharding), sharding)
+    others = keyed(docs, F.struct(*docs.drop("text", "has_repeat").columns).alias("row"))
+    found = repeats.select(*KEY, F.lit(True).alias("found")).hint("merge")
+    flagged = look_up(others, found, KEY, "left")
+    return flagged.select("row.*", F.isnotnull("found").alias("has_repeat"))
+
+
 def sort_rotations(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The starts of the rotations of a text, ordered by their first ``depth`` symbols at least."""
     ranks, ranked = symbols.astype(np.int64), 1
@@ -107,6 +126,18 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     return shared[:size]
 
 
+def _search(min_bytes: int, sharding: Sharding) -> tuple[Windows, Callable[[DataFrame], DataFrame]]:
+    """The windows of a search for repeats, and what judges their pieces."""
+    anchor_lengths = (ceil(min_bytes / 4), ceil(min_bytes * 0.95))
+    windows = Windows(min_bytes, anchor_lengths, bytes, _byte_codes, bytes)
+
+    def judge_lanes(lanes: Iterator[list[Piece]]) -> Rows:
+        for pieces in _filled(lanes, sharding.lane_bytes):
+            yield from _verdicts(pieces, windows)
+
+    return windows, lambda pieces: map_lanes(pieces, judge_lanes, sharding)
+
+
 def _byte_codes(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8)
 

@@ -23,7 +23,7 @@ from itertools import chain, groupby, repeat
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.sequences import gram_hashes, runs, sliding_minima
@@ -101,13 +101,22 @@ class Piece(NamedTuple):
 def with_repeats(
     docs: DataFrame, windows: Windows, judge: Callable[[DataFrame], DataFrame], sharding: Sharding
 ) -> DataFrame:
-    """Each row's ``doc_id``, its UTF-8 ``data``, and the ``repeats`` that ``judge`` finds in it.
+    """Each row's ``doc_id``, its UTF-8 ``data``, and its :func:`repeats_by_document`."""
+    repeats = repeats_by_document(docs, windows, judge, sharding)
+    return look_up(keyed(docs, "doc_id", _data()), repeats, KEY, "left").select(
+        "doc_id", "data", F.coalesce("repeats", F.array()).alias("repeats")
+    )
+
+
+def repeats_by_document(
+    docs: DataFrame, windows: Windows, judge: Callable[[DataFrame], DataFrame], sharding: Sharding
+) -> DataFrame:
+    """A stored table of the documents in which ``judge`` finds any ``repeats``, by their ``KEY``.
 
     ``judge`` turns a stored table of pieces into their verdicts. It must not leave the windows of a
     reference open. Repeats are pairs of a start and an end, in units; they may overlap.
     """
-    data = whole_text().cast("binary").alias("data")
-    whole_texts = keyed(docs, F.lit(0).alias("start"), data)
+    whole_texts = keyed(docs, F.lit(0).alias("start"), _data())
     is_long = F.octet_length("data") > sharding.block_windows
     with ExitStack() as stored:
         blocks = _blocks(whole_texts.where(is_long), windows, sharding.block_windows)
@@ -122,16 +131,13 @@ def with_repeats(
             texts = verdicts.where(F.col("end").isNull()).drop("end")
             if texts.isEmpty():
                 break
-        repeats = materialize(
+        return materialize(
             reduce(DataFrame.union, found)
             .groupBy(*PLACE)
             .agg(F.max("end").alias("end"))
             .groupBy(*KEY)
             .agg(F.collect_list(F.array("start", "end")).alias("repeats"))
         )
-    return look_up(keyed(docs, "doc_id", data), repeats, KEY, "left").select(
-        "doc_id", "data", F.coalesce("repeats", F.array()).alias("repeats")
-    )
 
 
 def map_lanes(
@@ -164,6 +170,10 @@ def map_lanes(
     return map_rows(dealt, judge_lanes, VERDICT_SCHEMA)
 
 
+def _data() -> Column:
+    return whole_text().cast("binary").alias("data")
+
+
 def _blocks(texts: DataFrame, windows: Windows, block_windows: int) -> DataFrame:
     """Cut texts into blocks that overlap just enough for each window to lie in one."""
 

@@ -2,9 +2,12 @@
 
 import base64
 import random
+import statistics
+
+import pytest
 
 from rollcall.llm import queries
-from rollcall.llm.quality import Bands, assess_quality, fit_bands
+from rollcall.llm.quality import FENCE, MIN_QUARTILE_RANGE, Bands, assess_quality, fit_bands
 from rollcall.llm.statements import TEXT_COUNTS_SQL
 from tests.llm.corpus import documents, odd_records, over_documents, prose, stored
 from tests.support import bag, dicts, given_dir, rows
@@ -79,6 +82,23 @@ def test_fitted_bands_follow_the_corpus_and_not_its_copies(spark):
     assert rows(assess_quality(docs, bands).where("kept"), "doc_id") == bag(zip(range(200)))
 
 
+def test_ratios_and_limits_equal_plain_quartiles_in_spite_of_near_copies(spark):
+    texts = [prose(doc, 500).encode()[:2048].decode(errors="ignore") for doc in range(201)]
+    compress = Bands().compressor().compress
+    ratios = [len(compress(text.encode())) / len(text.encode()) for text in texts]
+    lower, _, upper = statistics.quantiles(ratios, method="inclusive")
+    margin = FENCE * max(upper - lower, MIN_QUARTILE_RANGE)
+    near_copies = [f"{counters(57)} {doc % 10}" + "!" * (doc // 10) for doc in range(100)]
+    docs = documents(spark, enumerate(texts + near_copies))
+
+    bands = fit_bands(docs)
+
+    assert bands.limits_at(2048) == pytest.approx([lower - margin, upper + margin], abs=0.005)
+    found = assess_quality(docs, bands)
+    assert rows(found.where("doc_id <= 200"), "doc_id", "ratio") == bag(enumerate(ratios))
+    assert set(rows(found.where("doc_id > 200"), "band_fault")) == {("repetitive",)}
+
+
 def test_too_few_texts_leave_the_bands_as_they_are(spark):
     assert fit_bands(documents(spark, odd_records())) == Bands()
     assert fit_bands(documents(spark, [])) == Bands()

@@ -1,7 +1,7 @@
 """Both kinds of substring deduplication equal a count of every window, however they are sharded."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 from os.path import commonprefix
 
@@ -11,7 +11,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rollcall.llm import queries
-from rollcall.llm.repeated_bytes import common_prefixes, remove_repeated_bytes, sort_rotations
+from rollcall.llm.repeated_bytes import (
+    PASSAGE_BYTES,
+    common_prefixes,
+    remove_repeated_bytes,
+    sort_rotations,
+)
 from rollcall.llm.repeated_words import SuffixAutomaton, remove_repeated_passages
 from rollcall.llm.routing import PIECE_SCHEMA, Sharding, map_lanes
 from rollcall.llm.statements import REPEATED_PASSAGES_SQL
@@ -164,7 +169,17 @@ def test_odd_rows_and_empty_tables(spark, records):
 def test_the_queries_equal_a_count_of_every_window(spark, small_dir):
     records = stored(small_dir, "documents", "doc_id", "text")
 
-    assert rows(queries.repeated_bytes(spark, small_dir)) == bag(
+    found = queries.repeated_bytes(spark, small_dir)
+
+    holders = defaultdict(set)
+    for doc_id, text in records:
+        words = (text or "").split()
+        for start in range(len(words) - 50):
+            holders[" ".join(words[start : start + 51])].add(doc_id)
+    sharing = set().union(*(docs for docs in holders.values() if len(docs) > 1))
+    repeating = {doc_id for doc_id, _, spans, _ in bytes_by_hand(records, PASSAGE_BYTES) if spans}
+    assert sharing <= {row["doc_id"] for row in dicts(found) if row["has_repeat"]} <= repeating
+    assert rows(found.drop("has_repeat")) == bag(
         (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest())
         for doc_id, size, spans, kept in bytes_by_hand(records, 400)
     )
