@@ -76,8 +76,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
                 classes[member["vector"]].append(member)
             yield host, *nest(token for found in classes.values() for token in _valid_tokens(found))
 
-    with materialized(_occurrences(pages)) as occurrences:
-        frequent = materialize(_frequent_tokens(occurrences))
+    with materialized(token_occurrences(pages)) as occurrences:
+        frequent = materialize(frequent_tokens(occurrences))
         member = F.struct(*Token._fields[:3], *FIGURES, "pages", "vector", "follows")
         hosts = (
             frequent.join(_steady_order(occurrences, frequent), ["host", "token"], "left")
@@ -95,7 +95,7 @@ def _source() -> Column:
     return F.coalesce("html", F.lit("")).alias("html")
 
 
-def _occurrences(pages: DataFrame) -> DataFrame:
+def token_occurrences(pages: DataFrame) -> DataFrame:
     """One row for each token of each distinct page of a host."""
 
     def list_tokens(rows: Rows) -> Rows:
@@ -110,7 +110,7 @@ def _occurrences(pages: DataFrame) -> DataFrame:
     return map_rows(hosted, list_tokens, TOKEN_SCHEMA).distinct()
 
 
-def _frequent_tokens(occurrences: DataFrame) -> DataFrame:
+def frequent_tokens(occurrences: DataFrame) -> DataFrame:
     """The tokens on enough of a host's ``pages``, with a hash of their occurrence ``vector``."""
     host_sizes = occurrences.where(F.col("token") == 0).groupBy("host").count()
     shared = (

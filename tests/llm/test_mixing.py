@@ -53,6 +53,25 @@ def skewed_records():
     return [*records, (400, None, "silent")]
 
 
+def test_the_cut_takes_the_documents_that_a_walk_in_order_of_their_draws_takes(spark):
+    records = skewed_records()
+    docs, (sizes, targets) = documents(spark, records), targets_by_hand(records)
+    draw = F.xxhash64(F.lit(Recipe().seed), "doc_id", "text")
+    drawn = docs.orderBy(draw).select("doc_id", "text", "source").collect()
+
+    plan = plan_mix(docs, weights_in_turn(docs, (5, 2, 1)))
+
+    taken = Counter()
+    for source in filter(sizes.get, sizes):
+        own = [(doc, size_of(text)) for doc, text, one in drawn if one == source]
+        left, walk = int(targets[source] + Fraction(1, 2)), cycle(own)
+        while left:
+            doc, size = next(walk)
+            taken[doc] += min(size, left)
+            left -= min(size, left)
+    assert rows(plan, "doc_id", "taken") == bag((doc, taken[doc]) for doc, *_ in records)
+
+
 def test_sources_take_their_weights_by_code_point_with_null_last(spark):
     weights = weights_in_turn(documents(spark, skewed_records()), (5, 2, 1))
 
