@@ -19,13 +19,14 @@ from rollcall.schemas import (
     FEED_COLUMNS,
     FEEDS,
     INCOMPLETE,
+    LOG_SCHEMA,
     MANIFEST,
     MANIFEST_KEY,
 )
 from rollcall.sources.feed_files import FileFormat
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialized
-from rollcall.sources.tables import AppendTable, KeyedTable, days_of, stacked
+from rollcall.sources.tables import AppendTable, KeyedTable, days_of, no_rows, stacked
 from rollcall.streaming import expiry, latch
 from rollcall.streaming.completions import (
     BLOCK_DELIVERIES,
@@ -37,7 +38,7 @@ from rollcall.streaming.deadline import Deadline
 from rollcall.streaming.inbox import Portion
 from rollcall.streaming.intake import Feeds, FileBacklog, StoredFeeds, WatchedFeeds
 from rollcall.streaming.job import StreamJob, checkpoint_of
-from rollcall.streaming.settings import Mode
+from rollcall.streaming.settings import Mode, last_listed_batch
 
 logger = logging.getLogger(__name__)
 
@@ -142,11 +143,11 @@ def track_outcomes(
 
 def open_manifests(spark: SparkSession, home: str, wait: timedelta = DEFAULT_WAIT) -> DataFrame:
     """The manifests of unexpired instants and what they lack, from the state that a job saved."""
-    prompt = checkpoint_of(Folder(spark, home), PROMPT_QUERY)
-    if prompt.exists():
-        held = latch.still_held(prompt)
-    else:
-        held = expiry.still_held(checkpoint_of(Folder(spark, home), EXPIRY_QUERY))
+    checkpoint, still_held = checkpoint_of(Folder(spark, home), PROMPT_QUERY), latch.still_held
+    if not checkpoint.exists():
+        checkpoint, still_held = checkpoint_of(Folder(spark, home), EXPIRY_QUERY), expiry.still_held
+    had_no_rows = checkpoint.exists() and last_listed_batch(checkpoint) < 0
+    held = no_rows(spark, LOG_SCHEMA) if had_no_rows else still_held(checkpoint)
     return expiry.settle_held(held).select(
         *MANIFEST_KEY, "required", "remaining", "missing", shifted("ts", wait).alias("expires_at")
     )

@@ -9,18 +9,20 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from threading import Lock
 from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.functions.times import DAY, EPOCH, interval, millis, period_no
+from rollcall.functions.times import DAY, EPOCH, SECOND, interval, millis, period_no
 from rollcall.schemas import FEEDS
 from rollcall.sources import feed_files
 from rollcall.sources.feed_files import FileFormat
 from rollcall.sources.folders import Folder
 from rollcall.streaming.deadline import END_OF_TIME_MS, START_OF_TIME_MS, Clock
-from rollcall.streaming.settings import start_query
+from rollcall.streaming.settings import last_listed_batch, start_query
 from rollcall.streaming.taken_rows import LogChanges
 from rollcall.streaming.timetable import Pace
 
@@ -220,28 +222,38 @@ class WatchedFeeds(Feeds):
 
     def deliver(self, job: StreamJob) -> None:
         """Give a job each set of new files as a delivery."""
-        work, ended_before = job.work / "intake", self.closing | self._marked()
-        closing = set(ended_before)
+        work, closing, taking = job.work / "intake", self._finished(), Lock()
+        finished_before = set(closing)
         last_staged = job.inbox.last.bookmark.get("batch", -1)
-        last_listed = max(map(int, (work / "checkpoint/offsets").names("[0-9]*")), default=-1)
+        last_listed = last_listed_batch(work / "checkpoint")
 
         def pass_on(lines: DataFrame, batch_id: int) -> None:
             # Spark offers a batch again if the job died over it. More files may have come since,
             # so an end holds only for a batch that was listed after the end was known.
-            if batch_id > last_listed:
-                job.take(lines, {"batch": batch_id}, closing, self.final)
-            elif batch_id > last_staged:
-                job.take(lines, {"batch": batch_id})
-            closing.update(self._marked())
-
-        self.watch(pass_on, work)
-        job.end(ended_before)
-
-    def _marked(self) -> set[str]:
-        markers = {feed: Folder(self.spark, path) / END_MARKER for feed, path in self.paths.items()}
-        return {feed for feed, marker in markers.items() if marker.exists()}
-
-    def watch(self, sink: Sink, work: Folder, files_per_batch: int | None = None) -> None:
+            with taking:
+                if batch_id > last_listed:
+                    job.take(lines, {"batch": batch_id}, closing, self.final)
+                elif batch_id > last_staged:
+                    job.take(lines, {"batch": batch_id})
+                closing.update(self._finished())
+
+        def end_without_new_files(query: StreamingQuery) -> None:
+            if job.inbox.waits_for(finished := self._finished()):
+                query.processAllAvailable()
+                with taking:
+                    job.end(finished if query.isActive else ())
+
+        self.watch(pass_on, work, between_polls=end_without_new_files)
+        if self.poll_every is None:
+            job.end(finished_before)
+
+    def watch(
+        self,
+        sink: Sink,
+        work: Folder,
+        files_per_batch: int | None = None,
+        between_polls: Callable[[StreamingQuery], None] | None = None,
+    ) -> None:
         """Hand the lines of new files to ``sink``, keeping the read position in ``work``."""
 
         def stamp_then_sink(text: DataFrame, batch_id: int) -> None:
@@ -260,11 +272,21 @@ class WatchedFeeds(Feeds):
             stamp_then_sink if self.file_format == FileFormat.TEXT else sink,
             work / "checkpoint",
             self.poll_every,
+            between_polls,
         )
 
+    def _finished(self) -> set[str]:
+        """The feeds that are known to get no more files."""
+        markers = {feed: Folder(self.spark, path) / END_MARKER for feed, path in self.paths.items()}
+        return self.closing | {feed for feed, marker in markers.items() if marker.exists()}
+
 
 def run_file_stream(
-    rows: DataFrame, sink: Sink, checkpoint: Folder, poll_every: timedelta | None = None
+    rows: DataFrame,
+    sink: Sink,
+    checkpoint: Folder,
+    poll_every: timedelta | None = None,
+    between_polls: Callable[[StreamingQuery], None] | None = None,
 ) -> None:
     """Run a file stream until it is stopped or, without ``poll_every``, has read what is there."""
     writer = rows.writeStream.foreachBatch(sink)
@@ -274,6 +296,8 @@ def run_file_stream(
         writer = writer.trigger(processingTime=interval(poll_every))
     query = start_query(writer, checkpoint)
     try:
+        while between_polls and poll_every and not query.awaitTermination(poll_every / SECOND):
+            between_polls(query)
         query.awaitTermination()
     finally:
         query.stop()

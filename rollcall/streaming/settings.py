@@ -65,6 +65,11 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 
+def last_listed_batch(checkpoint: Folder) -> int:
+    """The last micro-batch whose input a query has fixed, or -1 if there is none yet."""
+    return max(map(int, (checkpoint / "offsets").names("[0-9]*")), default=-1)
+
+
 def _defaults(spark: SparkSession) -> dict[str, str]:
     defaults = dict(DEFAULTS)
     if runs_locally(spark):

@@ -23,6 +23,7 @@ from rollcall.sources.tables import AppendTable
 from rollcall.streaming import latch
 from rollcall.streaming.completions import VersionsInForce
 from rollcall.streaming.deadline import Clock, Deadline
+from rollcall.streaming.intake import END_MARKER
 from rollcall.streaming.job import StreamJob
 from rollcall.streaming.monitors import first_sightings
 from rollcall.streaming.settings import Mode
@@ -118,6 +119,10 @@ def test_a_polling_job_emits_while_it_runs(spark, text_landing, output):
             wait_for("completed", [("x",)])
             text_landing.reach(WAIT_S + 1)
             wait_for("incomplete", [("y",)])
+            text_landing.add(MANIFEST, WAIT_S, "z,1,c")
+            text_landing.reach(3 * WAIT_S, MANIFEST)
+            text_landing.add(ARRIVAL, WAIT_S, "last").with_name(END_MARKER).touch()
+            wait_for("incomplete", [("y",), ("z",)])
         finally:
             for query in spark.streams.active:
                 query.stop()
