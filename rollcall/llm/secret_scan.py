@@ -111,14 +111,34 @@ def _bring_up_to_date(
             texts = versions.select(
                 _blob(), F.xxhash64(own_path).alias("path_hash"), whole_text().alias("text")
             )
-            due = texts.join(pending, ["blob", "path_hash"])
-            with materialized(_scan(due, rules)) as found:
+            with materialized(_scan(_due(texts, addresses, pending, rules), rules)) as found:
                 findings = F.coalesce("findings", F.array()).alias("findings")
                 entries = pending.join(found, "blob", "left")
                 ledger.add(entries.select("blob", "rule_versions", findings))
     return addresses
 
 
+def _due(
+    texts: DataFrame, addresses: DataFrame, pending: DataFrame, rules: Sequence[Rule]
+) -> DataFrame:
+    """The texts that have ``rule_versions`` pending.
+
+    Most texts need the same: all rules in a first run, and none or the new ones later. So only the
+    exceptions are looked up, and while they are few no text has to move.
+    """
+    place, needed = ["blob", "path_hash"], F.col("rule_versions")
+    places = addresses.select("blob", F.xxhash64("path").alias("path_hash")).distinct()
+    needs = places.join(pending, place, "left")
+    needs = materialize(needs.withColumn("rule_versions", F.coalesce(needed, F.array())))
+    commonest = needs.groupBy(needed).count().orderBy(F.desc("count")).first()[0]
+    usual = F.array(*map(F.lit, commonest)).cast("array<long>")
+    return (
+        attach(texts, needs.where(needed != usual), place)
+        .withColumn("rule_versions", F.coalesce(needed, usual))
+        .where(F.size(needed) > 0)
+    )
+
+
 def _versions(rules: Sequence[Rule]) -> Column:
     return F.array(*(F.lit(rule.version) for rule in rules)).cast("array<long>")
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.golay import fuzzy_keys
-from rollcall.llm.tables import KEY, keyed, whole_row, whole_text
+from rollcall.llm.tables import KEY, attach, keyed, whole_row, whole_text
 from rollcall.operators.components import connected_components, with_component
 from rollcall.operators.rowwise import Rows, map_rows
 from rollcall.operators.skew import look_up
@@ -61,15 +61,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, one with the smallest id, with all its columns."""
     members = _members(docs, shingle_words, max_distance, MAX_BUCKET_SIZE)
-    firsts = materialize(members.select("first.*").select(*KEY).distinct())
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    return (
-        keyed(docs, whole_row())
-        .groupBy(*KEY)
-        .agg(F.min_by("row", other_columns).alias("row"))
-        .join(firsts, list(KEY))
-        .select("row.*")
-    )
+    is_first = F.struct(*KEY) == F.struct(*(f"first.{name}" for name in KEY))
+    documents = members.groupBy(*KEY, is_first.alias("is_first")).count()
+    # Most documents stay as they are, so only the others are looked up.
+    others = materialize(documents.where(~F.col("is_first") | (F.col("count") > 1)))
+    rows, repeated = keyed(docs, whole_row()), others.where("is_first").select(*KEY)
+    kept = attach(rows, others.select(*KEY), KEY, "left_anti")
+    if not repeated.isEmpty():
+        one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+        kept = kept.union(attach(rows, repeated, KEY, "left_semi").groupBy(*KEY).agg(one_row))
+    return kept.select("row.*")
 
 
 def simhash(data: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
