@@ -35,7 +35,7 @@ from rollcall.streaming.completions import (
     VersionsInForce,
 )
 from rollcall.streaming.deadline import Deadline
-from rollcall.streaming.inbox import Portion
+from rollcall.streaming.inbox import Notes, Portion
 from rollcall.streaming.intake import Feeds, FileBacklog, StoredFeeds, WatchedFeeds
 from rollcall.streaming.job import StreamJob, checkpoint_of
 from rollcall.streaming.settings import Mode, last_listed_batch
@@ -69,11 +69,11 @@ class ExpiryReports:
         cameras = job.table("missing_camera", MISSING_CAMERA_SCHEMA)
         return cls(manifests, cameras, job.late, job.deadline.wait)
 
-    def append(self, verdicts: DataFrame, batch_id: int) -> None:
-        """Report the incomplete manifests among some final verdicts, and the tiles they lack."""
-        self.incomplete.append(incomplete(verdicts, self.wait), batch_id)
-        missing = blocking_cameras(self.incomplete.read(batch_id))
+    def append(self, manifests: DataFrame, batch_id: int) -> None:
+        """Report some manifests that have expired incomplete, and the tiles that they lack."""
         expires_at = shifted("ts", self.wait)
+        self.incomplete.append(manifests.withColumn("expires_at", expires_at), batch_id)
+        missing = blocking_cameras(self.incomplete.read(batch_id))
         self.missing_camera.append(missing.withColumn("expires_at", expires_at), batch_id)
 
     def late_counts(self) -> dict[str, int]:
@@ -239,8 +239,7 @@ def add_outcomes(job: StreamJob) -> tuple[AppendTable, ExpiryReports]:
 
     def report(portion: Portion) -> None:
         lacking = news(portion).where(F.col("shortfall").isNotNull())
-        verdicts = lacking.select(*MANIFEST_KEY, "shortfall.*", F.lit(INCOMPLETE).alias("status"))
-        reports.append(verdicts, portion.number)
+        reports.append(lacking.select(*MANIFEST_KEY, "shortfall.*"), portion.number)
 
     job.add_follow_up(report)
     return _follow_completions(job, news, BLOCK_DELIVERIES), reports
@@ -253,23 +252,38 @@ def add_expiry_reports(job: StreamJob, instants: AppendTable | None = None) -> E
     ``instants``, the ``ts`` of each expired one is appended there.
     """
     reports, held = ExpiryReports.of(job), expiry.hold_until_expiry(job.log, job.deadline)
-    released_by = job.add_notes(EXPIRY_QUERY, held, instants=bool(instants))
+    released = job.add_notes(EXPIRY_QUERY, held, Mode.APPEND, instants=bool(instants))
+    lacking = Notes("incomplete", INCOMPLETE_SCHEMA)
+
+    def expired(portion: Portion) -> DataFrame:
+        return stacked(*filter(None, [released.read(portion), portion.transient()]))
+
+    def settle_expired(portion: Portion) -> None:
+        both_feeds = expired(portion)
+        lacking.write(incomplete(settle(both_feeds, both_feeds), reports.wait), portion)
 
     def report(portion: Portion) -> None:
-        expired = stacked(*filter(None, [released_by(portion), portion.transient()]))
-        reports.append(settle(expired, expired), portion.number)
+        reports.append(lacking.read(portion), portion.number)
         if instants:
-            instants.append(expired.select("ts").distinct(), portion.number)
+            instants.append(expired(portion).select("ts").distinct(), portion.number)
 
+    job.add_preparation(settle_expired)
     job.add_follow_up(report)
     return reports
 
 
 def _add_prompt_join(job: StreamJob, branches: int, **parameters) -> Callable[[Portion], DataFrame]:
+    """Add the join for both kinds of instants. Returns how to read a portion's ``cube_news``."""
     news = latch.cube_news(job.log, job.deadline, branches)
-    return job.add_notes(
-        PROMPT_QUERY, news, Mode.CHAINED_UPDATE, latch.table_news, branches=branches, **parameters
-    )
+    held = job.add_notes(PROMPT_QUERY, news, Mode.CHAINED_UPDATE, branches=branches, **parameters)
+    transient = Notes("transient", news.schema)
+
+    def join_transient(portion: Portion) -> None:
+        if rows := portion.transient():
+            transient.write(latch.table_news(rows), portion)
+
+    job.add_preparation(join_transient)
+    return lambda portion: held.read(portion).union(transient.read(portion))
 
 
 def _follow_completions(

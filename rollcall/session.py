@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A streaming job runs more generated classes per micro-batch than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregation clears a page first. The usual 64 MB outweigh a small task's work.
+    "spark.buffer.pageSize": "4m",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -18,6 +18,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.schemas import LOG_SCHEMA, QUARANTINE_SCHEMA
 from rollcall.sources.folders import Folder
@@ -33,7 +34,7 @@ logger = logging.getLogger(__name__)
 
 SET_ASIDE = {dispatch.QUARANTINE: QUARANTINE_SCHEMA, dispatch.LATE: LOG_SCHEMA}
 # By how many portions the queries may run ahead of the work that follows them.
-MAX_UNFINISHED = 2
+MAX_UNFINISHED = 3
 
 
 @dataclass(frozen=True)
@@ -56,13 +57,18 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Portion:
-    """The input of one micro-batch. Queries may leave notes in its ``folder``, which go with it."""
+    """The input of one micro-batch, and the ``folder`` of all that is kept until it is finished."""
 
     number: int
     turns: list[Turn]
     delivery: Delivery
     folder: Folder
 
+    @property
+    def is_lead_in(self) -> bool:
+        """Whether it holds nothing but the heartbeat for the next."""
+        return self.turns[-1].beginning == LEAD_IN_MS
+
     def rows(self) -> DataFrame:
         """All its rows as a table, once the queries have taken them."""
         stored = filter(Folder.exists, [self.folder / "taken", self.folder / "transient"])
@@ -74,6 +80,28 @@ class Portion:
         return read_folders(stored.spark, PORTION_SCHEMA, [stored]) if stored.exists() else None
 
 
+@dataclass(frozen=True)
+class Notes:
+    """A table that is written once for each portion, and freed with it."""
+
+    name: str
+    schema: StructType | str
+
+    def write(self, rows: DataFrame, portion: Portion) -> None:
+        """Store a portion's rows, unless an earlier attempt did."""
+        self._table(portion).append(rows, portion.number)
+
+    def read(self, portion: Portion) -> DataFrame:
+        """A portion's rows; none, if none were written."""
+        return self._table(portion).read(portion.number)
+
+    def _table(self, portion: Portion) -> AppendTable:
+        return AppendTable(portion.folder / f"{self.name}_notes", self.schema)
+
+
+Work = Callable[[Portion], None]
+
+
 class Inbox:
     """The deliveries of a job under ``work``. Rows that are set aside go to tables in ``output``.
 
@@ -129,27 +157,29 @@ class Inbox:
         self._enqueue(delivery)
 
     def let_in(
-        self, catch_up: Callable[[], None], follow_up: Callable[[Portion], None], before_ms: int
+        self, catch_up: Callable[[], None], prepare: Work, follow_up: Work, before_ms: int
     ) -> None:
         """Hand on the staged portions that begin before a time.
 
-        ``catch_up`` waits until the queries have taken what is waiting. ``follow_up`` finishes the
-        work on one portion after the other, while they are busy with the following ones.
+        ``catch_up`` waits until the queries have taken what is waiting. While they are busy with
+        the following ones, ``prepare`` works on each portion, and then ``follow_up``, in order.
         """
 
         def finish(portion: Portion, earlier: list[Future]) -> None:
-            # If an earlier portion failed, so must this one.
+            # If its preparation or the portion before failed, so must this one.
             for one in earlier:
                 one.result()
-            self._finish(portion, follow_up)
+            follow_up(portion)
+            self._free(portion)
 
-        with ThreadPoolExecutor(1) as background:
+        with ThreadPoolExecutor(1) as in_order, ThreadPoolExecutor() as at_once:
             finishing: list[Future] = []
             for _, portion in sorted(self._portions.items()):
                 if portion.turns[-1].beginning >= before_ms:
                     break
                 self._pass_through(portion, catch_up)
-                finishing.append(background.submit(finish, portion, finishing[-1:]))
+                prepared = at_once.submit(prepare, portion)
+                finishing.append(in_order.submit(finish, portion, [prepared, *finishing[-1:]]))
                 if len(finishing) > MAX_UNFINISHED:
                     finishing.pop(0).result()
             for one in finishing:
@@ -196,9 +226,7 @@ class Inbox:
                 table.append(self._staged_rows(delivery, name, schema), delivery.number)
                 self._folders.free(delivery.folder, f"rows/to={name}")
 
-    def _finish(self, portion: Portion, follow_up: Callable[[Portion], None]) -> None:
-        if portion.turns[-1].beginning != LEAD_IN_MS:
-            follow_up(portion)
+    def _free(self, portion: Portion) -> None:
         self._finished.advance(portion.number)
         self._folders.free(portion.delivery.folder, f"portion={portion.number}")
         del self._portions[portion.number]

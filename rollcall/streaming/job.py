@@ -1,10 +1,11 @@
 """Streaming queries that run together over the same feeds and resume together."""
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import asdict
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from rollcall.sources.folders import Folder
 from rollcall.sources.tables import AppendTable, no_rows
 from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.dispatch import LATE, periods_of
-from rollcall.streaming.inbox import Inbox, Portion
+from rollcall.streaming.inbox import Inbox, Notes, Portion, Work
 from rollcall.streaming.intake import Feeds, Sink
 from rollcall.streaming.settings import ONE_BATCH_PER_PORTION, Mode, start_query
 
@@ -68,7 +69,8 @@ class StreamJob:
         self._settings = {"source": feeds.identity, **(asdict(deadline) if deadline else {})}
         self._leaving_notes: set[str] = set()
         self._writers: dict[str, tuple[DataStreamWriter, Mode]] = {}
-        self._follow_ups: list[Callable[[Portion], None]] = []
+        self._preparations: list[Work] = []
+        self._follow_ups: list[Work] = []
         self._running: list[StreamingQuery] = []
         self._threads = ThreadPoolExecutor()
 
@@ -94,34 +96,26 @@ class StreamJob:
         self.add(name, rows, table.append, mode, **parameters)
         return table
 
-    def add_notes(
-        self,
-        name: str,
-        rows: DataFrame,
-        mode: Mode = Mode.APPEND,
-        of_transient: Callable[[DataFrame], DataFrame] | None = None,
-        **parameters,
-    ) -> Callable[[Portion], DataFrame]:
-        """Add a query that leaves its rows with each portion. Returns how follow-ups read them.
-
-        Its log has alarms and may lack the transient rows. Either ``of_transient`` gives the notes
-        for those, or the follow-ups take them from the portion.
-        """
+    def add_notes(self, name: str, rows: DataFrame, mode: Mode, **parameters) -> Notes:
+        """Add a query that leaves its rows with each portion, for follow-ups to publish.
 
-        def notes(number: int) -> AppendTable:
-            return AppendTable(self.inbox.portion(number).folder / f"{name}_notes", rows.schema)
+        Its log has alarms and may lack the transient rows, which follow-ups must then account for.
+        """
+        notes = Notes(name, rows.schema)
 
         def leave(batch: DataFrame, batch_id: int) -> None:
-            if of_transient and (transient := self.inbox.portion(batch_id).transient()):
-                batch = of_transient(transient).union(batch)
-            notes(batch_id).append(batch, batch_id)
+            notes.write(batch, self.inbox.portion(batch_id))
 
         self.add(name, rows, leave, mode, **parameters)
         self._leaving_notes.add(name)
-        return lambda portion: notes(portion.number).read(portion.number)
+        return notes
 
-    def add_follow_up(self, work: Callable[[Portion], None]) -> None:
-        """Add work on each portion that the queries have taken. It must tolerate repeats."""
+    def add_preparation(self, work: Work) -> None:
+        """Add work on each portion that the queries have taken. Several may run at once."""
+        self._preparations.append(work)
+
+    def add_follow_up(self, work: Work) -> None:
+        """Add work on one prepared portion after the other. Both kinds must tolerate repeats."""
         self._follow_ups.append(work)
 
     def run(self) -> None:
@@ -191,11 +185,14 @@ class StreamJob:
             raise ChangedSettingsError(f"cannot resume in {self.home.path}: {'; '.join(changes)}")
 
     def _work_off(self) -> None:
-        self.inbox.let_in(self._catch_up, self._follow_up, self._feeds.pace().stop_before)
-
-    def _follow_up(self, portion: Portion) -> None:
-        for pending in [self._threads.submit(work, portion) for work in self._follow_ups]:
-            pending.result()
+        prepare = partial(self._side_by_side, self._preparations)
+        follow_up = partial(self._side_by_side, self._follow_ups)
+        self.inbox.let_in(self._catch_up, prepare, follow_up, self._feeds.pace().stop_before)
+
+    def _side_by_side(self, works: list[Work], portion: Portion) -> None:
+        if not portion.is_lead_in:
+            for pending in [self._threads.submit(work, portion) for work in works]:
+                pending.result()
 
     def _catch_up(self) -> None:
         for query in self._running:
