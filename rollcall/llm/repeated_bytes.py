@@ -78,15 +78,16 @@ def flag_repeats(
 
 def sort_rotations(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The starts of the rotations of a text, ordered by their first ``depth`` symbols at least."""
-    ranks, ranked = symbols.astype(np.int64), 1
+    ranks, ranked, order = symbols.astype(np.int64), 1, None
     while True:
         bits = max(int(ranks.max()).bit_length(), 1)
         keys, parts = ranks.copy(), 63 // bits
         for part in range(1, parts):
             keys <<= bits
             keys |= np.roll(ranks, -part * ranked)
-        order, ranked = np.argsort(keys), ranked * parts
-        if ranked >= depth:
+        # The order so far is nearly right, which a merge sort turns to account.
+        order = np.argsort(keys) if order is None else order[keys[order].argsort(kind="stable")]
+        if (ranked := ranked * parts) >= depth:
             return order
         keys = keys[order]
         ranks[order] = np.cumsum(np.r_[False, keys[1:] != keys[:-1]])
@@ -106,18 +107,27 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     # For each row, its preceding symbol above the row of the rotation that begins with that symbol.
     extended = transform.astype(np.int64) << row_bits
     extended[np.argsort(transform, kind="stable")] |= np.arange(size)
+    # The rows of a run of one symbol are extended together, by the same leap.
+    run_starts = np.flatnonzero(np.r_[True, transform[1:] != transform[:-1]])
+    run_ends, leaps = np.r_[run_starts[1:], size], extended[run_starts] - run_starts
+    run_of = np.arange(len(run_starts)).repeat(run_ends - run_starts)
 
     shared = np.full(size + 1, limit, np.min_scalar_type(limit))
     shared[[0, size]] = 0
     starts, ends = np.array([0]), np.array([size])
     for length in range(limit):
-        widths = ends - starts
-        interval = np.repeat(np.arange(len(widths)), widths)
-        rows = np.arange(len(interval)) + (ends - np.cumsum(widths))[interval]
-        targets = np.sort(interval << (row_bits + SYMBOL_BITS) | extended[rows])
-        lasts = np.flatnonzero(np.append(np.diff(targets) != 1, True))
-        ends = (targets[lasts] & row_mask) + 1
-        starts = ends - np.diff(lasts, prepend=-1)
+        first_runs, last_runs = run_of[starts], run_of[ends - 1]
+        counts = last_runs - first_runs + 1
+        interval = np.arange(len(counts)).repeat(counts)
+        run = np.arange(1, len(interval) + 1) + (last_runs - counts.cumsum())[interval]
+        leap = leaps[run] + (interval << (row_bits + SYMBOL_BITS))
+        lows = np.maximum(run_starts[run], starts[interval]) + leap
+        highs = np.minimum(run_ends[run], ends[interval]) + leap
+        lows.sort()
+        highs.sort()
+        apart = np.ones(len(lows) + 1, bool)
+        np.not_equal(lows[1:], highs[:-1], out=apart[1:-1])
+        starts, ends = lows[apart[:-1]] & row_mask, highs[apart[1:]] & row_mask
         is_new = shared[ends] == limit
         starts, ends = starts[is_new], ends[is_new]
         if not len(ends):
