@@ -20,6 +20,7 @@ from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialize, materialized
 
 PLACEHOLDER = "[REDACTED]"
+BLOCK_CHARS = 256
 ENTRY_SCHEMA = (
     "blob binary, rule_versions array<long>, "
     "findings array<struct<rule_version: long, start: long, end: long>>"
@@ -221,12 +222,16 @@ def _redacted(text: Column, spans: Column) -> Column:
     def is_kept(gap: Column, gap_no: Column) -> Column:
         return (gap["start"] < gap["end"]) | (gap_no == 0) | (gap_no == F.size(spans))
 
-    def rejoin(characters: Column) -> Column:
+    def rejoin(blocks: Column) -> Column:
         def cut(gap: Column) -> Column:
-            first, length = gap["start"] + 1, gap["end"] - gap["start"]
-            return F.array_join(F.slice(characters, first.cast("int"), length.cast("int")), "")
+            first, last = ((gap[edge] / BLOCK_CHARS).cast("int") for edge in ("start", "end"))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            skipped, length = gap["start"] % BLOCK_CHARS, gap["end"] - gap["start"]
+            return F.substring(around, (skipped + 1).cast("int"), length.cast("int"))
 
         return F.array_join(F.transform(F.filter(gaps, is_kept), cut), PLACEHOLDER)
 
-    # As the argument of a function, the text is split into characters once and not for every gap.
-    return F.transform(F.array(F.split(text, "")), rejoin)[0]
+    # A substring is counted out from the start, so the text is split into blocks first. As the
+    # argument of a function, that happens once and not for every gap.
+    split = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)
+    return F.transform(F.array(split), rejoin)[0]
