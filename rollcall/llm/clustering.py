@@ -125,7 +125,7 @@ def _nearest(batch: pa.RecordBatch, centroids: np.ndarray) -> tuple[np.ndarray,
 
 
 def _moved(packed: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    """The centroids after one iteration. The driver gets one row for each of their components."""
+    """The centroids after one iteration. One row is collected for each of their components."""
     dimensions = centroids.shape[1]
 
     def sum_clusters(batches: Batches) -> Columns:
