@@ -1,5 +1,8 @@
 """The completion join and its monitors on Structured Streaming.
 
 The operators take a *log*: one streaming DataFrame of both feeds, as ``merge_feeds`` builds it.
-All their state lives in Spark's own aggregations, so no row leaves the JVM.
+Their state lives in Spark's own aggregations, and no row leaves the JVM.
+
+A ``job`` gets its rows from ``intake``. The ``timetable`` says when they are taken, ``dispatch``
+sorts them accordingly, and the ``inbox`` shows them to the queries one portion at a time.
 """

@@ -65,6 +65,15 @@ def test_a_watched_cube_waits_as_much_longer_as_disorder_is_allowed(
     assert rows(spark.read.parquet(f"{output}/missing_camera"), "camera_id") == bag(late)
 
 
+def test_the_lines_of_a_feed_after_its_end_are_unused(spark, run, tmp_path, output):
+    end, home = "--ended=arrival=2024-05-06T12:00:04", f"--home={tmp_path}/home"
+
+    run("expiries", "--growing", "--wait=2", end, home)
+
+    assert rows(spark.read.parquet(f"{output}/incomplete"), "cube_id") == bag([("east",)])
+    assert spark.read.parquet(f"{output}/late").count() == 4
+
+
 def test_a_negative_disorder_is_rejected(run):
     with pytest.raises(ValueError, match="negative"):
         run("outcomes", "--max-delay=-1")

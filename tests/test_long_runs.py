@@ -16,8 +16,19 @@ from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.intake import END_MARKER
 from rollcall.streaming.job import ChangedSettingsError, StreamJob
 from rollcall.streaming.taken_rows import LogChanges, SealedDayError
+from tests.by_hand import Replay, in_delivery_order
 from tests.streams import Landing, StoredFeeds, by_batch, state_instants
-from tests.support import WAIT_S, Manifest, at, bag, final_plan, log_of, rows, script
+from tests.support import (
+    WAIT_S,
+    Manifest,
+    at,
+    bag,
+    final_plan,
+    log_of,
+    rows,
+    script,
+    stored_records,
+)
 
 DAY_S = 86_400
 
@@ -58,6 +69,23 @@ def test_one_state_gives_each_outcome_in_the_batch_that_causes_it(spark, tmp_pat
     assert not rows(VersionsInForce(Folder(spark, output) / "work/revisions").read())
 
 
+def test_outcomes_equal_a_replay_when_alarms_pass_from_run_to_run(spark, awkward_dir, output):
+    records = in_delivery_order(stored_records(awkward_dir))
+    for quarters in range(1, 5):
+        log = log_of(spark, records[: len(records) * quarters // 4])
+        pace = {"portion_length": HOUR / 2, "min_portion_rows": 150, "final": quarters == 4}
+        completed, reports = tracking.track_outcomes(StoredFeeds(log, **pace), output)
+
+    in_time = [row for row in records if (row.received_at - row.ts).total_seconds() <= WAIT_S]
+    replay = Replay(in_time)
+    columns = ("manifest_seq", "ts", "cube_id", "cameras", "trigger_camera_id", "emission_no")
+    assert rows(completed.read(), *columns) == bag(replay.completions)
+    assert rows(reports.incomplete.read(), "ts", "cube_id", "missing") == bag(
+        (*key, sorted(cameras)) for key, cameras in replay.missing().items()
+    )
+    assert reports.late.read().count() == len(records) - len(in_time)
+
+
 def test_state_stays_bounded_once_a_silent_feed_is_marked_as_ended(spark, tmp_path, output):
     landing = Landing(spark, tmp_path, FileFormat.PARQUET)
     landing.add(ARRIVAL, 0, "a")
