@@ -12,6 +12,7 @@ from rollcall.functions.records import from_feed, has_status, is_usable
 from rollcall.functions.times import DAY, period_start, shifted
 from rollcall.operators.feeds import merge_feeds
 from rollcall.operators.join import blocking_cameras, incomplete, settle
+from rollcall.operators.sieve import sieve
 from rollcall.schemas import (
     ARRIVAL,
     COMPLETE,
@@ -25,7 +26,7 @@ from rollcall.schemas import (
 )
 from rollcall.sources.feed_files import FileFormat
 from rollcall.sources.folders import Folder
-from rollcall.sources.scratch import materialized
+from rollcall.sources.scratch import materialize, materialized, scratch_scope
 from rollcall.sources.tables import AppendTable, KeyedTable, days_of, no_rows, stacked
 from rollcall.streaming import expiry, latch
 from rollcall.streaming.completions import (
@@ -197,31 +198,42 @@ def work_off_backlog(log: DataFrame, output: str, portion: timedelta = DAY) -> A
             F.when(has_status(INCOMPLETE), sign).alias("waiting_count"),
         )
 
-    def record(batch: DataFrame, batch_id: int) -> None:
+    def deliveries_in(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            period_start("received_at", portion).alias("period_start"),
+            from_feed(MANIFEST).cast("int").alias("manifest_rows"),
+            from_feed(ARRIVAL).cast("int").alias("arrival_rows"),
+        )
+
+    def record(taken: DataFrame, changed: DataFrame, batch_id: int) -> None:
+        carried = progress.read(batch_id - 1).select("complete_count", "waiting_count")
+        terms = [taken, carried, counted(changed, 1)]
+        if status.exists():
+            stored = sieve(status.read(days_of(changed)), changed, MANIFEST_KEY)
+            terms.append(counted(stored.join(changed, list(MANIFEST_KEY), "left_semi"), -1))
+        together = stacked(*terms)
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in together.columns[1:])
+        totals = together.agg(F.max("period_start").alias("period_start"), *sums)
+        progress.append(totals, batch_id)
+        status.upsert(changed, batch_id)
+
+    def record_from_archive(batch: DataFrame, batch_id: int) -> None:
+        archive.append(batch, batch_id)
+        with scratch_scope():
+            changed = materialize(latch.statuses_of(archive.updates(batch_id)))
+            record(deliveries_in(batch), changed, batch_id)
+
+    def record_from_state(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch, job.spark) as rows:
             changed = rows.where(F.col("status").isNotNull()).select(*updates.columns)
-            terms = [
-                rows.select(*deliveries.columns),
-                progress.read(batch_id - 1).select("complete_count", "waiting_count"),
-                counted(changed, 1),
-            ]
-            if status.exists():
-                stored = status.read(days_of(changed))
-                terms.append(counted(stored.join(changed, list(MANIFEST_KEY), "left_semi"), -1))
-            together = stacked(*terms)
-            sums = (F.zeroifnull(F.sum(name)).alias(name) for name in together.columns[1:])
-            totals = together.agg(F.max("period_start").alias("period_start"), *sums)
-            progress.append(totals, batch_id)
-            status.upsert(changed, batch_id)
-
-    updates = latch.status_updates(job.log)
-    deliveries = job.log.select(
-        period_start("received_at", portion).alias("period_start"),
-        from_feed(MANIFEST).cast("int").alias("manifest_rows"),
-        from_feed(ARRIVAL).cast("int").alias("arrival_rows"),
-    )
-    both = updates.unionByName(deliveries, allowMissingColumns=True)
-    job.add("progress", both, record, Mode.CHAINED_UPDATE, portion=portion)
+            record(rows.select(*deliveries.columns), changed, batch_id)
+
+    if archive := job.archive():
+        job.add("progress", job.log, record_from_archive, portion=portion)
+    else:
+        updates, deliveries = latch.status_updates(job.log), deliveries_in(job.log)
+        both = updates.unionByName(deliveries, allowMissingColumns=True)
+        job.add("progress", both, record_from_state, Mode.CHAINED_UPDATE, portion=portion)
     job.run()
     return progress
 

@@ -71,6 +71,11 @@ class Feeds:
         """What a job's read position refers to. It cannot resume on feeds with another."""
         raise NotImplementedError
 
+    @property
+    def come_in_bulk(self) -> bool:
+        """Whether the portions are whole days or deliveries of rows that are already there."""
+        return self.portion_length is None or self.portion_length >= DAY
+
     @property
     def closing(self) -> set[str]:
         """The feeds that end with the rows that are there when a run begins."""
@@ -210,6 +215,11 @@ class WatchedFeeds(Feeds):
         """The receipt clock or, for text files, which have none, the feeds' own ``ts``."""
         return Clock.EVENT if self.file_format == FileFormat.TEXT else Clock.RECEIPT
 
+    @property
+    def come_in_bulk(self) -> bool:
+        """Feeds that are polled bring few rows at a time."""
+        return self.poll_every is None and super().come_in_bulk
+
     @property
     def order(self) -> str:
         """The column of that clock."""

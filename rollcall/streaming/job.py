@@ -19,6 +19,7 @@ from rollcall.operators.parsing import parse_lines, without_valid_lines
 from rollcall.schemas import FEEDS, LOG_SCHEMA
 from rollcall.sources.folders import Folder
 from rollcall.sources.tables import AppendTable, no_rows
+from rollcall.streaming.archive import Archive, archive_of
 from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.dispatch import LATE, periods_of
 from rollcall.streaming.inbox import Inbox, Notes, Portion, Work
@@ -78,6 +79,17 @@ class StreamJob:
         """An output table of this job."""
         return AppendTable(self.output / name, schema, self._show_rows)
 
+    def archive(self) -> Archive | None:
+        """Where a join keeps its state if not in a state store: bulk feeds without a deadline.
+
+        The first delivery decides, so a later run may go at another pace.
+        """
+        before = self.inbox.last.settings
+        if self.deadline or not ("archive" in before if before else self._feeds.come_in_bulk):
+            return None
+        self._settings["archive"] = True
+        return Archive(archive_of(self.home))
+
     def add(
         self, name: str, rows: DataFrame, sink: Sink, mode: Mode = Mode.APPEND, **parameters
     ) -> None:

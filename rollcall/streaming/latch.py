@@ -24,6 +24,7 @@ from pyspark.sql.types import StructField, StructType
 from rollcall.functions.arrays import evaluated_once
 from rollcall.functions.records import camera_list, is_met, last_tile, listed_tiles, status_of
 from rollcall.operators.feeds import clean_arrivals, clean_manifests
+from rollcall.operators.instants import meet
 from rollcall.operators.skew import look_up
 from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.folders import Folder
@@ -65,6 +66,28 @@ def cube_news(
     return _news(cube_updates(log, deadline, branches))
 
 
+def table_updates(rows: DataFrame) -> DataFrame:
+    """The last row that :func:`cube_updates` would give for each cube, from a table of its rows."""
+
+    def gather(met: DataFrame) -> DataFrame:
+        is_list, arrived_in = F.isnull("camera_id"), F.col("arrived_in")
+        stamps = F.col("arrived_at").alias("received_at"), arrived_in.alias("portion")
+        parts = {
+            "tile": F.when(~is_list, F.struct("camera_id", *stamps)),
+            "seq": F.when(is_list, F.col("seq")),
+            "portion": F.greatest("portion", arrived_in),
+        }
+        return _gather(met.where(is_list | arrived_in.isNotNull()).withColumns(parts))
+
+    lists = clean_manifests(rows).select(
+        *MANIFEST_KEY, "portion", *DELIVERY_ORDER, "cameras", "expiring"
+    )
+    arrivals = clean_arrivals(rows).select(
+        *TILE_KEY, F.col("received_at").alias("arrived_at"), F.col("portion").alias("arrived_in")
+    )
+    return meet(lists, arrivals, gather)
+
+
 def table_news(rows: DataFrame) -> DataFrame:
     """What :func:`cube_news` would say of instants that have all their rows in one table."""
     first = F.min("received_at").alias("received_at"), F.min("portion").alias("arrived_in")
@@ -90,12 +113,16 @@ def still_held(checkpoint: Folder) -> DataFrame:
 
 def status_updates(log: DataFrame, branches: int = BRANCHES) -> DataFrame:
     """The status of each manifest in force, when it is new or one of its tiles first arrives."""
+    return statuses_of(cube_updates(log, branches=branches))
+
+
+def statuses_of(cubes: DataFrame) -> DataFrame:
+    """The :func:`status_updates` among some rows of :func:`cube_updates`."""
     listed, portion = F.col("listed"), F.col("portion")
     required = F.size(listed).cast("long")
     remaining = required - F.size(F.array_compact(listed))
     return (
-        cube_updates(log, branches=branches)
-        .select("*", evaluated_once(listed=listed_tiles("last.cameras")))
+        cubes.select("*", evaluated_once(listed=listed_tiles("last.cameras")))
         .where(F.greatest("last.portion", F.array_max("listed.portion")) == portion)
         .select(
             *MANIFEST_KEY,
@@ -140,13 +167,16 @@ def _cubes(at_cubes: DataFrame, log: DataFrame) -> DataFrame:
         .select(mark_of("ts"), *MANIFEST_KEY, "portion", *DELIVERY_ORDER, "cameras", "expiring")
     )
     tile = F.struct("camera_id", "received_at", F.col("arrived_in").alias("portion"))
+    tiles = at_cubes.select("mark", *MANIFEST_KEY, "portion", tile.alias("tile"))
+    return _gather(tiles.unionByName(manifests_and_alarms, allowMissingColumns=True), "mark")
+
+
+def _gather(parts: DataFrame, *within: str) -> DataFrame:
     delivery = F.when(F.col("seq").isNotNull(), F.struct(*DELIVERY_ORDER, "cameras", "portion"))
     list_hash = F.when(F.col("seq").isNotNull(), F.xxhash64("cameras"))
     earliest = F.when(F.col("seq").isNotNull(), F.struct("portion", *DELIVERY_ORDER, "cameras"))
     return (
-        at_cubes.select("mark", *MANIFEST_KEY, "portion", tile.alias("tile"))
-        .unionByName(manifests_and_alarms, allowMissingColumns=True)
-        .groupBy("mark", *MANIFEST_KEY)
+        parts.groupBy(*within, *MANIFEST_KEY)
         .agg(
             F.max(delivery).alias("last"),
             F.min(earliest).alias("first"),
@@ -156,7 +186,7 @@ def _cubes(at_cubes: DataFrame, log: DataFrame) -> DataFrame:
             (F.min(list_hash) != F.max(list_hash)).alias("revised"),
             F.sort_array(F.collect_set("tile")).alias("tiles"),
         )
-        .drop("mark")
+        .drop(*within)
     )
 
 
