@@ -29,6 +29,7 @@ from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialize, materialized, scratch_scope
 from rollcall.sources.tables import AppendTable, KeyedTable, days_of, no_rows, stacked
 from rollcall.streaming import expiry, latch
+from rollcall.streaming.archive import Archive, archive_of
 from rollcall.streaming.completions import (
     BLOCK_DELIVERIES,
     COMPLETED_SCHEMA,
@@ -148,7 +149,10 @@ def open_manifests(spark: SparkSession, home: str, wait: timedelta = DEFAULT_WAI
     if not checkpoint.exists():
         checkpoint, still_held = checkpoint_of(Folder(spark, home), EXPIRY_QUERY), expiry.still_held
     had_no_rows = checkpoint.exists() and last_listed_batch(checkpoint) < 0
-    held = no_rows(spark, LOG_SCHEMA) if had_no_rows else still_held(checkpoint)
+    if (archived := archive_of(Folder(spark, home))).exists():
+        held = Archive(archived).held()
+    else:
+        held = no_rows(spark, LOG_SCHEMA) if had_no_rows else still_held(checkpoint)
     return expiry.settle_held(held).select(
         *MANIFEST_KEY, "required", "remaining", "missing", shifted("ts", wait).alias("expires_at")
     )
@@ -287,6 +291,8 @@ def add_expiry_reports(job: StreamJob, instants: AppendTable | None = None) -> E
 def _add_prompt_join(job: StreamJob, branches: int, **parameters) -> Callable[[Portion], DataFrame]:
     """Add the join for both kinds of instants. Returns how to read a portion's ``cube_news``."""
     news = latch.cube_news(job.log, job.deadline, branches)
+    if archive := job.archive():
+        return _add_archived_join(job, archive, Notes(PROMPT_QUERY, news.schema))
     held = job.add_notes(PROMPT_QUERY, news, Mode.CHAINED_UPDATE, branches=branches, **parameters)
     transient = Notes("transient", news.schema)
 
@@ -298,6 +304,18 @@ def _add_prompt_join(job: StreamJob, branches: int, **parameters) -> Callable[[P
     return lambda portion: held.read(portion).union(transient.read(portion))
 
 
+def _add_archived_join(
+    job: StreamJob, archive: Archive, news: Notes
+) -> Callable[[Portion], DataFrame]:
+    def join(portion: Portion) -> None:
+        with scratch_scope():
+            news.write(latch.news_of(archive.updates(portion.number)), portion)
+
+    job.add(PROMPT_QUERY, job.log, archive.append, Mode.APPEND)
+    job.add_preparation(join)
+    return news.read
+
+
 def _follow_completions(
     job: StreamJob, news: Callable[[Portion], DataFrame], block_deliveries: int
 ) -> AppendTable:

@@ -63,7 +63,7 @@ def cube_news(
     * One that expires incomplete comes with the ``shortfall`` of its last list.
     * A ``revised`` one comes with its ``tiles`` whenever it is touched, to follow its versions by.
     """
-    return _news(cube_updates(log, deadline, branches))
+    return news_of(cube_updates(log, deadline, branches))
 
 
 def table_updates(rows: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def table_news(rows: DataFrame) -> DataFrame:
     """What :func:`cube_news` would say of instants that have all their rows in one table."""
     first = F.min("received_at").alias("received_at"), F.min("portion").alias("arrived_in")
     tiles = clean_arrivals(rows).groupBy(*TILE_KEY).agg(*first)
-    return _news(_cubes(look_up(_wants(rows), tiles, TILE_KEY), rows))
+    return news_of(_cubes(look_up(_wants(rows), tiles, TILE_KEY), rows))
 
 
 def still_held(checkpoint: Folder) -> DataFrame:
@@ -190,7 +190,8 @@ def _gather(parts: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def _news(cubes: DataFrame) -> DataFrame:
+def news_of(cubes: DataFrame) -> DataFrame:
+    """The :func:`cube_news` among some rows of :func:`cube_updates`."""
     met_in = F.when(is_met("listed"), F.greatest("first.portion", F.array_max("listed.portion")))
     completes = ~F.col("revised") & met_in.eqNullSafe(F.col("portion"))
     remaining = (F.size("listed") - F.size(F.array_compact("listed"))).cast("long")

@@ -4,8 +4,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from rollcall.functions.times import SECOND
 from rollcall.jobs import tracking
 from rollcall.operators import sieve
+from rollcall.session import session_settings
+from tests.by_hand import Replay
 from tests.streams import StoredFeeds
 from tests.support import at, bag, log_of, rows, script
 
@@ -42,3 +45,29 @@ def test_daily_progress_counts_late_rows_without_a_state_store(spark, output):
 
     assert rows(progress.drop("period_start")) == bag([(2, 1, 1, 1), (1, 2, 2, 1), (1, 0, 1, 2)])
     assert not has_state_store(output)
+
+
+def test_completions_resume_from_the_archive_at_another_pace(spark, output):
+    records = over_days("x:a,b y:a a w:e", "y:c b", "c")
+    tracking.track_completions(StoredFeeds(log_of(spark, records[:-1])), output)
+
+    feeds = StoredFeeds(log_of(spark, records), portion_length=SECOND)
+    completed = tracking.track_completions(feeds, output)
+
+    columns = ("manifest_seq", "ts", "cube_id", "cameras", "trigger_camera_id", "emission_no")
+    assert rows(completed.read(), *columns) == bag(Replay(records).completions)
+    waiting = tracking.open_manifests(spark, output)
+    assert rows(waiting, "cube_id", "missing") == bag([("x", []), ("y", []), ("w", ["e"])])
+    assert not has_state_store(output)
+
+
+def test_overlapping_blocks_leave_a_setting_as_it_was(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    first, second = (session_settings(spark, {name: value}) for value in "12")
+
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "2"
+
+    assert spark.conf.get(name, None) is None
