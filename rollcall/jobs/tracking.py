@@ -163,7 +163,16 @@ def track_status(feeds: Feeds, output: str) -> KeyedTable:
     job = StreamJob(feeds, output)
     updates = latch.status_updates(job.log)
     status = KeyedTable(job.output / "status", MANIFEST_KEY, updates.schema)
-    job.add("status", updates, status.upsert, Mode.CHAINED_UPDATE)
+
+    def upsert_from_archive(batch: DataFrame, batch_id: int) -> None:
+        archive.append(batch, batch_id)
+        with scratch_scope():
+            status.upsert(latch.statuses_of(archive.updates(batch_id)), batch_id)
+
+    if archive := job.archive():
+        job.add("status", job.log, upsert_from_archive)
+    else:
+        job.add("status", updates, status.upsert, Mode.CHAINED_UPDATE)
     job.run()
     return status
 

@@ -9,7 +9,7 @@ from rollcall.jobs import tracking
 from rollcall.operators import sieve
 from rollcall.session import session_settings
 from tests.by_hand import Replay
-from tests.streams import StoredFeeds
+from tests.streams import StoredFeeds, dying_after
 from tests.support import at, bag, log_of, rows, script
 
 DAY_S = 86_400
@@ -71,3 +71,16 @@ def test_overlapping_blocks_leave_a_setting_as_it_was(spark):
         assert spark.conf.get(name) == "2"
 
     assert spark.conf.get(name, None) is None
+
+
+def test_daily_statuses_survive_a_crash_and_ignore_a_retry(spark, output, monkeypatch):
+    feeds = StoredFeeds(log_of(spark, over_days("x:a,b y:a z:a a", "b a z:c")))
+
+    with dying_after(monkeypatch, "/archive/_commits/portion=1"):
+        tracking.track_status(feeds, output)
+    status = tracking.track_status(feeds, output)
+
+    assert rows(status.read(), "cube_id", "status", "version") == bag(
+        [("x", "complete", 1), ("y", "complete", 0), ("z", "incomplete", 1)]
+    )
+    assert not has_state_store(output)
