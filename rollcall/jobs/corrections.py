@@ -15,6 +15,7 @@ from rollcall.operators.feeds import (
     manifests_in_force,
 )
 from rollcall.operators.join import check_lists, settle
+from rollcall.operators.sieve import sieve
 from rollcall.operators.skew import look_up
 from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.folders import Folder
@@ -45,7 +46,7 @@ class ManifestTable:
             .when(F.col("cameras") == F.col("stored.cameras"), REFRESHED)
             .otherwise(REPLACED)
         )
-        stored = self._table.read(days_of(manifests))
+        stored = sieve(self._table.read(days_of(manifests)), manifests, MANIFEST_KEY)
         winners = _beside_stored(offered, stored, MANIFEST_KEY).where(_is_later())
         self._table.upsert(winners.withColumn("action", action).drop("stored"))
 

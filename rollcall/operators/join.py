@@ -5,7 +5,8 @@ arrival serves every cube that lists it, and repeats count once.
 
 Rows are shuffled by tile or by manifest, never by instant alone, so a busy instant spreads over
 the cluster. Resends and retries collapse before each shuffle, and the join splits a tile that very
-many cubes list.
+many cubes list. The functions ``by_instant`` measure the instants first, and do that only for the
+busy ones.
 """
 
 from dataclasses import dataclass
@@ -14,9 +15,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.arrays import evaluated_once, find_sorted
 from rollcall.functions.records import has_status, status_of
 from rollcall.functions.times import shifted
-from rollcall.operators.feeds import clean_arrivals, delivered_tiles, manifests_in_force
+from rollcall.operators.feeds import (
+    clean_arrivals,
+    clean_manifests,
+    delivered_tiles,
+    manifests_in_force,
+)
+from rollcall.operators.instants import meet
 from rollcall.operators.skew import look_up
 from rollcall.schemas import (
     COMPLETE,
@@ -123,6 +131,34 @@ def settle(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
     return check_lists(manifests_in_force(manifests), delivered_tiles(arrivals))
 
 
+def settle_by_instant(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What :func:`settle` gives, with a fraction of its shuffle but more passes over the feeds."""
+
+    def gather(met: DataFrame) -> DataFrame:
+        is_list = F.isnull("camera_id")
+        last = F.max(F.when(is_list, F.struct(*DELIVERY_ORDER, "cameras"))).alias("last")
+        unmet = F.sort_array(F.collect_set(F.when(~is_list, F.struct("camera_id")))).alias("unmet")
+        return met.where(is_list | F.isnull("arrived")).groupBy(*MANIFEST_KEY).agg(last, unmet)
+
+    def is_unmet(camera: Column) -> Column:
+        return (F.size("unmet") > 0) & find_sorted("unmet", "camera_id", camera).isNotNull()
+
+    lists = clean_manifests(manifests).select(*MANIFEST_KEY, *DELIVERY_ORDER, "cameras")
+    tiles = clean_arrivals(arrivals).select(*TILE_KEY, F.lit(True).alias("arrived"))
+    required, remaining = (F.size(name).cast("long") for name in ("cameras", "lacking"))
+    return (
+        meet(lists, tiles, gather)
+        .select(*MANIFEST_KEY, "last.*", evaluated_once(lacking=F.filter("last.cameras", is_unmet)))
+        .select(
+            *lists.columns,
+            required.alias("required"),
+            remaining.alias("remaining"),
+            F.sort_array(F.array_distinct("lacking")).alias("missing"),
+            status_of(required, remaining).alias("status"),
+        )
+    )
+
+
 def settle_and_time(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The verdict of :func:`check_and_time_lists` on every manifest in force."""
     return check_and_time_lists(manifests_in_force(manifests), delivered_tiles(arrivals))
