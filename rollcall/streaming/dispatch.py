@@ -33,6 +33,8 @@ QUARANTINE = "quarantine"
 LATE = "late"
 PENDING_ALARMS = "alarms"
 TRANSIENT = "beside"
+# Up to this many held instants are sent to the rows, instead of shuffling the rows to them.
+BROADCAST_INSTANTS = 500_000
 
 ALARM_SCHEMA = "alarm struct<ts: timestamp, cube_id: string>"
 PORTION_SCHEMA = f"{LOG_SCHEMA}, portion long, progress timestamp, expiring boolean, {ALARM_SCHEMA}"
@@ -74,7 +76,7 @@ class Dispatcher:
             F.col("portion").cast("string"),
             F.raise_error(F.lit("the rows of a delivery changed while it was being taken")),
         )
-        return rows.join(timetable, "beginning", "left").select(
+        return rows.join(F.broadcast(timetable), "beginning", "left").select(
             *LOG_COLUMNS, "line", "reason", "portion", expiring.alias("expiring"), to.alias("to")
         )
 
@@ -106,7 +108,9 @@ def outliving(sent: DataFrame) -> DataFrame:
 
 def divert_transient(sent: DataFrame, held_instants: DataFrame) -> DataFrame:
     """Send the rows of all other instants to a folder beside that of their portion."""
-    flagged = look_up(sent, held_instants.withColumn("is_held", F.lit(True)), ["ts"], "left")
+    held = held_instants.withColumn("is_held", F.lit(True))
+    are_few = held_instants.count() <= BROADCAST_INSTANTS
+    flagged = look_up(sent, F.broadcast(held) if are_few else held, ["ts"], "left")
     diverted = F.when(_is_joined() & F.isnull("is_held"), F.concat(F.lit(TRANSIENT), "to"))
     return flagged.withColumn("to", diverted.otherwise(F.col("to"))).drop("is_held")
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from rollcall.schemas import LOG_SCHEMA, QUARANTINE_SCHEMA
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import materialize, scratch_scope
-from rollcall.sources.tables import AppendTable, read_folders, stacked
+from rollcall.sources.tables import AppendTable, read_folders, stacked, write_partitioned
 from rollcall.sources.working import Cursor, WorkingFolders
 from rollcall.streaming import dispatch
 from rollcall.streaming.deadline import END_OF_TIME_MS, START_OF_TIME_MS, Deadline
@@ -35,6 +35,8 @@ logger = logging.getLogger(__name__)
 SET_ASIDE = {dispatch.QUARANTINE: QUARANTINE_SCHEMA, dispatch.LATE: LOG_SCHEMA}
 # By how many portions the queries may run ahead of the work that follows them.
 MAX_UNFINISHED = 3
+# Up to this many portions, every task that reads a delivery may write a file for each.
+FEW_PORTIONS = 30
 
 
 @dataclass(frozen=True)
@@ -199,11 +201,13 @@ class Inbox:
             if self.diverts_transient:
                 instants = materialize(outliving.select("alarm.ts").distinct())
                 sent = dispatch.divert_transient(sent, instants)
-        # A portion is stored as one file for each state partition at most.
-        files = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        file_no = F.pmod(F.xxhash64("seq", F.spark_partition_id()), F.lit(files))
-        writer = stacked(sent, *signals).repartition("to", file_no).write.partitionBy("to")
-        writer.parquet((self._root / delivery.folder / "rows").path)
+        routed = stacked(sent, *signals)
+        if len(dispatcher.reached) > FEW_PORTIONS:
+            # A portion is stored as one file for each state partition at most.
+            files = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            file_no = F.pmod(F.xxhash64("seq", F.spark_partition_id()), F.lit(files))
+            routed = routed.repartition("to", file_no)
+        write_partitioned(routed, "to", self._root / delivery.folder / "rows")
 
     def _pass_through(self, portion: Portion, catch_up: Callable[[], None]) -> None:
         """Show a portion to the queries until they have taken it, unless they already have."""

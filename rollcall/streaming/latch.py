@@ -25,7 +25,6 @@ from rollcall.functions.arrays import evaluated_once
 from rollcall.functions.records import camera_list, is_met, last_tile, listed_tiles, status_of
 from rollcall.operators.feeds import clean_arrivals, clean_manifests
 from rollcall.operators.instants import meet
-from rollcall.operators.skew import look_up
 from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.folders import Folder
 from rollcall.streaming.deadline import Deadline, mark_of
@@ -90,9 +89,7 @@ def table_updates(rows: DataFrame) -> DataFrame:
 
 def table_news(rows: DataFrame) -> DataFrame:
     """What :func:`cube_news` would say of instants that have all their rows in one table."""
-    first = F.min("received_at").alias("received_at"), F.min("portion").alias("arrived_in")
-    tiles = clean_arrivals(rows).groupBy(*TILE_KEY).agg(*first)
-    return news_of(_cubes(look_up(_wants(rows), tiles, TILE_KEY), rows))
+    return news_of(table_updates(rows))
 
 
 def still_held(checkpoint: Folder) -> DataFrame:

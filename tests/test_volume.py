@@ -2,8 +2,11 @@
 
 import pytest
 
+from rollcall.jobs import tracking
 from rollcall.operators import instants, join
-from tests.support import at, bag, feeds_of, final_plan, rows, script
+from rollcall.streaming import inbox, latch
+from tests.streams import StoredFeeds
+from tests.support import at, bag, feeds_of, final_plan, log_of, rows, script
 
 TWO_INSTANTS = script("x:a,b,b y:c y:a z: w:a,d a a d") + script("x:a,e y:e e", second=60)
 BUSY_LIMITS = [(100, 9), (10, 9), (1, 9), (1, 1)]
@@ -36,3 +39,16 @@ def test_small_instants_are_settled_in_one_shuffle(spark, monkeypatch, busy_rows
     assert found.columns == expected.columns and rows(found) == rows(expected)
     assert rows(found.where("cube_id = 'x'"), "ts", "remaining") == bag([(at(0), 2), (at(60), 1)])
     assert (shuffles(found) == 1) == (busy_rows == 100)
+
+
+def test_outcomes_shuffle_a_backlog_only_once(spark, output, monkeypatch):
+    log = log_of(spark, TWO_INSTANTS)
+    staging = spy(
+        monkeypatch, inbox, "write_partitioned", lambda sent, *_: shuffles(sent.drop("progress"))
+    )
+    joins = spy(monkeypatch, latch, "news_of", lambda one: 0 if one.isStreaming else shuffles(one))
+
+    completed, _ = tracking.track_outcomes(StoredFeeds(log), output)
+
+    assert rows(completed.read(), "cube_id") == bag("ywy")
+    assert staging == [0] and sum(joins) == 1
