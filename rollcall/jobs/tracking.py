@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.records import from_feed, has_status, is_usable
 from rollcall.functions.times import DAY, period_start, shifted
 from rollcall.operators.feeds import merge_feeds
-from rollcall.operators.join import blocking_cameras, incomplete, settle
+from rollcall.operators.join import blocking_cameras, incomplete, settle, settle_by_instant
 from rollcall.operators.sieve import sieve
 from rollcall.schemas import (
     ARRIVAL,
@@ -185,12 +185,14 @@ def recover_open_manifests(
     History is settled as a table. The join starts from its incomplete manifests alone, each cut
     down to the cameras that it lacks, so a completion's ``cameras`` are the recovered ones.
     """
-    still_open = settle(manifests, arrivals).where(has_status(INCOMPLETE))
+    still_open = settle_by_instant(manifests, arrivals).where(has_status(INCOMPLETE))
     lacking = still_open.withColumn("cameras", F.col("missing")).select(*FEED_COLUMNS[MANIFEST])
     # Rows without a time come first of all.
     streamed_at = F.when(from_feed(ARRIVAL), F.col("received_at"))
-    log = merge_feeds(lacking, backfill).withColumn("streamed_at", streamed_at)
-    return track_completions(StoredFeeds(log, order="streamed_at"), output)
+    # A job goes over its log several times, and each pass would settle the history anew.
+    with materialized(lacking) as stored:
+        log = merge_feeds(stored, backfill).withColumn("streamed_at", streamed_at)
+        return track_completions(StoredFeeds(log, order="streamed_at"), output)
 
 
 def work_off_backlog(log: DataFrame, output: str, portion: timedelta = DAY) -> AppendTable:

@@ -52,3 +52,13 @@ def test_outcomes_shuffle_a_backlog_only_once(spark, output, monkeypatch):
 
     assert rows(completed.read(), "cube_id") == bag("ywy")
     assert staging == [0] and sum(joins) == 1
+
+
+def test_a_warm_start_settles_its_history_once(spark, output, monkeypatch):
+    history, (_, backfill) = feeds_of(spark, TWO_INSTANTS), feeds_of(spark, script("b"))
+    per_pass = spy(monkeypatch, tracking, "track_completions", lambda feeds, _: shuffles(feeds.log))
+
+    completed = tracking.recover_open_manifests(*history, backfill, output)
+
+    assert rows(completed.read(), "cube_id", "cameras") == bag([("x", ["b"])])
+    assert per_pass == [0]
