@@ -3,7 +3,7 @@
 import pytest
 
 from rollcall.jobs import tracking
-from rollcall.operators import instants, join
+from rollcall.operators import audit, instants, join
 from rollcall.streaming import inbox, latch
 from tests.streams import StoredFeeds
 from tests.support import at, bag, feeds_of, final_plan, log_of, rows, script
@@ -62,3 +62,13 @@ def test_a_warm_start_settles_its_history_once(spark, output, monkeypatch):
 
     assert rows(completed.read(), "cube_id", "cameras") == bag([("x", ["b"])])
     assert per_pass == [0]
+
+
+def test_the_audit_counts_down_only_where_a_repeat_comes_early(spark, monkeypatch):
+    both = feeds_of(spark, script("x:a,b y:c,d z:c,e a a b c d c"))
+    counted = spy(monkeypatch, audit, "_awaited_cameras", lambda lists, _: rows(lists, "cube_id"))
+
+    found = audit.premature_completions(*both)
+
+    assert rows(found, "cube_id", "absent") == bag([("x", ["b"]), ("z", ["e"])])
+    assert counted == [bag("xz")]
