@@ -2,7 +2,8 @@
 
 import pytest
 
-from rollcall.jobs import tracking
+from rollcall.functions.times import HOUR
+from rollcall.jobs import monitoring, tracking
 from rollcall.operators import audit, instants, join
 from rollcall.streaming import inbox, latch
 from tests.streams import StoredFeeds
@@ -72,3 +73,27 @@ def test_the_audit_counts_down_only_where_a_repeat_comes_early(spark, monkeypatc
 
     assert rows(found, "cube_id", "absent") == bag([("x", ["b"]), ("z", ["e"])])
     assert counted == [bag("xz")]
+
+
+@pytest.fixture
+def streamed(monkeypatch) -> list:
+    """For each portion, the instants whose rows went through the stateful queries."""
+
+    def taken(_, portion) -> set:
+        return {ts for (ts,) in rows((portion.folder / "taken").read().select("ts").dropna())}
+
+    return spy(monkeypatch, inbox.Inbox, "_free", taken)
+
+
+def test_only_a_window_that_outlives_its_portion_is_held(spark, output, streamed):
+    # The first hour passes the deadline of the instant 1800, but not that of its whole window.
+    texts = {0: "x:a a", 1800: "x:a a", 2000: "x:b", 3400: "x:a a", 7200: "x:b a"}
+    records = [row for second, text in texts.items() for row in script(text, second)]
+    feeds = StoredFeeds(log_of(spark, records), portion_length=HOUR)
+
+    rates = monitoring.rate_completions(feeds, output)
+
+    assert rows(rates.read()) == bag(
+        [(at(0), 1, 1, 1), (at(1800), 2, 1, 0.5), (at(3300), 1, 1, 1), (at(7200), 1, 0, 0)]
+    )
+    assert set().union(*streamed) == {at(1800), at(2000), at(3400)}
