@@ -97,3 +97,12 @@ def test_only_a_window_that_outlives_its_portion_is_held(spark, output, streamed
         [(at(0), 1, 1, 1), (at(1800), 2, 1, 0.5), (at(3300), 1, 1, 1), (at(7200), 1, 0, 0)]
     )
     assert set().union(*streamed) == {at(1800), at(2000), at(3400)}
+
+
+def test_ordered_feeds_hold_only_the_newest_instant_of_a_portion(spark, output, streamed):
+    log = log_of(spark, TWO_INSTANTS + script("x:a a", second=3600))
+
+    settled = monitoring.settle_ordered_feeds(StoredFeeds(log, "ts", portion_length=HOUR), output)
+
+    assert rows(settled.read()) == bag([(at(0), 2, 1), (at(60), 1, 1), (at(3600), 1, 0)])
+    assert set().union(*streamed) == {at(60)}
