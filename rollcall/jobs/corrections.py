@@ -72,17 +72,19 @@ class TileTable:
     def merge(self, arrivals: DataFrame) -> None:
         """Enter the arrivals in the ledger, and recount the tiles that they belong to."""
         days = days_of(arrivals)
-        self._enter(distinct_deliveries(arrivals), days)
+        self._enter(arrivals, days)
         if not self._table.exists():
             tiles = self._count(self._ledger.read())
             self._table.upsert(tiles.withColumn("action", F.lit(INSERTED)))
             return
-        touched = look_up(self._ledger.read(days), delivered_tiles(arrivals), TILE_KEY, "left_semi")
+        entered = sieve(self._ledger.read(days), arrivals, TILE_KEY)
+        stored = sieve(self._table.read(days), arrivals, TILE_KEY)
+        touched = look_up(entered, delivered_tiles(arrivals), TILE_KEY, "left_semi")
         unchanged = (F.col("first_received_at") == F.col("stored.first_received_at")) & (
             F.col("deliveries") == F.col("stored.deliveries")
         )
         action = F.when(F.col("stored").isNull(), INSERTED).when(unchanged, KEPT).otherwise(UPDATED)
-        recounted = _beside_stored(self._count(touched), self._table.read(days), TILE_KEY)
+        recounted = _beside_stored(self._count(touched), stored, TILE_KEY)
         changes = recounted.withColumn("action", action).where(F.col("action") != KEPT)
         self._table.upsert(changes.drop("stored"))
 
@@ -90,10 +92,12 @@ class TileTable:
         """The tiles, each with the ``action`` that the last merge took on it."""
         return _with_last_action(self._table)
 
-    def _enter(self, deliveries: DataFrame, days: set[int]) -> None:
+    def _enter(self, arrivals: DataFrame, days: set[int]) -> None:
+        deliveries = distinct_deliveries(arrivals)
         if self._ledger.exists():
             is_news = F.coalesce(F.col("received_at") < F.col("stored.received_at"), F.lit(True))
-            compared = _beside_stored(deliveries, self._ledger.read(days), self._ledger.key)
+            stored = sieve(self._ledger.read(days), arrivals, TILE_KEY)
+            compared = _beside_stored(deliveries, stored, self._ledger.key)
             deliveries = compared.where(is_news).drop("stored")
         self._ledger.upsert(deliveries)
 

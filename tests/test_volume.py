@@ -3,7 +3,7 @@
 import pytest
 
 from rollcall.functions.times import HOUR
-from rollcall.jobs import monitoring, tracking
+from rollcall.jobs import corrections, monitoring, tracking
 from rollcall.operators import audit, instants, join
 from rollcall.streaming import inbox, latch
 from tests.streams import StoredFeeds
@@ -106,3 +106,14 @@ def test_ordered_feeds_hold_only_the_newest_instant_of_a_portion(spark, output,
 
     assert rows(settled.read()) == bag([(at(0), 2, 1), (at(60), 1, 1), (at(3600), 1, 0)])
     assert set().union(*streamed) == {at(60)}
+
+
+def test_a_backfill_is_compared_only_with_its_own_tiles(spark, output, monkeypatch):
+    table = corrections.TileTable(spark, output)
+    table.merge(feeds_of(spark, script("a b c"))[1])
+    compared = spy(monkeypatch, corrections, "_beside_stored", lambda *sides: sides[1].count())
+
+    table.merge(feeds_of(spark, script("b d"))[1])
+
+    assert rows(table.read(), "camera_id", "deliveries") == bag(zip("abcd", [1, 2, 1, 1]))
+    assert compared == [1, 1]
