@@ -18,6 +18,7 @@ from rollcall.operators.feeds import mute_other_cubes
 from rollcall.operators.parsing import parse_lines, without_valid_lines
 from rollcall.schemas import FEEDS, LOG_SCHEMA
 from rollcall.sources.folders import Folder
+from rollcall.sources.scratch import materialize, scratch_scope
 from rollcall.sources.tables import AppendTable, no_rows
 from rollcall.streaming.archive import Archive, archive_of
 from rollcall.streaming.deadline import Clock, Deadline
@@ -160,6 +161,13 @@ class StreamJob:
         The feeds that are ``closing`` each end with their last row in it. If it is ``final``, both
         end together after it. A run that stops short ends no feed in either way.
         """
+        with scratch_scope():
+            self._stage(rows, bookmark, closing, final)
+        self._work_off()
+
+    def _stage(
+        self, rows: DataFrame, bookmark: Mapping, closing: Collection[str], final: bool
+    ) -> None:
         feeds, deadline = self._feeds, self.deadline
         if feeds.stop_before:
             closing, final = (), False
@@ -168,6 +176,9 @@ class StreamJob:
             stamps["reading"] = deadline.reading()
         is_raw = "line" in rows.columns
         typed = without_valid_lines(parse_lines(rows, self._strict)) if is_raw else rows
+        if is_raw and deadline:
+            # The clocks and the alarms each take a pass of their own, which would parse again.
+            typed = materialize(typed)
         typed = typed.unionByName(no_rows(self.spark, PARSED_SCHEMA), allowMissingColumns=True)
         typed = typed.withColumns(stamps)
         # Receipt times are known without parsing.
@@ -181,7 +192,6 @@ class StreamJob:
             bookmark=bookmark,
             settings=self._settings,
         )
-        self._work_off()
 
     def _settle_settings(self) -> None:
         """Spell the settings out, and refuse to resume if the last delivery had others."""

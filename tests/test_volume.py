@@ -117,3 +117,14 @@ def test_a_backfill_is_compared_only_with_its_own_tiles(spark, output, monkeypat
 
     assert rows(table.read(), "camera_id", "deliveries") == bag(zip("abcd", [1, 2, 1, 1]))
     assert compared == [1, 1]
+
+
+def test_lines_are_parsed_once_for_a_join_with_a_deadline(spark, output, monkeypatch):
+    fields = [("manifest", "x,1,a"), ("arrival", "a")]
+    lines = [(feed, 0, at(1), f"{at(0):%Y-%m-%d%H:%M:%S},{rest}") for feed, rest in fields]
+    log = spark.createDataFrame(lines, ["feed", "seq", "received_at", "line"])
+    parses = spy(monkeypatch, inbox.Inbox, "stage", lambda *given: "split(" in final_plan(given[1]))
+
+    completed, _ = tracking.track_outcomes(StoredFeeds(log), output)
+
+    assert rows(completed.read(), "cube_id") == bag("x") and parses == [False]
