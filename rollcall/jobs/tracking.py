@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.records import from_feed, has_status, is_usable
 from rollcall.functions.times import DAY, period_start, shifted
 from rollcall.operators.feeds import merge_feeds
-from rollcall.operators.join import blocking_cameras, incomplete, settle, settle_by_instant
+from rollcall.operators.join import blocking_cameras, incomplete, settle_by_instant
 from rollcall.operators.sieve import sieve
 from rollcall.schemas import (
     ARRIVAL,
@@ -287,7 +287,7 @@ def add_expiry_reports(job: StreamJob, instants: AppendTable | None = None) -> E
 
     def settle_expired(portion: Portion) -> None:
         both_feeds = expired(portion)
-        lacking.write(incomplete(settle(both_feeds, both_feeds), reports.wait), portion)
+        lacking.write(incomplete(settle_by_instant(both_feeds, both_feeds), reports.wait), portion)
 
     def report(portion: Portion) -> None:
         reports.append(lacking.read(portion), portion.number)

@@ -6,6 +6,7 @@ from rollcall.functions.times import HOUR
 from rollcall.jobs import corrections, monitoring, tracking
 from rollcall.operators import audit, instants, join
 from rollcall.streaming import inbox, latch
+from rollcall.streaming.deadline import Clock, Deadline
 from tests.streams import StoredFeeds
 from tests.support import at, bag, feeds_of, final_plan, log_of, rows, script
 
@@ -128,3 +129,14 @@ def test_lines_are_parsed_once_for_a_join_with_a_deadline(spark, output, monkeyp
     completed, _ = tracking.track_outcomes(StoredFeeds(log), output)
 
     assert rows(completed.read(), "cube_id") == bag("x") and parses == [False]
+
+
+def test_expired_instants_are_reported_after_one_shuffle(spark, output, monkeypatch):
+    feeds = StoredFeeds(log_of(spark, TWO_INSTANTS))
+    joins = spy(monkeypatch, tracking, "incomplete", lambda verdicts, _: shuffles(verdicts))
+
+    reports = tracking.report_expiries(feeds, output, Deadline(clock=Clock.EVENT))
+
+    assert rows(reports.incomplete.read(), "ts", "remaining") == bag([(at(0), 2), (at(60), 1)])
+    assert rows(reports.missing_camera.read(), "camera_id") == bag("ba")
+    assert joins == [1]
