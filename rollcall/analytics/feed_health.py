@@ -21,7 +21,7 @@ from rollcall.functions.times import (
     received_within,
 )
 from rollcall.operators.feeds import clean_arrivals
-from rollcall.operators.skew import max_before, min_after, scan, scan_in_ranges
+from rollcall.operators.skew import max_before, min_after, scan, scan_in_ranges, tasks_for
 from rollcall.schemas import ARRIVAL, DEFAULT_WAIT, FEEDS, MANIFEST, TILE_KEY
 
 # The greatest lag, in seconds, of each bucket of the disorder profile.
@@ -96,11 +96,14 @@ def with_frontiers(log: DataFrame, *carried: Column) -> DataFrame:
 
     That is the feed's greatest ``ts`` among the rows delivered before, in order of receipt with
     manifests first. The order is cut into ranges of equal size, so a burst is split like the rest.
+    Their number follows the number of rows, so a task's memory does not.
     """
     is_arrival = from_feed(ARRIVAL).alias("is_arrival")
-    deliveries = log.select("feed", "received_at", is_arrival, "seq", "ts", *carried).distinct()
+    deliveries = log.select("feed", "received_at", is_arrival, "seq", "ts", *carried)
+    order, tasks = ["received_at", "is_arrival", "seq"], tasks_for(log.sparkSession, log.count())
+    distinct = deliveries.repartition(tasks, *deliveries.columns).distinct()
     frontiers = {feed: max_before(F.when(from_feed(feed), F.col("ts"))) for feed in FEEDS}
-    return scan_in_ranges(deliveries, [], ["received_at", "is_arrival", "seq"], **frontiers)
+    return scan_in_ranges(distinct, [], order, tasks, **frontiers)
 
 
 def late_rows(log: DataFrame, wait: timedelta = DEFAULT_WAIT) -> DataFrame:

@@ -1,10 +1,12 @@
 """How few rows the jobs shuffle, hold in their state or compute twice."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from rollcall.analytics import feed_health
 from rollcall.functions.times import HOUR
 from rollcall.jobs import corrections, monitoring, tracking
-from rollcall.operators import audit, instants, join
+from rollcall.operators import audit, instants, join, skew
 from rollcall.streaming import inbox, latch
 from rollcall.streaming.deadline import Clock, Deadline
 from tests.streams import StoredFeeds
@@ -140,3 +142,12 @@ def test_expired_instants_are_reported_after_one_shuffle(spark, output, monkeypa
     assert rows(reports.incomplete.read(), "ts", "remaining") == bag([(at(0), 2), (at(60), 1)])
     assert rows(reports.missing_camera.read(), "camera_id") == bag("ba")
     assert joins == [1]
+
+
+def test_the_frontiers_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 50)
+
+    found = feed_health.with_frontiers(log_of(spark, script("a " * 300) * 2))
+
+    per_task = rows(found.select(F.spark_partition_id().alias("task"), "arrival"), "task")
+    assert per_task.total() == 300 and max(per_task.values()) < 140
