@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.records import status_of
+from rollcall.functions.records import has_status, status_of
 from rollcall.functions.times import SECOND, period_no, received_within
 from rollcall.operators.feeds import clean_manifests, delivered_tiles, manifests_in_force
-from rollcall.operators.join import JoinKeys, count_down, match, settle
+from rollcall.operators.join import match, settle, time_lists_by_instant
+from rollcall.operators.sieve import sieve
 from rollcall.operators.skew import look_up, max_before, min_after, scan, sum_before
-from rollcall.schemas import ABSENT, DEFAULT_WAIT, DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
+from rollcall.schemas import ABSENT, COMPLETE, DEFAULT_WAIT, DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
 from rollcall.sources.scratch import materialize
 
 
@@ -29,7 +30,8 @@ def manifest_versions(manifests: DataFrame) -> DataFrame:
         )
     )
     revised_keys = summary.where("revised").select(*MANIFEST_KEY)
-    revised = _numbered_versions(look_up(deliveries, revised_keys, MANIFEST_KEY, "left_semi"))
+    candidates = sieve(deliveries, revised_keys, MANIFEST_KEY)
+    revised = _numbered_versions(look_up(candidates, revised_keys, MANIFEST_KEY, "left_semi"))
     unrevised = summary.where(~F.col("revised")).withColumn("earlier_versions", F.lit(0))
     before = F.coalesce("previous.cameras", F.array())
     return unrevised.unionByName(revised, allowMissingColumns=True).select(
@@ -62,23 +64,17 @@ def completion_events(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     There is a row for each version of a manifest that had all its tiles before it was replaced.
     """
-    keys = JoinKeys(instant="ts", item="version", part="camera_id")
-    version = F.struct("cube_id", "version_no", "valid_from", "valid_to").alias(keys.item)
-    required = manifest_versions(manifests).select(
-        keys.instant, version, F.explode("cameras").alias(keys.part)
-    )
-    last_tile = F.max(F.struct("first_received_at", "camera_id")).alias("last_tile")
-    met_at, replaced_at = F.col("last_tile.first_received_at"), F.col("version.valid_to")
+    versions = materialize(manifest_versions(manifests).drop("added", "removed"))
+    met_at, replaced_at = F.col("last_tile_at"), F.col("valid_to")
     return (
-        count_down(required, delivered_tiles(arrivals), last_tile, keys=keys)
-        .where((F.col("remaining") == 0) & (replaced_at.isNull() | (met_at < replaced_at)))
+        time_lists_by_instant(versions, arrivals)
+        .where(has_status(COMPLETE) & (replaced_at.isNull() | (met_at < replaced_at)))
         .select(
-            "ts",
-            "version.cube_id",
-            "version.version_no",
+            *MANIFEST_KEY,
+            "version_no",
             "required",
-            F.col("last_tile.camera_id").alias("trigger_camera_id"),
-            F.greatest("version.valid_from", met_at).alias("completed_at"),
+            "trigger_camera_id",
+            F.greatest("valid_from", met_at).alias("completed_at"),
         )
     )
 

@@ -100,13 +100,37 @@ def check_and_time_lists(lists: DataFrame, tiles: DataFrame) -> DataFrame:
     """
     missing = F.collect_set(F.when(~F.col("arrived"), F.col("camera_id"))).alias("missing")
     last_tile = F.max(F.struct("first_received_at", "camera_id")).alias("last_tile")
+    return _verdicts(lists, count_down(_entries(lists), tiles, missing, last_tile), *_trigger())
+
+
+def time_lists_by_instant(lists: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What :func:`check_and_time_lists` gives, without shuffling the entries of small instants.
+
+    A cube may have several lists, if other columns tell them apart.
+    """
+    is_list = F.isnull("camera_id")
+    unmet = F.when(F.isnull("arrived"), F.col("camera_id"))
+
+    def gather(met: DataFrame) -> DataFrame:
+        return met.groupBy(*lists.drop("cameras").columns).agg(
+            F.max("cameras").alias("cameras"),
+            F.count(unmet).alias("remaining"),
+            F.collect_set(unmet).alias("missing"),
+            F.max(F.when(~is_list, F.struct("first_received_at", "camera_id"))).alias("last_tile"),
+        )
+
+    tiles = clean_arrivals(arrivals).select(
+        *TILE_KEY, F.col("received_at").alias("first_received_at"), F.lit(True).alias("arrived")
+    )
+    return meet(lists, tiles, gather).select(*lists.columns, *_verdict(), *_trigger())
+
+
+def _trigger() -> list[Column]:
     trigger = F.when(F.col("remaining") == 0, F.col("last_tile"))
-    return _verdicts(
-        lists,
-        count_down(_entries(lists), tiles, missing, last_tile),
+    return [
         trigger["camera_id"].alias("trigger_camera_id"),
         trigger["first_received_at"].alias("last_tile_at"),
-    )
+    ]
 
 
 def _entries(lists: DataFrame) -> DataFrame:
@@ -115,15 +139,18 @@ def _entries(lists: DataFrame) -> DataFrame:
 
 def _verdicts(lists: DataFrame, shortfalls: DataFrame, *details: Column) -> DataFrame:
     """Put what is ``remaining`` and ``missing`` beside each list; without a row, nothing is."""
+    joined = lists.join(shortfalls, list(MANIFEST_KEY), "left")
+    return joined.select(*lists.columns, *_verdict(), *details)
+
+
+def _verdict() -> list[Column]:
     required, remaining = F.size("cameras").cast("long"), F.zeroifnull("remaining")
-    return lists.join(shortfalls, list(MANIFEST_KEY), "left").select(
-        *lists.columns,
+    return [
         required.alias("required"),
         remaining.alias("remaining"),
         F.coalesce(F.sort_array("missing"), F.array()).alias("missing"),
         status_of(required, remaining).alias("status"),
-        *details,
-    )
+    ]
 
 
 def settle(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.analytics import feed_health
 from rollcall.functions.times import HOUR
 from rollcall.jobs import corrections, monitoring, tracking
-from rollcall.operators import audit, instants, join, skew
+from rollcall.operators import audit, history, instants, join, skew
 from rollcall.streaming import inbox, latch
 from rollcall.streaming.deadline import Clock, Deadline
 from tests.streams import StoredFeeds
@@ -151,3 +151,10 @@ def test_the_frontiers_take_more_tasks_for_more_rows(spark, monkeypatch):
 
     per_task = rows(found.select(F.spark_partition_id().alias("task"), "arrival"), "task")
     assert per_task.total() == 300 and max(per_task.values()) < 140
+
+
+def test_versions_meet_their_tiles_in_one_shuffle(spark):
+    found = history.completion_events(*feeds_of(spark, script("x:a a x:b x:a,c y: c b")))
+
+    assert rows(found, "version_no", "trigger_camera_id") == bag([(1, "a"), (3, "c")])
+    assert shuffles(found) == 1
