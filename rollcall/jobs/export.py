@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from rollcall.analytics.sketches import daily_sketches
 from rollcall.functions.records import from_feed
-from rollcall.operators.feeds import sample_instants
-from rollcall.operators.join import settle_and_time
+from rollcall.operators.feeds import manifests_in_force, sample_instants
+from rollcall.operators.join import time_lists_by_instant
 from rollcall.operators.rendering import feed_lines, result_lines
 from rollcall.schemas import ARRIVAL, DELIVERY_ORDER, FEED_TABLES, FEEDS, MANIFEST
+from rollcall.session import session_settings
 from rollcall.sources.folders import Folder
 from rollcall.sources.ordered_files import in_file_order
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import materialize, materialized
+from rollcall.sources.tables import UNSORTED_WRITES
 
 
 def export_in_event_order(manifests: DataFrame, arrivals: DataFrame, output: str) -> Folder:
@@ -53,8 +55,10 @@ def export_lines(manifests: DataFrame, arrivals: DataFrame, output: str) -> Data
 
 def export_results(manifests: DataFrame, arrivals: DataFrame, output: str) -> DataFrame:
     """Publish the join's results as readable text, one folder per ``kind``; return the lines."""
-    lines = result_lines(materialize(settle_and_time(manifests, arrivals)))
-    with Folder(manifests.sparkSession, output).next_version().draft() as draft:
+    with materialized(manifests_in_force(manifests).drop(*DELIVERY_ORDER)) as lists:
+        lines = result_lines(materialize(time_lists_by_instant(lists, arrivals)))
+    version = Folder(manifests.sparkSession, output).next_version()
+    with version.draft() as draft, session_settings(lines.sparkSession, UNSORTED_WRITES):
         lines.select("kind", "line").write.partitionBy("kind").text(draft.path)
     return lines
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.analytics import feed_health
 from rollcall.functions.times import HOUR
-from rollcall.jobs import corrections, monitoring, tracking
+from rollcall.jobs import corrections, export, monitoring, tracking
 from rollcall.operators import audit, history, instants, join, skew
 from rollcall.streaming import inbox, latch
 from rollcall.streaming.deadline import Clock, Deadline
@@ -158,3 +158,11 @@ def test_versions_meet_their_tiles_in_one_shuffle(spark):
 
     assert rows(found, "version_no", "trigger_camera_id") == bag([(1, "a"), (3, "c")])
     assert shuffles(found) == 1
+
+
+def test_results_are_exported_without_shuffling_list_entries(spark, output, monkeypatch):
+    joins = spy(monkeypatch, export, "materialize", shuffles)
+
+    lines = export.export_results(*feeds_of(spark, script("x:a y:a,b a")), output)
+
+    assert rows(lines, "subject_id") == bag("xyb") and joins == [1]
