@@ -55,11 +55,21 @@ def quality_report(parsed: DataFrame, wait: timedelta = DEFAULT_WAIT) -> DataFra
 
 
 def duplicate_deliveries(arrivals: DataFrame) -> DataFrame:
-    """The cameras that sent tiles more than once: ``retries`` anew, ``replays`` as copied rows."""
+    """The cameras that sent tiles more than once: ``retries`` anew, ``replays`` as copied rows.
+
+    Nearly all rows are distinct, so grouping them before a shuffle would hold a whole input split
+    in memory. They are dealt into tasks of a fixed size first, with a tile's retries in lanes.
+    """
+    deliveries = clean_arrivals(arrivals)
+    tasks = tasks_for(arrivals.sparkSession, deliveries.count())
     return (
-        clean_arrivals(arrivals)
-        .groupBy(*TILE_KEY)
+        deliveries.withColumn("lane", F.pmod(F.xxhash64("seq"), F.lit(tasks)).cast("int"))
+        .repartition(tasks, *TILE_KEY, "lane")
+        .groupBy(*TILE_KEY, "lane")
         .agg(F.count("*").alias("rows"), F.count_distinct("seq").alias("deliveries"))
+        .repartition(tasks, *TILE_KEY)
+        .groupBy(*TILE_KEY)
+        .agg(F.sum("rows").alias("rows"), F.sum("deliveries").alias("deliveries"))
         .groupBy("camera_id")
         .agg(
             F.count("*").alias("tiles"),

@@ -166,3 +166,14 @@ def test_results_are_exported_without_shuffling_list_entries(spark, output, monk
     lines = export.export_results(*feeds_of(spark, script("x:a y:a,b a")), output)
 
     assert rows(lines, "subject_id") == bag("xyb") and joins == [1]
+
+
+def test_repeats_are_counted_in_tasks_of_a_fixed_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1)
+    _, arrivals = feeds_of(spark, script("a a a b") + script("a") + script("a", second=60))
+
+    found = feed_health.duplicate_deliveries(arrivals)
+
+    assert rows(found) == bag([("a", 2, 2, 1, 4)])
+    first_shuffle = final_plan(found).rpartition("Exchange")[2]
+    assert ", 7), REPARTITION_BY_NUM" in first_shuffle and "Aggregate" not in first_shuffle
