@@ -94,7 +94,7 @@ def stamp_lines(text: DataFrame, file_order: Sequence[str], after: int = 0) -> D
     lines_before = F.sum("lines").over(in_order) - F.col("lines")
     offset = F.greatest(newest, F.lit(after)) + 1 + lines_before - F.col("first_read_no")
     seq = F.col("offset") + F.col("read_no")
-    return text.join(splits.select(*split, offset.alias("offset")), split).select(
+    return text.join(F.broadcast(splits.select(*split, offset.alias("offset"))), split).select(
         "feed", seq.alias("seq"), F.timestamp_micros(seq).alias("received_at"), "line"
     )
 

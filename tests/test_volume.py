@@ -7,6 +7,8 @@ from rollcall.analytics import feed_health
 from rollcall.functions.times import HOUR
 from rollcall.jobs import corrections, export, monitoring, tracking
 from rollcall.operators import audit, history, instants, join, skew
+from rollcall.session import session_settings
+from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.streaming import inbox, latch
 from rollcall.streaming.deadline import Clock, Deadline
 from tests.streams import StoredFeeds
@@ -177,3 +179,13 @@ def test_repeats_are_counted_in_tasks_of_a_fixed_size(spark, monkeypatch):
     assert rows(found) == bag([("a", 2, 2, 1, 4)])
     first_shuffle = final_plan(found).rpartition("Exchange")[2]
     assert ", 7), REPARTITION_BY_NUM" in first_shuffle and "Aggregate" not in first_shuffle
+
+
+def test_text_is_numbered_without_shuffling_its_lines(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("first\nsecond")
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = read_lines(spark, {"arrival": str(tmp_path)}, FileFormat.TEXT)
+        assert "SortMergeJoin" not in final_plan(lines)
+
+    assert [row.line for row in lines.orderBy("seq").collect()] == ["first", "second"]
