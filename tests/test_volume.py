@@ -189,3 +189,12 @@ def test_text_is_numbered_without_shuffling_its_lines(spark, tmp_path):
         assert "SortMergeJoin" not in final_plan(lines)
 
     assert [row.line for row in lines.orderBy("seq").collect()] == ["first", "second"]
+
+
+def test_only_a_tile_that_outlives_its_portion_is_remembered(spark, output, streamed):
+    log = log_of(spark, script("a a") + script("b b c", second=3599))
+
+    tiles = monitoring.pass_tiles_once(StoredFeeds(log, portion_length=HOUR), output)
+
+    assert rows(tiles.folder.read(), "batch", "camera_id") == bag([(1, "a"), (1, "b"), (2, "c")])
+    assert set().union(*streamed) == {at(3599)}
