@@ -13,19 +13,24 @@ FILES_PER_SHELF = 100_000
 
 
 def in_file_order(
-    rows: DataFrame, order: Sequence[str], columns: Sequence[str] | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    columns: Sequence[str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrameWriter:
     """A writer of all or some ``columns`` whose files follow ``order`` by their paths, nulls first.
 
     Each task writes one range into one file and names it, so nothing is renamed afterwards. A flood
     of equal rows spreads over many files. With more shuffle partitions than ``FILES_PER_SHELF``,
     the files go into numbered ``shelf`` folders, within each of which all names are equally wide.
+    ``tasks`` overrides the session's number of shuffle partitions.
     """
     shelves = {}
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > FILES_PER_SHELF:
+    if int(tasks or rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > FILES_PER_SHELF:
         shelf_no = F.floor(F.spark_partition_id() / FILES_PER_SHELF)
         shelves["shelf"] = F.format_string("%05d", shelf_no)
-    ordered = in_ranges(rows, *order).withColumns(shelves).sortWithinPartitions(*shelves, *order)
+    ranged = in_ranges(rows, *order, tasks=tasks)
+    ordered = ranged.withColumns(shelves).sortWithinPartitions(*shelves, *order)
     writer = ordered.select(*shelves, *(columns or rows.columns)).write
     return writer.partitionBy(*shelves).option("maxRecordsPerFile", 0)
 
@@ -36,7 +41,7 @@ def read_numbered(table: Folder) -> DataFrame:
     rows_before = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
     files = rows.groupBy("file_path").count().select("file_path", rows_before.alias("rows_before"))
     return (
-        rows.join(files, "file_path")
+        rows.join(F.broadcast(files), "file_path")
         .withColumn("row_no", F.col("rows_before") + F.col("row_index") + 1)
         .drop("file_path", "row_index", "rows_before", "shelf")
     )

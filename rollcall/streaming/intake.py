@@ -76,6 +76,11 @@ class Feeds:
         """Whether the portions are whole days or deliveries of rows that are already there."""
         return self.portion_length is None or self.portion_length >= DAY
 
+    @property
+    def are_cut_by_time(self) -> bool:
+        """Whether a delivery can have several periods."""
+        return any([self.portion_length, self.stop_before, *self.ends.values()])
+
     @property
     def closing(self) -> set[str]:
         """The feeds that end with the rows that are there when a run begins."""

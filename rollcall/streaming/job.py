@@ -181,9 +181,12 @@ class StreamJob:
             typed = materialize(typed)
         typed = typed.unionByName(no_rows(self.spark, PARSED_SCHEMA), allowMissingColumns=True)
         typed = typed.withColumns(stamps)
-        # Receipt times are known without parsing.
-        needs_ts = feeds.order == "ts" or (deadline and deadline.clock == Clock.EVENT)
-        timed = typed if needs_ts or not is_raw else rows.withColumns(stamps)
+        # Receipt times are known without parsing, and so is the period of an uncut delivery.
+        is_cut_by_ts = feeds.order == "ts" and feeds.are_cut_by_time
+        needs_ts = is_cut_by_ts or (deadline and deadline.clock == Clock.EVENT)
+        timed = typed
+        if is_raw and not needs_ts:
+            timed = rows.withColumn("ts", F.lit(None).cast("timestamp")).withColumns(stamps)
         self.inbox.stage(
             typed if self._cubes is None else mute_other_cubes(typed, self._cubes),
             periods_of(timed, deadline.feeds if deadline else ()),

@@ -9,7 +9,7 @@ from rollcall.jobs import corrections, export, monitoring, tracking
 from rollcall.operators import audit, history, instants, join, skew
 from rollcall.session import session_settings
 from rollcall.sources.feed_files import FileFormat, read_lines
-from rollcall.streaming import inbox, latch
+from rollcall.streaming import inbox, job, latch
 from rollcall.streaming.deadline import Clock, Deadline
 from tests.streams import StoredFeeds
 from tests.support import at, bag, feeds_of, final_plan, log_of, rows, script
@@ -198,3 +198,15 @@ def test_only_a_tile_that_outlives_its_portion_is_remembered(spark, output, stre
 
     assert rows(tiles.folder.read(), "batch", "camera_id") == bag([(1, "a"), (1, "b"), (2, "c")])
     assert set().union(*streamed) == {at(3599)}
+
+
+def test_a_backlog_of_files_is_not_parsed_just_to_be_counted(spark, tmp_path, output, monkeypatch):
+    folders = {tmp_path / "manifests": "x,1,a", tmp_path / "arrivals": "a"}
+    for folder, fields in folders.items():
+        folder.mkdir()
+        (folder / "1.txt").write_text(f"{at(0):%Y-%m-%d%H:%M:%S},{fields}")
+    parses = spy(monkeypatch, job, "periods_of", lambda lines, _: "split(" in final_plan(lines))
+
+    completed = tracking.track_completions(tracking.text_backlog(spark, *map(str, folders)), output)
+
+    assert rows(completed.read(), "cube_id") == bag("x") and parses == [False]
