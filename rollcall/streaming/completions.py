@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.times import DAY, period_no
 from rollcall.operators.feeds import clean_manifests
 from rollcall.operators.revisions import follow_revisions
+from rollcall.operators.sieve import sieve
 from rollcall.schemas import MANIFEST_KEY
 from rollcall.sources.folders import Folder
 from rollcall.sources.scratch import scratch_scope
@@ -98,7 +99,7 @@ class CompletionWriter:
             versions = follow_revisions(
                 revised,
                 self.versions.read(days),
-                clean_manifests(portion.rows()),
+                clean_manifests(sieve(portion.rows(), revised, MANIFEST_KEY)),
                 in_blocks=max(most_deliveries.values()) > self.block_deliveries,
             )
             places = F.array(

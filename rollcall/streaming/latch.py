@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rollcall.functions.arrays import evaluated_once
-from rollcall.functions.records import camera_list, is_met, last_tile, listed_tiles, status_of
+from rollcall.functions.records import (
+    camera_list,
+    is_met,
+    last_tile,
+    listed_tiles,
+    sort_code,
+    status_of,
+)
 from rollcall.operators.feeds import clean_arrivals, clean_manifests
 from rollcall.operators.instants import meet
 from rollcall.schemas import DELIVERY_ORDER, MANIFEST_KEY, TILE_KEY
@@ -75,8 +82,9 @@ def table_updates(rows: DataFrame) -> DataFrame:
             "tile": F.when(~is_list, F.struct("camera_id", *stamps)),
             "seq": F.when(is_list, F.col("seq")),
             "portion": F.greatest("portion", arrived_in),
+            "_cube_code": sort_code("cube_id"),
         }
-        return _gather(met.where(is_list | arrived_in.isNotNull()).withColumns(parts))
+        return _gather(met.where(is_list | arrived_in.isNotNull()).withColumns(parts), "_cube_code")
 
     lists = clean_manifests(rows).select(
         *MANIFEST_KEY, "portion", *DELIVERY_ORDER, "cameras", "expiring"

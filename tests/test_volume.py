@@ -1,15 +1,18 @@
 """How few rows the jobs shuffle, hold in their state or compute twice."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall.analytics import feed_health
+from rollcall.functions.records import sort_code
 from rollcall.functions.times import HOUR
 from rollcall.jobs import corrections, export, monitoring, tracking
 from rollcall.operators import audit, history, instants, join, skew
 from rollcall.session import session_settings
 from rollcall.sources.feed_files import FileFormat, read_lines
-from rollcall.streaming import inbox, job, latch
+from rollcall.streaming import completions, inbox, job, latch
 from rollcall.streaming.deadline import Clock, Deadline
 from tests.streams import StoredFeeds
 from tests.support import at, bag, feeds_of, final_plan, log_of, rows, script
@@ -210,3 +213,39 @@ def test_a_backlog_of_files_is_not_parsed_just_to_be_counted(spark, tmp_path, ou
     completed = tracking.track_completions(tracking.text_backlog(spark, *map(str, folders)), output)
 
     assert rows(completed.read(), "cube_id") == bag("x") and parses == [False]
+
+
+def leading_keys(result) -> set[str]:
+    """The first key of each grouping that gathers sets, which Spark does by sorting."""
+    return set(re.findall(r"ObjectHashAggregate\(keys=\[(\w+)", final_plan(result)))
+
+
+def test_sort_codes_tell_an_instants_rows_apart_and_keep_them_together(spark):
+    cubes = spark.range(300).selectExpr("timestamp_seconds(id % 3 - 1) AS ts", "string(id) AS id")
+
+    coded = sorted(rows(cubes.select(sort_code("id").alias("code"), "ts")))
+
+    assert len(dict(coded)) == 300
+    assert [ts for _, ts in coded] == sorted(ts for _, ts in coded)
+
+
+def test_cubes_are_gathered_by_a_code_that_may_collide(spark, monkeypatch):
+    stamps = {"portion": F.lit(0), "expiring": F.lit(False)}
+    log = log_of(spark, TWO_INSTANTS).withColumns(stamps)
+    monkeypatch.setattr("rollcall.functions.records.ID_CODE_BITS", 1)
+
+    cubes = latch.table_updates(log)
+
+    assert leading_keys(cubes) == {"_cube_code"}
+    assert rows(cubes.select("cube_id", F.array_join("tiles.camera_id", ""))) == bag(
+        zip("xyzwxy", ["a", "a", "", "ad", "e", "e"])
+    )
+
+
+def test_only_the_manifests_of_revised_cubes_are_put_in_order(spark, output, monkeypatch):
+    followed = spy(monkeypatch, completions, "follow_revisions", lambda *of: rows(of[2], "cube_id"))
+
+    completed = tracking.track_completions(StoredFeeds(log_of(spark, TWO_INSTANTS)), output)
+
+    assert rows(completed.read(), "cube_id") == bag("ywy")
+    assert followed == [bag("yy")]
