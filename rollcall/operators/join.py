@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.arrays import evaluated_once, find_sorted
-from rollcall.functions.records import has_status, status_of
+from rollcall.functions.records import has_status, sort_code, status_of
 from rollcall.functions.times import shifted
 from rollcall.operators.feeds import (
     clean_arrivals,
@@ -165,7 +165,12 @@ def settle_by_instant(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
         is_list = F.isnull("camera_id")
         last = F.max(F.when(is_list, F.struct(*DELIVERY_ORDER, "cameras"))).alias("last")
         unmet = F.sort_array(F.collect_set(F.when(~is_list, F.struct("camera_id")))).alias("unmet")
-        return met.where(is_list | F.isnull("arrived")).groupBy(*MANIFEST_KEY).agg(last, unmet)
+        return (
+            met.where(is_list | F.isnull("arrived"))
+            .withColumn("_cube_code", sort_code("cube_id"))
+            .groupBy("_cube_code", *MANIFEST_KEY)
+            .agg(last, unmet)
+        )
 
     def is_unmet(camera: Column) -> Column:
         return (F.size("unmet") > 0) & find_sorted("unmet", "camera_id", camera).isNotNull()

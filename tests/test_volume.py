@@ -249,3 +249,15 @@ def test_only_the_manifests_of_revised_cubes_are_put_in_order(spark, output, mon
 
     assert rows(completed.read(), "cube_id") == bag("ywy")
     assert followed == [bag("yy")]
+
+
+@pytest.mark.parametrize("busy_rows", [100, 10])
+def test_instants_are_settled_by_a_code_that_may_collide(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(instants, "BUSY_ROWS", busy_rows)
+    monkeypatch.setattr("rollcall.functions.records.ID_CODE_BITS", 1)
+    both = feeds_of(spark, TWO_INSTANTS)
+
+    found = join.settle_by_instant(*both)
+
+    assert leading_keys(found) == {"_cube_code"}
+    assert rows(found) == rows(join.settle(*both))
