@@ -1,6 +1,7 @@
 """How few rows the jobs shuffle, hold in their state or compute twice."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from rollcall.functions.records import sort_code
 from rollcall.functions.times import HOUR
 from rollcall.jobs import corrections, export, monitoring, tracking
 from rollcall.operators import audit, history, instants, join, skew
+from rollcall.operators.feeds import merge_feeds
 from rollcall.session import session_settings
 from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.streaming import completions, inbox, job, latch
@@ -19,6 +21,7 @@ from tests.support import at, bag, feeds_of, final_plan, log_of, rows, script
 
 TWO_INSTANTS = script("x:a,b,b y:c y:a z: w:a,d a a d") + script("x:a,e y:e e", second=60)
 BUSY_LIMITS = [(100, 9), (10, 9), (1, 9), (1, 1)]
+MANY_TILES = 30_000
 
 
 def spy(monkeypatch, owner, name: str, look) -> list:
@@ -261,3 +264,34 @@ def test_instants_are_settled_by_a_code_that_may_collide(spark, monkeypatch, bus
 
     assert leading_keys(found) == {"_cube_code"}
     assert rows(found) == rows(join.settle(*both))
+
+
+@pytest.fixture
+def many_tiles(spark):
+    """A log of one manifest that lacks the camera ``b``, and of ``MANY_TILES`` arrivals."""
+    start_ms, seq = int(at(0).timestamp()) * 1000, F.col("id")
+    arrivals = spark.range(MANY_TILES, numPartitions=1).select(
+        seq.alias("seq"),
+        F.timestamp_millis(start_ms + seq * 37).alias("received_at"),
+        F.timestamp_millis(start_ms + F.floor(seq / 30) * 1000).alias("ts"),
+        (seq % 30).cast("string").alias("camera_id"),
+    )
+    return merge_feeds(feeds_of(spark, script("x:1,b"))[0], arrivals)
+
+
+@pytest.fixture
+def staged_bytes(spark, output, monkeypatch):
+    """The size of a job's waiting rows before each portion, under Spark's default timestamps."""
+
+    def size(*_) -> int:
+        return sum(one.stat().st_size for one in Path(output).glob("work/inbox/*/rows/*/part-*"))
+
+    with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        yield spy(monkeypatch, inbox.Inbox, "_pass_through", size)
+
+
+def test_waiting_rows_take_few_bytes(many_tiles, output, staged_bytes):
+    reports = tracking.report_expiries(StoredFeeds(many_tiles), output, Deadline(clock=Clock.EVENT))
+
+    assert rows(reports.missing_camera.read(), "camera_id") == bag("b")
+    assert 0 < max(staged_bytes) < 7 * MANY_TILES
