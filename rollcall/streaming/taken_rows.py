@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.records import digest_of
 from rollcall.functions.times import DAY, EPOCH, period_no
 from rollcall.sources.folders import Folder
-from rollcall.sources.tables import read_folders
+from rollcall.sources.tables import read_folders, write_partitioned
 from rollcall.sources.working import WorkingFolders
 
 # Rows without a time count as from the first day of the calendar.
@@ -66,7 +66,7 @@ class LogChanges:
         newest, name = sorted(days, reverse=True)[:open_days], self._folders.new()
         hashes = self._folders.root / name / "hashes"
         kept = new_rows.where(self._on(newest)).select(self._day, self._hash)
-        kept.write.partitionBy("day").parquet(hashes.path)
+        write_partitioned(kept, "day", hashes)
         for day in hashes.numbers("day"):
             days[day] = days[day]._replace(folders=[*days[day].folders, name])
         return days | {day: days[day]._replace(folders=[]) for day in days.keys() - newest}

@@ -14,8 +14,10 @@ from rollcall.operators import audit, history, instants, join, skew
 from rollcall.operators.feeds import merge_feeds
 from rollcall.session import session_settings
 from rollcall.sources.feed_files import FileFormat, read_lines
+from rollcall.sources.folders import Folder
 from rollcall.streaming import completions, inbox, job, latch
 from rollcall.streaming.deadline import Clock, Deadline
+from rollcall.streaming.taken_rows import LogChanges
 from tests.streams import StoredFeeds
 from tests.support import at, bag, feeds_of, final_plan, log_of, rows, script
 
@@ -295,3 +297,16 @@ def test_waiting_rows_take_few_bytes(many_tiles, output, staged_bytes):
 
     assert rows(reports.missing_camera.read(), "camera_id") == bag("b")
     assert 0 < max(staged_bytes) < 7 * MANY_TILES
+
+
+def test_taken_rows_are_remembered_without_sorting_them(spark, output):
+    log = log_of(spark, script("x:a a") + script("x:a b", second=86_400))
+    changes = LogChanges(log, {}, Folder(spark, output))
+
+    bookmark = changes.remember(changes.new_rows(), open_days=7)
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    write = executions.last().physicalPlanDescription()
+    assert "/hashes" in write and not re.search(r"\bSort\b", write)
+    assert [len(day.folders) for day in bookmark.values()] == [1, 1]
