@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.analytics import feed_health
 from rollcall.functions.records import sort_code
 from rollcall.functions.times import HOUR
-from rollcall.jobs import corrections, export, monitoring, tracking
+from rollcall.jobs import corrections, expiry_log, export, monitoring, tracking
 from rollcall.operators import audit, history, instants, join, skew
 from rollcall.operators.feeds import merge_feeds
 from rollcall.session import session_settings
@@ -310,3 +310,12 @@ def test_taken_rows_are_remembered_without_sorting_them(spark, output):
     write = executions.last().physicalPlanDescription()
     assert "/hashes" in write and not re.search(r"\bSort\b", write)
     assert [len(day.folders) for day in bookmark.values()] == [1, 1]
+
+
+def test_the_rows_of_an_ended_feed_take_few_bytes_and_are_kept(many_tiles, output, staged_bytes):
+    feeds = StoredFeeds(many_tiles, ends={"arrival": at(0)})
+
+    expiries = expiry_log.log_expiries(feeds, output, Deadline(clock=Clock.EVENT))
+
+    assert expiries.reports.late_counts() == {"manifest": 0, "arrival": MANY_TILES}
+    assert 0 < max(staged_bytes) < 7 * MANY_TILES
