@@ -9,6 +9,7 @@ many cubes list. The functions ``by_instant`` measure the instants first, and do
 busy ones.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -158,18 +159,36 @@ def settle(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
     return check_lists(manifests_in_force(manifests), delivered_tiles(arrivals))
 
 
-def settle_by_instant(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """What :func:`settle` gives, with a fraction of its shuffle but more passes over the feeds."""
+def settle_by_instant(
+    manifests: DataFrame,
+    arrivals: DataFrame,
+    then: Callable[[DataFrame], DataFrame] = lambda verdicts: verdicts,
+) -> DataFrame:
+    """What :func:`settle` gives, with a fraction of its shuffle but more passes over the feeds.
+
+    ``then`` works on the verdicts where they are made, so that it can regroup those of a small
+    instant without another shuffle. It must keep instants apart.
+    """
 
     def gather(met: DataFrame) -> DataFrame:
         is_list = F.isnull("camera_id")
         last = F.max(F.when(is_list, F.struct(*DELIVERY_ORDER, "cameras"))).alias("last")
         unmet = F.sort_array(F.collect_set(F.when(~is_list, F.struct("camera_id")))).alias("unmet")
-        return (
+        lacking = evaluated_once(lacking=F.filter("last.cameras", is_unmet))
+        required, remaining = (F.size(name).cast("long") for name in ("cameras", "lacking"))
+        return then(
             met.where(is_list | F.isnull("arrived"))
             .withColumn("_cube_code", sort_code("cube_id"))
             .groupBy("_cube_code", *MANIFEST_KEY)
             .agg(last, unmet)
+            .select(*MANIFEST_KEY, "last.*", lacking)
+            .select(
+                *lists.columns,
+                required.alias("required"),
+                remaining.alias("remaining"),
+                F.sort_array(F.array_distinct("lacking")).alias("missing"),
+                status_of(required, remaining).alias("status"),
+            )
         )
 
     def is_unmet(camera: Column) -> Column:
@@ -177,18 +196,7 @@ def settle_by_instant(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     lists = clean_manifests(manifests).select(*MANIFEST_KEY, *DELIVERY_ORDER, "cameras")
     tiles = clean_arrivals(arrivals).select(*TILE_KEY, F.lit(True).alias("arrived"))
-    required, remaining = (F.size(name).cast("long") for name in ("cameras", "lacking"))
-    return (
-        meet(lists, tiles, gather)
-        .select(*MANIFEST_KEY, "last.*", evaluated_once(lacking=F.filter("last.cameras", is_unmet)))
-        .select(
-            *lists.columns,
-            required.alias("required"),
-            remaining.alias("remaining"),
-            F.sort_array(F.array_distinct("lacking")).alias("missing"),
-            status_of(required, remaining).alias("status"),
-        )
-    )
+    return meet(lists, tiles, gather)
 
 
 def settle_and_time(manifests: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -216,6 +224,27 @@ def blocking_cameras(verdicts: DataFrame) -> DataFrame:
     return waiting_cubes(verdicts.select(*MANIFEST_KEY, F.explode("missing").alias("camera_id")))
 
 
+def with_blocking_cameras(verdicts: DataFrame) -> DataFrame:
+    """The verdicts and their :func:`blocking_cameras` in one table, from a single pass.
+
+    A verdict has a null ``camera_id``, and a tile a null ``cube_id``.
+    """
+    is_tile = F.col("camera_id").isNotNull()
+    details = F.struct(*verdicts.drop(*MANIFEST_KEY).columns)
+    # The shorter array is padded with nulls, so a verdict is not copied to each of its tiles.
+    spread = F.arrays_zip(F.concat(F.array(F.lit(None)), "missing"), F.array(details))
+    blocked = F.sort_array(F.collect_set(F.when(is_tile, F.col("cube_id"))))
+    own_cube = F.when(~is_tile, F.col("_subject")).alias("cube_id")
+    return (
+        verdicts.select(*MANIFEST_KEY, F.inline(spread).alias("camera_id", "_details"))
+        .withColumn("_subject", F.coalesce("camera_id", "cube_id"))
+        # Without a sort code, similar ids come out side by side, where they compress best.
+        .groupBy("ts", "_subject", "camera_id")
+        .agg(F.first("_details").alias("_details"), blocked.alias("cubes"))
+        .select("ts", own_cube, "_details.*", "camera_id", "cubes")
+    )
+
+
 def requirements(manifests: DataFrame) -> DataFrame:
     """One row per entry of each list in force, with its position from 0."""
     entries = F.posexplode("cameras").alias("pos", "camera_id")

@@ -89,6 +89,7 @@ class Notes:
 
     name: str
     schema: StructType | str
+    compact: bool = False
 
     def write(self, rows: DataFrame, portion: Portion) -> None:
         """Store a portion's rows, unless an earlier attempt did."""
@@ -99,7 +100,7 @@ class Notes:
         return self._table(portion).read(portion.number)
 
     def _table(self, portion: Portion) -> AppendTable:
-        return AppendTable(portion.folder / f"{self.name}_notes", self.schema)
+        return AppendTable(portion.folder / f"{self.name}_notes", self.schema, compact=self.compact)
 
 
 Work = Callable[[Portion], None]
@@ -228,7 +229,7 @@ class Inbox:
 
     def _set_aside(self, delivery: Delivery) -> None:
         for name, schema in SET_ASIDE.items():
-            table = AppendTable(self._output / name, schema)
+            table = AppendTable(self._output / name, schema, compact=name == dispatch.LATE)
             # The first delivery makes the tables, so that other readers find them even if empty.
             if delivery.number == 0 or self._staged(delivery, name).exists():
                 table.append(self._staged_rows(delivery, name, schema), delivery.number)

@@ -76,9 +76,9 @@ class StreamJob:
         self._running: list[StreamingQuery] = []
         self._threads = ThreadPoolExecutor()
 
-    def table(self, name: str, schema: StructType | str) -> AppendTable:
+    def table(self, name: str, schema: StructType | str, compact: bool = False) -> AppendTable:
         """An output table of this job."""
-        return AppendTable(self.output / name, schema, self._show_rows)
+        return AppendTable(self.output / name, schema, self._show_rows, compact)
 
     def archive(self) -> Archive | None:
         """Where a join keeps its state if not in a state store: bulk feeds without a deadline.

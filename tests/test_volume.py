@@ -11,15 +11,16 @@ from rollcall.functions.records import sort_code
 from rollcall.functions.times import HOUR
 from rollcall.jobs import corrections, expiry_log, export, monitoring, tracking
 from rollcall.operators import audit, history, instants, join, skew
-from rollcall.operators.feeds import merge_feeds
+from rollcall.operators.feeds import feed_of, merge_feeds
 from rollcall.session import session_settings
 from rollcall.sources.feed_files import FileFormat, read_lines
 from rollcall.sources.folders import Folder
+from rollcall.sources.tables import AppendTable
 from rollcall.streaming import completions, inbox, job, latch
 from rollcall.streaming.deadline import Clock, Deadline
 from rollcall.streaming.taken_rows import LogChanges
 from tests.streams import StoredFeeds
-from tests.support import at, bag, feeds_of, final_plan, log_of, rows, script
+from tests.support import WAIT_S, at, bag, feeds_of, final_plan, log_of, rows, script
 
 TWO_INSTANTS = script("x:a,b,b y:c y:a z: w:a,d a a d") + script("x:a,e y:e e", second=60)
 BUSY_LIMITS = [(100, 9), (10, 9), (1, 9), (1, 1)]
@@ -319,3 +320,69 @@ def test_the_rows_of_an_ended_feed_take_few_bytes_and_are_kept(many_tiles, outpu
 
     assert expiries.reports.late_counts() == {"manifest": 0, "arrival": MANY_TILES}
     assert 0 < max(staged_bytes) < 7 * MANY_TILES
+
+
+@pytest.mark.parametrize(("busy_rows", "most_busy"), BUSY_LIMITS)
+def test_missing_cameras_are_gathered_where_their_instant_is_settled(
+    spark, monkeypatch, busy_rows, most_busy
+):
+    monkeypatch.setattr(instants, "BUSY_ROWS", busy_rows)
+    monkeypatch.setattr(instants, "MAX_BUSY_INSTANTS", most_busy)
+    # A cube may have the id of a camera, and an id may be empty.
+    both = feeds_of(spark, TWO_INSTANTS + script("a:a,b,,b b:a :a,", second=120))
+
+    found = join.settle_by_instant(*both, then=join.with_blocking_cameras)
+
+    verdicts = join.settle(*both)
+    tiles = join.blocking_cameras(verdicts)
+    assert rows(found.where("camera_id IS NULL"), *verdicts.columns) == rows(verdicts)
+    assert rows(found.where("cube_id IS NULL"), *tiles.columns) == rows(tiles)
+    assert (shuffles(found) == 1) == (busy_rows == 100)
+
+
+@pytest.mark.parametrize(("text", "tasks"), [("x:a,b a", 5), ("x:a,b,c", 9)])
+def test_an_instant_without_arrivals_takes_more_tasks(spark, monkeypatch, text, tasks):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1)
+
+    found = join.settle_by_instant(*feeds_of(spark, script(text)))
+
+    assert f", {tasks}), REPARTITION_BY_NUM" in final_plan(found)
+
+
+def test_the_reports_after_a_feeds_end_take_no_second_shuffle(spark, output, monkeypatch):
+    log = log_of(spark, script("x:a a") + script("y:b,a,b x:a a", second=60))
+    feeds = StoredFeeds(log, ends={"arrival": at(60)})
+
+    def report_shuffles(table, appended, _) -> int:
+        return shuffles(appended) if "expires_at" in table.schema else 0
+
+    appends = spy(monkeypatch, AppendTable, "append", report_shuffles)
+
+    reports = expiry_log.log_expiries(feeds, output, Deadline(clock=Clock.EVENT)).reports
+
+    expires_at = at(60 + WAIT_S)
+    assert rows(reports.incomplete.folder.read().drop("batch")) == bag(
+        [
+            (at(60), "x", ["a"], 1, 1, ["a"], expires_at),
+            (at(60), "y", ["b", "a", "b"], 3, 3, ["a", "b"], expires_at),
+        ]
+    )
+    assert rows(reports.missing_camera.folder.read().drop("batch")) == bag(
+        [(at(60), "a", ["x", "y"], expires_at), (at(60), "b", ["y"], expires_at)]
+    )
+    assert set(appends) == {0}
+
+
+def test_the_reports_after_a_feeds_end_take_few_bytes(spark, many_tiles, output):
+    arrivals = feed_of(many_tiles, "arrival")
+    cameras = F.array(*(F.concat("cube_id", F.lit(f".k{no}")) for no in range(4)))
+    manifests = arrivals.withColumnRenamed("camera_id", "cube_id").withColumn("cameras", cameras)
+    feeds = StoredFeeds(merge_feeds(manifests, arrivals), ends={"arrival": at(0)})
+
+    with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        reports = expiry_log.log_expiries(feeds, output, Deadline(clock=Clock.EVENT)).reports
+
+    tables = [reports.incomplete, reports.missing_camera, reports.late]
+    files = (one for table in tables for one in Path(table.folder.path).glob("batch=*/part-*"))
+    assert [table.read().count() for table in tables] == [MANY_TILES, 4 * MANY_TILES, MANY_TILES]
+    assert sum(one.stat().st_size for one in files) < 8 * MANY_TILES
